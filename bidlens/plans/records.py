@@ -25,7 +25,8 @@ _JUDGED_COLUMNS = ("bid_id", *NAME_COLUMNS, *PRICE_COLUMNS)
 
 def validate_raw_records(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every raw file and record; the rejected ones go to a quarantine."""
-    return run_validation(_records(spark, tables), scratch_folder(spark, "quarantine"))
+    judged = run_validation(_records(spark, tables), scratch_folder(spark, "quarantine"))
+    return judged.drop("rejected_text")
 
 
 def flatten_raw_records(spark: SparkSession, tables: str) -> DataFrame:

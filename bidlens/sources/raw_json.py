@@ -11,6 +11,15 @@ from bidlens.functions.columns import named, once
 from bidlens.scale.staging import spread
 from bidlens.sources.files import Location
 from bidlens.sources.tables import SCHEMAS
+from bidlens.sources.versions import Output
+
+
+def read_records(spark: SparkSession, address: str) -> DataFrame:
+    """The records that the extraction job saved at the address, or those of the raw files there."""
+    output = Output(spark, address)
+    if output.was_started():
+        return read_record_lines(spark, output.current().path)
+    return split_records(spread(read_raw_files(spark, address)))
 
 
 def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
@@ -20,7 +29,7 @@ def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
     """
     address = Location(spark, address).require("raw input")
     if address.endswith(".parquet"):
-        return spread(spark.read.schema(SCHEMAS["raw_files"]).parquet(address))
+        return spark.read.schema(SCHEMAS["raw_files"]).parquet(address)
     return spark.read.text(address, wholetext=True).select(
         *named(
             file_id="xxhash64(_metadata.file_path)",

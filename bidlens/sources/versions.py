@@ -56,6 +56,10 @@ class Output:
             found.append(Version(int(number), attempt, "".join(note), self.folder))
         return sorted(found)
 
+    def was_started(self) -> bool:
+        """Whether any run, finished or not, has written a version here."""
+        return bool(Location(self._spark, f"{self.folder}/v{'[0-9]' * 8}-????????*").matches())
+
     def current(self) -> Version:
         """The version that readers get."""
         versions = self.versions()

@@ -45,12 +45,14 @@ class BidFlags(StreamJob):
     @staticmethod
     def _judge(logged: DataFrame) -> DataFrame:
         lines = current.having(logged, "eval_id")
-        results = latest_per_key(
-            current.having(logged, "result_id"), ["bid_id"], ["scraped_at", "result_id"]
+        # One row per bid: its latest result or, failing that, a line, which has no winner_price.
+        bids = latest_per_key(
+            logged.withColumn("is_result", F.isnotnull("result_id")),
+            ["bid_id"],
+            ["is_result", "scraped_at", "result_id"],
         )
         return (
-            current.bid_prices(current.latest_offers(lines, lines))
-            .join(results, "bid_id", "full")
+            bids.join(current.bid_prices(current.latest_offers(lines, lines)), "bid_id", "left")
             .select(
                 "bid_id",
                 *named(bidders="coalesce(bidders, 0)", lowest_price="l1"),
