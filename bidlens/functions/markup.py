@@ -1,11 +1,12 @@
 """Select from captured pages with Spark's array functions.
 
-A page is a struct of arrays with one position per node in document order, and a node is its
-position. A node's descendants directly follow it, so a search inside a node reads only that
-range. Extraction therefore runs in the task that scanned the page and shuffles no markup.
-"""
+A parsed page is a struct of arrays with one position per node in document order, and a node is
+its position. A node's descendants directly follow it, so a search inside a node reads only
+that range. Extraction therefore runs in the task that scanned the page and shuffles no markup.
 
-from collections.abc import Callable
+Apart from `parse_html`, the functions take and return SQL expressions over the column `page`.
+A null node gives null throughout.
+"""
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -14,95 +15,91 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from bidlens.functions import html_nodes
 from bidlens.functions.columns import ColumnOrName
+from bidlens.functions.text import WHITE_SPACE
 
 cloudpickle.register_pickle_by_value(html_nodes)
 
+DOCUMENT = "0"
+
 
 def parse_html(html: ColumnOrName) -> Column:
-    """The nodes of a page, to be put in a column and read through `Page`."""
+    """The nodes of a page, to be put in the column `page`."""
     split = F.arrow_udf(html_nodes.split_pages, from_arrow_type(html_nodes.NODES_TYPE))
     # The result is repeatable; the marking keeps Catalyst from copying the call into filters.
     return split.asNondeterministic()(html)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and use it any number of times in `body`."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def let(body: str, **values: str) -> str:
+    """Evaluate each value once, in turn, for use under its name in later values and in `body`."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def stripped(value: str) -> str:
+    """Text without Unicode white space at its ends."""
+    return f"btrim({value}, '{WHITE_SPACE}')"
+
+
+def first_where(nodes: str, condition: str) -> str:
+    """The first of the nodes for which the lambda `condition` holds, or null."""
+    return f"get(filter({nodes}, {condition}), 0)"
+
+
+def descendants(node: str) -> str:
+    """All nodes inside the node."""
+    return let("if(page.last[top] = top, array(), sequence(top + 1, page.last[top]))", top=node)
+
 
+def children(node: str) -> str:
+    """The nodes that the node directly holds."""
+    return let(f"filter({descendants('holder')}, n -> page.parent[n] = holder)", holder=node)
 
-def first_where(nodes: Column, condition: Callable[[Column], Column]) -> Column:
-    """The first of the nodes that meets the condition, or null."""
-    return F.get(F.filter(nodes, lambda node: condition(node)), 0)
 
+def parent(node: str) -> str:
+    """The node that directly holds the node."""
+    return f"page.parent[{node}]"
 
-def or_blank(*texts: Column) -> Column:
-    """The first text that is not null, else ''."""
-    return F.coalesce(*texts, F.lit(""))
 
+def encloses(outer: str, node: str) -> str:
+    """Whether `node` lies inside `outer`."""
+    return f"({outer} < {node} AND {node} <= page.last[{outer}])"
 
-class Page:
-    """Expressions over a column made by `parse_html`. A null node gives null throughout."""
 
-    def __init__(self, column: str):
-        self._selectors, self._attributes, self._text, self._parent, self._last = (
-            F.expr(f"{column}.{field.name}") for field in html_nodes.NODES_TYPE
-        )
-        self.document = F.lit(0)
+def matches(node: str, selector: str) -> str:
+    """Whether the node is a `tag`, `.class`, `#id`, `tag.class` or `tag[attribute]`."""
+    return f"contains(page.selectors[{node}], ' {selector} ')"
 
-    def subtree(self, node: Column) -> Column:
-        """The node and all its descendants."""
-        return let(node, lambda top: F.sequence(top, F.get(self._last, top)))
 
-    def descendants(self, node: Column) -> Column:
-        """All nodes inside the node."""
-        return let(node, lambda top: F.array_remove(F.sequence(top, F.get(self._last, top)), top))
+def select(selector: str, within: str = DOCUMENT) -> str:
+    """The elements that match, in document order; a space means "inside", as in CSS."""
+    outer, _, inner = selector.partition(" ")
+    found = f"filter({descendants(within)}, n -> {matches('n', outer)})"
+    if not inner:
+        return found
+    return f"array_distinct(flatten(transform({found}, around -> {select(inner, 'around')})))"
 
-    def matches(self, node: Column, selector: str) -> Column:
-        """Whether the node is a `tag`, `.class`, `#id`, `tag.class` or `tag[attribute]`."""
-        return F.contains(F.get(self._selectors, node), F.lit(f" {selector} "))
 
-    def select(self, selector: str, within: Column | None = None) -> Column:
-        """The elements that match, in document order; a space means "inside", as in CSS."""
-        outer, _, inner = selector.partition(" ")
-        candidates = self.descendants(self.document if within is None else within)
-        found = F.filter(candidates, lambda node: self.matches(node, outer))
-        if not inner:
-            return found
-        return F.array_distinct(F.flatten(F.transform(found, lambda top: self.select(inner, top))))
+def first(selector: str, within: str = DOCUMENT) -> str:
+    """The first element that matches, or null."""
+    return f"get({select(selector, within)}, 0)"
 
-    def first(self, selector: str, within: Column | None = None) -> Column:
-        """The first element that matches, or null."""
-        return F.get(self.select(selector, within), 0)
 
-    def parent(self, node: Column) -> Column:
-        """The node that directly holds this one."""
-        return F.get(self._parent, node)
+def attribute(node: str, name: str) -> str:
+    """The decoded value of an attribute, null if the element lacks it."""
+    return f"page.attributes[{node}][{html_nodes.ATTRIBUTES.index(name)}]"
 
-    def children(self, node: Column) -> Column:
-        """The nodes that this one directly holds."""
-        return let(
-            node,
-            lambda top: F.filter(
-                self.descendants(top), lambda inner: F.equal_null(self.parent(inner), top)
-            ),
-        )
 
-    def encloses(self, outer: Column, node: Column) -> Column:
-        """Whether `node` lies inside `outer`."""
-        return (outer < node) & (node <= F.get(self._last, outer))
+def own_text(node: str) -> str:
+    """A text node's decoded and trimmed text; null for an element."""
+    return f"page.text[{node}]"
 
-    def attribute(self, node: Column, name: str) -> Column:
-        """The decoded value of an attribute, null if the element lacks it."""
-        return F.get(F.get(self._attributes, node), html_nodes.ATTRIBUTES.index(name))
 
-    def own_text(self, node: Column) -> Column:
-        """A text node's decoded and trimmed text; null for an element."""
-        return F.get(self._text, node)
+def texts(element: str) -> str:
+    """`own_text` of every node inside the element."""
+    return f"transform({descendants(element)}, n -> {own_text('n')})"
 
-    def texts(self, node: Column) -> Column:
-        """`own_text` of every node of the subtree."""
-        return F.transform(self.subtree(node), lambda inner: self.own_text(inner))
 
-    def text(self, node: Column) -> Column:
-        """All text inside the node, joined without separator."""
-        return F.array_join(self.texts(node), "")
+def text(element: str) -> str:
+    """All text inside the element, joined without separator."""
+    return f"array_join({texts(element)}, '')"

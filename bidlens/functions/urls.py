@@ -57,7 +57,8 @@ def is_detail_url(url: Column, portal: Portal = DEFAULT_PORTAL) -> Column:
     """Whether the address is that of a bid's detail page."""
     path = F.btrim(F.substring_index(url, portal.bids_host, -1), F.lit("/"))
     return (
-        url.contains(portal.bids_host)
+        url.isNotNull()
+        & url.contains(portal.bids_host)
         & ~path.isin(*START_PAGES)
         & contains_any(url, DETAIL_KEYWORDS)
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions import markup as page
 from bidlens.functions.columns import named
 from bidlens.functions.competition import holds
-from bidlens.functions.markup import Page, or_blank, parse_html
 from bidlens.functions.text import contains_any
 from bidlens.functions.urls import is_detail_url, page_kind
 from bidlens.portal import DEFAULT_PORTAL, Portal
@@ -35,20 +35,20 @@ _MAY_HOLD_CAPTCHA = rf"""(?i)<iframe|{CHALLENGE_ID}|id\s*=\s*["']?[a-z-]*+&"""
 
 def classify_captures(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Add the `CLASS_COLUMNS`. Only the few pages that could hold a captcha are parsed."""
-    url = or_blank(F.col("final_url"))
+    url = F.col("final_url")
     suspect = F.when(F.rlike("html", F.lit(_MAY_HOLD_CAPTCHA)), F.col("html"))
     by_text = named(
         page_kind=page_kind(url, portal),
         valid_detail_url=is_detail_url(url, portal),
         has_bid_content=has_bid_content("html"),
-        _suspect=suspect,
+        suspect=suspect,
     )
     return (
         captures.select("*", F.inline(F.array(F.struct(*by_text))))
-        .withColumn("_suspect", parse_html("_suspect"))
-        .withColumn("has_captcha", _shows_captcha(Page("_suspect")))
+        .withColumn("page", page.parse_html("suspect"))
+        .withColumn("has_captcha", _shows_captcha())
         .withColumn("usable", F.expr("valid_detail_url AND has_bid_content AND NOT has_captcha"))
-        .drop("_suspect")
+        .drop("suspect", "page")
     )
 
 
@@ -57,9 +57,7 @@ def has_bid_content(html: str) -> Column:
     return holds(contains_any(F.lower(html), CONTENT_MARKERS))
 
 
-def _shows_captcha(page: Page) -> Column:
-    framed = F.exists(
-        page.select("iframe[src]"),
-        lambda frame: contains_any(page.attribute(frame, "src"), CAPTCHA_WORDS),
-    )
-    return framed | F.isnotnull(page.first(f"#{CHALLENGE_ID}"))
+def _shows_captcha() -> Column:
+    is_captcha = f"{page.attribute('frame', 'src')} RLIKE '{'|'.join(CAPTCHA_WORDS)}'"
+    framed = f"exists({page.select('iframe[src]')}, frame -> {is_captcha})"
+    return F.expr(f"{framed} OR {page.first('#' + CHALLENGE_ID)} IS NOT NULL")

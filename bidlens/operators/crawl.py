@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named, once
-from bidlens.functions.markup import Page, or_blank
 from bidlens.functions.urls import is_detail_url, page_kind
 from bidlens.operators.captures import has_bid_content
 from bidlens.operators.detail_pages import parse_pages, with_result
-from bidlens.operators.listing_pages import cards_of, has_next_page, with_links
+from bidlens.operators.listing_pages import has_next_page, page_cards, with_links
 from bidlens.portal import DEFAULT_PORTAL, Portal
 from bidlens.scale.joins import first_per_key, latest_per_key, skew_join
 from bidlens.scale.ordered import with_running_totals
@@ -35,10 +34,9 @@ def collect_listings(
     The latest capture of each page counts. The walk ends with a page that has no bids or no
     next page, or at the run's target. A bid that is shown twice is collected twice.
     """
-    page = Page("page")
-    captures = parse_pages(listing_pages.select("run_id", "page_no", "fetched_at", "page_id", "html"))
-    read = captures.select(
-        "*", once(cards_of(page)).alias("cards"), has_next_page(page).alias("has_next")
+    captures = listing_pages.select("run_id", "page_no", "fetched_at", "page_id", "html")
+    read = parse_pages(captures).select(
+        "*", *named(cards=once(page_cards()), has_next=has_next_page())
     )
     pages = latest_per_key(read, ["run_id", "page_no"], ["fetched_at", "page_id"]).selectExpr(
         "run_id",
@@ -71,7 +69,7 @@ def visit_outcomes(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> Data
     The result comes from the latest result visit that captured anything, the vendors from the
     latest evaluation visit that ended on a detail page.
     """
-    reached = is_detail_url(or_blank(F.col("final_url")), portal)
+    reached = is_detail_url(F.col("final_url"), portal)
     counting = captures.where(
         F.expr("visit = 'result' AND html <> ''") | (F.expr("visit = 'evaluation'") & reached)
     ).select(*_RUN_BID, "visit", "fetched_at", "capture_id", "html")
@@ -143,7 +141,7 @@ def refetch_queue(
     collected: DataFrame, captures: DataFrame, portal: Portal = DEFAULT_PORTAL
 ) -> DataFrame:
     """The visits that have not succeeded yet, each with the address to try next."""
-    url = or_blank(F.col("final_url"))
+    url = F.col("final_url")
     succeeded = F.when(F.expr("visit = 'result'"), has_bid_content("html")).otherwise(
         is_detail_url(url, portal)
     )

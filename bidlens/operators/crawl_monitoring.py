@@ -21,17 +21,17 @@ def layout_drift(captures: DataFrame) -> DataFrame:
     """Per month and header layout of the evaluation table: its share and how well it extracts."""
     pages = with_vendor_lines(parse_pages(captures.select("fetched_at", "html")))
     layouts = staged(
-        pages.where("table IS NOT NULL")
+        pages.where("chosen IS NOT NULL")
         .groupBy(
             *named(
-                fetch_month=utc_month("fetched_at"), layout="lower(array_join(table.headers, '|'))"
+                fetch_month=utc_month("fetched_at"), layout="lower(array_join(chosen.headers, '|'))"
             )
         )
         .agg(
             *named(
                 captures="count(*)",
                 without_vendors="count_if(size(vendors) = 0)",
-                without_price_column="count_if(table.price_col IS NULL)",
+                without_price_column="count_if(chosen.price_col IS NULL)",
             )
         )
     )

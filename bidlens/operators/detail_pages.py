@@ -4,12 +4,12 @@
 `with_result` each build on the one before, so a job that needs several of them parses once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions import markup as page
 from bidlens.functions.columns import named, once
-from bidlens.functions.markup import Page, first_where, let, or_blank, parse_html
-from bidlens.functions.text import contains_any, strip
+from bidlens.functions.markup import first_where, let, parse_html
 
 # The panels that may hold the evaluation table, from the most telling to the least.
 PANELS = ("collapseThree", "collapseTwo", "collapseOne")
@@ -32,133 +32,96 @@ def parse_pages(captures: DataFrame) -> DataFrame:
 
 def table_cells(captures: DataFrame) -> DataFrame:
     """One row per th or td of every table, with its position and the panel around it."""
-    page = Page("page")
-    panels = F.sort_array(F.concat(*(page.select(f"#{panel}") for panel in PANELS)), asc=False)
-
-    def own_rows(table: Column) -> Column:
-        nested = F.array_except(page.select("tr", table), page.select("table tr", table))
-        return F.transform(nested, lambda row: F.transform(own_cells(row), lambda c: describe(c)))
-
-    def own_cells(row: Column) -> Column:
-        return F.filter(page.children(row), lambda n: page.matches(n, "td") | page.matches(n, "th"))
-
-    def describe(cell: Column) -> Column:
-        panel = first_where(F.col("panels"), lambda outer: page.encloses(outer, cell))
-        tag = F.when(page.matches(cell, "th"), "th").otherwise("td")
-        return F.struct(
-            *named(tag=tag, panel=page.attribute(panel, "id"), cell_text=page.text(cell))
-        )
-
-    tables = F.transform(page.select("table"), lambda table: own_rows(table))
+    panels = ", ".join(page.select(f"#{panel}") for panel in PANELS)
+    nearest_panel = first_where("panels", f"panel -> {page.encloses('panel', 'cell')}")
+    cells = f"""transform(
+        filter({page.children("line")},
+               cell -> {page.matches("cell", "td")} OR {page.matches("cell", "th")}),
+        cell -> named_struct('tag', if({page.matches("cell", "th")}, 'th', 'td'),
+                             'panel', {page.attribute(nearest_panel, "id")},
+                             'cell_text', {page.text("cell")}))"""
+    own_lines = f"array_except({page.select('tr', 'grid')}, {page.select('table tr', 'grid')})"
+    grids = f"transform({page.select('table')}, grid -> transform({own_lines}, line -> {cells}))"
     return (
         parse_pages(captures.select("capture_id", "html"))
-        .withColumn("panels", once(panels))
-        .select("capture_id", F.posexplode(tables).alias("offset", "rows"))
-        .selectExpr("capture_id", "offset + 1 AS table_no", "posexplode(rows) AS (at, cells)")
-        .selectExpr("capture_id", "table_no", "at + 1 AS row_no", "posexplode(cells) AS (n, cell)")
-        .selectExpr("capture_id", "table_no", "row_no", "n + 1 AS col_no", "cell.*")
+        .withColumn("panels", once(F.expr(f"sort_array(concat({panels}), false)")))
+        .selectExpr("capture_id", f"posexplode({grids}) AS (at, lines)")
+        .selectExpr("capture_id", "at + 1 AS table_no", "posexplode(lines) AS (line, cells)")
+        .selectExpr("*", "line + 1 AS row_no", "posexplode(cells) AS (at, cell)")
+        .selectExpr("capture_id", "table_no", "row_no", "at + 1 AS col_no", "cell.*")
     )
 
 
 def with_result_table(pages: DataFrame) -> DataFrame:
-    """Add the struct `table`: where the evaluation table was found, and its columns' roles.
+    """Add the struct `chosen`: where the evaluation table was found, and its columns' roles.
 
     It is null for a page without one. Of several headers with the same role the last counts.
     """
-    page = Page("page")
-
-    def headers(table: Column) -> Column:
-        return F.transform(page.select("th", table), lambda header: page.text(header))
-
-    def names_vendors(table: Column) -> Column:
-        return F.exists(headers(table), lambda text: contains_any(F.lower(text), TABLE_WORDS))
-
-    def if_found(place: str, table: Column) -> Column:
-        def choice(node: Column) -> Column:
-            return F.when(F.isnotnull(node), F.struct(*named(found_in=F.lit(place), node=node)))
-
-        return let(table, choice)
-
-    def describe(choice: Column) -> Column:
-        node = choice["node"]
-        place = named(
-            node=node,
-            found_in=choice["found_in"],
-            table_no=F.array_position(page.select("table"), node).cast("int"),
-        )
-        return F.when(
-            F.isnotnull(choice),
-            let(headers(node), lambda h: F.struct(*place, *named(headers=h, **_role_columns(h)))),
-        )
-
-    chosen = F.coalesce(
-        *(if_found(panel, page.first("table", page.first(f"#{panel}"))) for panel in PANELS),
-        if_found("header", first_where(page.select("table"), names_vendors)),
+    headers = f"transform({page.select('th', 'grid')}, header -> {page.text('header')})"
+    places = {panel: page.first("table", page.first(f"#{panel}")) for panel in PANELS}
+    places["header"] = first_where(
+        page.select("table"), f"grid -> exists({headers}, header -> {_has_word(TABLE_WORDS)})"
     )
-    return pages.withColumn("table", once(let(chosen, describe)))
-
+    candidates = ", ".join(
+        let(f"if(grid IS NULL, NULL, named_struct('node', grid, 'place', '{place}'))", grid=table)
+        for place, table in places.items()
+    )
+    cases = " ".join(f"WHEN {_has_word(words)} THEN '{role}'" for role, words in ROLE_WORDS.items())
+    role_columns = ", ".join(
+        f"'{role}_col', array_max(transform(roles, (r, at) -> if(r = '{role}', at + 1, NULL)))"
+        for role in ROLE_WORDS
+    )
+    fields = f"'node', grid, 'found_in', found.place, 'headers', headers, {role_columns}"
+    chosen = let(
+        f"if(grid IS NULL, NULL, named_struct({fields}))",
+        found=f"coalesce({candidates})",
+        grid="found.node",
+        headers=headers,
+        roles=f"transform(headers, header -> CASE {cases} END)",
+    )
+    return pages.withColumn("chosen", once(F.expr(chosen)))
 
-def _role_columns(headers: Column) -> dict[str, Column]:
-    def role_of(header: Column) -> Column:
-        text = F.lower(header)
-        return F.coalesce(*(F.when(contains_any(text, w), role) for role, w in ROLE_WORDS.items()))
 
-    from_last = F.reverse(F.transform(headers, lambda header: role_of(header)))
-    past_end = F.size(headers) + 1
-    return {
-        f"{role}_col": (past_end - F.nullifzero(F.array_position(from_last, role))).cast("int")
-        for role in ROLE_WORDS
-    }
+def _has_word(words: tuple[str, ...]) -> str:
+    return f"lower(header) RLIKE '{'|'.join(words)}'"
 
 
 def with_vendor_lines(pages: DataFrame) -> DataFrame:
-    """Add `table` and `vendors`: name, rank, price and status of each vendor line, in page order.
+    """Add `chosen` and `vendors`: name, rank, price and status of each vendor line, in page order.
 
     A line needs two cells and a name. Names are cut at the first bracket or line break.
     """
-    page = Page("page")
-
-    def opening_text(span: Column) -> Column:
-        return F.coalesce(page.own_text(F.get(page.descendants(span), 0)), page.text(span))
-
-    def line(cells: Column) -> Column:
-        name, price, rank, status = (
-            F.try_element_at(cells, f"table.{role}_col") for role in ROLE_WORDS
-        )
-        shown_name = or_blank(
-            page.text(page.first("span.cid", name)),
-            let(page.first("span", name), opening_text),
-            page.text(name),
-        )
-        shown_price = F.coalesce(page.first("span.bid_price", price), price)
-        return F.struct(
-            *named(
-                vendor_name=strip(F.regexp_extract(shown_name, r"\A[^(\r\n]*", 0)),
-                vendor_rank=or_blank(page.text(rank)),
-                vendor_price=or_blank(page.text(shown_price)),
-                status_flag=or_blank(page.text(status)),
-            )
-        )
-
-    body_rows = page.select("tr", page.first("tbody", F.col("table.node")))
-    rows = F.transform(body_rows, lambda row: page.select("td", row))
-    lines = F.transform(F.filter(rows, lambda cells: F.size(cells) >= 2), lambda cells: line(cells))
-    vendors = F.coalesce(F.filter(lines, lambda found: found["vendor_name"] != ""), F.array())
-    return with_result_table(pages).withColumn("vendors", once(vendors))
+    name, price, rank, status = (f"try_element_at(cells, chosen.{role}_col)" for role in ROLE_WORDS)
+    first_child = f"get({page.descendants('span')}, 0)"
+    opening_text = f"coalesce({page.own_text(first_child)}, {page.text('span')})"
+    shown_name = f"""coalesce({page.text(page.first("span.cid", name))},
+                              {let(opening_text, span=page.first("span", name))},
+                              {page.text(name)}, '')"""
+    shown_price = page.text(f"coalesce({page.first('span.bid_price', price)}, {price})")
+    cut_name = rf"regexp_extract({shown_name}, '^[^(\r\n]*', 0)"
+    line = f"""named_struct(
+        'vendor_name', {page.stripped(cut_name)},
+        'vendor_rank', coalesce({page.text(rank)}, ''),
+        'vendor_price', coalesce({shown_price}, ''),
+        'status_flag', coalesce({page.text(status)}, ''))"""
+    body_rows = page.select("tr", page.first("tbody", "chosen.node"))
+    rows = f"coalesce(transform({body_rows}, line -> {page.select('td', 'line')}), array())"
+    lines = f"transform(filter({rows}, cells -> size(cells) >= 2), cells -> {line})"
+    vendors = f"filter({lines}, line -> line.vendor_name <> '')"
+    return with_result_table(pages).withColumn("vendors", once(F.expr(vendors)))
 
 
 def with_result(pages: DataFrame) -> DataFrame:
     """Add `vendors` and the struct `result`; the winner is the last vendor ranked L1."""
-    page = Page("page")
     winner = f"try_element_at(filter(vendors, v -> upper(v.vendor_rank) = '{WINNING_RANK}'), -1)"
-    dated = F.coalesce(page.first("div.result_date"), page.first("span.result_date"))
+    dated = f"coalesce({page.first('div.result_date')}, {page.first('span.result_date')})"
     result = named(
         bid_id="bid_id",
         winner_name=f"coalesce({winner}.vendor_name, '')",
         winner_price=f"coalesce({winner}.vendor_price, '')",
         num_bidders="size(vendors)",
         total_participants="size(vendors)",
-        result_date=or_blank(page.text(dated)),
+        result_date=f"coalesce({page.text(dated)}, '')",
     )
     return with_vendor_lines(pages).withColumn("result", F.struct(*result))
 
@@ -167,10 +130,10 @@ def result_tables(captures: DataFrame) -> DataFrame:
     """One row per capture: its evaluation table and column roles; `found_in` 'none' without."""
     return with_result_table(parse_pages(captures.select("capture_id", "html"))).selectExpr(
         "capture_id",
-        "coalesce(table.found_in, 'none') AS found_in",
-        "table.table_no",
-        "table.headers",
-        *(f"table.{role}_col" for role in ROLE_WORDS),
+        "coalesce(chosen.found_in, 'none') AS found_in",
+        f"int(array_position({page.select('table')}, chosen.node)) AS table_no",
+        "chosen.headers",
+        *(f"chosen.{role}_col" for role in ROLE_WORDS),
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions import markup as page
 from bidlens.functions.columns import named
-from bidlens.functions.markup import Page, first_where, let, or_blank
-from bidlens.functions.text import ascii_digits, strip
+from bidlens.functions.markup import first_where, let
+from bidlens.functions.text import ascii_digits
 from bidlens.functions.urls import ALTERNATE_VIEW, numeric_id, resolve_url, result_url
 from bidlens.operators.detail_pages import parse_pages
 from bidlens.portal import DEFAULT_PORTAL, Portal
@@ -17,51 +18,47 @@ BUYER_LABEL = "Department Name And Address:"
 AWARDED = "awarded"
 
 
-def cards_of(page: Page) -> Column:
-    """The page's bid cards as structs, in order; adverts and other cards without id are left out."""
-
-    def title(link: Column) -> Column:
-        full = strip(page.attribute(link, "data-content"))
-        return F.when(full != "", full).otherwise(page.text(link))
-
-    def text_after(label: Column) -> Column:
-        later = F.filter(page.children(page.parent(label)), lambda node: node > label)
-        return page.own_text(first_where(later, lambda node: F.isnotnull(page.own_text(node))))
-
-    def buyer(block: Column) -> Column:
-        lines = F.transform(page.texts(block), lambda t: strip(F.replace(t, F.lit(BUYER_LABEL))))
-        return F.array_join(F.array_remove(lines, ""), "\n")
-
-    def describe(card: Column) -> Column:
-        link = page.first(".block_header a.bid_no_hover", card)
-        label = first_where(
-            page.select("strong", card), lambda node: page.text(node).contains(QUANTITY_LABEL)
-        )
-        fields = {
-            "bid_id": page.text(link),
-            "href": page.attribute(link, "href"),
-            "title": let(page.first(".card-body a[data-content]", card), title),
-            "quantity": let(label, text_after),
-            "buyer": buyer(page.first(".col-md-5", card)),
-            "start_date": page.text(page.first("span.start_date", card)),
-            "end_date": page.text(page.first("span.end_date", card)),
-        }
-        return F.struct(*(or_blank(value).alias(name) for name, value in fields.items()))
-
-    cards = F.transform(page.select("#bidCard .card"), lambda card: describe(card))
-    return F.filter(cards, lambda card: card["bid_id"] != "")
+def page_cards() -> Column:
+    """A parsed page's bid cards as structs, in order; adverts and cards without id are left out."""
+    full_title = page.stripped(page.attribute("titled", "data-content"))
+    later_texts = f"""transform(filter({page.children(page.parent("label"))}, node -> node > label),
+                                node -> {page.own_text("node")})"""
+    buyer_lines = f"""transform({page.texts(page.first(".col-md-5", "card"))},
+                                line -> {page.stripped(f"replace(line, '{BUYER_LABEL}')")})"""
+    fields = {
+        "bid_id": page.text("link"),
+        "href": page.attribute("link", "href"),
+        "title": f"if({full_title} <> '', {full_title}, {page.text('titled')})",
+        "quantity": first_where(later_texts, "piece -> piece IS NOT NULL"),
+        "buyer": f"array_join(array_remove({buyer_lines}, ''), '\\n')",
+        "start_date": page.text(page.first("span.start_date", "card")),
+        "end_date": page.text(page.first("span.end_date", "card")),
+    }
+    values = ", ".join(f"'{name}', coalesce({value}, '')" for name, value in fields.items())
+    card = let(
+        f"named_struct({values})",
+        link=page.first(".block_header a.bid_no_hover", "card"),
+        titled=page.first(".card-body a[data-content]", "card"),
+        label=first_where(
+            page.select("strong", "card"),
+            f"strong -> contains({page.text('strong')}, '{QUANTITY_LABEL}')",
+        ),
+    )
+    cards = f"transform({page.select('#bidCard .card')}, card -> {card})"
+    return F.expr(f"filter({cards}, card -> card.bid_id <> '')")
 
 
-def has_next_page(page: Page) -> Column:
-    """Whether the list goes on: it has a pagination whose "next" is not a disabled span."""
-    return F.isnotnull(page.first(".pagination2")) & F.isnull(page.first(".pagination2 span.next"))
+def has_next_page() -> Column:
+    """Whether a parsed page's list goes on: it has a pagination whose "next" is not disabled."""
+    pagination, disabled = page.first(".pagination2"), page.first(".pagination2 span.next")
+    return F.expr(f"{pagination} IS NOT NULL AND {disabled} IS NULL")
 
 
 def bid_cards(listing_pages: DataFrame) -> DataFrame:
     """One row per bid card of every capture, numbered within its page by `card_no`."""
     return (
         parse_pages(listing_pages.select("page_id", "html"))
-        .select("page_id", F.posexplode(cards_of(Page("page"))).alias("offset", "card"))
+        .select("page_id", F.posexplode(page_cards()).alias("offset", "card"))
         .selectExpr("page_id", "offset + 1 AS card_no", "card.*")
     )
 
@@ -72,30 +69,34 @@ def with_links(cards: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     return (
         cards.withColumn("bid_url", resolve_url(F.col("href"), portal))
         .withColumn("numeric_id", numeric_id("bid_url"))
-        .withColumn("result_url", result_url(number, portal=portal))
-        .withColumn("alternate_url", result_url(number, ALTERNATE_VIEW, portal))
+        .withColumns(
+            {
+                "result_url": result_url(number, portal=portal),
+                "alternate_url": result_url(number, ALTERNATE_VIEW, portal),
+            }
+        )
     )
 
 
 def page_states(listing_pages: DataFrame) -> DataFrame:
     """Per capture: its number of cards, whether the awarded filter shows, and its pagination."""
-    page = Page("page")
 
-    def integer(node: Column, pattern: str) -> Column:
-        return F.regexp_extract(ascii_digits(page.text(node)), pattern, 0).try_cast("int")
+    def integer(text: Column, pattern: str) -> Column:
+        return F.regexp_extract(ascii_digits(text), pattern, 0).try_cast("int")
 
-    body = F.coalesce(page.first("body"), page.document)
+    body = f"coalesce({page.first('body')}, {page.DOCUMENT})"
     current = first_where(
         page.select(".pagination2 span.current"),
-        lambda span: ~(page.matches(span, ".prev") | page.matches(span, ".next")),
+        f"span -> NOT ({page.matches('span', '.prev')} OR {page.matches('span', '.next')})",
     )
-    linked = F.transform(page.select(".pagination2 a.page-link"), lambda a: integer(a, r"\A\d+\z"))
+    links = f"transform({page.select('.pagination2 a.page-link')}, link -> {page.text('link')})"
+    linked = F.transform(F.expr(links), lambda text: integer(text, r"\A\d+\z"))
     state = named(
-        cards=F.size(page.select("#bidCard div.card")),
-        awarded=F.lower(page.text(body)).contains(AWARDED),
-        current_page=F.coalesce(integer(current, r"\A[+-]?\d+\z"), F.lit(1)),
+        cards=f"size({page.select('#bidCard div.card')})",
+        awarded=f"contains(lower({page.text(body)}), '{AWARDED}')",
+        current_page=F.coalesce(integer(F.expr(page.text(current)), r"\A[+-]?\d+\z"), F.lit(1)),
         total_pages=F.greatest(F.array_max(linked), F.lit(1)),
-        has_next=has_next_page(page),
+        has_next=has_next_page(),
     )
     return (
         parse_pages(listing_pages.select("page_id", "html"))

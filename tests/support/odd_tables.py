@@ -114,7 +114,7 @@ def _scrapes(random: Random) -> dict[str, list[dict]]:
                 )
             vendors = [_name(random) for _ in range(random.choice([0, 1, 1, 2, 3, 5, 9]))]
             if in_ring:
-                vendors = RING + ["Always Second"] * (bid % 16 == 13)
+                vendors = RING + ["Always Second"] * (bid % 3 == 2 or bid < 20)
             if bid in (6, 7):
                 vendors += [f"Crowd {number:x}{number % 7}" for number in range(120)]
             for vendor in vendors:
@@ -238,7 +238,7 @@ def _detail_page(random: Random) -> str | None:
 def _listing_page(random: Random, last: bool) -> str | None:
     def card() -> str:
         number = random.randrange(12)
-        href = random.choice(["/doc/{}", "doc/{}//", "http://x/{}?a=1&copy=2&amp;b", " /{}", ""])
+        href = random.choice(["/doc/{}", "doc/{}//", "http://x/{}?a=1&c=2&amp;b", " /{}", ""])
         link = f'<a class="bid_no_hover" href="{href.format(number)}"> C/{number}\n</a>'
         parts = [
             random.choice([f'<p class="block_header">{link}</p>'] * 8 + [link]),
