@@ -1,7 +1,7 @@
 """Split HTML into nodes. This is all that Python does with a page; `markup` selects from them.
 
 Markup is read as written: no element is implied, void elements are empty, and an unclosed
-element ends with its parent or the input. Comments, scripts and styles give no nodes.
+element ends with its parent or the input. Comments give no nodes; scripts and styles are empty.
 The module is sent to executors by value and must import nothing from this package.
 """
 
@@ -26,6 +26,7 @@ NODES_TYPE = pa.struct(
 )
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_EMPTY = _VOID | {"script", "style"}
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
     r"(<(?:!--.*?(?:-->|\Z)"
@@ -34,25 +35,32 @@ _MARKUP = re.compile(
     rf"|/?[a-z]{_TAG_REST}|[!?/][^>]*+>?))",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def _decode(text: str) -> str:
+    # Eight digits are already beyond Unicode, and thousands of them would make `unescape` raise.
+    return unescape(_CHARACTER_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
     known = entity[1].startswith("#") or entity[1] in entities.html5
-    return unescape(entity[0]) if known else entity[0]
+    return _decode(entity[0]) if known else entity[0]
 
 
 def _read_tag(markup: str) -> tuple[str, str | None, list | None, bool]:
     """Give (name, selectors, attributes, has content); only start tags have selectors."""
-    tag = _TAG.fullmatch(markup)
-    name = tag[2].lower() if tag else ""
-    if not tag or tag[1] or name in ("script", "style"):
+    tag = _TAG.match(markup)
+    name = tag[2].lower() if tag and tag[0].endswith(">") else ""
+    if not name or tag[1]:
         return name, None, None, False
+    inside = tag[3][:-1]
     values = {
         key.lower(): _ENTITY.sub(_decode_in_attribute, "".join(value))
-        for key, *value in _ATTRIBUTE.findall(tag[3])
+        for key, *value in _ATTRIBUTE.findall(inside)
     }
     marks = [f".{token}" for token in values.get("class", "").split()]
     marks += [f"[{key}]" for key in ATTRIBUTES if key in values]
@@ -60,8 +68,8 @@ def _read_tag(markup: str) -> tuple[str, str | None, list | None, bool]:
         marks.append(f"#{values['id']}")
     selectors = " ".join(["", name, *marks, *(name + mark for mark in marks), ""])
     kept = [values.get(key) for key in ATTRIBUTES] if values.keys() & ATTRIBUTES else None
-    self_closed = _ATTRIBUTE.sub(" ", tag[3]).endswith("/")
-    return name, selectors, kept, name not in _VOID and not self_closed
+    self_closed = _ATTRIBUTE.sub(" ", inside).endswith("/")
+    return name, selectors, kept, name not in _EMPTY and not self_closed
 
 
 def split_nodes(html: str, known_tags: dict) -> tuple:
@@ -72,7 +80,7 @@ def split_nodes(html: str, known_tags: dict) -> tuple:
     pieces = _MARKUP.split(html)
     for text, markup in zip(pieces[::2], [*pieces[1::2], ""]):
         if text:
-            nodes.append((None, None, (unescape(text) if "&" in text else text).strip(), parent))
+            nodes.append((None, None, (_decode(text) if "&" in text else text).strip(), parent))
         tag = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         name, selectors, attributes, has_content = tag
         if selectors:

@@ -48,7 +48,9 @@ def vendor_segments(
     ]
     points = vendors.withColumn("features", array_to_vector(F.array(*standardised)))
     if found["vendors"]:
-        fits = (KMeans(k=segments, seed=n, maxIter=50, tol=5e-3).fit(points) for n in range(restarts))
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        k_means = KMeans(k=segments, maxIter=50, tol=5e-3, solver="row")
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
         best = min(fits, key=lambda model: model.summary.trainingCost)
         clustered = staged(best.transform(points).drop("features"))
     else:

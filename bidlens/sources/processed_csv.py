@@ -1,10 +1,12 @@
 """The CSV through which processed rows reach the insights job and spreadsheet users."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.schemas import PROCESSED_COLUMNS, ddl
-from bidlens.sources.files import Location
+from bidlens.sources.files import Location, MissingInput
 from bidlens.sources.versions import Output
 
 # The exact values that CSV readers commonly take for "not available".
@@ -45,12 +47,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: dict[str, str], line_end: str = "\n"
+) -> DataFrame:
     """Read what `write_csv` wrote. Empty text comes back as '', and a broken line is an error."""
-    rows = spark.read.csv(
-        path, schema=ddl(columns), multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT
-    )
-    return rows.fillna("")
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return reader.csv(path, ddl(columns), lineSep=line_end).fillna("")
 
 
 def read_processed(spark: SparkSession, address: str) -> DataFrame:
@@ -61,9 +63,12 @@ def read_processed(spark: SparkSession, address: str) -> DataFrame:
     """
     if not Location(spark, address).is_file():
         address = Output(spark, address).current().path
-    header = spark.read.csv(address, header=True).columns
-    columns = {name: PROCESSED_COLUMNS.get(name, "string") for name in header}
-    return not_available_to_null(read_csv(spark, address, columns))
+    header = spark.read.text(address, lineSep="\n").first()
+    if header is None:
+        raise MissingInput(f"processed CSV is empty: {address}")
+    columns = {name: PROCESSED_COLUMNS.get(name, "string") for name in next(csv.reader(header))}
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    return not_available_to_null(read_csv(spark, address, columns, line_end))
 
 
 def not_available_to_null(rows: DataFrame) -> DataFrame:
