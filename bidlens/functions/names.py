@@ -1,5 +1,6 @@
 """One spelling for a vendor's name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -41,11 +42,15 @@ def normalize_name(
 
     'Zorvik PVT. Ltd.' gives 'zorvik private limited'. Periods go last, so 'P.V.T' gives 'pvt'.
     """
+    initials = "".join(sorted({re.escape(short[0]) for short in abbreviations}))
+    words = "|".join(map(re.escape, abbreviations))
+    alone = f"(?=[{initials}])(?<!{_WORD_CHARACTER})(?:{words})(?!{_WORD_CHARACTER})"
+    # One search marks the words with a line feed, which folded text cannot otherwise contain.
     result = fold(F.coalesce(name, F.lit(NO_NAME)))
+    if abbreviations:
+        result = F.regexp_replace(result, alone, "\n$0\n")
     for short, full in abbreviations.items():
-        word = rf"\Q{short}\E"
-        alone = f"{word}(?<!{_WORD_CHARACTER}{word})(?!{_WORD_CHARACTER})"
-        result = F.regexp_replace(result, alone, full)
+        result = F.replace(result, F.lit(f"\n{short}\n"), F.lit(full))
     return F.replace(result, F.lit("."))
 
 

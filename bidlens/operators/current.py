@@ -14,6 +14,7 @@ from bidlens.functions.prices import parse_amount
 from bidlens.functions.text import strip, tidy
 from bidlens.scale.joins import first_per_key, latest_per_key, skew_join
 from bidlens.scale.order_statistics import lowest_prices
+from bidlens.scale.staging import spread
 
 RED_FLAGS = ("single_bidder", "winner_not_lowest", "large_gap")
 ANY_RED_FLAG = f"({' OR '.join(RED_FLAGS)})"
@@ -90,7 +91,7 @@ def latest_offers(lines: DataFrame, scrapes: DataFrame) -> DataFrame:
 
 def current_offers(evaluations: DataFrame) -> DataFrame:
     """One clean offer per bid and vendor, from each bid's latest scrape."""
-    return latest_offers(offer_lines(evaluations), evaluations)
+    return latest_offers(offer_lines(spread(evaluations)), evaluations)
 
 
 def awards(listings: DataFrame, results: DataFrame) -> DataFrame:
