@@ -3,8 +3,11 @@
 Each pass is a few joins and ends in a staged table; only row counts come back from the cluster.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from bidlens.functions.columns import named
@@ -59,14 +62,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def core_links(links: DataFrame, min_degree: int) -> DataFrame:
-    """The links of the largest subgraph in which every node has at least `min_degree` links."""
+    """The links of the largest subgraph in which every node has at least `min_degree` links.
+
+    Each pass drops the nodes with too few links. Every batch of links also follows up the losses
+    that it can see for itself, so a long chain of drop-outs need not cost a pass per node.
+    """
+
+    def mark_weak(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            degree, neighbours = {}, defaultdict(list)
+            for a, b, degree_a, degree_b in batch.itertuples(index=False):
+                degree[a], degree[b] = degree_a, degree_b
+                neighbours[a].append(b)
+                neighbours[b].append(a)
+            dropped = [node for node in degree if degree[node] < min_degree]
+            for node in dropped:
+                for other in neighbours[node]:
+                    degree[other] -= 1
+                    if degree[other] == min_degree - 1:
+                        dropped.append(other)
+            ends = batch[["a", "b"]]
+            yield ends.assign(weak=ends.isin(dropped).any(axis=1))
+
+    schema = links.selectExpr("a", "b", "false AS weak").schema
     while True:
-        degree = degrees(links)
+        counted = degrees(links)
         for end in "ab":
-            of_end = degree.selectExpr(f"node AS {end}", f"degree AS degree_{end}")
-            links = skew_join(links, of_end, [end])
+            links = skew_join(links, counted.toDF(end, f"degree_{end}"), [end])
         judged, found = staged_with(
-            links.selectExpr("a", "b", f"least(degree_a, degree_b) < {min_degree} AS weak"),
+            links.select("a", "b", "degree_a", "degree_b").mapInPandas(mark_weak, schema),
             weak="count_if(weak)",
         )
         links = judged.where("NOT weak").drop("weak")

@@ -2,11 +2,16 @@
 
 Each batch is one version of an `Output`, numbered by the batch. So a stop inside a batch
 leaves the table as it was, and a finished batch is recognised when it comes again.
+
+A batch normally writes only its own rows. Like a carry in counting, every `FAN_IN`-th version
+of a tier takes in the others and moves up a tier. A row is thus rewritten only a logarithmic
+number of times, and a reader opens a logarithmic number of folders.
 """
 
-from abc import ABC, abstractmethod
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +19,26 @@ from pyspark.sql import functions as F
 from bidlens.scale.joins import skew_join
 from bidlens.sources.versions import Output, Version
 
-CHANGES_BETWEEN_REWRITES = 8
+FAN_IN = 8
 
-_WHOLE, _CHANGES = "whole", "changes"
+_TIER = "tier"
 
 
 def live_versions(output: Output, before: int | None = None) -> list[Version]:
-    """The versions that make up an output: the last whole one and the changes after it."""
+    """The versions that no later one has taken in or replaced, oldest first."""
     live = []
     for version in output.versions():
-        if before is not None and version.number >= before:
-            break
-        if version.note != _CHANGES:
-            live.clear()
-        live.append(version)
+        if before is None or version.number < before:
+            live = [kept for kept in live if _tier(version) <= _tier(kept) < math.inf] + [version]
     return live
 
 
-class BatchTable(ABC):
+def _tier(version: Version) -> float:
+    """A version without a tier is a whole output, which replaces everything before it."""
+    return int(version.note.removeprefix(_TIER)) if version.note.startswith(_TIER) else math.inf
+
+
+class BatchTable:
     """A stored table whose rows are looked up by `keys`."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str):
@@ -51,8 +58,10 @@ class BatchTable(ABC):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        versions = live_versions(self._output, before)
-        return self._read_versions(versions) if versions else self._no_rows()
+        if versions := live_versions(self._output, before):
+            return self._resolve(versions).drop("_batch", "_removed")
+        # The filter tells the optimizer that the table is empty, so joins with it cost nothing.
+        return self._spark.createDataFrame([], self._schema).where("false")
 
     def rows_for(self, touched: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows of the keys that occur in `touched`.
@@ -60,24 +69,36 @@ class BatchTable(ABC):
         Files are sorted by key and a batch mostly touches recent keys, so the filter on the
         batch's key range lets Parquet statistics skip most of the table.
         """
-        versions = live_versions(self._output, before)
-        if not versions:
-            return self._no_rows()
+        rows = self.read(before)
+        if not live_versions(self._output, before):
+            return rows
         low, high = touched.agg(F.min(self._keys[0]), F.max(self._keys[0])).first()
-        nearby = self._read_versions(versions).where(F.col(self._keys[0]).between(low, high))
+        nearby = rows.where(F.col(self._keys[0]).between(low, high))
         return skew_join(nearby, touched.select(*self._keys).distinct(), self._keys, "left_semi")
 
-    @abstractmethod
-    def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that these versions add up to."""
+    def _store(self, batch_no: int, rows: DataFrame) -> None:
+        if self.has_batch(batch_no):
+            return
+        live = live_versions(self._output)
+        in_tier = Counter(map(_tier, live))
+        tier = next(tier for tier in count() if in_tier[tier] < FAN_IN - 1)
+        rows = rows.withColumn("_batch", F.lit(batch_no).cast("bigint"))
+        if taken_in := [version for version in live if _tier(version) < tier]:
+            rows = self._compact(self._scan(taken_in).unionByName(rows, allowMissingColumns=True))
+        with self._output.publishing(f"{_TIER}{tier}", batch_no) as path:
+            rows.sortWithinPartitions(*self._keys).write.parquet(path)
 
-    def _no_rows(self) -> DataFrame:
-        # The filter tells the optimizer that the table is empty, so joins with it cost nothing.
-        return self._spark.createDataFrame([], self._schema).where("false")
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _batch bigint, _removed boolean")
+        return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, batch_no: int, kind: str, rows: DataFrame) -> None:
-        with self._output.publishing(kind, batch_no) as path:
-            rows.sortWithinPartitions(*self._keys).write.parquet(path)
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        """Of the rows of several batches, those that still matter."""
+        return rows
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that the versions add up to."""
+        return self._scan(versions)
 
 
 class AppendTable(BatchTable):
@@ -85,57 +106,35 @@ class AppendTable(BatchTable):
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Add the rows, unless the batch is already there."""
-        if not self.has_batch(batch_no):
-            self._write(batch_no, _CHANGES, rows)
+        self._store(batch_no, rows)
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._read_versions([v for v in self._output.versions() if v.number == batch_no])
-
-    def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(v.path for v in versions))
+        written = live_versions(self._output, before=batch_no + 1)[-1:]
+        return self._scan(written).where(f"_batch = {batch_no}").drop("_batch", "_removed")
 
 
 class KeyedTable(BatchTable):
-    """A table in which a batch replaces all rows of each key that it names.
-
-    A batch stores only those keys. Every few batches the whole table is written anew, which
-    keeps reads short.
-    """
+    """A table in which a batch replaces all rows of each key that it names."""
 
     def replace(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Give each key in `rows` exactly those rows, and the other keys in `removed` none."""
-        if self.has_batch(batch_no):
-            return
-        versions = live_versions(self._output)
-        change = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self._keys).withColumn("_removed", F.lit(True))
-            change = change.unionByName(gone, allowMissingColumns=True)
-        if not versions:
-            self._write(batch_no, _WHOLE, rows)
-        elif len(versions) <= CHANGES_BETWEEN_REWRITES:
-            self._write(batch_no, _CHANGES, change)
-        else:
-            self._write(batch_no, _WHOLE, self._apply(self._read_versions(versions), change))
-
-    def _read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        whole, *changes = versions
-        rows = self._spark.read.schema(self._schema).parquet(whole.path)
-        return self._apply(rows, self._newest_changes(changes)) if changes else rows
-
-    def _newest_changes(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _removed boolean")
-        changes = reduce(
-            DataFrame.union,
-            (reader.parquet(v.path).withColumn("_batch", F.lit(v.number)) for v in versions),
-        )
-        newest = changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return skew_join(changes, newest, [*self._keys, "_batch"]).drop("_batch")
-
-    def _apply(self, rows: DataFrame, change: DataFrame) -> DataFrame:
-        untouched = skew_join(rows, change.select(*self._keys).distinct(), self._keys, "left_anti")
-        return change.where("NOT _removed").select(*rows.columns).unionByName(untouched)
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._store(batch_no, rows)
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
+        return skew_join(rows, newest, [*self._keys, "_batch"]).select(*rows.columns)
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self._scan(versions[:1])
+        if versions[1:]:
+            later = self._scan(versions[1:])
+            changed = later.select(*self._keys).distinct()
+            rows = self._compact(later).unionByName(skew_join(rows, changed, self._keys, "left_anti"))
+        return rows.where("_removed IS NULL")
 
 
 def refresh_touched_keys(

@@ -12,13 +12,19 @@ class Location:
 
     def __init__(self, spark: SparkSession, address: str):
         self.address = str(address).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.address)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.address)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def matches(self) -> list[str]:
-        """The addresses of everything that exists under this name or pattern."""
-        found = self._system.globStatus(self._path) or []
-        return [status.getPath().toString() for status in found]
+    def names(self) -> list[str]:
+        """The names in one folder that fit the pattern at the end of this address."""
+        found = self._system.globStatus(self._path)
+        if not found:
+            return []
+        # One call into the JVM for all paths instead of several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
     def require(self, what: str) -> str:
         """The address, after making sure that something is there."""

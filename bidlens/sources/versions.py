@@ -51,14 +51,14 @@ class Output:
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
         found = []
-        for marker in Location(self._spark, f"{self.folder}/{_MARKERS}/v*").matches():
-            number, attempt, *note = marker.rsplit("/v", 1)[1].split("-", 2)
+        for marker in Location(self._spark, f"{self.folder}/{_MARKERS}/v*").names():
+            number, attempt, *note = marker.removeprefix("v").split("-", 2)
             found.append(Version(int(number), attempt, "".join(note), self.folder))
         return sorted(found)
 
     def was_started(self) -> bool:
         """Whether any run, finished or not, has written a version here."""
-        return bool(Location(self._spark, f"{self.folder}/v{'[0-9]' * 8}-????????*").matches())
+        return bool(Location(self._spark, f"{self.folder}/v{'[0-9]' * 8}-????????*").names())
 
     def current(self) -> Version:
         """The version that readers get."""

@@ -22,7 +22,9 @@ class PageResults(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/results", ["bid_id"], schema)
 
     def updates(self) -> DataFrame:
-        usable = classify_captures(self.follow("result_pages")).where("usable")
+        # A batch is often a few files only, and parsing costs far more than spreading them.
+        captures = self.follow("result_pages").repartition("capture_id")
+        usable = classify_captures(captures).where("usable")
         shown = ("winner_name", "winner_price", "num_bidders", "result_date")
         latest = F.max(F.struct("fetched_at", "capture_id", *(f"result.{name}" for name in shown)))
         return (

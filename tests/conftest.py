@@ -1,13 +1,22 @@
-"""One Spark session for all tests, and the folders of tables that they read."""
+"""One Spark session for all tests, the tables that they read, and the queries' answers."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from bidlens.plans.catalog import all_queries
 from bidlens.session import build_session
+from bidlens.sources.tables import SCHEMAS
 from tests.support.odd_tables import write_odd_tables
-from tests.support.rows import session_settings
+from tests.support.rows import land, rows_of, session_settings
+
+# These keep small data in several partitions and off broadcasts, as large data would be.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +26,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -37,23 +47,52 @@ def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        land(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def scattered(spark):
-    """Keep small data in several partitions and off broadcasts, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    """Run a test with the `SCATTERED` settings."""
+    with session_settings(spark, SCATTERED):
         yield
 
 
-@pytest.fixture(params=["sample", "odd"])
-def tables(request, spark):
-    """Each set of tables in turn; the odd ones run scattered and in a time zone far from UTC."""
-    if request.param == "sample":
-        yield request.getfixturevalue("sample_tables")
-        return
-    request.getfixturevalue("scattered")
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        yield request.getfixturevalue("odd_tables")
+@pytest.fixture
+def tables(request, table_set) -> str:
+    """The folder of the tables that a test marked with `asks` is run on."""
+    return request.getfixturevalue(f"{table_set}_tables")
+
+
+@pytest.fixture
+def answer(module_answers, table_set, name) -> list[dict]:
+    """The rows of the query that a test marked with `asks` is about."""
+    return module_answers[table_set, name].result()
+
+
+@pytest.fixture(scope="module")
+def module_answers(request, spark) -> dict:
+    """Run the queries of a module's selected tests side by side; one alone leaves cores idle.
+
+    On the odd tables they run scattered and in a time zone far from UTC.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    asked = [test.callspec.params for test in tests if "answer" in test.fixturenames]
+    unusual = SCATTERED | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+
+    def run(name: str, folder: str) -> list[dict]:
+        return rows_of(all_queries()[name](spark, folder))
+
+    futures = {}
+    for table_set in sorted({case["table_set"] for case in asked}):
+        folder = request.getfixturevalue(f"{table_set}_tables")
+        settings = unusual if table_set == "odd" else {}
+        with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+            for name in sorted({case["name"] for case in asked if case["table_set"] == table_set}):
+                futures[table_set, name] = pool.submit(run, name, folder)
+    return futures

@@ -114,7 +114,7 @@ def _scrapes(random: Random) -> dict[str, list[dict]]:
                 )
             vendors = [_name(random) for _ in range(random.choice([0, 1, 1, 2, 3, 5, 9]))]
             if in_ring:
-                vendors = RING + ["Always Second"] * (bid % 3 == 2 or bid < 20)
+                vendors = RING + ["Always Second"] * (bid % 3 == 2 and bid < 110 or bid < 20)
             if bid in (6, 7):
                 vendors += [f"Crowd {number:x}{number % 7}" for number in range(120)]
             for vendor in vendors:

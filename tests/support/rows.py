@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from bidlens.plans.sql import duckdb_sql
 from bidlens.sources.tables import SCHEMAS
@@ -22,6 +23,11 @@ _ARROW_TYPES = {
 }
 
 
+def asks(*names: str, on: tuple[str, ...] = ("sample", "odd")):
+    """Run a test for each query on each set of tables, giving it `name`, `tables` and `answer`."""
+    return pytest.mark.parametrize(("table_set", "name"), [(s, n) for s in on for n in names])
+
+
 def at(seconds: float) -> datetime:
     """An instant so many seconds after the start, which lies an hour before a month ends."""
     return START + timedelta(seconds=seconds)

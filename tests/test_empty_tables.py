@@ -1,10 +1,7 @@
 """No query fails on tables without rows."""
 
-import pytest
-
 from bidlens.plans.catalog import all_queries
-from bidlens.sources.tables import SCHEMAS
-from tests.support.rows import land
+from tests.support.rows import asks
 
 # The queries that give a fixed number of rows even then; all others give none.
 FIXED_ROWS = {
@@ -18,14 +15,6 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for table in SCHEMAS:
-        land(folder, table, [])
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_query_runs_on_empty_tables(spark, empty_tables, name):
-    assert len(all_queries()[name](spark, empty_tables).collect()) == FIXED_ROWS.get(name, 0)
+@asks(*all_queries(), on=("empty",))
+def test_query_runs_on_empty_tables(name, answer):
+    assert len(answer) == FIXED_ROWS.get(name, 0)

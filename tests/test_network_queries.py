@@ -6,9 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bidlens.plans import integrity, learning
 from tests.support.graph_rules import components, core, degrees
-from tests.support.rows import assert_same_rows, rows_of, sql_rows
+from tests.support.rows import asks, assert_same_rows, sql_rows
 
 LEGAL_FORMS = "private limited privatelimited pvt corporation incorporated company".split()
 
@@ -26,7 +25,8 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + 1 :] == b[at + 1 :] or a[at:] == b[at + 1 :] or a[at + 1 :] == b[at:]
 
 
-def test_identity_clusters_miss_no_link(spark, tables):
+@asks("vendor_identity_clusters")
+def test_identity_clusters_miss_no_link(tables, answer):
     names = {offer["vendor"] for offer in sql_rows(tables, "current_offers")}
     names |= {result["winner"] for result in sql_rows(tables, "current_results")} - {None}
     cores = {name: core_of(name) for name in names}
@@ -40,20 +40,22 @@ def test_identity_clusters_miss_no_link(spark, tables):
         for firm in components(links + list(zip(names, names)))
         for name in firm
     ]
-    assert_same_rows(integrity.vendor_identity_clusters(spark, tables), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_cobidding_core(spark, tables):
+@asks("cobidding_core")
+def test_cobidding_core(tables, answer):
     links = [(pair["vendor_a"], pair["vendor_b"]) for pair in sql_rows(tables, "cobidding_pairs")]
     partners = degrees(links)
     expected = [
         {"vendor": vendor, "partners": partners[vendor], "core_partners": inside}
         for vendor, inside in degrees(core(links, 3)).items()
     ]
-    assert_same_rows(integrity.cobidding_core(spark, tables), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_dominance_rank_is_twenty_steps_of_the_dense_iteration(spark, tables):
+@asks("vendor_dominance_rank")
+def test_dominance_rank_is_twenty_steps_of_the_dense_iteration(tables, answer):
     winner = {result["bid_id"]: result["winner"] for result in sql_rows(tables, "current_results")}
     met = ((o["vendor"], winner.get(o["bid_id"])) for o in sql_rows(tables, "current_offers"))
     losses = Counter((vendor, won) for vendor, won in met if won not in (None, vendor))
@@ -74,10 +76,11 @@ def test_dominance_rank_is_twenty_steps_of_the_dense_iteration(spark, tables):
         }
         for vendor, n in place.items()
     ]
-    assert_same_rows(integrity.vendor_dominance_rank(spark, tables), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_price_levels_are_the_least_squares_minimum(spark, tables):
+@asks("vendor_price_levels")
+def test_price_levels_are_the_least_squares_minimum(tables, answer):
     priced = [offer for offer in sql_rows(tables, "current_offers") if offer["price"]]
     bidders = Counter(offer["bid_id"] for offer in priced)
     offers = [offer for offer in priced if bidders[offer["bid_id"]] >= 2]
@@ -95,10 +98,11 @@ def test_price_levels_are_the_least_squares_minimum(spark, tables):
         for (kind, name), n in place.items()
         if kind == "vendor"
     ]
-    assert_same_rows(learning.vendor_price_levels(spark, tables), expected, tolerance=1e-7)
+    assert_same_rows(answer, expected, tolerance=1e-7)
 
 
-def test_every_retendered_bid_is_found_with_a_true_earlier_bid(spark, tables):
+@asks("retendered_bids")
+def test_every_retendered_bid_is_found_with_a_true_earlier_bid(tables, answer):
     of_buyer = defaultdict(list)
     for bid in sql_rows(tables, "current_listings"):
         if bid["buyer"] and bid["title"] and bid["start_day"]:
@@ -110,9 +114,8 @@ def test_every_retendered_bid_is_found_with_a_true_earlier_bid(spark, tables):
         for earlier, earlier_day, b in bids
         if 14 <= (day - earlier_day).days <= 120 and 4 * len(a & b) >= 3 * len(a | b)
     }
-    found = rows_of(integrity.retendered_bids(spark, tables))
-    assert sorted(row["bid_id"] for row in found) == sorted({later for later, _ in true_pairs})
-    assert any(row["similarity"] < 1 for row in found)
-    for row in found:
+    assert sorted(row["bid_id"] for row in answer) == sorted({later for later, _ in true_pairs})
+    assert any(row["similarity"] < 1 for row in answer)
+    for row in answer:
         expected = true_pairs[row["bid_id"], row["earlier_bid_id"]]
         assert (row["similarity"], row["days_between"]) == pytest.approx(expected)

@@ -2,24 +2,22 @@
 
 import json
 
-import pytest
-
-from bidlens.plans import pages
 from bidlens.plans.catalog import all_queries
 from tests.support import crawl_rules
-from tests.support.rows import assert_same_rows, at, land, sql_rows
+from tests.support.rows import asks, assert_same_rows, at, land, sql_rows
 
 WORKED_OUT = [name for name in all_queries() if hasattr(crawl_rules, name)]
 
 
-@pytest.mark.parametrize("name", WORKED_OUT)
-def test_query_returns_the_rows_worked_out_by_hand(spark, tables, name):
+@asks(*WORKED_OUT)
+def test_query_returns_the_rows_worked_out_by_hand(name, tables, answer):
     expected = getattr(crawl_rules, name)(tables)
     assert expected, "the tables must give the query something to find"
-    assert_same_rows(all_queries()[name](spark, tables), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_full_run_reports_on_the_extracted_records(spark, tables, tmp_path):
+@asks("pages_to_report")
+def test_full_run_reports_on_the_extracted_records(tables, answer, tmp_path):
     content = json.dumps(crawl_rules.extract_bid_records(tables))
-    as_raw_file = land(tmp_path, "raw_files", [{"file_id": 1, "written_at": at(0), "content": content}])
-    assert_same_rows(pages.pages_to_report(spark, tables), sql_rows(as_raw_file, "insights_report"))
+    land(tmp_path, "raw_files", [{"file_id": 1, "written_at": at(0), "content": content}])
+    assert_same_rows(answer, sql_rows(tmp_path, "insights_report"))

@@ -142,10 +142,12 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     }
 
 
-def test_core_is_final_however_long_the_peeling(spark):
+@pytest.mark.parametrize(("length", "together"), [(14, "false"), (500, "true")])
+def test_core_is_final_however_long_the_peeling(spark, length, together):
     clique = list(combinations(range(4), 2))
-    ladder = [(n - back, n) for n in range(4, 14) for back in (1, 2)]
-    found = core_links(spark.createDataFrame(clique + ladder, "a int, b int"), 3)
+    ladder = [(n - back, n) for n in range(4, length) for back in (1, 2)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": together}):
+        found = core_links(spark.createDataFrame(clique + ladder, "a int, b int"), 3)
     assert sorted(map(tuple, found.collect())) == core(clique + ladder, 3) == clique
 
 

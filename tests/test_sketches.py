@@ -2,8 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from bidlens.plans import market, scrapes
-from tests.support.rows import rows_of, sql_rows, table_rows
+from tests.support.rows import asks, sql_rows, table_rows
 
 
 def named_evaluations(tables) -> list[dict]:
@@ -13,12 +12,13 @@ def named_evaluations(tables) -> list[dict]:
     return [row | {"vendor": name_of[row["eval_id"]]} for row in rows]
 
 
-def test_distinct_counts_are_within_five_percent(spark, tables):
+@asks("approx_distinct_vendors")
+def test_distinct_counts_are_within_five_percent(tables, answer):
     periods = defaultdict(list)
     for row in named_evaluations(tables):
         for period in ("%Y-%m", "%Y", "ALL"):
             periods[row["scraped_at"].strftime(period)].append(row)
-    found = {row["time_period"]: row for row in rows_of(scrapes.approx_distinct_vendors(spark, tables))}
+    found = {row["time_period"]: row for row in answer}
     assert found.keys() == periods.keys()
     for period, rows in periods.items():
         assert found[period]["row_count"] == len(rows)
@@ -27,7 +27,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
             assert abs(found[period][estimate] - exact) <= 0.05 * exact
 
 
-def test_quantiles_are_values_within_one_percent_of_their_rank(spark, tables):
+@asks("approx_price_quantiles")
+def test_quantiles_are_values_within_one_percent_of_their_rank(tables, answer):
     facts = {bid["bid_id"]: bid for bid in sql_rows(tables, "bid_facts")}
     measured = [(name, bid, bid[name]) for bid in facts.values() for name in ("winner_price", "gap_pct")]
     offers = (offer for offer in sql_rows(tables, "current_offers") if offer["bid_id"] in facts)
@@ -37,9 +38,8 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, tables):
         for category in (bid["category"] or "Unknown", "ALL") if value is not None else ():
             groups[measure, category].append(value)
 
-    found = rows_of(market.approx_price_quantiles(spark, tables))
-    assert sorted((row["measure"], row["category"]) for row in found) == sorted(groups)
-    for row in found:
+    assert sorted((row["measure"], row["category"]) for row in answer) == sorted(groups)
+    for row in answer:
         values = groups[row["measure"], row["category"]]
         assert row["n"] == len(values)
         for percent in (10, 50, 90, 99):
@@ -49,13 +49,13 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, tables):
             assert sum(v < estimate for v in values) <= (percent + 1) / 100 * len(values) + 1
 
 
-def test_frequent_bidders_are_all_there_and_counted_closely(spark, tables):
+@asks("frequent_bidders")
+def test_frequent_bidders_are_all_there_and_counted_closely(tables, answer):
     names = (row["vendor"].strip() for row in named_evaluations(tables))
     exact = Counter(n for n in names if n not in ("", "-", "n/a", "na", "nil", "none", "null"))
-    found = rows_of(scrapes.frequent_bidders(spark, tables))
     must = {vendor for vendor, rows in exact.items() if 200 * rows >= exact.total()}
     may = {vendor for vendor, rows in exact.items() if 250 * rows >= exact.total()}
-    assert must and must <= {row["vendor"] for row in found} <= may
-    for row in found:
+    assert must and must <= {row["vendor"] for row in answer} <= may
+    for row in answer:
         assert row["total_rows"] == exact.total()
         assert abs(row["estimated_rows"] - exact[row["vendor"]]) <= exact.total() / 1000

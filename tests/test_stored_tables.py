@@ -8,14 +8,16 @@ from bidlens.jobs.merging import ProcessedBids, ResultHistory
 from bidlens.sources import batch_tables
 from bidlens.sources.batch_tables import AppendTable, KeyedTable
 from bidlens.sources.tables import read_table
+from bidlens.sources.versions import Output
 from tests.support.rows import assert_same_rows, rows_of, sql_rows
 from tests.support.stops import Stop, stopping_before_marker
 
 SCHEMA = "key int, value int"
 
 
-def test_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "CHANGES_BETWEEN_REWRITES", 2)
+@pytest.mark.parametrize(("fan_in", "folders"), [(2, 2), (3, 2), (8, 6)])
+def test_keyed_table_follows_a_dictionary(spark, tmp_path, monkeypatch, fan_in, folders):
+    monkeypatch.setattr(batch_tables, "FAN_IN", fan_in)
     table, model, random = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA), {}, Random(4)
     states = [[]]
     for batch_no in range(6):
@@ -30,6 +32,16 @@ def test_keyed_table_follows_a_dictionary_through_changes_and_rewrites(spark, tm
     wanted = spark.createDataFrame([(1,), (4,), (4,)], "key int")
     found = sorted(map(tuple, table.rows_for(wanted).collect()))
     assert found == [row for row in states[-1] if row[0] in (1, 4)]
+    assert len(batch_tables.live_versions(Output(spark, str(tmp_path)))) == folders
+
+
+def test_appended_rows_stay_apart_by_batch_when_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FAN_IN", 2)
+    table = AppendTable(spark, str(tmp_path), ["key"], SCHEMA)
+    for batch_no in range(5):
+        table.append(batch_no, spark.createDataFrame([(1, batch_no)], SCHEMA))
+    assert sorted(row.value for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert [row.value for row in table.read_batch(3).collect()] == [3]
 
 
 def test_a_batch_is_appended_once_even_if_its_first_write_was_stopped(spark, tmp_path):
