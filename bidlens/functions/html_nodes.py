@@ -14,7 +14,8 @@ import pyarrow as pa
 # The attributes that are kept, beyond serving as selectors.
 ATTRIBUTES = ("id", "href", "src", "data-content")
 
-# Parallel arrays, one position per node in document order. Node 0 is the document.
+# Parallel arrays with one position per node in document order; node 0 is the document. `last` is
+# a node's last descendant. `marked` lists the elements with a class, an id or a kept attribute.
 NODES_TYPE = pa.struct(
     {
         "selectors": pa.list_(pa.string()),
@@ -22,6 +23,7 @@ NODES_TYPE = pa.struct(
         "text": pa.list_(pa.string()),
         "parent": pa.list_(pa.int32()),
         "last": pa.list_(pa.int32()),
+        "marked": pa.list_(pa.int32()),
     }
 )
 
@@ -75,7 +77,7 @@ def _read_tag(markup: str) -> tuple[str, str | None, list | None, bool]:
 def split_nodes(html: str, known_tags: dict) -> tuple:
     """The arrays of `NODES_TYPE` for one page. Pages share most tags, so these are read once."""
     nodes = [(None, None, None, 0)]
-    closed_at = {}
+    closed_at, marked = {}, []
     open_elements, open_names, parent = [], Counter(), 0
     pieces = _MARKUP.split(html)
     for text, markup in zip(pieces[::2], [*pieces[1::2], ""]):
@@ -84,6 +86,8 @@ def split_nodes(html: str, known_tags: dict) -> tuple:
         tag = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         name, selectors, attributes, has_content = tag
         if selectors:
+            if len(selectors) > len(name) + 2:
+                marked.append(len(nodes))
             nodes.append((selectors, attributes, None, parent))
             if has_content:
                 open_elements.append((name, parent))
@@ -98,10 +102,13 @@ def split_nodes(html: str, known_tags: dict) -> tuple:
     for unclosed in (parent, *(outer for _, outer in open_elements)):
         closed_at[unclosed] = len(nodes) - 1
     positions = range(len(nodes))
-    return (*zip(*nodes), list(map(closed_at.get, positions, positions)))
+    return (*zip(*nodes), list(map(closed_at.get, positions, positions)), marked)
 
 
 def split_pages(pages: pa.Array) -> pa.Array:
     """The nodes of each page of a batch; a null page is an empty document."""
     known_tags = {}
-    return pa.array([split_nodes(html or "", known_tags) for html in pages.to_pylist()], NODES_TYPE)
+    # Nodes take far more memory as Python objects than as arrays, so few pages go at a time.
+    shares = (pages[start : start + 128].to_pylist() for start in range(0, len(pages) or 1, 128))
+    split = ([split_nodes(html or "", known_tags) for html in share] for share in shares)
+    return pa.concat_arrays([pa.array(nodes, NODES_TYPE) for nodes in split])

@@ -74,7 +74,9 @@ def matches(node: str, selector: str) -> str:
 def select(selector: str, within: str = DOCUMENT) -> str:
     """The elements that match, in document order; a space means "inside", as in CSS."""
     outer, _, inner = selector.partition(" ")
-    found = f"filter({descendants(within)}, n -> {matches('n', outer)})"
+    by_mark_alone = within == DOCUMENT and not outer.isalnum()
+    candidates = "page.marked" if by_mark_alone else descendants(within)
+    found = f"filter({candidates}, n -> {matches('n', outer)})"
     if not inner:
         return found
     return f"array_distinct(flatten(transform({found}, around -> {select(inner, 'around')})))"

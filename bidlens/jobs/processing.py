@@ -68,7 +68,7 @@ def run_processing(
     """Clean and flag the records, save them as CSV, print their summary, and return the rows."""
     rows, rejected = clean_records(judge_records(records))
     rejections = set_aside(rejected, quarantine, strict)
-    processed = staged(mark_and_flag(rows, gap_threshold).select(*PROCESSED_COLUMNS))
+    processed = mark_and_flag(rows, gap_threshold).select(*PROCESSED_COLUMNS)
     with Output(records.sparkSession, output).publishing(note) as path:
         write_csv(processed, path)
     summary = processing_summary(processed).first().asDict()

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,7 @@ def vendor_segments(
     ]
     points = vendors.withColumn("features", array_to_vector(F.array(*standardised)))
     if found["vendors"]:
-        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-        k_means = KMeans(k=segments, maxIter=50, tol=5e-3, solver="row")
-        fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        clustered = staged(best.transform(points).drop("features"))
+        clustered = staged(_tightest(points, segments, restarts).transform(points).drop("features"))
     else:
         clustered = vendors.withColumn("prediction", F.lit(0))
 
@@ -65,3 +61,17 @@ def vendor_segments(
         vendors=numbered.select("vendor", "bids", "segment"),
         profiles=numbered.groupBy("segment").agg(*named(vendors="count(*)", **means)),
     )
+
+
+def _tightest(points: DataFrame, segments: int, restarts: int) -> KMeansModel:
+    def unused(model: KMeansModel) -> int:
+        return segments - sum(size > 0 for size in model.summary.clusterSizes)
+
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=50, tol=5e-3, solver="row")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    if not unused(best):
+        return best
+    # Seeding samples distant points first; among few points it takes more steps to reach all.
+    return min(best, k_means.setInitSteps(2 * segments).fit(points), key=unused)

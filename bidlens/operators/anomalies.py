@@ -18,6 +18,7 @@ from bidlens.functions.competition import LARGE_GAP, holds, relative_gap
 from bidlens.operators.cleaning import duplicate_marks
 from bidlens.operators.partial import pad_columns
 from bidlens.scale.joins import skew_join, top_per_key
+from bidlens.scale.staging import staged
 from bidlens.schemas import ANOMALY_FLAGS
 
 
@@ -42,7 +43,7 @@ def mark_and_flag(
 ) -> DataFrame:
     """`mark_duplicates` and `flag_anomalies` together, moving the wide rows only once."""
     bid = [*scope, "bid_id"]
-    facts = skew_join(duplicate_marks(rows, scope), _bid_profiles(rows, bid), bid)
+    facts = staged(skew_join(duplicate_marks(rows, scope), _bid_profiles(rows, bid), bid))
     profiled = skew_join(rows, facts, [*bid, "vendor_name"], "left")
     return _select_flags(profiled, [*rows.columns, "is_duplicate"], gap_threshold, ANOMALY_FLAGS)
 

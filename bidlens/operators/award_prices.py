@@ -105,7 +105,7 @@ def competition_price_effect(facts: DataFrame, min_bids: int = 10) -> DataFrame:
         "slope": "regr_slope(y, x)",
         "intercept": "regr_intercept(y, x)",
         "doubling_factor": "pow(2, regr_slope(y, x))",
-        "r_squared": "CASE WHEN min(y) < max(y) AND min(x) < max(x) THEN pow(corr(y, x), 2) END",
+        "r_squared": "try_divide(pow(covar_pop(y, x), 2), var_pop(x) * var_pop(y))",
     }
     return (
         points.dropna()

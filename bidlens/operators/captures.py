@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from bidlens.functions import markup as page
 from bidlens.functions.columns import named
-from bidlens.functions.competition import holds
-from bidlens.functions.text import contains_any
 from bidlens.functions.urls import is_detail_url, page_kind
 from bidlens.portal import DEFAULT_PORTAL, Portal
 
@@ -29,32 +27,34 @@ CHALLENGE_ID = "challenge-running"
 
 CLASS_COLUMNS = ("page_kind", "valid_detail_url", "has_bid_content", "has_captcha", "usable")
 
-# Source without a frame, that id, or an id spelled with entities cannot hold a captcha.
-_MAY_HOLD_CAPTCHA = rf"""(?i)<iframe|{CHALLENGE_ID}|id\s*=\s*["']?[a-z-]*+&"""
+# Source without a frame, that id, or an id with a character written as a number holds no captcha.
+_MAY_HOLD_CAPTCHA = rf"""contains(lowered, '<iframe') OR contains(lowered, '{CHALLENGE_ID}')
+    OR (contains(lowered, '&#') AND lowered RLIKE r'id\s*=\s*.?[a-z-]*+&#')"""
 
 
 def classify_captures(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Add the `CLASS_COLUMNS`. Only the few pages that could hold a captcha are parsed."""
     url = F.col("final_url")
-    suspect = F.when(F.rlike("html", F.lit(_MAY_HOLD_CAPTCHA)), F.col("html"))
     by_text = named(
         page_kind=page_kind(url, portal),
         valid_detail_url=is_detail_url(url, portal),
-        has_bid_content=has_bid_content("html"),
-        suspect=suspect,
+        has_bid_content=has_bid_content("lowered"),
+        suspect=f"if({_MAY_HOLD_CAPTCHA}, html, NULL)",
     )
     return (
-        captures.select("*", F.inline(F.array(F.struct(*by_text))))
+        captures.withColumn("lowered", F.lower("html"))
+        .select("*", F.inline(F.array(F.struct(*by_text))))
         .withColumn("page", page.parse_html("suspect"))
         .withColumn("has_captcha", _shows_captcha())
         .withColumn("usable", F.expr("valid_detail_url AND has_bid_content AND NOT has_captcha"))
-        .drop("suspect", "page")
+        .drop("lowered", "suspect", "page")
     )
 
 
-def has_bid_content(html: str) -> Column:
-    """Whether the page's source looks like that of a bid."""
-    return holds(contains_any(F.lower(html), CONTENT_MARKERS))
+def has_bid_content(lowered: str) -> Column:
+    """Whether the column with a page's lower-cased source looks like that of a bid."""
+    markers = " OR ".join(f"contains({lowered}, '{marker}')" for marker in CONTENT_MARKERS)
+    return F.expr(f"({markers}) IS TRUE")
 
 
 def _shows_captcha() -> Column:

@@ -142,11 +142,12 @@ def refetch_queue(
 ) -> DataFrame:
     """The visits that have not succeeded yet, each with the address to try next."""
     url = F.col("final_url")
-    succeeded = F.when(F.expr("visit = 'result'"), has_bid_content("html")).otherwise(
+    succeeded = F.when(F.expr("visit = 'result'"), has_bid_content("lowered")).otherwise(
         is_detail_url(url, portal)
     )
     attempts = (
-        captures.withColumn("succeeded", once(succeeded))
+        captures.withColumn("lowered", F.lower("html"))
+        .withColumn("succeeded", once(succeeded))
         .groupBy(*_RUN_BID, "visit")
         .agg(
             *named(

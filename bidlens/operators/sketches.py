@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import named, once
+from bidlens.functions.columns import ColumnOrName, named, once
 from bidlens.functions.dates import utc_month
 from bidlens.functions.names import normalize_name, vendor_identity
 from bidlens.operators.cleaning import UNKNOWN
 from bidlens.operators.dashboards import ALL
 from bidlens.scale.joins import skew_join
 
-# HyperLogLog with 2**14 registers has a standard error below 1 percent and takes 16 KB at most.
-HLL_BITS = 14
+# A theta sketch keeps the 2**14 least hashes: 128 KB at most, with a standard error below one
+# percent. Unlike HyperLogLog's running estimate, it does not depend on the order of the rows.
+SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 # With this many counters, a frequent-items sketch is off by less than 0.03 percent of all rows.
@@ -23,9 +24,9 @@ TRACKED_VENDORS = 10_000
 def monthly_summaries(evaluations: DataFrame) -> DataFrame:
     """Per month of scraping: its rows and sketches of its distinct vendors and bids."""
 
-    def sketch(text):
+    def sketch(text: ColumnOrName) -> Column:
         # The sketch skips empty text, which is a name like any other here, so it gets a hash.
-        return F.hll_sketch_agg(F.xxhash64(text), HLL_BITS)
+        return F.theta_sketch_agg(F.xxhash64(text), SKETCH_BITS)
 
     return evaluations.groupBy(*named(month=utc_month("scraped_at"))).agg(
         *named(
@@ -45,8 +46,8 @@ def distinct_per_period(summaries: DataFrame) -> DataFrame:
         .agg(
             *named(
                 row_count="sum(row_count)",
-                vendors="hll_sketch_estimate(hll_union_agg(vendor_sketch))",
-                bids="hll_sketch_estimate(hll_union_agg(bid_sketch))",
+                vendors=f"theta_sketch_estimate(theta_union_agg(vendor_sketch, {SKETCH_BITS}))",
+                bids=f"theta_sketch_estimate(theta_union_agg(bid_sketch, {SKETCH_BITS}))",
             )
         )
     )

@@ -100,7 +100,7 @@ def report_partial_columns(spark: SparkSession, tables: str) -> DataFrame:
             to_stderr(f"{name}: {skipped}")
         needed = [column for column in export.columns if column in (*_JUDGED_COLUMNS, "category")]
         cleaned = staged(clean_values(export.select(*needed)))
-        rows = not_available_to_null(staged(flag_anomalies(mark_duplicates(cleaned))))
+        rows = not_available_to_null(flag_anomalies(mark_duplicates(cleaned)))
         return insights.headline_figures(rows).selectExpr(f"'{name}' AS source", "*")
 
     return reduce(DataFrame.union, map(figures, SCRAPE_TABLES))
@@ -115,7 +115,7 @@ def _narrow_cleaned(spark: SparkSession, tables: str, *more: str) -> DataFrame:
 
 
 def _narrow_processed(spark: SparkSession, tables: str, *more: str) -> DataFrame:
-    return staged(mark_and_flag(_narrow_cleaned(spark, tables, *more)))
+    return mark_and_flag(_narrow_cleaned(spark, tables, *more))
 
 
 def _save_processed_csv(spark: SparkSession, tables: str) -> str:

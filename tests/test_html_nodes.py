@@ -31,7 +31,7 @@ PIECES = [
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_nodes_are_those_of_the_standard_parser(html):
-    selectors, _, texts, parents, last = split_nodes(html, {})
+    selectors, _, texts, parents, last, _ = split_nodes(html, {})
     root = page_rules.parse(html)
     expected = [root, *root.walk()]
     assert len(texts) == len(expected)
@@ -47,7 +47,7 @@ def test_nodes_are_those_of_the_standard_parser(html):
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.text("<>/!-=\"' a&;#9", max_size=30))
 def test_any_text_gives_a_well_formed_tree(html):
-    _, _, _, parents, last = split_nodes(html, {})
+    _, _, _, parents, last, _ = split_nodes(html, {})
     assert last[0] == len(last) - 1
     assert all(parents[n] < n <= last[n] <= last[parents[n]] for n in range(1, len(last)))
 

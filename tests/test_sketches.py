@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+from bidlens.operators import sketches
 from tests.support.rows import asks, sql_rows, table_rows
 
 
@@ -59,3 +60,20 @@ def test_frequent_bidders_are_all_there_and_counted_closely(tables, answer):
     for row in answer:
         assert row["total_rows"] == exact.total()
         assert abs(row["estimated_rows"] - exact[row["vendor"]]) <= exact.total() / 1000
+
+
+def test_estimates_beyond_the_sketches_size_hold_and_ignore_copies_and_order(spark):
+    rows = spark.range(300_000).selectExpr(
+        "TIMESTAMP '2025-01-01' AS scraped_at",
+        "string(id DIV 3) AS bid_id",
+        "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 300 = 1 THEN 'less' ELSE string(id) END"
+        " AS vendor_name",
+    )
+    once, twice = (
+        sketches.distinct_per_period(sketches.monthly_summaries(given)).first()
+        for given in (rows, rows.union(rows).repartition(7))
+    )
+    assert (once.vendors, once.bids) == (twice.vendors, twice.bids)
+    assert abs(once.bids - 100_000) < 5_000 and abs(once.vendors - 297_502) < 15_000
+    (frequent,) = sketches.frequent_bidders(rows).collect()
+    assert frequent.vendor == "often" and 1_500 <= frequent.estimated_rows <= 1_800
