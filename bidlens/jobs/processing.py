@@ -80,12 +80,11 @@ def run_processing(
 def set_aside(rejected: DataFrame, quarantine: str, strict: bool) -> dict[str, int]:
     """Write the quarantine and count it. In strict mode fail, after writing, unless it is empty."""
     counts = Observation()
-    counted = rejected.observe(
-        counts,
-        *named(rejected_files="count_if(record_no = 0)", rejected_records="count_if(record_no > 0)"),
+    kinds = named(
+        rejected_files="count_if(record_no = 0)", rejected_records="count_if(record_no > 0)"
     )
     with Output(rejected.sparkSession, quarantine).publishing() as path:
-        counted.write.json(path)
+        rejected.observe(counts, *kinds).write.json(path)
     if strict and any(counts.get.values()):
         raise RejectedInput(figures_text(f"input rejected, see {path}", counts.get))
     return counts.get

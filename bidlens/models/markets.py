@@ -24,10 +24,8 @@ def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFram
     offers = staged(offers.select("bid_id", "vendor"))
     bids = staged(_numbered(offers.groupBy("bid_id").count().where("count > 1"), "bid"))
     contested = skew_join(offers, bids.drop("degree"), ["bid_id"], "left")
-    vendors, found = staged_with(
-        _numbered(contested.groupBy("vendor").agg(*named(offers="count(*)", count="count(bid)")), "id"),
-        entries="sum(degree)",
-    )
+    activity = contested.groupBy("vendor").agg(*named(offers="count(*)", count="count(bid)"))
+    vendors, found = staged_with(_numbered(activity, "id"), entries="sum(degree)")
     entries = staged(skew_join(contested.dropna(), vendors, ["vendor"]).select("bid", "id"))
     network = _Network(entries, max(found["entries"] or 0, 1))
 

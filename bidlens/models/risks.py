@@ -46,7 +46,8 @@ def predict_disqualification(
     listings: DataFrame, offers: DataFrame, test_from: date = TEST_FROM
 ) -> DataFrame:
     """For each priced offer, the `probability` of disqualification, from its vendor and price."""
-    priced = staged(offers.selectExpr("bid_id", "vendor", "ln(price) AS y", "disqualified")).dropna()
+    quotes = offers.selectExpr("bid_id", "vendor", "ln(price) AS y", "disqualified")
+    priced = staged(quotes).dropna()
     bids = (
         priced.groupBy("bid_id")
         .agg(*named(mean="avg(y)", rivals="count(*) - 1"))

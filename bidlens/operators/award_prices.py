@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
-from bidlens.operators.current import having
 from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.order_statistics import exact_median
 from bidlens.scale.staging import staged

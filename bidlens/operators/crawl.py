@@ -90,14 +90,14 @@ def assemble_records(collected: DataFrame, outcomes: DataFrame) -> DataFrame:
     Fields that the pages do not show, such as the category and remarks, are empty.
     """
     bid = {field: field if field in collected.columns else "''" for field in BID_FIELDS}
-    evaluation = "bid_id, v.vendor_name, v.vendor_rank, v.vendor_price, v.status_flag, '' AS remarks"
+    line = "bid_id, v.vendor_name, v.vendor_rank, v.vendor_price, v.status_flag, '' AS remarks"
     return skew_join(collected, outcomes, _RUN_BID, "left").select(
         "run_id",
         "record_no",
         *named(
             bid=F.struct(*named(**bid)),
             result=f"CAST(result AS struct<{ddl(RESULT_FIELDS)}>)",
-            evaluations=f"coalesce(transform(vendors, v -> struct({evaluation})), array())",
+            evaluations=f"coalesce(transform(vendors, v -> struct({line})), array())",
         ),
     )
 

@@ -18,6 +18,7 @@ from bidlens.scale.staging import spread
 
 RED_FLAGS = ("single_bidder", "winner_not_lowest", "large_gap")
 ANY_RED_FLAG = f"({' OR '.join(RED_FLAGS)})"
+RED_FLAG_COUNT = " + ".join(f"int({flag})" for flag in RED_FLAGS)
 
 
 def current_listings(listings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from bidlens.functions.columns import named
 from bidlens.functions.competition import MULTI_BIDDER_ABOVE, relative_gap
 from bidlens.functions.text import words
 from bidlens.operators.cleaning import UNKNOWN
-from bidlens.operators.current import ANY_RED_FLAG, RED_FLAGS, bid_prices, having
+from bidlens.operators.current import ANY_RED_FLAG, RED_FLAG_COUNT, bid_prices, having
 from bidlens.scale.order_statistics import exact_median
 from bidlens.scale.staging import staged
 
@@ -48,7 +48,7 @@ def competition_rollup(facts: DataFrame) -> DataFrame:
 
 
 def competition_trend(facts: DataFrame, trailing_months: int = 3) -> DataFrame:
-    """Per category and month, empty months included: bids, and trailing single-bidder rate and gap."""
+    """Per category and month, empty ones too: bids, and the trailing single-bidder rate and gap."""
     cell = ["category", "end_month"]
     bids = staged(
         having(facts, "category", "end_day").selectExpr(
@@ -111,7 +111,7 @@ def search_flagged_bids(facts: DataFrame, search_words: Sequence[str], limit: in
     shown = ["bid_id", "title", "buyer", "winner", "winner_price"]
     relevance = named(
         matched_words=F.array_size(F.array_intersect(words("title"), wanted)),
-        flags=" + ".join(f"int({flag})" for flag in RED_FLAGS),
+        flags=RED_FLAG_COUNT,
     )
     best = (
         facts.select(*shown, *relevance)

@@ -51,7 +51,7 @@ def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_offer_groups(evaluations: DataFrame) -> DataFrame:
-    """Each bid and vendor with several rows, and the cause: 'same_page', 'rescrape', 'redelivery'."""
+    """Each bid and vendor with several rows, and why: 'same_page', 'rescrape', 'redelivery'."""
     offer = ["bid_id", "vendor_name"]
     lines = evaluations.select(
         "bid_id",

@@ -12,7 +12,7 @@ from bidlens.scale.staging import staged
 
 
 def buyer_scorecard(facts: DataFrame) -> DataFrame:
-    """Per buyer of `bid_facts`: competition with its band, red flags, median price gap and spend."""
+    """Per buyer of `bid_facts`: competition with its band, red flags, median gap and spend."""
     bids = staged(
         having(facts, "buyer").select("buyer", "bidders", "gap_pct", "winner_price", *RED_FLAGS)
     )

@@ -107,7 +107,8 @@ def report_partial_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return split_records(spread(read_table(spark, tables, "raw_files")).select("file_id", "content"))
+    files = read_table(spark, tables, "raw_files").select("file_id", "content")
+    return split_records(spread(files))
 
 
 def _narrow_cleaned(spark: SparkSession, tables: str, *more: str) -> DataFrame:

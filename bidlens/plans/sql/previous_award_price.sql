@@ -7,4 +7,5 @@ SELECT a.bid_id, a.unit_price, b.bid_id AS previous_bid_id, b.unit_price AS prev
 FROM priced AS a
 LEFT JOIN priced AS b
     ON a.title = b.title AND a.uom = b.uom AND a.end_day - b.end_day BETWEEN 1 AND 365
-QUALIFY row_number() OVER (PARTITION BY a.bid_id ORDER BY b.end_day DESC, b.unit_price, b.bid_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY a.bid_id ORDER BY b.end_day DESC, b.unit_price, b.bid_id) = 1

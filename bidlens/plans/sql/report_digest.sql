@@ -6,8 +6,8 @@ SELECT section, place AS line_no, name AS label, value FROM ranked WHERE place <
 UNION ALL
 SELECT section, room + 1, 'more', count(*) FROM ranked WHERE place > room GROUP BY section, room
 UNION ALL
-SELECT section, 1, CASE WHEN value > 50 THEN 'healthy' WHEN value > 25 THEN 'moderate' ELSE 'low' END,
-       value
+SELECT section, 1,
+       CASE WHEN value > 50 THEN 'healthy' WHEN value > 25 THEN 'moderate' ELSE 'low' END, value
 FROM insights_report WHERE section = 'competition'
 UNION ALL
 SELECT section, line_no, label, value

@@ -133,7 +133,8 @@ class KeyedTable(BatchTable):
         if versions[1:]:
             later = self._scan(versions[1:])
             changed = later.select(*self._keys).distinct()
-            rows = self._compact(later).unionByName(skew_join(rows, changed, self._keys, "left_anti"))
+            untouched = skew_join(rows, changed, self._keys, "left_anti")
+            rows = self._compact(later).unionByName(untouched)
         return rows.where("_removed IS NULL")
 
 

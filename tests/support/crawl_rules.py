@@ -71,7 +71,8 @@ def _blocks(captures: list[dict]) -> dict:
 
 
 def html_table_cells(tables):
-    return [pick(c, "capture_id") | cell for c in _captures(tables) for cell in rules.cells(c["root"])]
+    captures = _captures(tables)
+    return [pick(c, "capture_id") | cell for c in captures for cell in rules.cells(c["root"])]
 
 
 def choose_result_table(tables):

@@ -14,7 +14,7 @@ HOST = "https://bids.tenders.example"
 RING = ["Ring One Pvt Ltd", "Ring Two Corp", "Ring Three & Co."]
 NAMES = [
     "Zorvik Traders PVT. Ltd.",
-    " zorvik  traders pvt ltd",
+    " zorvik\u00a0 traders pvt ltd",
     "M/s Zorvik Traders",
     "Zorvik Trader Co",
     "Zorvak Trader",
@@ -43,7 +43,7 @@ TITLES = [
     "supply of copper wire for the depot",
     None,
 ]
-BUYERS = ["Ministry A\nStores", "ministry a\r\nstores", "Ministry A\nWorks", "\nDepot", None, "nil"]
+BUYERS = ["Ministry A\nStores", "ministry a\r\nstores", "Ministry A\nWorks", "\nYard", None, "nil"]
 
 
 def write_odd_tables(folder) -> str:
@@ -67,7 +67,7 @@ def _price(random: Random) -> str | None:
 def _day_text(random: Random, day: date) -> str | None:
     if random.random() < 0.1:
         return random.choice([None, "", "31-02-2025", "soon", "01-01-1899", "1-2-2025"])
-    return day.strftime(random.choice(["%d-%m-%Y 3:00 PM", " %d/%m/%Y", "%Y-%m-%d"]))
+    return day.strftime(random.choice(["%d-%m-%Y 3:00 PM", "\u00a0%d/%m/%Y", "%Y-%m-%d"]))
 
 
 def _scrapes(random: Random) -> dict[str, list[dict]]:
@@ -195,7 +195,8 @@ def _detail_page(random: Random) -> str | None:
         return random.choice(shapes).format((_name(random) or "").replace("&", "&amp;"))
 
     def line() -> str:
-        price = random.choice(["{}", "&#8377;&nbsp;{}", "<i>₹</i><span class='bid_price'>{}</span>"])
+        marked = "<i>₹</i><span class='bid_price'>{}</span>"
+        price = random.choice(["{}", "&#8377;&nbsp;{}", marked])
         rank = random.choice(["L1", "<b> l1 </b>", "L2", "L10", "L-1", ""])
         cells = [name_cell(), price.format(_price(random)), rank, "Qualified"]
         return "<tr>" + "".join(f"<td>{c}</td>" for c in cells[: random.choice([1, 2, 4, 4, 4])])
@@ -236,6 +237,9 @@ def _detail_page(random: Random) -> str | None:
 
 
 def _listing_page(random: Random, last: bool) -> str | None:
+    titles = ['<a data-content=" Pump &amp; pipe ">P</a>', "<a data-content>Wire</a>"]
+    ends = ['<span class="x end_date">09-02-2025</span>', "<p class=end_date>x</p>"]
+
     def card() -> str:
         number = random.randrange(12)
         href = random.choice(["/doc/{}", "doc/{}//", "http://x/{}?a=1&c=2&amp;b", " /{}", ""])
@@ -243,11 +247,11 @@ def _listing_page(random: Random, last: bool) -> str | None:
         parts = [
             random.choice([f'<p class="block_header">{link}</p>'] * 8 + [link]),
             '<div class="card-body"><a>plain</a>',
-            random.choice(['<a data-content=" Pump &amp; pipe ">P</a>', "<a data-content>Wire</a>"]),
+            random.choice(titles),
             "<p><strong>Items</strong>no<strong>Quantity:</strong>",
             random.choice([" 12&nbsp;", "<i>?</i>7", " <b>3</b>9", ""]),
             '</p><div class="col-md-5"><b>Department Name And Address:</b> A <br> <br>B</div>',
-            random.choice(['<span class="x end_date">09-02-2025</span>', "<p class=end_date>x</p>"]),
+            random.choice(ends),
         ]
         tag = random.choice(["div", "div", "li"])
         return f'<{tag} class="card wide">{"".join(parts)}</div></{tag}>'
@@ -255,7 +259,7 @@ def _listing_page(random: Random, last: bool) -> str | None:
     pagination = [
         '<span class="current prev">Prev</span>',
         f'<span class="current">{random.choice(["2", " 7 ", "x", "1.5", "99999999999"])}</span>',
-        '<a class="page-link">३</a><a class="page-link">99999999999</a><a class="page-link">+9</a>',
+        *(f'<a class="page-link">{text}</a>' for text in ("३", "99999999999", "+9")),
         '<span class="current next">Next</span>' if last else '<a class="page-link next">Next</a>',
     ]
     cards = "".join(card() for _ in range(random.choice([0] + [3, 4] * 6)))

@@ -73,10 +73,14 @@ def text(element) -> str:
     return "".join(n.strip() for n in element.walk() if isinstance(n, str)) if element else ""
 
 
+def _nearest_table(element) -> Element:
+    return next(outer for outer in element.ancestors() if outer.tag == "table")
+
+
 def cells(root) -> list[dict]:
     found = []
     for table_no, table in enumerate(root.all("table"), 1):
-        own = [r for r in table.all("tr") if [a for a in r.ancestors() if a.tag == "table"][0] is table]
+        own = [row for row in table.all("tr") if _nearest_table(row) is table]
         for row_no, row in enumerate(own, 1):
             in_row = [cell for cell in row.content if getattr(cell, "tag", "") in ("th", "td")]
             for col_no, cell in enumerate(in_row, 1):
@@ -156,7 +160,8 @@ def classes(capture: dict) -> dict:
     }
     _, host, path = url.rpartition("bids.tenders.example")
     views = "get(Bid|SinglePacket)ResultView|showbidDocument|evaluation|bidding/bid|buyer-bid"
-    valid = bool(host and path.strip("/") not in ("", "dashboard", "home") and re.search(views, url))
+    start_page = path.strip("/") in ("", "dashboard", "home")
+    valid = bool(host and not start_page and re.search(views, url))
     markers = "collapse(one|two|three)|seller|vendor|bidder|(financial|technical) evaluation"
     content = bool(re.search(f"{markers}|bid_price|bid-result", html.lower()))
     captcha = any(
@@ -190,7 +195,8 @@ def cards(root) -> list[dict]:
         titled = [a for a in card.all("a", where=_under("card-body")) if "data-content" in a.attrs]
         label = card.first("strong", where=lambda strong: "Quantity" in text(strong))
         after = label.parent.content[label.parent.content.index(label) :] if label else []
-        block = [n for n in (card.first(None, "col-md-5") or parse("")).walk() if isinstance(n, str)]
+        column = card.first(None, "col-md-5") or parse("")
+        block = [node for node in column.walk() if isinstance(node, str)]
         lines = (node.replace("Department Name And Address:", "").strip() for node in block)
         found.append(
             {

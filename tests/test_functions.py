@@ -37,7 +37,7 @@ TEXT_EXAMPLES = {
         "1__0": 1.0,
         "१२,३४५.५": 12345.5,
         "𝟏𝟐": 12.0,
-        " ₹ 1 200\n": 1200.0,
+        "\u2003₹\u00a01\u00a0200\n": 1200.0,
         "-INFINITY": -math.inf,
         "1_" * 20_000 + "1": math.inf,
         "₹ -": 0.0,
@@ -49,7 +49,7 @@ TEXT_EXAMPLES = {
     parse_amount: {"12": 12.0, "0": None, "-3": None, "nan": None, "inf": None, None: None},
     normalize_name: {
         "Zorvik PVT. Ltd.": "zorvik private limited",
-        "  Zorvik   CORP\t": "zorvik corporation",
+        "  Zorvik \u00a0 CORP\t": "zorvik corporation",
         "MOONRISE ENTERPRISES": "moonrise enterprises",
         "M.S. Co": "ms company",
         "co-op": "company-op",
@@ -71,7 +71,7 @@ TEXT_EXAMPLES = {
     tidy: {" Steel\r\n PUMP ": "steel pump", " Nil": None, "nan": "nan", "": None, None: None},
     parse_day: {
         "09-03-2024 7:00 PM": date(2024, 3, 9),
-        " 29/02/2024": date(2024, 2, 29),
+        "\u00a029/02/2024": date(2024, 2, 29),
         "2099-12-319": date(2099, 12, 31),
         "29-02-2025": None,
         "01-02/2025": None,
@@ -91,7 +91,11 @@ TEXT_EXAMPLES = {
         "": "",
     },
     numeric_id: {"x/825": "825", "x/853//": "853", "x/825?page=2": "", "x/a1": "", "x/1\n": ""},
-    page_kind: {f"{BASE}/auth/logout": "logout", "https://tenders.example": "landing", None: "other"},
+    page_kind: {
+        f"{BASE}/auth/logout": "logout",
+        "https://tenders.example": "landing",
+        None: "other",
+    },
     is_detail_url: {
         f"{BASE}/showbidDocument/9": True,
         f"{BASE}/dashboard/": False,
@@ -119,8 +123,8 @@ def test_number_examples(spark, function):
 
 
 def test_trimming_and_folding_agree_on_what_white_space_is(spark):
-    padded = [f"{space}a{space}" for space in WHITE_SPACE] + ["​a"]
-    expected = ["a"] * len(WHITE_SPACE) + ["​a"]
+    padded = [f"{space}a{space}" for space in WHITE_SPACE] + ["\u200ba"]
+    expected = ["a"] * len(WHITE_SPACE) + ["\u200ba"]
     assert column_of(spark, strip, padded) == column_of(spark, fold, padded) == expected
 
 
@@ -128,7 +132,8 @@ def test_abbreviations_and_portal_can_be_replaced(spark):
     brothers = column_of(spark, lambda n: normalize_name(n, {"bros": "brothers"}), ["A Bros Co"])
     assert brothers == ["a brothers co"]
     other = Portal("other.example", "b.other.example", "login.other.example")
-    assert column_of(spark, lambda h: resolve_url(h, other), ["/1"]) == ["https://b.other.example/1"]
+    resolved = column_of(spark, lambda href: resolve_url(href, other), ["/1"])
+    assert resolved == ["https://b.other.example/1"]
 
 
 def texts_of(pieces: list[str]):
@@ -137,7 +142,7 @@ def texts_of(pieces: list[str]):
 
 
 def price_by_hand(text: str) -> float:
-    plain = text.translate(dict.fromkeys(map(ord, "₹ ,"))).strip()
+    plain = text.translate(dict.fromkeys(map(ord, "₹\u00a0,"))).strip()
     for candidate in (plain, *re.findall(r"\d+(?:\.\d+)?", plain)):
         try:
             return float(candidate)
@@ -147,14 +152,14 @@ def price_by_hand(text: str) -> float:
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(texts_of([*"0179.,_-+eE ₹ \x1f७٣(d", "nan", "Inf", "inity", "Rs"]))
+@given(texts_of([*"0179.,_-+eE ₹\u00a0\x1f७٣(d", "nan", "Inf", "inity", "Rs"]))
 def test_any_price_text_is_read_as_python_reads_numbers(spark, texts):
-    expected = [price_by_hand(text) for text in texts]
-    assert column_of(spark, parse_price, texts) == pytest.approx(expected, rel=0, abs=0, nan_ok=True)
+    expected = pytest.approx([price_by_hand(text) for text in texts], rel=0, abs=0, nan_ok=True)
+    assert column_of(spark, parse_price, texts) == expected
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(texts_of([*" .\t -_2²éिक𝐀ẞ", "PVT", "Ltd", "co", "Corp", "inc"]))
+@given(texts_of([*" .\t\u00a0-_2²éिक𝐀ẞ", "PVT", "Ltd", "co", "Corp", "inc"]))
 def test_any_name_has_exactly_its_whole_words_written_out(spark, names):
     def by_hand(name: str) -> str:
         pieces = re.findall(r"\w+|\W", " ".join(name.lower().split()))

@@ -60,7 +60,7 @@ def test_a_query_parameter_named_like_an_entity_stays_as_browsers_leave_it():
 def test_a_character_number_of_absurd_length_is_no_error():
     huge = "&#" + "9" * 5000 + ";"
     _, _, texts, *_ = split_nodes(f'<a href="{huge}">{huge}</a>', {})
-    assert texts[2] == "�"
+    assert texts[2] == "\ufffd"
 
 
 def test_a_tag_that_is_cut_off_gives_no_text():

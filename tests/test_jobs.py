@@ -54,7 +54,8 @@ def test_cleaning_saves_csv_and_quarantine_and_prints_its_counts(spark, raw, tmp
     assert run("clean", "--input", raw, "--output", tmp_path / "out") == 0
     rows = saved_csv(spark, tmp_path / "out")
     assert [list(row) for row in rows] == [list(CLEANED_COLUMNS)] * 3
-    assert {(row["category"], row["winner_name"]) for row in rows} == {("पंप", "déco limited")}
+    assert {row["category"] for row in rows} == {"पंप"}
+    assert {row["winner_name"] for row in rows} == {"déco limited"}
     rejected = saved_lines(spark, tmp_path / "out" / "quarantine")
     assert {(Path(r["file_path"]).name, r["verdict"], r["rejected_text"]) for r in rejected} == {
         ("cut.json", "bad_file", '[{"bid": '),
@@ -86,7 +87,8 @@ def test_a_rerun_replaces_the_output_that_the_report_is_made_from(spark, raw, tm
 
 def test_the_report_reads_a_plain_csv_with_fewer_columns(spark, tmp_path, capsys):
     export = tmp_path / "export.csv"
-    export.write_bytes(b"bid_id,anomaly_large_gap,winner_name\r\n007,True,a\r\n7,False,a\r\nNA,False,\r\n")
+    lines = "bid_id,anomaly_large_gap,winner_name\n007,True,a\n7,False,a\nNA,False,\n"
+    export.write_text(lines, newline="\r\n")
     assert run("insights", "--input", export, "--output", tmp_path / "report") == 0
     entries = saved_lines(spark, tmp_path / "report", "entries/part-*")
     figures = {entry["name"]: entry["value"] for entry in entries if entry["value"]}
@@ -127,7 +129,8 @@ def test_a_stopped_full_run_goes_on_from_the_last_finished_stage(
     assert run(*arguments) == 0
     assert capsys.readouterr().out.count("Up to date") == 3
 
-    resumed, unbroken = (FullRun(spark, odd_tables, str(tmp_path / n)) for n in ("stopped", "whole"))
+    resumed = FullRun(spark, odd_tables, str(tmp_path / "stopped"))
+    unbroken = FullRun(spark, odd_tables, str(tmp_path / "unbroken"))
     unbroken.run()
     expected = rows_of(unbroken.report().entries_with_bid_ids())
     assert_same_rows(resumed.report().entries_with_bid_ids(), expected)

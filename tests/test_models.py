@@ -42,7 +42,8 @@ def test_categories_of_later_bids_are_mostly_right(spark, sample_tables, capsys)
     assert accuracy >= 0.8
     assert f"{accuracy:.3f}".rstrip("0") in capsys.readouterr().err
     assert found["split"].eq("fill").equals(found["category"].isna())
-    assert found.merge(titled, on="bid_id").groupby("title")["predicted_category"].nunique().eq(1).all()
+    per_title = found.merge(titled, on="bid_id").groupby("title")["predicted_category"]
+    assert per_title.nunique().eq(1).all()
 
 
 def test_prices_of_later_bids_are_close(spark, sample_tables):
@@ -83,8 +84,8 @@ def test_later_outcomes_do_not_reach_the_model(spark, odd_tables):
 def test_predictions_with_next_to_no_training_data(spark, first_day):
     listings = spark.createDataFrame(
         [
-            {"bid_id": "a", "category": "pumps", "title": "-!", "quantity": 1.0, "end_day": first_day},
-            {"bid_id": "b", "title": "unseen words", "quantity": 1e300, "end_day": LATE},
+            dict(bid_id="a", category="pumps", title="-!", quantity=1.0, end_day=first_day),
+            dict(bid_id="b", title="unseen words", quantity=1e300, end_day=LATE),
         ],
         LISTING,
     )
@@ -127,7 +128,7 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample_tables):
 
 def test_two_distinct_points_make_two_segments(spark):
     cards = spark.createDataFrame(
-        [("b", 5, 0, 0.0, 1.1), ("c", 9, 0, 0.0, 1.1), ("d", 9, 0, 0.0, 1.1), ("e", 4, 0, 0.0, 1.1)],
+        [(vendor, bids, 0, 0.0, 1.1) for vendor, bids in zip("bcde", (5, 9, 9, 4))],
         "vendor string, bids long, disqualified_bids long, win_rate_pct double, "
         "mean_price_ratio double",
     )

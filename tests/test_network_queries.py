@@ -106,7 +106,8 @@ def test_every_retendered_bid_is_found_with_a_true_earlier_bid(tables, answer):
     of_buyer = defaultdict(list)
     for bid in sql_rows(tables, "current_listings"):
         if bid["buyer"] and bid["title"] and bid["start_day"]:
-            of_buyer[bid["buyer"]].append((bid["bid_id"], bid["start_day"], {*bid["title"].split()}))
+            words = set(bid["title"].split())
+            of_buyer[bid["buyer"]].append((bid["bid_id"], bid["start_day"], words))
     true_pairs = {
         (later, earlier): (len(a & b) / len(a | b), (day - earlier_day).days)
         for bids in of_buyer.values()

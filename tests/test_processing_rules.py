@@ -22,7 +22,7 @@ def flattened(spark, *contents: str) -> list:
 
 
 def bids_with_prices(spark, prices: dict[str, list]):
-    rows = [(b, f"v{n}", float(p), 0.0) for b, quoted in prices.items() for n, p in enumerate(quoted)]
+    rows = [(b, f"v{n}", float(p), 0.0) for b in prices for n, p in enumerate(prices[b])]
     return spark.createDataFrame(rows, OFFERS)
 
 
@@ -35,7 +35,8 @@ def test_a_record_gives_a_row_per_evaluation_and_one_without_any(spark):
         {"bid": {"bid_id": "3"}, "result": won},
     ]
     rows = flattened(spark, json.dumps(records))
-    assert [(r.bid_id, r.eval_no, r.vendor_name, r.winner_name, r.total_participants) for r in rows] == [
+    shown = ("bid_id", "eval_no", "vendor_name", "winner_name", "total_participants")
+    assert [tuple(row[column] for column in shown) for row in rows] == [
         ("1", 1, "A", "A", 3),
         ("1", 2, "B", "A", 3),
         ("1", 3, "C", "A", 3),
@@ -111,12 +112,14 @@ def test_the_reported_gap_ignores_ties(spark):
 
 
 def test_a_bid_without_vendors_stays_in_the_denominator(spark):
-    rows = [("a", "x", 1.0, 1.0), ("a", "y", 1.0, 1.0), ("b", None, 0.0, 0.0), (None, "z", 1.0, 1.0)]
-    assert insights.competition(spark.createDataFrame(rows, OFFERS), more_than=1).first().value == 50
+    rows = [("a", "x"), ("a", "y"), ("b", None), (None, "z")]
+    offers = spark.createDataFrame(rows, ["bid_id", "vendor_name"])
+    assert insights.competition(offers, more_than=1).first().value == 50
 
 
 def test_rows_without_bid_ids_get_neutral_answers(spark):
-    rows = spark.createDataFrame([("x", "pumps", "x")] * 2, ["vendor_name", "category", "winner_name"])
+    columns = ["vendor_name", "category", "winner_name"]
+    rows = spark.createDataFrame([("x", "pumps", "x")] * 2, columns)
     flagged = flag_anomalies(mark_duplicates(rows))
     assert [tuple(row)[3:] for row in flagged.collect()] == [(False, False, False, False, 0)] * 2
     entries = insights.report_entries(rows).collect()
@@ -127,9 +130,11 @@ def test_rows_without_bid_ids_get_neutral_answers(spark):
 
 
 def test_any_text_and_number_survive_the_csv(spark, tmp_path):
-    texts = ["", " a ", '"', '""', "\\", 'a\\"b', "a,b", "\r", "a\r\nb\n", "\x00", "#", "﻿", "007"]
+    texts = ["", " a ", '"', '""', "\\", 'a\\"b', "a,b", "\r", "a\r\nb\n"]
+    texts += ["\x00", "#", "\ufeff", "007"]
     numbers = [0.1 + 0.2, -0.0, 1e300, 5e-324, math.inf, -math.inf]
     rows = [(text, number, text) for text in [*texts, "é" * 100_000] for number in numbers]
     columns = {"title": "string", "vendor_price": "double", "remarks": "string"}
     write_csv(spark.createDataFrame(rows, list(columns)), str(tmp_path / "csv"))
-    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), columns).collect())) == sorted(rows)
+    read_back = read_csv(spark, str(tmp_path / "csv"), columns)
+    assert sorted(map(tuple, read_back.collect())) == sorted(rows)

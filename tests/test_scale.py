@@ -69,7 +69,8 @@ def test_stretches_cross_slice_borders(series):
 def test_median_is_exact(series):
     spread_out = series.selectExpr("key", "double(value * (at % 37)) AS value")
     known = {k: [v * (n % 37) for n, v in enumerate(values) if v] for k, values in SERIES.items()}
-    found = {key: (n, median) for key, n, median in exact_median(spread_out, ["key"], "value").collect()}
+    medians = exact_median(spread_out, ["key"], "value")
+    found = {key: (n, median) for key, n, median in medians.collect()}
     assert found == {key: (len(v), statistics.median(v)) for key, v in known.items() if v}
     overall = exact_median(spread_out, [], "value").first()
     assert overall["median"] == statistics.median(sum(known.values(), []))
@@ -95,9 +96,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark):
     }
     with session_settings(spark, tiny_limits):
         sizes = rows.groupBy("key").count()
-        for join, splits in ((skew_join(rows, sizes, ["key"]), True), (rows.join(sizes, "key"), False)):
-            plan = final_plan(join.groupBy("key").agg(F.expr("sum(id * count) AS s")).where("s = 1"))
-            assert ("skew=true" in plan) is splits
+        for join, splits in ((skew_join, True), (type(rows).join, False)):
+            sums = join(rows, sizes, ["key"]).groupBy("key").agg(F.expr("sum(id * count) AS s"))
+            assert ("skew=true" in final_plan(sums.where("s = 1"))) is splits
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -117,7 +118,7 @@ def test_frequent_pairs_are_those_of_pairing_everyone(spark, at_least):
     groups += [random.sample(range(150), 90) for _ in range(5)]
     rows = [(group, member) for group, members in enumerate(groups) for member in members]
     memberships = staged(spark.createDataFrame(rows, "group int, member int"))
-    met = [(*pair, n) for n, members in enumerate(groups) for pair in combinations(sorted(members), 2)]
+    met = [(*pair, n) for n, group in enumerate(groups) for pair in combinations(sorted(group), 2)]
     expected = {p: n for p, n in Counter(m[:2] for m in met).items() if n >= at_least}
 
     pairs = staged(frequent_pairs(memberships, at_least))

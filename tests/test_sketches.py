@@ -31,7 +31,7 @@ def test_distinct_counts_are_within_five_percent(tables, answer):
 @asks("approx_price_quantiles")
 def test_quantiles_are_values_within_one_percent_of_their_rank(tables, answer):
     facts = {bid["bid_id"]: bid for bid in sql_rows(tables, "bid_facts")}
-    measured = [(name, bid, bid[name]) for bid in facts.values() for name in ("winner_price", "gap_pct")]
+    measured = [(m, bid, bid[m]) for bid in facts.values() for m in ("winner_price", "gap_pct")]
     offers = (offer for offer in sql_rows(tables, "current_offers") if offer["bid_id"] in facts)
     measured += [("offer_price", facts[offer["bid_id"]], offer["price"]) for offer in offers]
     groups = defaultdict(list)
