@@ -1,5 +1,6 @@
 """Tenders that a buyer puts out more than once: cut into pieces, or tried again later."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -86,30 +87,30 @@ def _rarest_first(titles: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class _TitleSearch:
-    """Two ways to find an earlier similar title, both by the rarest words (Xiao et al., WWW 2008).
+    """Two ways to find an earlier title whose similarity reaches the threshold t."""
 
-    With threshold t, a title of n words can lose its n(1-t)/(1+t) rarest and still resemble any
-    title that it then equals. And of two similar titles, one's first n(1-t)/(1+t) + 1 words
-    share a word with the other's first n(1-t) + 1.
-    """
-
-    def __init__(self, titles: DataFrame, threshold: Fraction, min_days: int, max_days: int):
-        self._titles, self._min_days, self._max_days = titles, min_days, max_days
-        self._threshold = threshold
-        self._spare = self._share_of_words((1 - threshold) / (1 + threshold))
-        self._unshared = self._share_of_words(1 - threshold)
+    titles: DataFrame
+    threshold: Fraction
+    min_days: int
+    max_days: int
 
     def by_common_words(self) -> DataFrame:
-        """Match titles that are equal but for their spare words, with one row per calendar day."""
+        """Match titles that are equal but for their rarest words, such as a lot number.
+
+        Two titles stay similar if each differs in no more than (1 - t) / (1 + t) of its words.
+        The window sees one row per calendar day.
+        """
+        spare = _words_times((1 - self.threshold) / (1 + self.threshold))
         stem_day = ["buyer", "stem", "day"]
-        stems = self._titles.withColumn(
-            "stem", F.expr(f"array_join(slice(ranked, {self._spare} + 1, size(ranked)), ' ')")
+        stems = self.titles.withColumn(
+            "stem", F.expr(f"array_join(slice(ranked, {spare} + 1, size(ranked)), ' ')")
         )
         before = (
             Window.partitionBy("buyer", "stem")
             .orderBy("day")
-            .rangeBetween(Window.unboundedPreceding, -self._min_days)
+            .rangeBetween(Window.unboundedPreceding, -self.min_days)
         )
         latest = first_per_key(stems, stem_day, ["first"]).select(
             *stem_day, F.last(F.struct("first", "day", "ranked")).over(before).alias("other")
@@ -117,49 +118,59 @@ class _TitleSearch:
         return self._verified(skew_join(stems, having(latest, "other"), stem_day))
 
     def by_rare_words(self, unmatched: DataFrame) -> DataFrame:
-        """Compare each unmatched title with the earlier ones that share a rare word with it."""
-        span = self._max_days - self._min_days + 1
-        rare = f"posexplode(slice(ranked, 1, {self._unshared} + 1)) AS (at, word)"
-        leads = f"at <= {self._spare}"
-        block = ["buyer", "word", "period", "leads"]
-        index = self._titles.selectExpr("*", rare).selectExpr(
+        """Prefix and position filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+
+        The rarest word that two similar titles share is among the first (1 - t) n + 1 of each,
+        and they can share no more words than either has from there on. That is checked for a
+        whole block of earlier titles with one length and position, before any is fetched.
+        """
+        span = self.max_days - self.min_days + 1
+        rare = f"posexplode(slice(ranked, 1, {_words_times(1 - self.threshold)} + 1)) AS (at, word)"
+        bucket = ["buyer", "word", "period"]
+        block = [*bucket, "other_size", "other_at"]
+        index = self.titles.selectExpr("*", rare).selectExpr(
             "buyer",
             "word",
             f"floor(day / {span}) AS period",
-            f"{leads} AS leads",
+            "size(ranked) AS other_size",
+            "at AS other_at",
             "struct(first, day, ranked) AS other",
         )
-        tiles = index.groupBy(*block).agg(*named(tiles=f"ceil(count(*) / {TILE_TITLES})"))
-        periods = (f"floor((day - {days}) / {span})" for days in (self._max_days, self._min_days))
-        probes = (
-            unmatched.selectExpr("*", rare)
-            .withColumn("period", F.expr(f"explode(sequence({', '.join(periods)}))"))
-            .withColumn("leads", F.expr(f"explode(if({leads}, array(true, false), array(true)))"))
+        blocks = staged(index.groupBy(*block).agg(*named(tiles=f"ceil(count(*) / {TILE_TITLES})")))
+        periods = (f"floor((day - {days}) / {span})" for days in (self.max_days, self.min_days))
+        probes = unmatched.selectExpr("*", rare).withColumn(
+            "period", F.expr(f"explode(sequence({', '.join(periods)}))")
         )
-        to_every_tile = skew_join(probes, tiles, block).withColumn(
-            "tile", F.expr("explode(sequence(0, tiles - 1))")
+        at_best = "least(size(ranked) - at, other_size - other_at)"
+        to_every_tile = (
+            skew_join(probes, blocks, bucket)
+            .where(self._enough(at_best, "other_size"))
+            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
         )
-        to_own_tile = skew_join(index, tiles, block).selectExpr(
+        to_own_tile = skew_join(index, blocks, block).selectExpr(
             *block, "other", "pmod(xxhash64(other.first), tiles) AS tile"
         )
         return self._verified(skew_join(to_every_tile, to_own_tile, [*block, "tile"]))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         shared = "size(array_intersect(ranked, other.ranked))"
-        return (
-            candidates.where(f"day - other.day BETWEEN {self._min_days} AND {self._max_days}")
-            .selectExpr(
-                "first",
-                "buyer",
-                "sort_array(ranked) AS words",
-                "day",
-                "other.first AS earlier",
-                f"{shared} / size(array_union(ranked, other.ranked)) AS similarity",
-                "day - other.day AS days_between",
-            )
-            .where(f"similarity >= {float(self._threshold)}D")
+        in_time = f"day - other.day BETWEEN {self.min_days} AND {self.max_days}"
+        similar = self._enough(shared, "size(other.ranked)")
+        return candidates.where(f"{in_time} AND {similar}").selectExpr(
+            "first",
+            "buyer",
+            "sort_array(ranked) AS words",
+            "day",
+            "other.first AS earlier",
+            f"{shared} / size(array_union(ranked, other.ranked)) AS similarity",
+            "day - other.day AS days_between",
         )
 
-    @staticmethod
-    def _share_of_words(share: Fraction) -> str:
-        return f"int(size(ranked) * {share.numerator}L DIV {share.denominator})"
+    def _enough(self, shared: str, other_size: str) -> str:
+        """Whether so many shared words reach the threshold, in whole numbers."""
+        above, below = (self.threshold / (1 + self.threshold)).as_integer_ratio()
+        return f"{below}L * {shared} >= {above}L * (size(ranked) + {other_size})"
+
+
+def _words_times(share: Fraction) -> str:
+    return f"int(size(ranked) * {share.numerator}L DIV {share.denominator})"
