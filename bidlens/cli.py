@@ -32,6 +32,13 @@ STREAMS = {
     "repeat-winners": bids.RepeatWinners,
 }
 
+
+def _at_least_one(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be 1 or more")
+    return int(text)
+
+
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the landed Parquet tables"},
     "--input": {"required": True, "help": "file, folder or pattern to read"},
@@ -50,7 +57,7 @@ _OPTIONS = {
         "help": f"the crawled portal (default: that of {DEFAULT_PORTAL.domain})",
     },
     "--stage": {"choices": STAGES, "help": "run this stage only"},
-    "--batches": {"type": int, "default": 1, "help": "cut what has landed into this many batches"},
+    "--batches": {"type": _at_least_one, "default": 1, "help": "merge in this many batches"},
     "--every": {"help": "keep running and look for new files at this interval, like '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files in one batch"},
     "--save": {"metavar": "FOLDER", "help": "store the rows as Parquet instead of printing them"},
@@ -134,10 +141,26 @@ def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
     extraction.run_refetch_queue(spark, args.tables, args.output, Portal(*args.portal))
 
 
-@_command("stream", "stream", "--tables", "--output", "--every", "--files-per-batch")
+@_command(
+    "stream",
+    "stream",
+    "--tables",
+    "--output",
+    "--every",
+    "--files-per-batch",
+    "--gap-threshold",
+    "--portal",
+)
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, going on from its checkpoint."""
-    job = STREAMS[args.stream](spark, args.tables, args.output, args.files_per_batch)
+    job = STREAMS[args.stream](
+        spark,
+        args.tables,
+        args.output,
+        args.files_per_batch,
+        args.gap_threshold,
+        Portal(*args.portal),
+    )
     job.start(args.every).awaitTermination()
 
 

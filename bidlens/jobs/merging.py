@@ -4,7 +4,7 @@ A batch is the rows of one span of `landed_at` and is numbered by the span's end
 table thus knows how far it has got, and a later or restarted run takes up what landed since.
 """
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from bidlens.operators.cleaning import clean_records
 from bidlens.operators.current import clean_results
 from bidlens.operators.records import ACCEPTED, judge_records
 from bidlens.scale.joins import latest_per_key, skew_join
-from bidlens.scale.staging import spread, staged
+from bidlens.scale.staging import batch_stages, spread, staged
 from bidlens.schemas import PROCESSED_COLUMNS, REJECTED_COLUMNS, ddl
 from bidlens.sources.batch_tables import AppendTable, KeyedTable, refresh_touched_keys
 from bidlens.sources.raw_json import split_records
@@ -25,87 +25,88 @@ from bidlens.sources.raw_json import split_records
 _RECENCY = ["written_at", "file_id", "record_no"]
 
 
-def landing_batches(
-    rows: DataFrame, merged_until: int | None, batches: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the rows that landed after a moment into equal spans of time, in microseconds."""
-    if merged_until is not None:
-        rows = rows.where(f"landed_at > timestamp_micros({merged_until})")
-    first, last = rows.agg(*(F.unix_micros(end("landed_at")) for end in (F.min, F.max))).first()
-    if first is None:
-        return
-    start = first
-    for end in sorted({first + (last - first) * step // batches for step in range(1, batches + 1)}):
-        span = f"landed_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-        yield end, rows.where(span)
-        start = end + 1
+class Merge(ABC):
+    """Keeps `table` current. Each batch writes `log` first, which shows how far it was to go."""
 
+    def __init__(self, log: AppendTable, table: KeyedTable):
+        self.log = log
+        self.table = table
 
-class ProcessedBids:
-    """The processed rows of each bid's newest record, kept in `folder`."""
+    @abstractmethod
+    def merge(self, batch_no: int, rows: DataFrame) -> None:
+        """Apply one batch; applying it again changes nothing."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self.table.read()
+
+    def catch_up(self, landed: DataFrame, batches: int = 1) -> None:
+        """Finish a batch that was cut short, then merge what landed since in equal spans of time."""
+        begun = self.log.last_batch()
+        first, last = (
+            _landed_after(landed, begun)
+            .selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))")
+            .first()
+        )
+        ends = [] if begun is None else [begun]
+        if first is not None:
+            ends += [first + (last - first) * step // batches for step in range(1, batches + 1)]
+        for end in ends:
+            if not self.table.has_batch(end):
+                pending = _landed_after(landed, self.table.last_batch())
+                with batch_stages():
+                    self.merge(end, pending.where(f"landed_at <= timestamp_micros({end})"))
+
+
+def _landed_after(rows: DataFrame, micros: int | None) -> DataFrame:
+    return rows if micros is None else rows.where(f"landed_at > timestamp_micros({micros})")
+
+
+class ProcessedBids(Merge):
+    """The processed rows of each bid's newest record. Its log is the quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, gap_threshold: float = LARGE_GAP):
         columns = ddl(PROCESSED_COLUMNS | {"written_at": "timestamp"})
-        self.table = KeyedTable(spark, f"{folder}/rows", ["bid_id"], columns)
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", ["file_id"], ddl(REJECTED_COLUMNS)
+        super().__init__(
+            AppendTable(spark, f"{folder}/quarantine", ["file_id"], ddl(REJECTED_COLUMNS)),
+            KeyedTable(spark, f"{folder}/rows", ["bid_id"], columns),
         )
         self._gap_threshold = gap_threshold
 
-    def catch_up(self, files: DataFrame, batches: int = 1) -> None:
-        """Merge the raw files that landed since the last finished batch."""
-        for batch_no, batch in landing_batches(files, self.table.last_batch(), batches):
-            self.merge(batch_no, batch)
+    def merge(self, batch_no: int, rows: DataFrame) -> None:
+        """Let each record of the raw files replace its bid's rows, unless those are newer."""
+        judged = judge_records(split_records(spread(rows)))
+        flat, rejected = clean_records(judged.where(f"NOT {ACCEPTED} OR bid['bid_id'] <> ''"))
+        self.log.append(batch_no, rejected.hint("rebalance"))
 
-    def merge(self, batch_no: int, files: DataFrame) -> None:
-        """Let each record replace its bid's rows, unless those are from a newer record."""
-        judged = judge_records(split_records(spread(files)))
-        rows, rejected = clean_records(judged.where(f"NOT {ACCEPTED} OR bid['bid_id'] <> ''"))
-        self.quarantine.append(batch_no, rejected)
-
-        stored = self.table.rows_for(rows, before=batch_no)
-        rivals = rows.select("bid_id", *_RECENCY).union(stored.select("bid_id", *_RECENCY))
+        stored = self.table.rows_for(flat, before=batch_no)
+        rivals = flat.select("bid_id", *_RECENCY).union(stored.select("bid_id", *_RECENCY))
         newest = latest_per_key(rivals, ["bid_id"], _RECENCY)
-        kept = staged(skew_join(rows, newest, newest.columns))
+        kept = staged(skew_join(flat, newest, newest.columns))
         self.table.replace(batch_no, mark_and_flag(kept, self._gap_threshold))
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished batch."""
         return self.table.read().select(*PROCESSED_COLUMNS)
 
 
-class ResultHistory:
-    """The versions of each bid's result, kept in `folder`.
+class ResultHistory(Merge):
+    """The versions of each bid's result.
 
-    The scrapes are kept too, because a late one may split a version that was already closed.
+    Its log keeps the scrapes, because a late one may split a version that was already closed.
     """
 
-    _STATE = "winner string, winner_price double, num_bidders int"
-
     def __init__(self, spark: SparkSession, folder: str):
-        scrape = f"bid_id string, scraped_at timestamp, result_id bigint, {self._STATE}"
+        state = "winner string, winner_price double, num_bidders int"
+        scrape = f"bid_id string, scraped_at timestamp, result_id bigint, {state}"
         version = (
-            f"bid_id string, version_no int, {self._STATE}, "
+            f"bid_id string, version_no int, {state}, "
             "valid_from timestamp, valid_to timestamp, scrapes bigint"
         )
-        self._scrapes = AppendTable(spark, f"{folder}/scrapes", ["bid_id"], scrape)
-        self.table = KeyedTable(spark, f"{folder}/versions", ["bid_id"], version)
-
-    def catch_up(self, results: DataFrame, batches: int = 1) -> None:
-        """Finish a batch that was cut short, then merge the results that landed since."""
-        logged = self._scrapes.last_batch()
-        if logged is not None:
-            self._refresh(logged, self._scrapes.read_batch(logged))
-        for batch_no, batch in landing_batches(results, logged, batches):
-            self.merge(batch_no, batch)
-
-    def merge(self, batch_no: int, results: DataFrame) -> None:
-        """Work out the versions anew for the bids that these results belong to."""
-        self._refresh(batch_no, clean_results(results))
-
-    def read(self) -> DataFrame:
-        """The history as of the last finished batch."""
-        return self.table.read()
+        super().__init__(
+            AppendTable(spark, f"{folder}/scrapes", ["bid_id"], scrape),
+            KeyedTable(spark, f"{folder}/versions", ["bid_id"], version),
+        )
 
-    def _refresh(self, batch_no: int, scrapes: DataFrame) -> None:
-        refresh_touched_keys(self._scrapes, self.table, batch_no, scrapes, result_versions)
+    def merge(self, batch_no: int, rows: DataFrame) -> None:
+        """Work out the versions anew for the bids that these results belong to."""
+        refresh_touched_keys(self.log, self.table, batch_no, clean_results(rows), result_versions)

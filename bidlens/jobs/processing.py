@@ -84,7 +84,7 @@ def set_aside(rejected: DataFrame, quarantine: str, strict: bool) -> dict[str, i
         rejected_files="count_if(record_no = 0)", rejected_records="count_if(record_no > 0)"
     )
     with Output(rejected.sparkSession, quarantine).publishing() as path:
-        rejected.observe(counts, *kinds).write.json(path)
+        rejected.hint("rebalance").observe(counts, *kinds).write.json(path)
     if strict and any(counts.get.values()):
         raise RejectedInput(figures_text(f"input rejected, see {path}", counts.get))
     return counts.get

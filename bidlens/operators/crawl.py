@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named, once
+from bidlens.functions.names import normalize_name
+from bidlens.functions.prices import parse_price
 from bidlens.functions.urls import is_detail_url, page_kind
 from bidlens.operators.captures import has_bid_content
-from bidlens.operators.detail_pages import parse_pages, with_result
+from bidlens.operators.detail_pages import WINNER, parse_pages, with_result
 from bidlens.operators.listing_pages import has_next_page, page_cards, with_links
 from bidlens.portal import DEFAULT_PORTAL, Portal
 from bidlens.scale.joins import first_per_key, latest_per_key, skew_join
@@ -137,6 +139,30 @@ def crawl_coverage(runs: DataFrame, collected: DataFrame, outcomes: DataFrame) -
     )
 
 
+def visit_disagreements(outcomes: DataFrame) -> DataFrame:
+    """The `visit_outcomes` whose two visits both show vendors, but not the same outcome.
+
+    Such a record mixes two states of the page, so its red flags may be false alarms.
+    """
+    compared = {
+        "result_bidders": "result.num_bidders",
+        "evaluation_bidders": "size(vendors)",
+        "result_winner": "result.winner_name",
+        "evaluation_winner": f"coalesce({WINNER}.vendor_name, '')",
+        "result_price": "result.winner_price",
+        "evaluation_price": f"coalesce({WINNER}.vendor_price, '')",
+    }
+    result, evaluation = (
+        F.struct(f"{v}_bidders", normalize_name(f"{v}_winner"), parse_price(f"{v}_price"))
+        for v in VISITS
+    )
+    return (
+        outcomes.where("result.num_bidders > 0 AND size(vendors) > 0")
+        .select(*_RUN_BID, *named(**compared))
+        .where(result != evaluation)
+    )
+
+
 def refetch_queue(
     collected: DataFrame, captures: DataFrame, portal: Portal = DEFAULT_PORTAL
 ) -> DataFrame:

@@ -80,6 +80,25 @@ def competition_trend(facts: DataFrame, trailing_months: int = 3) -> DataFrame:
     )
 
 
+def bidding_windows(facts: DataFrame) -> DataFrame:
+    """Competition and price by the number of days for which bids with offers were open.
+
+    `price_to_estimate` is the geometric mean of the winning price over the buyer's estimate.
+    """
+    return (
+        facts.where("bidders > 0 AND start_day <= end_day")
+        .groupBy(*named(days_open="datediff(end_day, start_day)"))
+        .agg(
+            *named(
+                bids="count(*)",
+                mean_bidders="avg(bidders)",
+                single_bidder_pct="100D * count_if(single_bidder) / count(*)",
+                price_to_estimate="exp(avg(ln(winner_price / bid_value)))",
+            )
+        )
+    )
+
+
 def gap_threshold_sweep(
     offers: DataFrame, thresholds_pct: Sequence[int] = range(10, 101, 10)
 ) -> DataFrame:

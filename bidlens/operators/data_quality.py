@@ -10,8 +10,9 @@ from bidlens.functions.columns import named
 from bidlens.functions.dates import utc_month
 from bidlens.functions.names import normalize_name
 from bidlens.functions.prices import parse_amount
-from bidlens.functions.text import PLACEHOLDERS, strip
+from bidlens.functions.text import PLACEHOLDERS, fold, strip
 from bidlens.scale.joins import skew_join
+from bidlens.scale.staging import staged
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,6 +51,39 @@ def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def price_formats(evaluations: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Per way of writing a price, with its digits and commas as one 9: how well it is read.
+
+    Any text with digits gives a number, so a misread format shows only as prices `off_scale`:
+    `factor` times above or below the geometric mean of at least three others in their scrape.
+    """
+    scrape = ["bid_id", "scraped_at"]
+    texts = evaluations.select(*scrape, "eval_id", "vendor_price").distinct()
+    shape = F.regexp_replace(fold("vendor_price"), r"\p{Nd}[\p{Nd},]*", "9")
+    lines = staged(
+        texts.select(
+            *scrape,
+            "vendor_price",
+            *named(price_format=shape, y=F.log(parse_amount("vendor_price"))),
+        )
+    )
+    sums = lines.groupBy(*scrape).agg(*named(others="count(y) - 1", total="sum(y)"))
+    distance = "if(others >= 3, abs(y - (total - y) / others), NULL)"
+    return (
+        skew_join(lines.where("vendor_price IS NOT NULL"), sums, scrape)
+        .groupBy("price_format")
+        .agg(
+            *named(
+                example="min(vendor_price)",
+                lines="count(*)",
+                unpriced="count_if(y IS NULL)",
+                compared=f"count({distance})",
+                off_scale=f"count_if({distance} > ln({factor}D))",
+            )
+        )
+    )
+
+
 def duplicate_offer_groups(evaluations: DataFrame) -> DataFrame:
     """Each bid and vendor with several rows, and why: 'same_page', 'rescrape', 'redelivery'."""
     offer = ["bid_id", "vendor_name"]

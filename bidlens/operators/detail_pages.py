@@ -22,7 +22,9 @@ ROLE_WORDS = {
     "rank": ("rank",),
     "status": ("status",),
 }
-WINNING_RANK = "L1"
+
+# The winner among `vendors` is the last one ranked L1.
+WINNER = "try_element_at(filter(vendors, v -> upper(v.vendor_rank) = 'L1'), -1)"
 
 
 def parse_pages(captures: DataFrame) -> DataFrame:
@@ -112,13 +114,12 @@ def with_vendor_lines(pages: DataFrame) -> DataFrame:
 
 
 def with_result(pages: DataFrame) -> DataFrame:
-    """Add `vendors` and the struct `result`; the winner is the last vendor ranked L1."""
-    winner = f"try_element_at(filter(vendors, v -> upper(v.vendor_rank) = '{WINNING_RANK}'), -1)"
+    """Add `vendors` and the struct `result`: winner, price, counts and date."""
     dated = f"coalesce({page.first('div.result_date')}, {page.first('span.result_date')})"
     result = named(
         bid_id="bid_id",
-        winner_name=f"coalesce({winner}.vendor_name, '')",
-        winner_price=f"coalesce({winner}.vendor_price, '')",
+        winner_name=f"coalesce({WINNER}.vendor_name, '')",
+        winner_price=f"coalesce({WINNER}.vendor_price, '')",
         num_bidders="size(vendors)",
         total_participants="size(vendors)",
         result_date=f"coalesce({page.text(dated)}, '')",

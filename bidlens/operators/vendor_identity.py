@@ -58,3 +58,26 @@ def identity_clusters(offers: DataFrame, results: DataFrame) -> DataFrame:
     ).withColumn("component", F.coalesce("component", "core"))
     firms = placed.groupBy("component").agg(*named(firm="min(vendor)", firm_names="count(*)"))
     return skew_join(placed, firms, ["component"]).select("vendor", "core", "firm", "firm_names")
+
+
+def same_firm_bids(offers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The bids with fewer firms than bidders, by `identity_clusters`: competition in name only.
+
+    `single_firm` marks those that would have the single-bidder flag if names were firms.
+    """
+    return (
+        skew_join(offers, clusters.select("vendor", "firm"), ["vendor"])
+        .groupBy("bid_id", "firm")
+        .count()
+        .groupBy("bid_id")
+        .agg(
+            *named(
+                bidders="sum(count)",
+                firms="count(*)",
+                main_firm="min(struct(-count AS fewer, firm)).firm",
+                main_firm_offers="max(count)",
+                single_firm="count(*) = 1",
+            )
+        )
+        .where("firms < bidders")
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import collusion, networks, repeat_tenders, vendor_identity
 from bidlens.plans.scrapes import current_awards, current_listings, current_offers, current_results
+from bidlens.scale.staging import staged
 
 
 def merge_legal_forms(spark: SparkSession, tables: str) -> DataFrame:
@@ -17,6 +18,13 @@ def vendor_identity_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return vendor_identity.identity_clusters(offers, current_results(spark, tables))
 
 
+def same_firm_bids(spark: SparkSession, tables: str) -> DataFrame:
+    """The bids in which one firm makes several offers under different spellings."""
+    offers = staged(current_offers(spark, tables).select("bid_id", "vendor"))
+    clusters = vendor_identity.identity_clusters(offers, current_results(spark, tables))
+    return vendor_identity.same_firm_bids(offers, clusters)
+
+
 def cobidding_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The pairs of vendors that keep meeting in the same tenders."""
     return collusion.cobidding_pairs(current_offers(spark, tables))

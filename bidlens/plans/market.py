@@ -61,6 +61,11 @@ def competition_trend(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.competition_trend(current_facts(spark, tables))
 
 
+def bidding_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """How competition and prices vary with the time that vendors are given to bid."""
+    return dashboards.bidding_windows(current_facts(spark, tables))
+
+
 def gap_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """How many bids the large-gap flag would catch at thresholds from 10 to 100 percent."""
     return dashboards.gap_threshold_sweep(current_offers(spark, tables))

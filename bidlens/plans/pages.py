@@ -71,6 +71,11 @@ def crawl_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.crawl_coverage(runs, collected_listings(spark, tables), outcomes)
 
 
+def visit_disagreements(spark: SparkSession, tables: str) -> DataFrame:
+    """The bids for which a run's two visits saw different bidders, winners or prices."""
+    return crawl.visit_disagreements(crawl.visit_outcomes(_details(spark, tables)))
+
+
 def refetch_queue(spark: SparkSession, tables: str) -> DataFrame:
     """The stored queue of detail visits that the runs still owe, with the address to try next."""
     return run_refetch_queue(spark, tables, scratch_folder(spark, "refetch-queue"))

@@ -73,6 +73,11 @@ def column_completeness(spark: SparkSession, tables: str) -> DataFrame:
     return data_quality.column_completeness(scraped)
 
 
+def price_formats(spark: SparkSession, tables: str) -> DataFrame:
+    """The ways in which prices are written, and which of them give no or implausible numbers."""
+    return data_quality.price_formats(_evaluations(spark, tables))
+
+
 def duplicate_offer_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Why a bid and vendor have several rows: listed twice, scraped again or delivered twice."""
     return data_quality.duplicate_offer_groups(_evaluations(spark, tables))

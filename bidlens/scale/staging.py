@@ -1,27 +1,33 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bidlens.functions.columns import named
-from bidlens.sources.files import Location
+from bidlens.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str | None], str] = {}
+_stages_of_batch: ContextVar[list[OwnFolder]] = ContextVar("stages_of_batch")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new address under `spark.checkpoint.dir` that lasts until the application ends."""
+    return OwnFolder(spark, _application_folder(spark), purpose).address
+
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     key = (context.applicationId, shared)
     if key not in _application_folders:
-        root = shared or _single_machine_folder(context.master)
-        own = Location(spark, f"{root.rstrip('/')}/bidlens-{uuid.uuid4().hex}")
-        own.create_temporary_folder()
-        _application_folders[key] = own.address
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        folder = OwnFolder(spark, shared or _single_machine_folder(context.master), "bidlens")
+        folder.keep_until_exit()
+        _application_folders[key] = folder.address
+    return _application_folders[key]
 
 
 def _single_machine_folder(master: str) -> str:
@@ -37,9 +43,11 @@ def staged(rows: DataFrame) -> DataFrame:
     they need, and the planner sees the true size instead of an estimate that grows with
     every join of a loop.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _application_folder(spark), "stage")
+    _stages_of_batch.get([]).append(folder)
+    rows.write.parquet(folder.address)
+    return spark.read.schema(rows.schema).parquet(folder.address)
 
 
 def staged_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
@@ -48,6 +56,18 @@ def staged_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
     return staged(rows.observe(observation, *named(**figures))), observation.get
 
 
+@contextmanager
+def batch_stages() -> Iterator[None]:
+    """Remove the tables staged inside the block at its end, so that a long run piles none up."""
+    token = _stages_of_batch.set([])
+    try:
+        yield
+    finally:
+        for folder in _stages_of_batch.get():
+            folder.remove()
+        _stages_of_batch.reset(token)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the parsing that follows.
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,9 +48,18 @@ class Location:
         """Create an empty file; fail if it exists."""
         self._system.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a folder that did not exist, to be removed when this application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self.address)
+
+class OwnFolder(Location):
+    """A folder with a new random name inside `parent`. Only such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._path, True)
+
+    def keep_until_exit(self) -> None:
+        """Create the folder, to be removed when this application ends."""
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

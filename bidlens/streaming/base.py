@@ -1,14 +1,19 @@
 """What the streaming jobs share: their folder, how they start, and exactly-once output."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bidlens.functions.competition import LARGE_GAP
+from bidlens.portal import DEFAULT_PORTAL, Portal
+from bidlens.scale.staging import batch_stages
 from bidlens.sources.batch_tables import BatchTable
 from bidlens.sources.tables import stream_table
 
 
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """Follows the tables in `tables`; keeps its checkpoint and stored tables in `folder`.
 
@@ -16,13 +21,12 @@ class StreamJob(ABC):
     which batches they hold, so rows are neither lost nor repeated.
     """
 
-    def __init__(
-        self, spark: SparkSession, tables: str, folder: str, files_per_batch: int | None = None
-    ):
-        self.spark = spark
-        self.folder = folder
-        self._tables = tables
-        self._files_per_batch = files_per_batch
+    spark: SparkSession
+    tables: str
+    folder: str
+    files_per_batch: int | None = None
+    gap_threshold: float = LARGE_GAP
+    portal: Portal = DEFAULT_PORTAL
 
     @property
     @abstractmethod
@@ -39,7 +43,7 @@ class StreamJob(ABC):
 
     def follow(self, name: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
-        return stream_table(self.spark, self._tables, name, self._files_per_batch)
+        return stream_table(self.spark, self.tables, name, self.files_per_batch)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute'; without one, stop when done."""
@@ -62,5 +66,6 @@ class StreamJob(ABC):
         if self.table.has_batch(batch_no):
             # Spark's own state still has to see the batch, although its output is stored.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with batch_stages():
             self.store(batch_no, batch)

@@ -42,8 +42,7 @@ class BidFlags(StreamJob):
         log = AppendTable(self.spark, f"{self.folder}/scrapes", ["bid_id"], self._LOG)
         refresh_touched_keys(log, self.table, batch_no, batch, self._judge)
 
-    @staticmethod
-    def _judge(logged: DataFrame) -> DataFrame:
+    def _judge(self, logged: DataFrame) -> DataFrame:
         lines = current.having(logged, "eval_id")
         # One row per bid: its latest result or, failing that, a line, which has no winner_price.
         bids = latest_per_key(
@@ -57,7 +56,7 @@ class BidFlags(StreamJob):
                 "bid_id",
                 *named(bidders="coalesce(bidders, 0)", lowest_price="l1"),
                 "winner_price",
-                *current.red_flags(),
+                *current.red_flags(self.gap_threshold),
             )
         )
 

@@ -24,7 +24,7 @@ class PageResults(StreamJob):
     def updates(self) -> DataFrame:
         # A batch is often a few files only, and parsing costs far more than spreading them.
         captures = self.follow("result_pages").repartition("capture_id")
-        usable = classify_captures(captures).where("usable")
+        usable = classify_captures(captures, self.portal).where("usable")
         shown = ("winner_name", "winner_price", "num_bidders", "result_date")
         latest = F.max(F.struct("fetched_at", "capture_id", *(f"result.{name}" for name in shown)))
         return (
@@ -50,7 +50,7 @@ class CrawlHealth(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/windows", ["window_start"], schema)
 
     def updates(self) -> DataFrame:
-        return health_windows(classify_captures(self.follow("result_pages")))
+        return health_windows(classify_captures(self.follow("result_pages"), self.portal))
 
     def store(self, batch_no: int, batch: DataFrame) -> None:
         self.table.replace(batch_no, batch)

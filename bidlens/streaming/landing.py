@@ -37,8 +37,8 @@ class RawFileProcessing(StreamJob):
 
     def store(self, batch_no: int, batch: DataFrame) -> None:
         rows, rejected = clean_records(judge_records(split_records(spread(batch))))
-        self.quarantine.append(batch_no, rejected)
-        self.table.append(batch_no, mark_and_flag(rows, scope=["file_id"]))
+        self.quarantine.append(batch_no, rejected.hint("rebalance"))
+        self.table.append(batch_no, mark_and_flag(rows, self.gap_threshold, scope=["file_id"]))
 
 
 class EvaluationLanding(StreamJob):

@@ -9,6 +9,7 @@ from operator import itemgetter
 from bidlens.schemas import BID_FIELDS
 from tests.support import page_rules as rules
 from tests.support.rows import table_rows
+from tests.support.text_rules import name_by_hand, price_by_hand
 
 
 def pick(row: dict, *columns: str) -> dict:
@@ -148,6 +149,25 @@ def crawl_coverage(tables):
     return rows
 
 
+def visit_disagreements(tables):
+    def meaning(shown: tuple) -> tuple:
+        return shown[0], name_by_hand(shown[1]), repr(price_by_hand(shown[2]))
+
+    rows = []
+    for capture in {(c["run_id"], c["bid_id"]): c for c in _captures(tables)}.values():
+        result, vendors = _outcome(tables, capture)
+        if not (result and result["num_bidders"] and vendors):
+            continue
+        first = [{}, *(v for v in vendors if v["vendor_rank"] in ("L1", "l1"))][-1]
+        one = (result["num_bidders"], result["winner_name"], result["winner_price"])
+        other = (len(vendors), first.get("vendor_name", ""), first.get("vendor_price", ""))
+        if meaning(one) != meaning(other):
+            rows.append(pick(capture, "run_id", "bid_id"))
+            for what, a, b in zip(("bidders", "winner", "price"), one, other):
+                rows[-1] |= {f"result_{what}": a, f"evaluation_{what}": b}
+    return rows
+
+
 def refetch_queue(tables):
     queue = []
     for card in {(c["run_id"], c["bid_id"]): c for c in reversed(_collected(tables))}.values():

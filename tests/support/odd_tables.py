@@ -303,4 +303,16 @@ def _crawl(random: Random) -> dict[str, list[dict]]:
                     "html": _detail_page(random),
                 }
             )
+    # In its last visits the last run sees one bid respelled and another with a new price.
+    last_visits = [("Acme Ltd", "₹1,000"), ("ACME LTD.", "1000"), ("Acme", "5"), ("Acme", "6")]
+    for number, (name, price) in enumerate(last_visits):
+        head = "<th>Seller</th><th>Price</th><th>Rank</th>"
+        seen = {
+            "capture_id": next(ids),
+            "bid_id": f"C/{number // 2}",
+            "visit": ("result", "evaluation")[number % 2],
+            "final_url": endings[0],
+            "html": f"<table>{head}<tbody><tr><td>{name}</td><td>{price}</td><td>L1",
+        }
+        result_pages.append(result_pages[-1] | seen)
     return {"crawl_runs": runs, "listing_pages": listing_pages, "result_pages": result_pages}

@@ -1,7 +1,6 @@
 """Column functions: stated examples, and random text against the rules in plain Python."""
 
 import math
-import re
 from datetime import date
 
 import pytest
@@ -10,12 +9,13 @@ from hypothesis import strategies as st
 
 from bidlens.functions.competition import competition_band, flag_label, round_hundredths
 from bidlens.functions.dates import parse_day
-from bidlens.functions.names import ABBREVIATIONS, name_core, normalize_name, vendor_identity
+from bidlens.functions.names import name_core, normalize_name, vendor_identity
 from bidlens.functions.prices import parse_amount, parse_price, positive
 from bidlens.functions.text import WHITE_SPACE, fold, strip, tidy
 from bidlens.functions.urls import is_detail_url, numeric_id, page_kind, resolve_url
 from bidlens.portal import Portal
 from tests.support.rows import column_of
+from tests.support.text_rules import name_by_hand, price_by_hand
 
 BASE = "https://bids.tenders.example"
 
@@ -141,16 +141,6 @@ def texts_of(pieces: list[str]):
     return st.lists(one, min_size=150, max_size=150)
 
 
-def price_by_hand(text: str) -> float:
-    plain = text.translate(dict.fromkeys(map(ord, "₹\u00a0,"))).strip()
-    for candidate in (plain, *re.findall(r"\d+(?:\.\d+)?", plain)):
-        try:
-            return float(candidate)
-        except ValueError:
-            continue
-    return 0.0
-
-
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(texts_of([*"0179.,_-+eE ₹\u00a0\x1f७٣(d", "nan", "Inf", "inity", "Rs"]))
 def test_any_price_text_is_read_as_python_reads_numbers(spark, texts):
@@ -161,8 +151,4 @@ def test_any_price_text_is_read_as_python_reads_numbers(spark, texts):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(texts_of([*" .\t\u00a0-_2²éिक𝐀ẞ", "PVT", "Ltd", "co", "Corp", "inc"]))
 def test_any_name_has_exactly_its_whole_words_written_out(spark, names):
-    def by_hand(name: str) -> str:
-        pieces = re.findall(r"\w+|\W", " ".join(name.lower().split()))
-        return "".join(ABBREVIATIONS.get(piece, piece) for piece in pieces if piece != ".")
-
-    assert column_of(spark, normalize_name, names) == [by_hand(name) for name in names]
+    assert column_of(spark, normalize_name, names) == [name_by_hand(name) for name in names]

@@ -25,8 +25,7 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + 1 :] == b[at + 1 :] or a[at:] == b[at + 1 :] or a[at + 1 :] == b[at:]
 
 
-@asks("vendor_identity_clusters")
-def test_identity_clusters_miss_no_link(tables, answer):
+def clusters_by_hand(tables) -> list[dict]:
     names = {offer["vendor"] for offer in sql_rows(tables, "current_offers")}
     names |= {result["winner"] for result in sql_rows(tables, "current_results")} - {None}
     cores = {name: core_of(name) for name in names}
@@ -35,11 +34,37 @@ def test_identity_clusters_miss_no_link(tables, answer):
         for (a, x), (b, y) in combinations(cores.items(), 2)
         if x == y or (min(len(x), len(y)) >= 8 and one_edit_apart(x, y))
     ]
-    expected = [
+    return [
         {"vendor": name, "core": cores[name], "firm": min(firm), "firm_names": len(firm)}
         for firm in components(links + list(zip(names, names)))
         for name in firm
     ]
+
+
+@asks("vendor_identity_clusters")
+def test_identity_clusters_miss_no_link(tables, answer):
+    assert_same_rows(answer, clusters_by_hand(tables))
+
+
+@asks("same_firm_bids")
+def test_bids_with_several_offers_of_one_firm(tables, answer):
+    firm_of = {row["vendor"]: row["firm"] for row in clusters_by_hand(tables)}
+    firms = defaultdict(Counter)
+    for offer in sql_rows(tables, "current_offers"):
+        firms[offer["bid_id"]][firm_of[offer["vendor"]]] += 1
+    expected = [
+        {
+            "bid_id": bid_id,
+            "bidders": offers.total(),
+            "firms": len(offers),
+            "main_firm": max(sorted(offers), key=offers.get),
+            "main_firm_offers": max(offers.values()),
+            "single_firm": len(offers) == 1,
+        }
+        for bid_id, offers in firms.items()
+        if len(offers) < offers.total()
+    ]
+    assert expected
     assert_same_rows(answer, expected)
 
 

@@ -15,7 +15,7 @@ from bidlens.scale.joins import latest_per_key, skew_join
 from bidlens.scale.order_statistics import exact_median, lowest_prices
 from bidlens.scale.ordered import with_previous, with_running_totals, with_stretches
 from bidlens.scale.overlap import frequent_pairs, shared_groups
-from bidlens.scale.staging import scratch_folder, staged
+from bidlens.scale.staging import batch_stages, scratch_folder, staged
 from tests.support.graph_rules import components, core
 from tests.support.rows import session_settings
 
@@ -157,6 +157,14 @@ def test_staged_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(str(shared) in file for file in staged(spark.range(3)).inputFiles())
 
 
+def test_a_batch_removes_its_own_staged_tables_and_no_others(spark):
+    earlier = staged(spark.range(3))
+    with batch_stages():
+        file = Path(staged(earlier).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -77,5 +77,7 @@ def test_a_merge_survives_a_stop_and_a_batch_applied_twice(
     assert_same_rows(restarted.read(), before)
 
     restarted.catch_up(landed)
+    logged = restarted.log.read()
+    assert source != "raw_files" or logged.count() == logged.distinct().count() > 0
     restarted.merge(restarted.table.last_batch() + 1, early)
     assert_same_rows(restarted.read(), sql_rows(odd_tables, query))
