@@ -21,49 +21,55 @@ def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFram
 
     A market is named after its first vendor. One that never met a rival is a market of its own.
     """
-    offers = staged(offers.select("bid_id", "vendor"))
-    bids = staged(_numbered(offers.groupBy("bid_id").count().where("count > 1"), "bid"))
-    contested = skew_join(offers, bids.drop("degree"), ["bid_id"], "left")
-    activity = contested.groupBy("vendor").agg(*named(offers="count(*)", count="count(bid)"))
-    vendors, found = staged_with(_numbered(activity, "id"), entries="sum(degree)")
-    entries = staged(skew_join(contested.dropna(), vendors, ["vendor"]).select("bid", "id"))
-    network = _Network(entries, max(found["entries"] or 0, 1))
-
+    # Hashes are quicker to join than names and break ties alike however the data is split.
+    offers = staged(offers.selectExpr("vendor", "xxhash64(vendor) AS id", "xxhash64(bid_id) AS bid"))
+    network = _Network(offers)
     best, best_modularity = None, float("-inf")
-    start = vendors.selectExpr("id", "degree", "id AS market")
+    start = network.each_vendor_alone()
     while True:
-        of_bids, _ = network.choose(bids.select("bid", "degree"), start)
-        of_vendors, modularity = network.choose(vendors.select("id", "degree"), of_bids)
+        of_bids, _ = network.choose("bid", following=start)
+        of_vendors, modularity = network.choose("id", following=of_bids)
         if modularity > best_modularity:
             best = of_vendors
         if modularity < best_modularity + min_improvement:
-            return _describe(vendors, best)
+            return _describe(offers, best)
         best_modularity = modularity
         start = network.merge(of_vendors, of_bids)
 
 
-def _numbered(counts: DataFrame, name: str) -> DataFrame:
-    return counts.withColumnRenamed("count", "degree").withColumn(
-        name, F.monotonically_increasing_id()
-    )
+class _Network:
+    """The entries of vendors (`id`) in contested bids (`bid`), with the degree of either end.
 
+    A placement of one side is a table of its nodes with their `degree` and `market`.
+    """
 
-class _Network:
-    """The `size` entries of vendors (`id`) in contested bids (`bid`)."""
+    def __init__(self, offers: DataFrame):
+        bids = offers.groupBy("bid").agg(*named(bid_degree="count(*)")).where("bid_degree > 1")
+        contested = skew_join(offers.select("bid", "id"), bids, ["bid"])
+        self._vendors = staged(contested.groupBy("id").agg(*named(id_degree="count(*)")))
+        self._entries, found = staged_with(
+            skew_join(contested, self._vendors, ["id"]), size="greatest(count(*), 1)"
+        )
+        self._size = found["size"]
 
-    def __init__(self, entries: DataFrame, size: int):
-        self._entries, self._size = entries, size
+    def each_vendor_alone(self) -> DataFrame:
+        """The placement in which every vendor is a market of its own."""
+        return self._vendors.selectExpr("id", "id_degree AS degree", "id AS market")
 
-    def choose(self, choosers: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
+    def choose(self, side: str, following: DataFrame) -> tuple[DataFrame, float]:
         """Put each node of one side where it has most links beyond chance; give the modularity."""
-        own, other = choosers.columns[0], others.columns[0]
-        volumes = others.groupBy("market").agg(*named(volume="sum(degree)"))
-        ties = skew_join(self._entries, others.select(other, "market"), [other])
-        options = skew_join(
-            skew_join(ties.groupBy(own, "market").count(), volumes, ["market"]), choosers, [own]
-        ).selectExpr(own, "degree", "market", f"count - degree * (volume / {self._size}) AS gain")
+        other = "id" if side == "bid" else "bid"
+        volumes = following.groupBy("market").agg(*named(volume="sum(degree)"))
+        links = (
+            skew_join(self._entries, following.select(other, "market"), [other])
+            .groupBy(side, *named(degree=f"{side}_degree"), "market")
+            .count()
+        )
+        options = skew_join(links, volumes, ["market"]).selectExpr(
+            side, "degree", "market", f"count - degree * (volume / {self._size}) AS gain"
+        )
         chosen, found = staged_with(
-            first_per_key(options, [own], [F.desc("gain"), "market"]), gain="sum(gain)"
+            first_per_key(options, [side], [F.desc("gain"), "market"]), gain="sum(gain)"
         )
         return chosen, (found["gain"] or 0) / self._size
 
@@ -100,7 +106,8 @@ class _Network:
         )
 
 
-def _describe(vendors: DataFrame, of_vendors: DataFrame) -> DataFrame:
+def _describe(offers: DataFrame, of_vendors: DataFrame) -> DataFrame:
+    vendors = offers.groupBy("vendor", "id").agg(*named(offers="count(*)"))
     placed = vendors.join(of_vendors.select("id", "market"), "id", "left").selectExpr(
         "vendor", "offers", "coalesce(market, id) AS market_no"
     )

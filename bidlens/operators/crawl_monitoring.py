@@ -18,7 +18,10 @@ _BLOCKS = {"captchas": "count_if(has_captcha)", "logins": "count_if(page_kind =
 
 
 def layout_drift(captures: DataFrame) -> DataFrame:
-    """Per month and header layout of the evaluation table: its share and how well it extracts."""
+    """Per month and header layout of the evaluation table: its share and how well it extracts.
+
+    The window that finds a layout's first month sees one row per month.
+    """
     pages = with_vendor_lines(parse_pages(captures.select("fetched_at", "html")))
     layouts = staged(
         pages.where("chosen IS NOT NULL")

@@ -31,7 +31,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
 

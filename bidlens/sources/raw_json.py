@@ -75,7 +75,7 @@ def write_record_lines(records: DataFrame, path: str) -> None:
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read `write_record_lines` in the shape of `split_records`; a crawl run counts as a file."""
     _let_last_repeated_key_count(spark)
-    lines = spark.read.text(path).select(once(F.parse_json("value")).alias("record"))
+    lines = spread(spark.read.text(path)).select(once(F.parse_json("value")).alias("record"))
     return lines.select(
         *named(
             file_id="variant_get(record, '$.run_id', 'bigint')",
