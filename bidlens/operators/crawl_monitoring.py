@@ -49,7 +49,9 @@ def layout_drift(captures: DataFrame) -> DataFrame:
 def blocked_episodes(classified: DataFrame, at_least: int = 2) -> DataFrame:
     """The stretches of consecutive unusable captures of a run, and when the run recovered."""
     order = ["fetched_at", "capture_id"]
-    narrow = classified.select("run_id", *order, "bid_id", "page_kind", "has_captcha", "usable")
+    narrow = staged(
+        classified.select("run_id", *order, "bid_id", "page_kind", "has_captcha", "usable")
+    )
     figures = {
         "first_capture_id": "min_by(capture_id, struct(fetched_at, capture_id))",
         "started_at": "min(fetched_at)",

@@ -102,7 +102,9 @@ def awards(listings: DataFrame, results: DataFrame) -> DataFrame:
 
 def bid_prices(offers: DataFrame) -> DataFrame:
     """Per bid with offers: `bidders`, the lowest distinct prices `l1` and `l2`, and `runner_up`."""
-    return lowest_prices(offers, ["bid_id"]).withColumnRenamed("offers", "bidders")
+    levels = offers.groupBy("bid_id", "price").count()
+    bidders = levels.groupBy("bid_id").agg(*named(bidders="sum(count)"))
+    return lowest_prices(levels, ["bid_id"]).join(bidders, "bid_id", "left")
 
 
 def red_flags(gap_threshold: float = LARGE_GAP) -> list[Column]:
@@ -120,7 +122,8 @@ def bid_facts(
     """One row per current listing with its winner, competition, price gap and red flags.
 
     All three sides arrive with one row per bid and partitioned by it, so the joins add no
-    shuffle.
+    shuffle. A filter on the result does not reach all scans of the offers: to look up a few
+    bids, filter the inputs or read the stored table.
     """
     return (
         listings.join(results, "bid_id", "left")

@@ -9,8 +9,8 @@ from bidlens.functions.columns import named
 from bidlens.functions.competition import MULTI_BIDDER_ABOVE, relative_gap
 from bidlens.functions.text import words
 from bidlens.operators.cleaning import UNKNOWN
-from bidlens.operators.current import ANY_RED_FLAG, RED_FLAG_COUNT, bid_prices, having
-from bidlens.scale.order_statistics import exact_median
+from bidlens.operators.current import ANY_RED_FLAG, RED_FLAG_COUNT, having
+from bidlens.scale.order_statistics import exact_median, lowest_prices
 from bidlens.scale.staging import staged
 
 # What a dimension shows where it is summed over.
@@ -103,7 +103,7 @@ def gap_threshold_sweep(
     offers: DataFrame, thresholds_pct: Sequence[int] = range(10, 101, 10)
 ) -> DataFrame:
     """How many bids the large-gap flag would catch at each threshold, with and without ties."""
-    gaps = bid_prices(offers).select(
+    gaps = lowest_prices(offers.groupBy("bid_id", "price").count(), ["bid_id"]).select(
         *named(with_ties=relative_gap("l1", "runner_up"), without_ties=relative_gap("l1", "l2"))
     )
     lines = [

@@ -54,7 +54,7 @@ def price_gaps(rows: DataFrame) -> DataFrame:
     """Per bid with two distinct positive prices: `gap_pct` from the lowest to the next."""
     prices = _of_bids(rows).select("bid_id", positive("vendor_price").alias("price"))
     return (
-        lowest_prices(prices.where("price IS NOT NULL"), ["bid_id"])
+        lowest_prices(prices.groupBy("bid_id", "price").count(), ["bid_id"])
         .where("l2 IS NOT NULL")
         .select("bid_id", (relative_gap("l1", "l2") * 100).alias("gap_pct"))
     )

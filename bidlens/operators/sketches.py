@@ -9,6 +9,7 @@ from bidlens.functions.columns import ColumnOrName, named, once
 from bidlens.functions.dates import utc_month
 from bidlens.functions.names import normalize_name, vendor_identity
 from bidlens.operators.cleaning import UNKNOWN
+from bidlens.operators.current import bid_facts
 from bidlens.operators.dashboards import ALL
 from bidlens.scale.joins import skew_join
 
@@ -54,11 +55,15 @@ def distinct_per_period(summaries: DataFrame) -> DataFrame:
 
 
 def price_quantiles(
-    facts: DataFrame, offers: DataFrame, percentiles: Sequence[int] = (10, 50, 90, 99)
+    listings: DataFrame,
+    results: DataFrame,
+    offers: DataFrame,
+    percentiles: Sequence[int] = (10, 50, 90, 99),
 ) -> DataFrame:
     """Quantiles of offer prices, winning prices and price gaps, per category and in all."""
+    facts = bid_facts(listings, results, offers)
     of_bids = facts.unpivot("category", ["winner_price", "gap_pct"], "measure", "value")
-    of_offers = skew_join(offers, facts.select("bid_id", "category"), ["bid_id"]).selectExpr(
+    of_offers = skew_join(offers, listings.select("bid_id", "category"), ["bid_id"]).selectExpr(
         "category", "'offer_price'", "price"
     )
     fractions = [percentile / 100 for percentile in percentiles]

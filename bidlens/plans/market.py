@@ -104,4 +104,5 @@ def competition_price_effect(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated quantiles of offer prices, winning prices and price gaps per category."""
-    return sketches.price_quantiles(current_facts(spark, tables), current_offers(spark, tables))
+    listings, results = current_listings(spark, tables), current_results(spark, tables)
+    return sketches.price_quantiles(listings, results, current_offers(spark, tables))

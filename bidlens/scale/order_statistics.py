@@ -28,15 +28,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
-def lowest_prices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: its number of rows, `offers`, and the low end of its non-null `price` values.
+def lowest_prices(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The low end of each key's non-null prices, from the `count` of each distinct `price`.
 
     `l1` and `l2` are the two lowest distinct prices. `runner_up` is the second price with
     ties kept: prices 100, 100, 900 give l1 100, l2 900 and runner_up 100.
     """
-    levels = rows.groupBy(*keys, "price").count()
-    sizes = levels.groupBy(*keys).agg(*named(offers="sum(count)"))
-    lowest = (
+    return (
         top_per_key(levels, keys, [F.asc_nulls_last("price")], 2)
         .groupBy(*keys)
         .agg(
@@ -47,4 +45,3 @@ def lowest_prices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         )
     )
-    return lowest.join(sizes, list(keys), "left")

@@ -5,7 +5,8 @@ each group's piece within a slice. The last row of every piece then sums up what
 of the group must know. That correction concerns only groups that cross a slice border, at
 most two rows per slice whatever the data, so it is broadcast.
 
-Keys must not be null, and `order` must tell the rows of a group apart.
+Keys must not be null, and `order` must tell the rows of a group apart. Finding the ranges reads
+the rows once more from their last shuffle, so stage rows that are costly to make.
 """
 
 from collections.abc import Callable, Sequence

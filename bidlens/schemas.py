@@ -6,6 +6,7 @@ each vendor that made an offer. Flat rows have one line per record and evaluatio
 
 from collections.abc import Mapping
 
+# The fields of a record's three parts with their types, in the order in which they are saved.
 BID_FIELDS = dict.fromkeys(
     (
         "bid_id",

@@ -13,13 +13,16 @@ from bidlens.sources.files import Location
 from bidlens.sources.tables import SCHEMAS
 from bidlens.sources.versions import Output
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_records(spark: SparkSession, address: str) -> DataFrame:
     """The records that the extraction job saved at the address, or those of the raw files there."""
     output = Output(spark, address)
     if output.was_started():
         return read_record_lines(spark, output.current().path)
-    return split_records(spread(read_raw_files(spark, address)))
+    # There may be just one file, so it is the records that are spread over the cores.
+    return spread(split_records(read_raw_files(spark, address)))
 
 
 def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
@@ -51,13 +54,10 @@ def split_records(files: DataFrame) -> DataFrame:
     carried = [column for column in files.columns if column != "content"]
     # The parser ignores whatever follows the first value. Putting the text's own hash after it
     # in an outer array shows whether the first value really was the whole text.
-    wrapped = files.withColumn(
-        "wrapped", F.expr("try_parse_json(concat('[', content, ',', xxhash64(content), ']'))")
-    )
-    elements = F.expr(
-        """CASE WHEN try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(content)
-                THEN try_variant_get(wrapped, '$[0]', 'array<variant>') END"""
-    )
+    with_hash = F.expr("concat('[', content, ',[', xxhash64(content), ']]')")
+    wrapped = files.withColumn("wrapped", F.from_json(with_hash, "array<array<variant>>", _STRICT))
+    last_value = "try_cast(get(get(wrapped, 1), 0) AS bigint)"
+    elements = F.expr(f"if({last_value} = xxhash64(content), wrapped[0], NULL)")
     return (
         wrapped.select(*carried, "content", once(elements).alias("elements"))
         .where("elements IS NULL OR size(elements) > 0")

@@ -17,6 +17,12 @@ SCATTERED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+SETTINGS_FOR = {
+    "sample": {},
+    "odd": SCATTERED | {"spark.sql.session.timeZone": "Asia/Kathmandu"},
+    # Compiling code for no rows would take most of the time.
+    "empty": {"spark.sql.codegen.wholeStage": "false"},
+}
 
 
 @pytest.fixture(scope="session")
@@ -82,7 +88,6 @@ def module_answers(request, spark) -> dict:
     """
     tests = (test for test in request.session.items if test.module is request.module)
     asked = [test.callspec.params for test in tests if "answer" in test.fixturenames]
-    unusual = SCATTERED | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
     def run(name: str, folder: str) -> list[dict]:
         return rows_of(all_queries()[name](spark, folder))
@@ -90,8 +95,7 @@ def module_answers(request, spark) -> dict:
     futures = {}
     for table_set in sorted({case["table_set"] for case in asked}):
         folder = request.getfixturevalue(f"{table_set}_tables")
-        settings = unusual if table_set == "odd" else {}
-        with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        with session_settings(spark, SETTINGS_FOR[table_set]), ThreadPoolExecutor(6) as pool:
             for name in sorted({case["name"] for case in asked if case["table_set"] == table_set}):
                 futures[table_set, name] = pool.submit(run, name, folder)
     return futures

@@ -21,9 +21,11 @@ BASE = "https://bids.tenders.example"
 
 TEXT_EXAMPLES = {
     parse_price: {
-        "4,56,789.00": 456789.0,
+        "1,23,456.00": 123456.0,
+        "₹1,23,456": 123456.0,
+        "5000.50": 5000.5,
         "₹7,45,210.50": 745210.5,
-        "9,876,543.21": 9876543.21,
+        "1,234,567.89": 1234567.89,
         "Rs. 2,480": 2480.0,
         "Rs .5": 5.0,
         ".5": 0.5,
@@ -51,6 +53,7 @@ TEXT_EXAMPLES = {
         "Zorvik PVT. Ltd.": "zorvik private limited",
         "  Zorvik \u00a0 CORP\t": "zorvik corporation",
         "MOONRISE ENTERPRISES": "moonrise enterprises",
+        "  ABC   PVT   LTD  ": "abc private limited",
         "M.S. Co": "ms company",
         "co-op": "company-op",
         "Déco co_op co2 𝐀co": "déco co_op co2 𝐀co",

@@ -2,6 +2,7 @@
 
 import json
 
+from bidlens.operators import detail_pages
 from bidlens.plans.catalog import all_queries
 from tests.support import crawl_rules
 from tests.support.rows import asks, assert_same_rows, at, land, sql_rows
@@ -21,3 +22,13 @@ def test_full_run_reports_on_the_extracted_records(tables, answer, tmp_path):
     content = json.dumps(crawl_rules.extract_bid_records(tables))
     land(tmp_path, "raw_files", [{"file_id": 1, "written_at": at(0), "content": content}])
     assert_same_rows(answer, sql_rows(tmp_path, "insights_report"))
+
+
+def test_a_page_with_very_many_vendors_is_read_to_its_end(spark):
+    ranks = range(30_000, 0, -1)
+    lines = "".join(f"<tr><td><span>v{n}</span></td><td>L{n}</td></tr>" for n in ranks)
+    html = f"<table><tr><th>Seller</th><th>Rank</th></tr><tbody>{lines}</tbody></table>"
+    captures = spark.createDataFrame([(1, "b", html)], ["capture_id", "bid_id", "html"])
+    result = detail_pages.page_results(captures).first()
+    assert (result.winner_name, result.num_bidders) == ("v1", 30_000)
+    assert detail_pages.table_cells(captures).count() == 60_002

@@ -59,6 +59,16 @@ def test_nulls_integers_repeated_keys_and_mistyped_values(spark):
     assert (mistyped.verdict, mistyped.num_bidders) == ("accepted", None)
 
 
+def test_only_one_strict_json_array_is_a_readable_file(spark):
+    broken = ["['a']", "[NaN]", "[{},]", "[01]", "[{}] x", "[{}],[1]", "[[{}]", '""', "[/**/]"]
+    assert [row.verdict for row in flattened(spark, *broken)] == ["bad_file"] * len(broken)
+
+
+def test_a_rejected_element_keeps_its_json(spark):
+    rows = flattened(spark, '[null, "text", {"bid": 1}]')
+    assert [row.rejected_text for row in rows] == ["null", '"text"', '{"bid":1}']
+
+
 def test_completeness_is_judged_after_prices_and_names_and_before_filling(spark):
     rows = [("", None, None, 1), (None, "A", "5", 1), ("b", "A", "nan", 1), ("c", "A", "5", None)]
     schema = "bid_id string, vendor_name string, vendor_price string, num_bidders int"

@@ -79,11 +79,11 @@ def test_median_is_exact(series):
 def test_lowest_prices_with_and_without_ties(spark):
     prices = {"tied": [100.0, 900.0, 100.0], "one": [None, 5.0], "none": [None, None]}
     rows = [(key, price) for key, values in prices.items() for price in values]
-    found = lowest_prices(spark.createDataFrame(rows, "key string, price double"), ["key"])
-    assert {row["key"]: (row.offers, row.l1, row.l2, row.runner_up) for row in found.collect()} == {
-        "tied": (3, 100, 900, 100),
-        "one": (2, 5, None, None),
-        "none": (2, None, None, None),
+    levels = spark.createDataFrame(rows, "key string, price double").groupBy("key", "price").count()
+    assert {key: tuple(low_end) for key, *low_end in lowest_prices(levels, ["key"]).collect()} == {
+        "tied": (100, 900, 100),
+        "one": (5, None, None),
+        "none": (None, None, None),
     }
 
 
