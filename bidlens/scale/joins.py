@@ -22,12 +22,13 @@ def skew_join(
     left, right = dict(rows.dtypes), dict(other.dtypes)
     if unlike := [key for key in keys if left[key] != right[key]]:
         raise TypeError(f"join keys differ in type and would hash apart: {unlike}")
-    route = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_route", route)
-        .join(other.withColumn("_route", route), ["_route", *keys], how)
-        .drop("_route")
-    )
+    route, on = F.xxhash64(*keys), ["_route", *keys]
+    routed = rows.withColumn("_route", route)
+    if how != "inner":
+        return routed.join(other.withColumn("_route", route), on, how).drop("_route")
+    # Spark sizes `rows` by compressed files, far too low; it cannot broadcast an outer side.
+    joined = routed.join(other.withColumns({"_route": route, "_match": route}), on, "left")
+    return joined.where("_match <=> _route").drop("_route", "_match")
 
 
 def top_per_key(

@@ -101,6 +101,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark):
             assert ("skew=true" in final_plan(sums.where("s = 1"))) is splits
 
 
+def test_the_side_with_hot_keys_is_not_the_one_to_be_broadcast(spark):
+    rows = spark.createDataFrame([(1,), (1,), (None,), (-1,)], "id long")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = skew_join(staged(rows), spark.range(100_000), ["id"])
+        assert "BuildRight" in final_plan(joined)
+    assert [row.id for row in joined.collect()] == [1, 1]
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
