@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes (spark, tables), the folder of the landed Parquet tables.
 
-A query that saves something writes below the session's checkpoint folder; the command line
-runs the same jobs with lasting locations.
+A query that saves something also takes an `output` folder. Called again with the same one, it
+replaces what it saved, or goes on from it if it is a merge, a stream or the full run. Without
+one it writes to a new folder below the session's checkpoint folder.
 """

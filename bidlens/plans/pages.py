@@ -76,9 +76,10 @@ def visit_disagreements(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.visit_disagreements(crawl.visit_outcomes(_details(spark, tables)))
 
 
-def refetch_queue(spark: SparkSession, tables: str) -> DataFrame:
+def refetch_queue(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored queue of detail visits that the runs still owe, with the address to try next."""
-    return run_refetch_queue(spark, tables, scratch_folder(spark, "refetch-queue"))
+    output = output or scratch_folder(spark, "refetch-queue")
+    return run_refetch_queue(spark, tables, output)
 
 
 def layout_drift(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,9 +92,10 @@ def blocked_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_monitoring.blocked_episodes(captures.classify_captures(_details(spark, tables)))
 
 
-def pages_to_report(spark: SparkSession, tables: str) -> DataFrame:
+def pages_to_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The report that the full run saves: extraction, processing and insights in turn."""
-    run = FullRun(spark, tables, scratch_folder(spark, "full-run"), echo=to_stderr)
+    output = output or scratch_folder(spark, "full-run")
+    run = FullRun(spark, tables, output, echo=to_stderr)
     run.run()
     return run.report().entries_with_bid_ids()
 

@@ -23,9 +23,10 @@ from bidlens.sources.versions import Output
 _JUDGED_COLUMNS = ("bid_id", *NAME_COLUMNS, *PRICE_COLUMNS)
 
 
-def validate_raw_records(spark: SparkSession, tables: str) -> DataFrame:
+def validate_raw_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The verdict on every raw file and record; the rejected ones go to a quarantine."""
-    judged = run_validation(_records(spark, tables), scratch_folder(spark, "quarantine"))
+    output = output or scratch_folder(spark, "quarantine")
+    judged = run_validation(_records(spark, tables), output)
     return judged.drop("rejected_text")
 
 
@@ -35,18 +36,18 @@ def flatten_raw_records(spark: SparkSession, tables: str) -> DataFrame:
     return flatten_records(accepted).select(*POSITION_COLUMNS, *FLAT_FIELDS)
 
 
-def clean_bid_records(spark: SparkSession, tables: str) -> DataFrame:
+def clean_bid_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The rows that the cleaning job saves: prices, names, filled gaps and duplicate marks."""
-    folder = scratch_folder(spark, "cleaning")
+    output = output or scratch_folder(spark, "cleaning")
     records = _records(spark, tables)
-    return run_cleaning(records, f"{folder}/cleaned", f"{folder}/quarantine", echo=to_stderr)
+    return run_cleaning(records, f"{output}/cleaned", f"{output}/quarantine", echo=to_stderr)
 
 
-def process_bid_records(spark: SparkSession, tables: str) -> DataFrame:
+def process_bid_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The rows that the processing job saves: the cleaned rows with their three red flags."""
-    folder = scratch_folder(spark, "processing")
+    output = output or scratch_folder(spark, "processing")
     records = _records(spark, tables)
-    return run_processing(records, f"{folder}/processed", f"{folder}/quarantine", echo=to_stderr)
+    return run_processing(records, f"{output}/processed", f"{output}/quarantine", echo=to_stderr)
 
 
 def read_processed_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,16 +55,18 @@ def read_processed_csv(spark: SparkSession, tables: str) -> DataFrame:
     return read_processed(spark, _save_processed_csv(spark, tables))
 
 
-def insights_report(spark: SparkSession, tables: str) -> DataFrame:
+def insights_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The report that the insights job saves from the processed CSV, one row per entry."""
+    output = output or scratch_folder(spark, "report")
     processed = _save_processed_csv(spark, tables)
-    report = run_insights(spark, processed, scratch_folder(spark, "report"), echo=to_stderr)
+    report = run_insights(spark, processed, output, echo=to_stderr)
     return report.entries_with_bid_ids()
 
 
-def merge_processed_bids(spark: SparkSession, tables: str) -> DataFrame:
+def merge_processed_bids(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored table of each bid's newest processed rows, merged in two batches."""
-    stored = ProcessedBids(spark, scratch_folder(spark, "processed-bids"))
+    output = output or scratch_folder(spark, "processed-bids")
+    stored = ProcessedBids(spark, output)
     stored.catch_up(read_table(spark, tables, "raw_files"), batches=2)
     return stored.read()
 

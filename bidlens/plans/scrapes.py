@@ -50,14 +50,16 @@ def current_facts(spark: SparkSession, tables: str) -> DataFrame:
     return current.bid_facts(*_current_tables(spark, tables))
 
 
-def bid_facts(spark: SparkSession, tables: str) -> DataFrame:
+def bid_facts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """`current_facts` as the stored table that dashboards read."""
-    return replace_table(current_facts(spark, tables), scratch_folder(spark, "bid-facts"))
+    output = output or scratch_folder(spark, "bid-facts")
+    return replace_table(current_facts(spark, tables), output)
 
 
-def bid_result_history(spark: SparkSession, tables: str) -> DataFrame:
+def bid_result_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored history of each bid's winner, price and bidder count, merged in two batches."""
-    history = ResultHistory(spark, scratch_folder(spark, "result-history"))
+    output = output or scratch_folder(spark, "result-history")
+    history = ResultHistory(spark, output)
     history.catch_up(_results(spark, tables), batches=2)
     return history.read()
 
@@ -88,10 +90,13 @@ def reconcile_results(spark: SparkSession, tables: str) -> DataFrame:
     return data_quality.reconcile(*_current_tables(spark, tables))
 
 
-def approx_distinct_vendors(spark: SparkSession, tables: str) -> DataFrame:
+def approx_distinct_vendors(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Estimated distinct vendors and bids per month, year and in all, from stored sketches."""
+    output = output or scratch_folder(spark, "monthly-summaries")
     summaries = sketches.monthly_summaries(_evaluations(spark, tables))
-    stored = replace_table(summaries, scratch_folder(spark, "monthly-summaries"))
+    stored = replace_table(summaries, output)
     return sketches.distinct_per_period(stored)
 
 

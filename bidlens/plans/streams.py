@@ -9,45 +9,53 @@ from bidlens.streaming.crawl import CrawlHealth, CrawlSessions, PageResults
 from bidlens.streaming.landing import EvaluationLanding, RawFileProcessing
 
 
-def stream_process_raw_files(spark: SparkSession, tables: str) -> DataFrame:
+def stream_process_raw_files(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The rows of each raw file, cleaned and flagged on their own as the file lands."""
-    return _catch_up(RawFileProcessing, spark, tables)
+    return _catch_up(RawFileProcessing, spark, tables, output)
 
 
-def stream_land_evaluations(spark: SparkSession, tables: str) -> DataFrame:
+def stream_land_evaluations(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each evaluation row exactly once, with the late ones marked."""
-    return _catch_up(EvaluationLanding, spark, tables)
+    return _catch_up(EvaluationLanding, spark, tables, output)
 
 
-def stream_page_results(spark: SparkSession, tables: str) -> DataFrame:
+def stream_page_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each bid's result from its latest usable capture."""
-    return _catch_up(PageResults, spark, tables)
+    return _catch_up(PageResults, spark, tables, output)
 
 
-def stream_crawl_health(spark: SparkSession, tables: str) -> DataFrame:
+def stream_crawl_health(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Failed captures per sliding window, with an alert where they are many."""
-    return _catch_up(CrawlHealth, spark, tables)
+    return _catch_up(CrawlHealth, spark, tables, output)
 
 
-def stream_crawl_sessions(spark: SparkSession, tables: str) -> DataFrame:
+def stream_crawl_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each crawl run's stretches of steady work, between which it stalled."""
-    return _catch_up(CrawlSessions, spark, tables)
+    return _catch_up(CrawlSessions, spark, tables, output)
 
 
-def stream_bid_flags(spark: SparkSession, tables: str) -> DataFrame:
+def stream_bid_flags(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each bid's three red flags, from results and evaluations that arrive in any order."""
-    return _catch_up(BidFlags, spark, tables)
+    return _catch_up(BidFlags, spark, tables, output)
 
 
-def stream_listing_result_join(spark: SparkSession, tables: str) -> DataFrame:
+def stream_listing_result_join(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each scraped listing with the results that were scraped within the next hour."""
-    return _catch_up(ListingResults, spark, tables)
+    return _catch_up(ListingResults, spark, tables, output)
 
 
-def stream_repeat_winners(spark: SparkSession, tables: str) -> DataFrame:
+def stream_repeat_winners(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The repeat winners by each bid's newest result."""
-    return _catch_up(RepeatWinners, spark, tables)
+    return _catch_up(RepeatWinners, spark, tables, output)
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, tables: str) -> DataFrame:
-    return job(spark, tables, scratch_folder(spark, "stream")).catch_up()
+def _catch_up(
+    job: type[StreamJob], spark: SparkSession, tables: str, output: str | None
+) -> DataFrame:
+    return job(spark, tables, output or scratch_folder(spark, "stream")).catch_up()

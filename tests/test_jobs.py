@@ -9,6 +9,7 @@ import pytest
 from bidlens.cli import main
 from bidlens.jobs import processing
 from bidlens.jobs.full_run import FullRun
+from bidlens.plans import pages
 from bidlens.schemas import CLEANED_COLUMNS, PROCESSED_COLUMNS
 from bidlens.sources.versions import Output, read_stored_table
 from tests.support import crawl_rules
@@ -148,3 +149,9 @@ def test_search_takes_its_words_and_limit_from_the_command_line(spark, odd_table
     assert run("search", "COPPER", "annexe", "--tables", odd_tables, "--limit", 2) == 0
     hits = capsys.readouterr().out.splitlines()[2:]
     assert len(hits) == 2 and all("for the annexe" in hit for hit in hits)
+
+
+def test_a_new_refetch_queue_replaces_the_earlier_one(spark, odd_tables, empty_tables, tmp_path):
+    assert pages.refetch_queue(spark, odd_tables, str(tmp_path)).count() > 0
+    assert run("refetch", "--tables", empty_tables, "--output", tmp_path) == 0
+    assert read_stored_table(spark, str(tmp_path)).count() == 0
