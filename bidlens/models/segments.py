@@ -14,7 +14,8 @@ FEATURES = {
     "log_bids": "ln(bids)",
     "win_rate_pct": "win_rate_pct",
     "disqualified_share": "disqualified_bids / bids",
-    "log_price_ratio": "ln(mean_price_ratio)",
+    # The ratio of two mistyped prices can overflow, and k-means takes finite values only.
+    "log_price_ratio": "ln(least(mean_price_ratio, 1e308))",
 }
 
 

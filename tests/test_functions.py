@@ -54,6 +54,7 @@ TEXT_EXAMPLES = {
         "  Zorvik \u00a0 CORP\t": "zorvik corporation",
         "MOONRISE ENTERPRISES": "moonrise enterprises",
         "  ABC   PVT   LTD  ": "abc private limited",
+        "ΟΔΟΣ İNC": "ΟΔΟΣ İNC".lower(),
         "M.S. Co": "ms company",
         "co-op": "company-op",
         "Déco co_op co2 𝐀co": "déco co_op co2 𝐀co",

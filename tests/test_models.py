@@ -126,9 +126,9 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample_tables):
     assert found.groupby("segment").size().is_monotonic_decreasing and len(means) == 5
 
 
-def test_two_distinct_points_make_two_segments(spark):
+def test_two_distinct_points_make_two_segments_even_with_endless_price_ratios(spark):
     cards = spark.createDataFrame(
-        [(vendor, bids, 0, 0.0, 1.1) for vendor, bids in zip("bcde", (5, 9, 9, 4))],
+        [(vendor, bids, 0, 0.0, np.inf) for vendor, bids in zip("bcde", (5, 9, 9, 4))],
         "vendor string, bids long, disqualified_bids long, win_rate_pct double, "
         "mean_price_ratio double",
     )
