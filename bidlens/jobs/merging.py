@@ -7,7 +7,6 @@ table thus knows how far it has got, and a later or restarted run takes up what
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidlens.functions.competition import LARGE_GAP
 from bidlens.operators.anomalies import mark_and_flag
@@ -41,7 +40,7 @@ class Merge(ABC):
         return self.table.read()
 
     def catch_up(self, landed: DataFrame, batches: int = 1) -> None:
-        """Finish a batch that was cut short, then merge what landed since in equal spans of time."""
+        """Finish a batch that was cut short, then merge the rest in equal spans of time."""
         begun = self.log.last_batch()
         first, last = (
             _landed_after(landed, begun)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.operators.concentration import herfindahl
 from bidlens.scale.joins import first_per_key, skew_join
+from bidlens.scale.resident import ResidentTable
 from bidlens.scale.staging import staged, staged_with
 
 
@@ -22,46 +23,44 @@ def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFram
     A market is named after its first vendor. One that never met a rival is a market of its own.
     """
     # Hashes are quicker to join than names and break ties alike however the data is split.
-    offers = staged(offers.selectExpr("vendor", "xxhash64(vendor) AS id", "xxhash64(bid_id) AS bid"))
-    network = _Network(offers)
-    best, best_modularity = None, float("-inf")
-    start = network.each_vendor_alone()
-    while True:
-        of_bids, _ = network.choose("bid", following=start)
-        of_vendors, modularity = network.choose("id", following=of_bids)
-        if modularity > best_modularity:
-            best = of_vendors
-        if modularity < best_modularity + min_improvement:
-            return _describe(offers, best)
-        best_modularity = modularity
-        start = network.merge(of_vendors, of_bids)
+    offers = staged(offers.select("vendor", *named(id="xxhash64(vendor)", bid="xxhash64(bid_id)")))
+    bids = offers.groupBy("bid").agg(*named(bid_degree="count(*)")).where("bid_degree > 1")
+    contested = skew_join(offers.select("bid", "id"), bids, ["bid"])
+    vendors = staged(contested.groupBy("id").agg(*named(id_degree="count(*)")))
+    entries, found = staged_with(skew_join(contested, vendors, ["id"]), size="count(*)")
+    each_alone = vendors.selectExpr("id", "id_degree AS degree", "id AS market")
+    with ResidentTable(entries, "id") as by_vendor, ResidentTable(entries, "bid") as by_bid:
+        network = _Network({"id": by_vendor, "bid": by_bid}, max(found["size"], 1))
+        return _describe(offers, network.improve(each_alone, min_improvement))
 
 
 class _Network:
-    """The entries of vendors (`id`) in contested bids (`bid`), with the degree of either end.
+    """The `size` entries of vendors (`id`) in contested bids (`bid`), with both ends' degrees.
 
     A placement of one side is a table of its nodes with their `degree` and `market`.
     """
 
-    def __init__(self, offers: DataFrame):
-        bids = offers.groupBy("bid").agg(*named(bid_degree="count(*)")).where("bid_degree > 1")
-        contested = skew_join(offers.select("bid", "id"), bids, ["bid"])
-        self._vendors = staged(contested.groupBy("id").agg(*named(id_degree="count(*)")))
-        self._entries, found = staged_with(
-            skew_join(contested, self._vendors, ["id"]), size="greatest(count(*), 1)"
-        )
-        self._size = found["size"]
+    def __init__(self, entries_by: dict[str, ResidentTable], size: int):
+        self._entries_by, self._size = entries_by, size
 
-    def each_vendor_alone(self) -> DataFrame:
-        """The placement in which every vendor is a market of its own."""
-        return self._vendors.selectExpr("id", "id_degree AS degree", "id AS market")
+    def improve(self, start: DataFrame, min_improvement: float) -> DataFrame:
+        """The best placement of the vendors that is reached before the modularity levels off."""
+        best, best_modularity = start, float("-inf")
+        while True:
+            of_bids, _ = self.choose("bid", following=start)
+            of_vendors, modularity = self.choose("id", following=of_bids)
+            if modularity < best_modularity + min_improvement:
+                return of_vendors if modularity > best_modularity else best
+            best, best_modularity = of_vendors, modularity
+            start = self.merge(of_vendors, of_bids)
 
     def choose(self, side: str, following: DataFrame) -> tuple[DataFrame, float]:
         """Put each node of one side where it has most links beyond chance; give the modularity."""
         other = "id" if side == "bid" else "bid"
         volumes = following.groupBy("market").agg(*named(volume="sum(degree)"))
         links = (
-            skew_join(self._entries, following.select(other, "market"), [other])
+            self._entries_by[other]
+            .with_values(following.select(other, "market"))
             .groupBy(side, *named(degree=f"{side}_degree"), "market")
             .count()
         )
@@ -81,7 +80,7 @@ class _Network:
             .groupBy("market")
             .agg(*named(sold="double(sum(sold))", bought="double(sum(bought))"))
         )
-        ends = skew_join(self._entries, of_vendors.selectExpr("id", "market AS a"), ["id"])
+        ends = self._entries_by["id"].with_values(of_vendors.selectExpr("id", "market AS a"))
         borders = (
             skew_join(ends, of_bids.selectExpr("bid", "market AS b"), ["bid"])
             .where("a <> b")

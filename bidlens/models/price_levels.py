@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
 from bidlens.scale.joins import skew_join
+from bidlens.scale.resident import ResidentTable
 from bidlens.scale.staging import staged, staged_with
 
 
@@ -37,16 +38,19 @@ def price_levels(offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-
     equations = vendors.selectExpr("id", f"offers + {penalty}D AS weight", "centred AS residual")
     # Each diagonal entry exceeds the rest of its row by the penalty, so no level is further
     # from the solution than the largest residual divided by the penalty.
-    levels = _solve(equations, entries, tolerance * penalty)
+    with ResidentTable(entries, "id") as by_vendor, ResidentTable(entries, "bid_no") as by_bid:
+        levels = _solve(equations, by_vendor, by_bid, tolerance * penalty)
     return vendors.join(levels, "id").selectExpr("vendor", "offers", "exp(level) AS price_factor")
 
 
-def _solve(equations: DataFrame, entries: DataFrame, max_residual: float) -> DataFrame:
+def _solve(
+    equations: DataFrame, by_vendor: ResidentTable, by_bid: ResidentTable, max_residual: float
+) -> DataFrame:
     state = equations.selectExpr("*", "0D AS level", "0D AS direction", "0D AS effect")
     previous_size = step = None
     while True:
         state, found = staged_with(
-            _with_response(state.withColumn("guess", F.expr("residual / weight")), entries),
+            _with_response(state, by_vendor, by_bid),
             size="sum(residual * guess)",
             curvature="sum(response * guess)",
             worst="coalesce(max(abs(residual)), 0)",
@@ -71,14 +75,10 @@ def _solve(equations: DataFrame, entries: DataFrame, max_residual: float) -> Dat
         )
 
 
-def _with_response(state: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add `response`, the left side of the equations for the levels in `guess`."""
-    bid_means = (
-        skew_join(entries, state.select("id", "guess"), ["id"])
-        .groupBy("bid_no")
-        .agg(*named(mean="avg(guess)"))
-    )
-    rivals = skew_join(entries, bid_means, ["bid_no"]).groupBy("id").agg(*named(means="sum(mean)"))
-    return (
-        state.join(rivals, "id").withColumn("response", F.expr("residual - means")).drop("means")
-    )
+def _with_response(state: DataFrame, by_vendor: ResidentTable, by_bid: ResidentTable) -> DataFrame:
+    """Add `guess`, the scaled residual, and `response`, the equations' left side at the guess."""
+    state = state.withColumn("guess", F.expr("residual / weight"))
+    guesses = by_vendor.with_values(state.select("id", "guess"))
+    bid_means = guesses.groupBy("bid_no").agg(*named(mean="avg(guess)"))
+    rivals = by_bid.with_values(bid_means).groupBy("id").agg(*named(means="sum(mean)"))
+    return state.join(rivals, "id").withColumn("response", F.expr("residual - means")).drop("means")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
 from bidlens.scale.joins import skew_join, top_per_key
-from bidlens.scale.staging import staged
+from bidlens.scale.staging import shuffle_partitions, staged
 
 # The candidates of one group are proposed by several tasks, each for about this many members.
 TILE_MEMBERS = 64
@@ -57,7 +57,7 @@ def frequent_pairs(memberships: DataFrame, at_least: int) -> DataFrame:
 
 def _candidates(kept: DataFrame) -> DataFrame:
     """(first, member, count) for the pairs that meet in a group which both kept."""
-    tasks = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(kept.sparkSession)
     tiles = f"least(ceil(size / {TILE_MEMBERS}), {tasks})"
     to_every_tile = kept.selectExpr(
         "`group`",

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from bidlens.scale import resident
 from bidlens.scale.graphs import connected_components, core_links
 from bidlens.scale.joins import latest_per_key, skew_join
 from bidlens.scale.order_statistics import exact_median, lowest_prices
@@ -109,6 +110,21 @@ def test_the_side_with_hot_keys_is_not_the_one_to_be_broadcast(spark):
     assert [row.id for row in joined.collect()] == [1, 1]
 
 
+def test_a_resident_table_is_balanced_and_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(resident, "PART_ROWS", 20)
+    rows = staged(spark.range(4000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"))
+    values = spark.range(3000).selectExpr("id AS key", "id + 1 AS value")
+    with resident.ResidentTable(rows, "key") as table:
+        table.with_values(values).count()
+        joined = table.with_values(values).withColumn("task", F.spark_partition_id())
+        above_cache = final_plan(joined).split("InMemoryTableScan")[0]
+        found = joined.collect()
+    assert "Exchange" not in above_cache
+    assert sorted(row.id for row in found) == list(range(4000))
+    assert all(row.value == (row.key + 1 if row.key < 3000 else None) for row in found)
+    assert max(Counter(row.task for row in found).values()) < 1400
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
