@@ -91,7 +91,7 @@ def latest_offers(lines: DataFrame, scrapes: DataFrame) -> DataFrame:
 
 
 def current_offers(evaluations: DataFrame) -> DataFrame:
-    """One clean offer per bid and vendor, from each bid's latest scrape."""
+    """One clean offer per bid and vendor, from each bid's latest scrape in a stored table."""
     return latest_offers(offer_lines(spread(evaluations)), evaluations)
 
 

@@ -72,7 +72,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the parsing that follows.
 
     Pages and JSON compress so well that one split can hold minutes of work. A scan with
-    enough splits, as any large table has, is left alone.
+    enough splits, as any large table has, is left alone. Pass only scans: counting the
+    partitions of anything else would run its shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -58,10 +58,10 @@ def read_csv(
 def read_processed(spark: SparkSession, address: str) -> DataFrame:
     """Processed rows as the insights job sees them, with not-available text as null.
 
-    The address is a job's output folder or one CSV file. The header says which of the
-    processed columns are there; their types are the declared ones and are never inferred.
+    The address is a job's output, one CSV file, or a folder that Spark wrote to its end. The
+    header says which processed columns are there; their types are declared and never inferred.
     """
-    if not Location(spark, address).is_file():
+    if not (Location(spark, address).is_file() or Location(spark, f"{address}/_SUCCESS").is_file()):
         address = Output(spark, address).current().path
     header = spark.read.text(address, lineSep="\n").first()
     if header is None:

@@ -21,8 +21,11 @@ def read_records(spark: SparkSession, address: str) -> DataFrame:
     output = Output(spark, address)
     if output.was_started():
         return read_record_lines(spark, output.current().path)
-    # There may be just one file, so it is the records that are spread over the cores.
-    return spread(split_records(read_raw_files(spark, address)))
+    files = read_raw_files(spark, address)
+    if "file_path" not in files.columns:
+        return split_records(spread(files))
+    # One JSON file may hold all records, so here it is the records that are spread.
+    return split_records(files).hint("rebalance")
 
 
 def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
@@ -33,15 +36,24 @@ def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
     address = Location(spark, address).require("raw input")
     if address.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["raw_files"]).parquet(address)
-    return spark.read.text(address, wholetext=True).select(
+    filled = spark.read.text(address, wholetext=True).select(
         *named(
-            file_id="xxhash64(_metadata.file_path)",
             file_path="_metadata.file_path",
             written_at="_metadata.file_modification_time",
             landed_at="_metadata.file_modification_time",
             content="value",
         )
     )
+    files = filled.unionByName(_empty_files(spark, address), allowMissingColumns=True)
+    return files.selectExpr("xxhash64(file_path) AS file_id", "*")
+
+
+def _empty_files(spark: SparkSession, address: str) -> DataFrame:
+    """Spark lists a file of zero bytes but gives no row for it; no content is read here."""
+    files = spark.read.format("binaryFile").load(address)
+    listed = [(path.replace(":///", ":/", 1),) for path in files.inputFiles()]
+    with_rows = files.select("_metadata.file_path")
+    return spark.createDataFrame(listed, "file_path string").subtract(with_rows)
 
 
 def split_records(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from bidlens.cli import main
 from bidlens.jobs import processing
 from bidlens.jobs.full_run import FullRun
+from bidlens.jobs.merging import ProcessedBids
 from bidlens.plans import pages
 from bidlens.schemas import CLEANED_COLUMNS, PROCESSED_COLUMNS
 from bidlens.sources.versions import Output, read_stored_table
@@ -32,6 +33,7 @@ def raw(tmp_path) -> Path:
     (folder / "good.json").write_text(json.dumps(records, indent=2, ensure_ascii=False), "utf-8")
     # A file that was cut off, made up for the test.
     (folder / "cut.json").write_text('[{"bid": ', "utf-8")
+    (folder / "no text.json").touch()
     return folder
 
 
@@ -58,7 +60,9 @@ def test_cleaning_saves_csv_and_quarantine_and_prints_its_counts(spark, raw, tmp
     assert {row["category"] for row in rows} == {"पंप"}
     assert {row["winner_name"] for row in rows} == {"déco limited"}
     rejected = saved_lines(spark, tmp_path / "out" / "quarantine")
-    assert {(Path(r["file_path"]).name, r["verdict"], r["rejected_text"]) for r in rejected} == {
+    found = {(Path(r["file_path"]).name, r["verdict"], r.get("rejected_text")) for r in rejected}
+    assert found == {
+        ("no%20text.json", "bad_file", None),
         ("cut.json", "bad_file", '[{"bid": '),
         ("good.json", "unknown_field", '{"bid":{"colour":"red"}}'),
     }
@@ -104,9 +108,17 @@ def test_missing_input_is_a_clear_failure(spark, command, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_merge_takes_up_json_files_that_land_later(spark, raw, tmp_path):
+    assert run("merge", "--input", raw, "--output", tmp_path / "out") == 0
+    (raw / "again.json").write_text(json.dumps([record("1", "₹90")]))
+    assert run("merge", "--input", raw / "*.json", "--output", tmp_path / "out") == 0
+    rows = ProcessedBids(spark, str(tmp_path / "out")).read().collect()
+    assert sorted((row.bid_id, row.vendor_price) for row in rows) == [("1", 90), ("2", 100)]
+
+
 def test_strict_mode_fails_after_writing_the_quarantine(spark, raw, tmp_path):
     assert run("validate", "--input", raw, "--output", tmp_path / "out", "--strict") == 1
-    assert len(saved_lines(spark, tmp_path / "out")) == 2
+    assert len(saved_lines(spark, tmp_path / "out")) == 3
     (tmp_path / "fine.json").write_text("[{}]")
     assert run("validate", "--input", tmp_path / "fine.json", "--output", tmp_path, "--strict") == 0
 

@@ -9,7 +9,7 @@ from bidlens.operators.cleaning import clean_values, fill_missing, mark_duplicat
 from bidlens.operators.partial import skipped_checks
 from bidlens.operators.records import flatten_records, judge_records
 from bidlens.schemas import ANOMALY_FLAGS, FLAT_FIELDS
-from bidlens.sources.processed_csv import read_csv, write_csv
+from bidlens.sources.processed_csv import read_csv, read_processed, write_csv
 from bidlens.sources.raw_json import split_records
 
 OFFERS = "bid_id string, vendor_name string, vendor_price double, winner_price double"
@@ -148,3 +148,5 @@ def test_any_text_and_number_survive_the_csv(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, list(columns)), str(tmp_path / "csv"))
     read_back = read_csv(spark, str(tmp_path / "csv"), columns)
     assert sorted(map(tuple, read_back.collect())) == sorted(rows)
+    for_report = read_processed(spark, str(tmp_path / "csv"))
+    assert for_report.where("title IS NULL").count() == len(numbers)
