@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.functions.competition import LARGE_GAP
+from bidlens.functions.dates import MICROS_PER_SECOND
 from bidlens.operators.anomalies import mark_and_flag
 from bidlens.operators.changes import result_versions
 from bidlens.operators.cleaning import clean_records
@@ -20,6 +21,10 @@ from bidlens.schemas import PROCESSED_COLUMNS, REJECTED_COLUMNS, ddl
 from bidlens.sources.batch_tables import AppendTable, KeyedTable, refresh_touched_keys
 from bidlens.sources.raw_json import split_records
 
+# A row may become visible a little after its `landed_at`, so a run goes over this much of what
+# the run before it has merged.
+OVERLAP_SECONDS = 3600
+
 # Of several records of a bid, the one that is greatest in these columns is the newest.
 _RECENCY = ["written_at", "file_id", "record_no"]
 
@@ -50,11 +55,14 @@ class Merge(ABC):
         ends = [] if begun is None else [begun]
         if first is not None:
             ends += [first + (last - first) * step // batches for step in range(1, batches + 1)]
+        done = self.table.last_batch()
+        start = None if done is None else done - OVERLAP_SECONDS * MICROS_PER_SECOND
         for end in ends:
             if not self.table.has_batch(end):
-                pending = _landed_after(landed, self.table.last_batch())
+                span = _landed_after(landed, start).where(f"landed_at <= timestamp_micros({end})")
                 with batch_stages():
-                    self.merge(end, pending.where(f"landed_at <= timestamp_micros({end})"))
+                    self.merge(end, span)
+                start = end
 
 
 def _landed_after(rows: DataFrame, micros: int | None) -> DataFrame:
@@ -76,7 +84,9 @@ class ProcessedBids(Merge):
         """Let each record of the raw files replace its bid's rows, unless those are newer."""
         judged = judge_records(split_records(spread(rows)))
         flat, rejected = clean_records(judged.where(f"NOT {ACCEPTED} OR bid['bid_id'] <> ''"))
-        self.log.append(batch_no, rejected.hint("rebalance"))
+        known = self.log.rows_for(rejected).select("file_id").distinct()
+        unseen = skew_join(rejected, known, ["file_id"], "left_anti")
+        self.log.append(batch_no, unseen.hint("rebalance"))
 
         stored = self.table.rows_for(flat, before=batch_no)
         rivals = flat.select("bid_id", *_RECENCY).union(stored.select("bid_id", *_RECENCY))

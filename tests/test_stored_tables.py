@@ -9,7 +9,7 @@ from bidlens.sources import batch_tables
 from bidlens.sources.batch_tables import AppendTable, KeyedTable
 from bidlens.sources.tables import read_table
 from bidlens.sources.versions import Output
-from tests.support.rows import assert_same_rows, rows_of, sql_rows
+from tests.support.rows import assert_same_rows, at, land, rows_of, sql_rows
 from tests.support.stops import Stop, stopping_before_marker
 
 SCHEMA = "key int, value int"
@@ -81,3 +81,15 @@ def test_a_merge_survives_a_stop_and_a_batch_applied_twice(
     assert source != "raw_files" or logged.count() == logged.distinct().count() > 0
     restarted.merge(restarted.table.last_batch() + 1, early)
     assert_same_rows(restarted.read(), sql_rows(odd_tables, query))
+
+
+def test_a_row_that_shows_up_just_behind_the_last_batch_is_still_merged(spark, tmp_path):
+    def deliver(*seconds: int) -> list:
+        stamps = ({"result_id": n, "scraped_at": at(n), "landed_at": at(n)} for n in seconds)
+        land(tmp_path, "bid_results", [{"bid_id": "b", **stamp} for stamp in stamps])
+        history = ResultHistory(spark, str(tmp_path / "out"))
+        history.catch_up(read_table(spark, str(tmp_path), "bid_results"))
+        return [(row.version_no, row.scrapes) for row in history.read().collect()]
+
+    assert deliver(100) == [(1, 1)]
+    assert deliver(99, 200) == [(1, 3)]
