@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions import markup as page
-from bidlens.functions.columns import named
+from bidlens.functions.columns import named, once
 from bidlens.functions.urls import is_detail_url, page_kind
+from bidlens.operators.detail_pages import parse_pages
 from bidlens.portal import DEFAULT_PORTAL, Portal
 
 # A page about a bid has one of these somewhere in its lower-cased source.
@@ -51,6 +52,17 @@ def classify_captures(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> D
     )
 
 
+def usable_pages(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
+    """The captures that `classify_captures` calls usable, each parsed once into `page`."""
+    plausible = (
+        captures.where(is_detail_url(F.col("final_url"), portal))
+        .withColumn("lowered", once(F.lower("html")))
+        .where(has_bid_content("lowered"))
+        .drop("lowered")
+    )
+    return parse_pages(plausible).where(~_shows_captcha())
+
+
 def has_bid_content(lowered: str) -> Column:
     """Whether the column with a page's lower-cased source looks like that of a bid."""
     markers = " OR ".join(f"contains({lowered}, '{marker}')" for marker in CONTENT_MARKERS)

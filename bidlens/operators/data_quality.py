@@ -12,7 +12,7 @@ from bidlens.functions.names import normalize_name
 from bidlens.functions.prices import parse_amount
 from bidlens.functions.text import PLACEHOLDERS, fold, strip
 from bidlens.scale.joins import skew_join
-from bidlens.scale.staging import staged
+from bidlens.scale.staging import spread, staged
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,16 +87,17 @@ def price_formats(evaluations: DataFrame, factor: float = 10.0) -> DataFrame:
 def duplicate_offer_groups(evaluations: DataFrame) -> DataFrame:
     """Each bid and vendor with several rows, and why: 'same_page', 'rescrape', 'redelivery'."""
     offer = ["bid_id", "vendor_name"]
-    lines = evaluations.select(
-        "bid_id",
-        "eval_id",
-        "scraped_at",
-        *named(
-            spelling="vendor_name",
-            vendor_name=normalize_name("vendor_name"),
-            price=parse_amount("vendor_price"),
-        ),
+    lines = staged(
+        spread(evaluations).select(
+            "bid_id",
+            "eval_id",
+            "scraped_at",
+            "vendor_price",
+            *named(spelling="vendor_name", vendor_name=normalize_name("vendor_name")),
+        )
     )
+    # Distinct counts shuffle each row several times, so only the repeated rows get that far.
+    repeated = lines.groupBy(*offer).count().where("count > 1")
     counts = {
         "row_count": "count(*)",
         "evaluations": "count(DISTINCT eval_id)",
@@ -104,9 +105,10 @@ def duplicate_offer_groups(evaluations: DataFrame) -> DataFrame:
         "spellings": "count(DISTINCT spelling)",
     }
     return (
-        lines.groupBy(*offer)
+        skew_join(lines, repeated, offer)
+        .withColumn("price", parse_amount("vendor_price"))
+        .groupBy(*offer)
         .agg(*named(**counts, prices_differ="(min(price) < max(price)) IS TRUE"))
-        .where("row_count > 1")
         .selectExpr(
             *offer,
             *counts,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.operators.captures import classify_captures
+from bidlens.operators.captures import classify_captures, usable_pages
 from bidlens.operators.crawl_monitoring import activity_cells, crawl_sessions, health_windows
-from bidlens.operators.detail_pages import parse_pages, with_result
+from bidlens.operators.detail_pages import with_result
 from bidlens.sources.batch_tables import AppendTable, KeyedTable, refresh_touched_keys
 from bidlens.streaming.base import StreamJob
 
@@ -24,11 +24,10 @@ class PageResults(StreamJob):
     def updates(self) -> DataFrame:
         # A batch is often a few files only, and parsing costs far more than spreading them.
         captures = self.follow("result_pages").repartition("capture_id")
-        usable = classify_captures(captures, self.portal).where("usable")
         shown = ("winner_name", "winner_price", "num_bidders", "result_date")
         latest = F.max(F.struct("fetched_at", "capture_id", *(f"result.{name}" for name in shown)))
         return (
-            with_result(parse_pages(usable))
+            with_result(usable_pages(captures, self.portal))
             .groupBy("bid_id")
             .agg(latest.alias("latest"))
             .select("bid_id", "latest.*")
