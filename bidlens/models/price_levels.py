@@ -18,6 +18,9 @@ from bidlens.scale.joins import skew_join
 from bidlens.scale.resident import ResidentTable
 from bidlens.scale.staging import staged, staged_with
 
+# A few dozen steps are usual; this only keeps a numerical failure from running for ever.
+MAX_STEPS = 2000
+
 
 def price_levels(offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> DataFrame:
     """Per vendor with a priced rival: `price_factor`, exact to within a relative `tolerance`."""
@@ -48,7 +51,7 @@ def _solve(
 ) -> DataFrame:
     state = equations.selectExpr("*", "0D AS level", "0D AS direction", "0D AS effect")
     previous_size = step = None
-    while True:
+    for _ in range(MAX_STEPS):
         state, found = staged_with(
             _with_response(state, by_vendor, by_bid),
             size="sum(residual * guess)",
@@ -73,6 +76,7 @@ def _solve(
                 "residual": F.expr(f"residual - {step!r}D * effect"),
             }
         )
+    raise ArithmeticError(f"price levels did not converge in {MAX_STEPS} steps")
 
 
 def _with_response(state: DataFrame, by_vendor: ResidentTable, by_bid: ResidentTable) -> DataFrame:
