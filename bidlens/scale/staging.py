@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -12,6 +13,7 @@ from bidlens.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _stages_of_batch: ContextVar[list[OwnFolder]] = ContextVar("stages_of_batch")
+_folders_of_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -47,7 +49,9 @@ def staged(rows: DataFrame) -> DataFrame:
     folder = OwnFolder(spark, _application_folder(spark), "stage")
     _stages_of_batch.get([]).append(folder)
     rows.write.parquet(folder.address)
-    return spark.read.schema(rows.schema).parquet(folder.address)
+    table = spark.read.schema(rows.schema).parquet(folder.address)
+    _folders_of_tables[table] = folder
+    return table
 
 
 def staged_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
@@ -56,6 +60,22 @@ def staged_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
     return staged(rows.observe(observation, *named(**figures))), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders_of_tables.pop(table, None):
+            folder.remove()
+
+
+def staged_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that `build` returns, and remove the tables that it staged on the way."""
+    outer = _stages_of_batch.get([])
+    with batch_stages():
+        table = staged(build())
+        outer.append(_stages_of_batch.get().pop())
+    return table
+
+
 @contextmanager
 def batch_stages() -> Iterator[None]:
     """Remove the tables staged inside the block at its end, so that a long run piles none up."""

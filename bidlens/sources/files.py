@@ -34,6 +34,10 @@ class Location:
             raise MissingInput(f"{what} not found: {self.address}")
         return self.address
 
+    def uri(self) -> str:
+        """The address with its file system and from its root, as any process can use it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether this is a single file."""
         return self._system.isFile(self._path)
