@@ -10,6 +10,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from bidlens.functions.columns import named
 from bidlens.llm.frames import column, columns_except
@@ -44,15 +45,18 @@ def hilbert_shards(
     if not 0 < len(dimensions) <= MOST_DIMENSIONS or not 0 < bits <= 10 or shards < 1:
         raise ValueError(f"need 1 to {MOST_DIMENSIONS} dimensions, 1 to 10 bits and a shard or more")
     weight = column(weight_column).cast("long") if weight_column else F.lit(1)
-    keyed = rows.select(
+    axes = {f"axis_{n}": column(name) for n, name in enumerate(dimensions)}
+    own = rows.select(
         *named(
+            **axes,
             row=F.struct(*columns_except(rows, SHARD_COLUMNS)),
-            curve_index=hilbert_index(_quantile_cells(rows, dimensions, bits), bits),
             ties=F.struct(*map(column, tie_breakers)),
             rows=F.lit(1),
             weight=F.greatest(weight, F.lit(1)),
         )
     )
+    index = hilbert_index(_quantile_cells(own.select(*axes), bits), bits)
+    keyed = own.withColumn("curve_index", index).drop(*axes)
     ranked = with_running_totals(keyed, [], ["curve_index", "ties"], ["rows", "weight"])
     middle = "2 * CAST(weight_before AS DECIMAL(20)) + weight"
     cut = ranked.withColumn("shard", F.expr(f"int(({middle}) * {shards} DIV (2 * weight_total))"))
@@ -85,7 +89,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """
     count = len(cells)
     orientations = count << count
-    steps = F.expr(f"array({', '.join(map(str, _curve_steps(count)))})")
+    steps = _integers(_curve_steps(count))
     corners = F.transform(
         F.array(F.array(*cells)),
         lambda point: F.array(*(_corner(point, count, level) for level in reversed(range(bits)))),
@@ -128,36 +132,38 @@ def _curve_steps(count: int) -> list[int]:
     return steps
 
 
-def _quantile_cells(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
-    """Each dimension's cell: the share of rows below the middle of the value's own rows.
+def _quantile_cells(points: DataFrame, bits: int) -> list[Column]:
+    """Each column's cell: the share of rows below the middle of the value's own rows.
 
     Equal values are counted before they are ranked. Only the least value of each cell comes back
     from the cluster.
     """
-    values = [f"value_{axis}" for axis in range(len(dimensions))]
-    apart = rows.select(*map(column, dimensions)).toDF(*values).selectExpr(
-        f"explode(sequence(0, {len(values) - 1})) AS axis", *values
+    names = points.columns
+    apart = points.selectExpr(f"explode(sequence(0, {len(names) - 1})) AS axis", *names).selectExpr(
+        "axis", *(f"if(axis = {axis}, {name}, NULL) AS {name}" for axis, name in enumerate(names))
     )
-    own = [F.expr(f"if(axis = {axis}, {name}, NULL) AS {name}") for axis, name in enumerate(values)]
-    counted = apart.select("axis", *own).groupBy("axis", *values).agg(*named(rows="count(*)"))
     with batch_stages():
-        ranked = with_running_totals(counted, ["axis"], values, ["rows"])
-        cell = F.expr(f"int((2 * rows_before + rows) * {1 << bits} DIV (2 * rows_total))")
-        lows = ranked.groupBy("axis", cell.alias("cell")).agg(*(F.min(x).alias(x) for x in values))
-        lows = sorted(lows.collect(), key=lambda low: low["cell"])
+        ranked = with_running_totals(apart.groupBy("axis", *names).count(), ["axis"], names, ["count"])
+        cell = F.expr(f"int((2 * count_before + count) * {1 << bits} DIV (2 * count_total))")
+        lows = ranked.groupBy("axis", cell.alias("cell")).agg(*(F.min(x).alias(x) for x in names))
+        lows = lows.toArrow().sort_by("cell").to_pylist()
     return [
-        _cell(column(name), rows.select(column(name)).dtypes[0][1], value, lows, bits)
-        for name, value in zip(dimensions, values)
+        _cell(field, {low["cell"]: low[field.name] for low in lows if low[field.name] is not None}, bits)
+        for field in points.schema
     ]
 
 
-def _cell(value: Column, kind: str, name: str, lows: list, bits: int) -> Column:
-    """The last cell whose least value is not above `value`, by binary search; 0 for a null."""
-    lows = [low for low in lows if low[name] is not None]
-    least = F.array(*(F.lit(low[name]) for low in lows)).cast(f"array<{kind}>")
-    reached = F.aggregate(
-        F.lit([1 << bit for bit in range(bits, -1, -1)]),
-        F.lit(0),
-        lambda n, step: F.when(F.get(least, n + step - 1) <= value, n + step).otherwise(n),
-    )
-    return F.expr(f"array({', '.join(['0', *(str(low['cell']) for low in lows)])})")[reached]
+def _cell(field: StructField, least_of_cell: dict, bits: int) -> Column:
+    """The last cell whose least value is not above the field's, by binary search; 0 for a null."""
+    least = F.array(*map(F.lit, least_of_cell.values())).cast(ArrayType(field.dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.get(least, passed + step - 1) <= F.col(field.name)
+        return F.when(reached, passed + step).otherwise(passed)
+
+    passed = F.aggregate(F.lit([1 << bit for bit in range(bits, -1, -1)]), F.lit(0), advance)
+    return _integers([0, *least_of_cell])[passed]
+
+
+def _integers(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
