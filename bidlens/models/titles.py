@@ -1,14 +1,13 @@
 """Models that read a bid's title: its likely category, and the price to expect.
 
-Their vocabularies are limited to the most frequent words, which bounds the size of a model
-whatever the number of bids.
+Both learn from every training bid and every word. The category model is a set of tables that is
+applied by joins; the price model hashes its words.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,14 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.models.training import TEST_FROM, TRAIN, split_by_day
 from bidlens.operators.current import having
+from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.staging import staged, staged_with
 
-CATEGORY_CLASSES = 512
-CATEGORY_VOCABULARY = 16_384
-PRICE_VOCABULARY = 2_048
+SMOOTHING = 0.05
+# Words hash into this many slots each, so that few share an effect. Beyond the size of model that
+# can be broadcast, more of them share one; none is left out.
+SLOTS_PER_WORD = 32
+MOST_SLOTS = 1 << 22
 
 
 def _title_words() -> Column:
@@ -28,29 +30,59 @@ def _title_words() -> Column:
 
 
 def predict_category(listings: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Naive Bayes from the words of a title to its category; a prediction for every titled bid."""
-    bids = staged(
-        having(listings, "title").select(
-            "bid_id", split_by_day("category", test_from), "category", _title_words().alias("words")
-        )
-    )
+    """Naive Bayes from the words of a title to its category; a prediction for every titled bid.
+
+    A title without a known word gets the commonest category.
+    """
+    split = split_by_day("category", test_from)
+    bids = staged(having(listings, "title").select("bid_id", split, "category", "title"))
+    word = F.explode(_title_words()).alias("word")
     train = bids.where(TRAIN)
-    by_size = train.groupBy("category").count().orderBy(F.desc("count"), "category")
-    classes = [row["category"] for row in by_size.take(CATEGORY_CLASSES)]
-    shown = ["bid_id", "split", "category"]
-    if not classes:
-        return bids.selectExpr(*shown, "string(NULL) AS predicted_category")
-
-    names = F.lit(classes)
-    labelled = train.withColumn("label", F.array_position(names, F.col("category")) - 1)
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=CATEGORY_VOCABULARY),
-            NaiveBayes(smoothing=0.05),
-        ]
-    ).fit(labelled.where("label >= 0"))
-    predicted = F.get(names, F.expr("int(prediction)"))
-    return model.transform(bids).select(*shown, predicted.alias("predicted_category"))
+    uses = staged(train.select("category", word).groupBy("word", "category").count())
+    sizes = named(bids="count(*)", words=F.sum(F.size(_title_words())))
+    classes = staged(train.groupBy("category").agg(*sizes))
+    commonest = classes.selectExpr("min(struct(-bids, category)).category").scalar()
+
+    # Titles can be long, so their words carry a digest in their place.
+    keyed = bids.withColumn("digest", F.unhex(F.md5("title")))
+    title_words = keyed.select("digest", "title").distinct().select("digest", word)
+    best = staged(_likeliest_categories(title_words, uses, classes))
+    return skew_join(keyed, best, ["digest"], "left").select(
+        "bid_id", "split", "category", F.coalesce("best", commonest).alias("predicted_category")
+    )
+
+
+def _likeliest_categories(title_words: DataFrame, uses: DataFrame, classes: DataFrame) -> DataFrame:
+    """(digest, best) for the titles that have a known word.
+
+    A word that all categories use would pair every title with every category. So the categories
+    that compete for a title are those of its most specific word, and each other word's commonest.
+    """
+    vocabulary, found = staged_with(
+        uses.groupBy("word").agg(
+            *named(spread="count(*)", commonest="min(struct(-count, category)).category")
+        ),
+        words="count(*)",
+    )
+    known = staged(skew_join(title_words, vocabulary, ["word"]))
+    specific = first_per_key(known, ["digest"], ["spread", "word"])
+    rivals = (
+        skew_join(specific, uses, ["word"])
+        .select("digest", "category")
+        .union(known.select("digest", "commonest"))
+        .distinct()
+    )
+    evidence = (
+        skew_join(known.join(rivals, "digest"), uses, ["word", "category"], "left")
+        .groupBy("digest", "category")
+        .agg(*named(known="count(*)", seen=f"sum(ln(coalesce(count, 0) + {SMOOTHING}))"))
+    )
+    # Rounding keeps the order of adding from deciding between equally likely categories.
+    score = f"round(ln(bids) + seen - known * ln(words + {SMOOTHING * found['words']}), 9)"
+    scored = skew_join(evidence, classes, ["category"]).withColumn("score", F.expr(score))
+    return first_per_key(scored, ["digest"], [F.desc("score"), "category"]).selectExpr(
+        "digest", "category AS best"
+    )
 
 
 def predict_winning_price(
@@ -80,18 +112,16 @@ def predict_winning_price(
     if not found["training"]:
         return bids.selectExpr(*shown, "double(NULL) AS predicted_price")
 
+    train = bids.where(TRAIN)
+    words = train.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
+    slots = min(1 << (words * SLOTS_PER_WORD).bit_length(), MOST_SLOTS)
     model = Pipeline(
         stages=[
-            CountVectorizer(
-                inputCol="words",
-                outputCol="counts",
-                vocabSize=PRICE_VOCABULARY,
-                minDF=min(3, found["training"]),
-            ),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=slots),
             VectorAssembler(inputCols=["counts", "log_quantity"], outputCol="features"),
             LinearRegression(regParam=0.3 / found["training"], standardization=False),
         ]
-    ).fit(bids.where(TRAIN))
+    ).fit(train)
     # The exponent is held to the range in which the result is finite and above zero.
     price = "exp(least(greatest(prediction + log_quantity, -700), 700))"
     return model.transform(bids).selectExpr(*shown, f"{price} AS predicted_price")

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.models import markets, risks, segments, titles, unusual_bids
-from bidlens.operators.current import bid_facts
+from bidlens.models import markets, risks, segments, titles, training, unusual_bids
+from bidlens.operators.current import RED_FLAGS, bid_facts
 from bidlens.plans import learning, scrapes
 from bidlens.scale.staging import staged
 from tests.support.rows import assert_same_rows, rows_of, sql_rows
@@ -53,6 +53,58 @@ def test_prices_of_later_bids_are_close(spark, sample_tables):
     assert np.log(tested["predicted_price"] / tested["winner_price"]).abs().median() <= 0.3
 
 
+def made_up_bids(spark, items: int):
+    """Five bids for each item, of which the last closes too late to be learned from."""
+    return spark.range(5 * items).selectExpr(
+        "id",
+        "string(id) AS bid_id",
+        f"concat('kind ', id % {items}) AS category",
+        f"concat('supply of item', id % {items}) AS title",
+        "'piece' AS uom",
+        "double(1 + id % 7) AS quantity",
+        f"if(id < {4 * items}, DATE '{EARLY}', DATE '{LATE}') AS end_day",
+        f"quantity * exp(pmod(xxhash64(id % {items}), 600) / 100) AS winner_price",
+    )
+
+
+def test_every_one_of_very_many_categories_and_words_is_learned(spark):
+    found = titles.predict_category(made_up_bids(spark, 20_000))
+    assert training.category_accuracy(found) == {"test_bids": 20_000, "accuracy": 1}
+
+
+def test_a_category_is_learned_although_it_shares_all_its_words(spark):
+    title = F.expr("concat('make', id % 1000 DIV 40, ' shape', id % 40)")
+    found = titles.predict_category(made_up_bids(spark, 1000).withColumn("title", title))
+    assert training.category_accuracy(found)["accuracy"] == 1
+
+
+def test_the_price_of_every_one_of_many_items_is_learned(spark):
+    bids = made_up_bids(spark, 6000).withColumn("category", F.lit("goods"))
+    listings, results = bids.drop("winner_price"), bids.select("bid_id", "winner_price")
+    found = titles.predict_winning_price(listings, results)
+    assert training.price_error(found)["median_log_error"] < 0.15
+
+
+def test_the_markets_of_the_sample_hold_rivals_together(spark, sample_tables):
+    found = frame_of(learning.vendor_communities(spark, sample_tables))
+    offers = frame_of(sql_rows(sample_tables, "current_offers")).merge(found, "outer", "vendor")
+    assert found["vendor"].is_unique and offers[["bid_id", "market"]].notna().all(axis=None)
+    assert offers.groupby("vendor")["bid_id"].transform("size").eq(offers["offers"]).all()
+    seats = offers[offers.groupby("bid_id")["vendor"].transform("size") <= 10]
+    rivals = seats.merge(seats, on="bid_id").query("vendor_x < vendor_y")
+    by_chance = (seats["market"].value_counts(normalize=True) ** 2).sum()
+    assert (rivals["market_x"] == rivals["market_y"]).mean() > by_chance + 0.3
+
+
+def test_the_audit_scores_of_the_sample_rank_every_bid(spark, sample_tables):
+    found = frame_of(learning.unusual_bid_scores(spark, sample_tables)).sort_values("audit_rank")
+    facts = found.merge(frame_of(sql_rows(sample_tables, "bid_facts")), "outer", "bid_id")
+    assert list(found["audit_rank"]) == list(range(1, len(facts) + 1))
+    assert found["score"].is_monotonic_decreasing and np.isfinite(found["score"]).all()
+    assert facts["red_flags"].eq(facts[list(RED_FLAGS)].sum(axis=1)).all()
+    assert found.head(100)["main_reason"].notna().all()
+
+
 @pytest.mark.parametrize(
     ("query", "outcome"),
     [
