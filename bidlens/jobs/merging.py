@@ -1,40 +1,45 @@
 """Stored tables that are kept current as rows land, without reworking what was merged before.
 
-A batch is the rows of one span of `landed_at` and is numbered by the span's end. The stored
-table thus knows how far it has got, and a later or restarted run takes up what landed since.
+A ledger lists the input rows that have been merged, and a run takes up whatever is not in it,
+however old its timestamps are. The ledger is written last and merging a row twice changes nothing,
+so after a stop the unfinished batch is simply merged again.
 """
 
 from abc import ABC, abstractmethod
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.functions.competition import LARGE_GAP
-from bidlens.functions.dates import MICROS_PER_SECOND
 from bidlens.operators.anomalies import mark_and_flag
 from bidlens.operators.changes import result_versions
 from bidlens.operators.cleaning import clean_records
 from bidlens.operators.current import clean_results
 from bidlens.operators.records import ACCEPTED, judge_records
 from bidlens.scale.joins import latest_per_key, skew_join
-from bidlens.scale.staging import batch_stages, spread, staged
+from bidlens.scale.staging import release, spread, staged, staged_with
 from bidlens.schemas import PROCESSED_COLUMNS, REJECTED_COLUMNS, ddl
-from bidlens.sources.batch_tables import AppendTable, KeyedTable, refresh_touched_keys
+from bidlens.sources.batch_tables import AppendTable, BatchWriter, KeyedTable, refresh_touched_keys
 from bidlens.sources.raw_json import split_records
 
-# A row may become visible a little after its `landed_at`, so a run goes over this much of what
-# the run before it has merged.
-OVERLAP_SECONDS = 3600
-
 # Of several records of a bid, the one that is greatest in these columns is the newest.
 _RECENCY = ["written_at", "file_id", "record_no"]
 
 
 class Merge(ABC):
-    """Keeps `table` current. Each batch writes `log` first, which shows how far it was to go."""
+    """Keeps `table` current from input rows that `id_column` tells apart.
+
+    A batch writes `log`, then `table`, then the ledger.
+    """
 
-    def __init__(self, log: AppendTable, table: KeyedTable):
+    def __init__(
+        self, spark: SparkSession, folder: str, id_column: str, log: AppendTable, table: KeyedTable
+    ):
         self.log = log
         self.table = table
+        self._id = id_column
+        self._ledger = AppendTable(spark, f"{folder}/merged", [id_column], f"{id_column} bigint")
 
     @abstractmethod
     def merge(self, batch_no: int, rows: DataFrame) -> None:
@@ -45,28 +50,31 @@ class Merge(ABC):
         return self.table.read()
 
     def catch_up(self, landed: DataFrame, batches: int = 1) -> None:
-        """Finish a batch that was cut short, then merge the rest in equal spans of time."""
-        begun = self.log.last_batch()
-        first, last = (
-            _landed_after(landed, begun)
-            .selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))")
-            .first()
+        """Merge the rows that the ledger lacks, in equal spans of their `landed_at`."""
+        writer = BatchWriter()
+        seen = landed.select(self._id, F.expr("coalesce(unix_micros(landed_at), 0) AS micros"))
+        new, found = staged_with(
+            skew_join(seen, self._ledger.read(), [self._id], "left_anti"),
+            first="min(micros)",
+            last="max(micros)",
         )
-        ends = [] if begun is None else [begun]
-        if first is not None:
-            ends += [first + (last - first) * step // batches for step in range(1, batches + 1)]
-        done = self.table.last_batch()
-        start = None if done is None else done - OVERLAP_SECONDS * MICROS_PER_SECOND
-        for end in ends:
-            if not self.table.has_batch(end):
-                span = _landed_after(landed, start).where(f"landed_at <= timestamp_micros({end})")
-                with batch_stages():
-                    self.merge(end, span)
-                start = end
+        next_batch = max(part.last_batch() or 0 for part in (self.log, self._ledger)) + 1
+        for batch_no, (start, end) in enumerate(_spans(*found.values(), batches), next_batch):
+            ids = new.where(F.col("micros").between(start, end)).select(self._id).distinct()
+            span = f"landed_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+            nearby = landed.where(f"{span} OR landed_at IS NULL")
+            with writer.batch(batch_no):
+                self.merge(batch_no, staged(skew_join(nearby, ids, [self._id], "left_semi")))
+                self._ledger.append(batch_no, ids)
+        release(new)
 
 
-def _landed_after(rows: DataFrame, micros: int | None) -> DataFrame:
-    return rows if micros is None else rows.where(f"landed_at > timestamp_micros({micros})")
+def _spans(first: int | None, last: int | None, count: int) -> list[tuple[int, int]]:
+    """The numbers from `first` to `last` as at most `count` spans, each with both its ends."""
+    if first is None:
+        return []
+    starts = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
+    return [(start, following - 1) for start, following in pairwise(starts)]
 
 
 class ProcessedBids(Merge):
@@ -75,6 +83,9 @@ class ProcessedBids(Merge):
     def __init__(self, spark: SparkSession, folder: str, gap_threshold: float = LARGE_GAP):
         columns = ddl(PROCESSED_COLUMNS | {"written_at": "timestamp"})
         super().__init__(
+            spark,
+            folder,
+            "file_id",
             AppendTable(spark, f"{folder}/quarantine", ["file_id"], ddl(REJECTED_COLUMNS)),
             KeyedTable(spark, f"{folder}/rows", ["bid_id"], columns),
         )
@@ -112,6 +123,9 @@ class ResultHistory(Merge):
             "valid_from timestamp, valid_to timestamp, scrapes bigint"
         )
         super().__init__(
+            spark,
+            folder,
+            "result_id",
             AppendTable(spark, f"{folder}/scrapes", ["bid_id"], scrape),
             KeyedTable(spark, f"{folder}/versions", ["bid_id"], version),
         )

@@ -12,8 +12,7 @@ from bidlens.functions.dates import parse_day
 from bidlens.functions.names import vendor_identity
 from bidlens.functions.prices import parse_amount
 from bidlens.functions.text import strip, tidy
-from bidlens.scale.joins import first_per_key, latest_per_key, skew_join
-from bidlens.scale.order_statistics import lowest_prices
+from bidlens.scale.joins import first_per_key, latest_per_key, skew_join, top_per_key
 from bidlens.scale.staging import spread
 
 RED_FLAGS = ("single_bidder", "winner_not_lowest", "large_gap")
@@ -84,15 +83,16 @@ def offers_per_scrape(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_offers(lines: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """One offer per vendor from the `offer_lines` of each bid's latest time in `scrapes`."""
+def latest_scrapes(rows: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """The rows that were scraped at their bid's latest time in `scrapes`."""
     latest = scrapes.groupBy("bid_id").agg(*named(scraped_at="max(scraped_at)"))
-    return skew_join(offers_per_scrape(lines), latest, ["bid_id", "scraped_at"]).drop("scraped_at")
+    return skew_join(rows, latest, ["bid_id", "scraped_at"], "left_semi")
 
 
 def current_offers(evaluations: DataFrame) -> DataFrame:
     """One clean offer per bid and vendor, from each bid's latest scrape in a stored table."""
-    return latest_offers(offer_lines(spread(evaluations)), evaluations)
+    lines = offer_lines(latest_scrapes(spread(evaluations), evaluations))
+    return offers_per_scrape(lines).drop("scraped_at")
 
 
 def awards(listings: DataFrame, results: DataFrame) -> DataFrame:
@@ -101,10 +101,20 @@ def awards(listings: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def bid_prices(offers: DataFrame) -> DataFrame:
-    """Per bid with offers: `bidders`, the lowest distinct prices `l1` and `l2`, and `runner_up`."""
-    levels = offers.groupBy("bid_id", "price").count()
-    bidders = levels.groupBy("bid_id").agg(*named(bidders="sum(count)"))
-    return lowest_prices(levels, ["bid_id"]).join(bidders, "bid_id", "left")
+    """Per bid with offers: `bidders`, the lowest distinct prices `l1` and `l2`, and `runner_up`.
+
+    Every offer is also counted at a level without a price, which sorts first. A bid's first three
+    levels thus hold all four figures, and the offers are read once.
+    """
+    levels = offers.selectExpr("bid_id", "explode(array_distinct(array(NULL, price))) AS price")
+    figures = named(
+        l1="min(price)",
+        l2="min(price) FILTER (WHERE place = 3)",
+        runner_up="min(price) FILTER (WHERE place = 3 OR count > 1)",
+        bidders="max(count)",
+    )
+    first = top_per_key(levels.groupBy("bid_id", "price").count(), ["bid_id"], ["price"], 3)
+    return first.groupBy("bid_id").agg(*figures)
 
 
 def red_flags(gap_threshold: float = LARGE_GAP) -> list[Column]:

@@ -12,11 +12,6 @@ SETTINGS = {
     # Joins on hot keys are laid out so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams keep state for every bid or evaluation they have seen, more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The passes of an iterative job, and related queries, reuse each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.

@@ -10,24 +10,54 @@ number of times, and a reader opens a logarithmic number of folders.
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.scale.joins import skew_join
+from bidlens.scale.key_ranges import near_keys
+from bidlens.scale.staging import batch_stages, staged
 from bidlens.sources.versions import Output, Version
 
 FAN_IN = 8
+# A lookup reads whole Parquet pages, so they are kept small.
+PAGE_ROWS = 1000
 
 _TIER = "tier"
+_versions_of_writer: ContextVar[dict[str, list[Version]]] = ContextVar("versions_of_writer")
 
 
-def live_versions(output: Output, before: int | None = None) -> list[Version]:
+class BatchWriter:
+    """The one writer of some tables, for the length of a run.
+
+    It lists each table's markers once and then remembers the live versions, so that a batch does
+    not cost more for all the batches before it.
+    """
+
+    def __init__(self):
+        self._versions: dict[str, list[Version]] = {}
+
+    @contextmanager
+    def batch(self, batch_no: int) -> Iterator[None]:
+        """The block in which one batch is written; what it stages is removed at its end."""
+        for known in self._versions.values():
+            known[:] = live_versions(known, batch_no) + [v for v in known if v.number >= batch_no]
+        token = _versions_of_writer.set(self._versions)
+        try:
+            with batch_stages():
+                yield
+        finally:
+            _versions_of_writer.reset(token)
+
+
+def live_versions(versions: Sequence[Version], before: int | None = None) -> list[Version]:
     """The versions that no later one has taken in or replaced, oldest first."""
     live = []
-    for version in output.versions():
+    for version in versions:
         if before is None or version.number < before:
             live = [kept for kept in live if _tier(version) <= _tier(kept) < math.inf] + [version]
     return live
@@ -49,7 +79,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch."""
-        return max((version.number for version in self._output.versions()), default=None)
+        return max((version.number for version in self._versions()), default=None)
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether the table has got as far as this batch."""
@@ -58,35 +88,48 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        if versions := live_versions(self._output, before):
+        if versions := self._live(before):
             return self._resolve(versions).drop("_batch", "_removed")
         # The filter tells the optimizer that the table is empty, so joins with it cost nothing.
         return self._spark.createDataFrame([], self._schema).where("false")
 
     def rows_for(self, touched: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the keys that occur in `touched`.
+        """The stored rows that agree with a row of `touched` in the leading keys that it has.
 
-        Files are sorted by key and a batch mostly touches recent keys, so the filter on the
-        batch's key range lets Parquet statistics skip most of the table.
+        Rows are stored in key order, so Parquet statistics skip all but the pages near those keys.
         """
         rows = self.read(before)
-        if not live_versions(self._output, before):
+        if not self._live(before):
             return rows
-        low, high = touched.agg(F.min(self._keys[0]), F.max(self._keys[0])).first()
-        nearby = rows.where(F.col(self._keys[0]).between(low, high))
-        return skew_join(nearby, touched.select(*self._keys).distinct(), self._keys, "left_semi")
+        keys = [key for key in self._keys if key in touched.columns]
+        wanted = touched.select(*keys).distinct()
+        return skew_join(rows.where(near_keys(wanted, keys[0])), wanted, keys, "left_semi")
+
+    def _versions(self) -> list[Version]:
+        known = _versions_of_writer.get({})
+        if self._output.folder not in known:
+            known[self._output.folder] = self._output.versions()
+        return known[self._output.folder]
+
+    def _live(self, before: int | None = None) -> list[Version]:
+        return live_versions(self._versions(), before)
 
     def _store(self, batch_no: int, rows: DataFrame) -> None:
         if self.has_batch(batch_no):
             return
-        live = live_versions(self._output)
+        versions = self._versions()
+        live = live_versions(versions)
         in_tier = Counter(map(_tier, live))
         tier = next(tier for tier in count() if in_tier[tier] < FAN_IN - 1)
         rows = rows.withColumn("_batch", F.lit(batch_no).cast("bigint"))
         if taken_in := [version for version in live if _tier(version) < tier]:
-            rows = self._compact(self._scan(taken_in).unionByName(rows, allowMissingColumns=True))
+            rows = self._scan(taken_in).unionByName(staged(rows), allowMissingColumns=True)
+            # The hash lets the rows of a hot key span several files.
+            rows = self._compact(rows).repartitionByRange(*self._keys, F.hash(*rows.columns))
         with self._output.publishing(f"{_TIER}{tier}", batch_no) as path:
-            rows.sortWithinPartitions(*self._keys).write.parquet(path)
+            in_order = rows.sortWithinPartitions(*self._keys)
+            in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        versions.append(Version.at(path))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _batch bigint, _removed boolean")
@@ -110,7 +153,7 @@ class AppendTable(BatchTable):
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch added."""
-        written = live_versions(self._output, before=batch_no + 1)[-1:]
+        written = self._live(before=batch_no + 1)[-1:]
         return self._scan(written).where(f"_batch = {batch_no}").drop("_batch", "_removed")
 
 

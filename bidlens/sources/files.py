@@ -2,13 +2,22 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingInput(FileNotFoundError):
     """An input does not exist or was never written to its end."""
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The addresses that Spark has listed for a scan, as `value`, without a copy in Python."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    addresses = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
+
+
 class Location:
     """A file, folder or glob pattern on whichever file system its address names."""
 

@@ -4,16 +4,22 @@ Records are parsed to VARIANT, which, unlike a declared schema, tells a missing
 explicit null and keeps unknown keys.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named, once
 from bidlens.scale.staging import spread
-from bidlens.sources.files import Location
+from bidlens.sources.files import Location, listed_files
 from bidlens.sources.tables import SCHEMAS
 from bidlens.sources.versions import Output
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# VARIANT keeps integers of up to 38 digits and rounds longer ones. The second pattern finds the
+# next longer one by stepping over strings, other numbers and everything else.
+_LONG_INTEGER = r"-?[1-9]\d{38,}+(?![.eE]|\s*:)"
+_UP_TO_LONG_INTEGER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[-\d][-+.\deE]*+|[^"\d-]++)*+)({_LONG_INTEGER})'
+)
 
 
 def read_records(spark: SparkSession, address: str) -> DataFrame:
@@ -31,7 +37,8 @@ def read_records(spark: SparkSession, address: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
     """One row per raw file with its `content`, from a `.parquet` table or from JSON files.
 
-    JSON files are numbered by a hash of their address, which `file_path` keeps.
+    A JSON file keeps its address in `file_path`. Its `file_id` is a hash of address, modification
+    time and content, so a file that is written again in place is a new file.
     """
     address = Location(spark, address).require("raw input")
     if address.endswith(".parquet"):
@@ -45,15 +52,14 @@ def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
         )
     )
     files = filled.unionByName(_empty_files(spark, address), allowMissingColumns=True)
-    return files.selectExpr("xxhash64(file_path) AS file_id", "*")
+    return files.selectExpr("xxhash64(file_path, written_at, content) AS file_id", "*")
 
 
 def _empty_files(spark: SparkSession, address: str) -> DataFrame:
     """Spark lists a file of zero bytes but gives no row for it; no content is read here."""
     files = spark.read.format("binaryFile").load(address)
-    listed = [(path.replace(":///", ":/", 1),) for path in files.inputFiles()]
-    with_rows = files.select("_metadata.file_path")
-    return spark.createDataFrame(listed, "file_path string").subtract(with_rows)
+    listed = listed_files(files).selectExpr("regexp_replace(value, '^([^/]*):///', '$1:/') file_path")
+    return listed.subtract(files.select("_metadata.file_path"))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -66,7 +72,8 @@ def split_records(files: DataFrame) -> DataFrame:
     carried = [column for column in files.columns if column != "content"]
     # The parser ignores whatever follows the first value. Putting the text's own hash after it
     # in an outer array shows whether the first value really was the whole text.
-    with_hash = F.expr("concat('[', content, ',[', xxhash64(content), ']]')")
+    exact = _long_integers_as_text(F.col("content"))
+    with_hash = F.concat(F.lit("["), exact, F.expr("concat(',[', xxhash64(content), ']]')"))
     wrapped = files.withColumn("wrapped", F.from_json(with_hash, "array<array<variant>>", _STRICT))
     last_value = "try_cast(get(get(wrapped, 1), 0) AS bigint)"
     elements = F.expr(f"if({last_value} = xxhash64(content), wrapped[0], NULL)")
@@ -79,6 +86,11 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _long_integers_as_text(json: Column) -> Column:
+    as_text = F.regexp_replace(json, _UP_TO_LONG_INTEGER, '$1"$2"')
+    return F.when(json.rlike(r"\d{39}"), as_text).otherwise(json)
+
+
 def write_record_lines(records: DataFrame, path: str) -> None:
     """Save extracted records one per line, so that any number of tasks can read them back."""
     records.write.json(path, ignoreNullFields=False)

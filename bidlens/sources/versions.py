@@ -30,6 +30,13 @@ class Version:
     note: str
     output: str
 
+    @staticmethod
+    def at(path: str) -> "Version":
+        """The version whose files lie in this folder."""
+        output, name = path.rsplit("/", 1)
+        number, attempt, *note = name.removeprefix("v").split("-", 2)
+        return Version(int(number), attempt, "".join(note), output)
+
     @property
     def name(self) -> str:
         """The name of the version's folder and of its marker."""
@@ -50,11 +57,8 @@ class Output:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        found = []
-        for marker in Location(self._spark, f"{self.folder}/{_MARKERS}/v*").names():
-            number, attempt, *note = marker.removeprefix("v").split("-", 2)
-            found.append(Version(int(number), attempt, "".join(note), self.folder))
-        return sorted(found)
+        markers = Location(self._spark, f"{self.folder}/{_MARKERS}/v*").names()
+        return sorted(Version.at(f"{self.folder}/{marker}") for marker in markers)
 
     def was_started(self) -> bool:
         """Whether any run, finished or not, has written a version here."""

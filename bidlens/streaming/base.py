@@ -1,17 +1,29 @@
 """What the streaming jobs share: their folder, how they start, and exactly-once output."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlens.functions.competition import LARGE_GAP
 from bidlens.portal import DEFAULT_PORTAL, Portal
-from bidlens.scale.staging import batch_stages
-from bidlens.sources.batch_tables import BatchTable
+from bidlens.sources.batch_tables import BatchTable, BatchWriter
 from bidlens.sources.tables import stream_table
 
+# Streams keep state for every bid or evaluation they have seen, more than a heap holds.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -48,24 +60,39 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute'; without one, stop when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        stream = (
             self.updates()
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_once)
+            .foreachBatch(partial(self._store_once, BatchWriter()))
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return stream.start()
 
     def catch_up(self) -> DataFrame:
         """Work through all that has landed so far and return the stored table."""
         self.start().awaitTermination()
         return self.table.read()
 
-    def _store_once(self, batch: DataFrame, batch_no: int) -> None:
+    def _store_once(self, writer: BatchWriter, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_batch(batch_no):
             # Spark's own state still has to see the batch, although its output is stored.
             batch.write.format("noop").mode("append").save()
             return
-        with batch_stages():
+        with writer.batch(batch_no):
             self.store(batch_no, batch)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts; add those that the user has not made."""
+    with _starting:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

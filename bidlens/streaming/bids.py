@@ -50,14 +50,12 @@ class BidFlags(StreamJob):
             ["bid_id"],
             ["is_result", "scraped_at", "result_id"],
         )
-        return (
-            bids.join(current.bid_prices(current.latest_offers(lines, lines)), "bid_id", "left")
-            .select(
-                "bid_id",
-                *named(bidders="coalesce(bidders, 0)", lowest_price="l1"),
-                "winner_price",
-                *current.red_flags(self.gap_threshold),
-            )
+        offers = current.offers_per_scrape(current.latest_scrapes(lines, lines))
+        return bids.join(current.bid_prices(offers), "bid_id", "left").select(
+            "bid_id",
+            *named(bidders="coalesce(bidders, 0)", lowest_price="l1"),
+            "winner_price",
+            *current.red_flags(self.gap_threshold),
         )
 
 
@@ -88,14 +86,16 @@ class ListingResults(StreamJob):
 class RepeatWinners(StreamJob):
     """Keeps the list of repeat winners; a re-scrape that names another winner takes a win back.
 
-    Spark's state holds each bid's newest result. A batch counts anew the wins of those who
-    held one of its bids before or hold one now.
+    Spark's state holds each bid's newest result. Bids whose ids differ only in their last three
+    characters form a block, and each winner's totals are stored per block. A batch counts its own
+    blocks anew and sums the blocks of those who held one of its bids before or hold one now.
     """
 
+    _TOTALS = "winner string, win_count bigint, won_value double, last_scraped_at timestamp"
+
     @property
     def table(self) -> KeyedTable:
-        schema = "winner string, win_count bigint, won_value double, last_scraped_at timestamp"
-        return KeyedTable(self.spark, f"{self.folder}/winners", ["winner"], schema)
+        return KeyedTable(self.spark, f"{self.folder}/winners", ["winner"], self._TOTALS)
 
     def updates(self) -> DataFrame:
         newest = F.max(F.struct("scraped_at", "result_id", "winner", "winner_price"))
@@ -107,23 +107,37 @@ class RepeatWinners(StreamJob):
         )
 
     def store(self, batch_no: int, batch: DataFrame) -> None:
-        schema = "bid_id string, scraped_at timestamp, winner string, winner_price double"
-        wins = KeyedTable(self.spark, f"{self.folder}/wins", ["bid_id"], schema)
-        changed = staged(batch)
+        of_block = f"{self._TOTALS}, block string"
+        wins = KeyedTable(
+            self.spark, f"{self.folder}/wins", ["block", "bid_id"], f"{of_block}, bid_id string"
+        )
+        blocks = KeyedTable(self.spark, f"{self.folder}/blocks", ["winner", "block"], of_block)
+        as_totals = named(
+            block="left(bid_id, length(bid_id) - 3)",
+            win_count="1L",
+            won_value="coalesce(winner_price, 0)",
+            last_scraped_at="scraped_at",
+        )
+        changed = staged(batch.select("bid_id", "winner", *as_totals))
         wins.replace(batch_no, changed)
 
-        holders = wins.rows_for(changed, before=batch_no).select("winner")
-        affected = holders.union(changed.select("winner")).dropna().distinct()
-        listed = (
-            skew_join(wins.read(), affected, ["winner"])
-            .groupBy("winner")
-            .agg(
-                *named(
-                    win_count="count(*)",
-                    won_value="coalesce(sum(winner_price), 0)",
-                    last_scraped_at="max(scraped_at)",
-                )
-            )
-            .where(f"win_count >= {REPEAT_WINS}")
+        earlier = staged(wins.rows_for(changed.select("block"), before=batch_no))
+        replaced, kept = (earlier.join(changed, "bid_id", how) for how in ("semi", "anti"))
+        held = replaced.unionByName(changed).select("winner", "block")
+        affected = staged(held.dropna().distinct())
+        recounted = kept.unionByName(changed).join(affected, affected.columns, "semi")
+        blocks.replace(batch_no, _summed(recounted, "winner", "block"), removed=affected)
+
+        winners = affected.select("winner").distinct()
+        listed = _summed(blocks.rows_for(winners), "winner").where(f"win_count >= {REPEAT_WINS}")
+        self.table.replace(batch_no, listed, removed=winners)
+
+
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(
+        *named(
+            win_count="sum(win_count)",
+            won_value="sum(won_value)",
+            last_scraped_at="max(last_scraped_at)",
         )
-        self.table.replace(batch_no, listed, removed=affected)
+    )

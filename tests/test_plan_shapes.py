@@ -65,3 +65,11 @@ def test_a_filter_on_the_inputs_of_the_facts_reaches_every_scan(spark, odd_table
     plan = plan_of(current.bid_facts(*one_bid))
     pushed = re.findall(r"PushedFilters: (.*)", plan)
     assert pushed and all("EqualTo(bid_id,B/5)" in filters for filters in pushed)
+
+
+def test_the_facts_read_the_evaluations_twice_and_shuffle_little(
+    spark, odd_tables, plan_of, scattered
+):
+    plan = plan_of(scrapes.current_facts(spark, odd_tables))
+    assert len(re.findall(r"ReadSchema: (?!.*(listing_id|result_id))", plan)) == 2
+    assert steps(plan, "Exchange") <= 9

@@ -6,9 +6,10 @@ import pytest
 
 from bidlens.jobs.merging import ProcessedBids, ResultHistory
 from bidlens.sources import batch_tables
-from bidlens.sources.batch_tables import AppendTable, KeyedTable
+from bidlens.sources.batch_tables import AppendTable, BatchWriter, KeyedTable
 from bidlens.sources.tables import read_table
 from bidlens.sources.versions import Output
+from tests.support.metering import rows_read
 from tests.support.rows import assert_same_rows, at, land, rows_of, sql_rows
 from tests.support.stops import Stop, stopping_before_marker
 
@@ -32,7 +33,7 @@ def test_keyed_table_follows_a_dictionary(spark, tmp_path, monkeypatch, fan_in,
     wanted = spark.createDataFrame([(1,), (4,), (4,)], "key int")
     found = sorted(map(tuple, table.rows_for(wanted).collect()))
     assert found == [row for row in states[-1] if row[0] in (1, 4)]
-    assert len(batch_tables.live_versions(Output(spark, str(tmp_path)))) == folders
+    assert len(batch_tables.live_versions(Output(spark, str(tmp_path)).versions())) == folders
 
 
 def test_appended_rows_stay_apart_by_batch_when_folders_are_merged(spark, tmp_path, monkeypatch):
@@ -83,9 +84,9 @@ def test_a_merge_survives_a_stop_and_a_batch_applied_twice(
     assert_same_rows(restarted.read(), sql_rows(odd_tables, query))
 
 
-def test_a_row_that_shows_up_just_behind_the_last_batch_is_still_merged(spark, tmp_path):
-    def deliver(*seconds: int) -> list:
-        stamps = ({"result_id": n, "scraped_at": at(n), "landed_at": at(n)} for n in seconds)
+def test_a_row_is_merged_however_far_behind_the_last_batch_it_shows_up(spark, tmp_path):
+    def deliver(*seconds: int, landed: int | None = None) -> list:
+        stamps = (dict(result_id=n, scraped_at=at(n), landed_at=at(landed or n)) for n in seconds)
         land(tmp_path, "bid_results", [{"bid_id": "b", **stamp} for stamp in stamps])
         history = ResultHistory(spark, str(tmp_path / "out"))
         history.catch_up(read_table(spark, str(tmp_path), "bid_results"))
@@ -93,3 +94,35 @@ def test_a_row_that_shows_up_just_behind_the_last_batch_is_still_merged(spark, t
 
     assert deliver(100) == [(1, 1)]
     assert deliver(99, 200) == [(1, 3)]
+    assert deliver(201, landed=200) == [(1, 4)]
+    assert deliver(-3_000_000) == [(1, 5)]
+    assert deliver(99) == [(1, 5)]
+
+
+def test_a_lookup_with_one_late_key_reads_no_more_from_a_tenfold_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FAN_IN", 2)
+
+    def cost(history: int) -> int:
+        table = AppendTable(spark, str(tmp_path / str(history)), ["key"], "key string")
+        keys = spark.range(history, numPartitions=2).selectExpr("printf('B/%07d', id) AS key", "id")
+        for batch_no in range(2):
+            table.append(batch_no, keys.where(f"id % 2 = {batch_no}").select("key"))
+        found = table.rows_for(keys.where(f"id = 5 OR id >= {history - 300}").select("key"))
+        with rows_read(spark) as read:
+            assert found.count() == 301
+        return read() - history
+
+    assert 301 <= cost(400_000) <= 2 * cost(40_000) < 20_000
+
+
+def test_a_writer_lists_the_markers_once_for_all_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FAN_IN", 2)
+    listings, versions = [], Output.versions
+    monkeypatch.setattr(Output, "versions", lambda output: listings.append(1) or versions(output))
+    table, writer = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA), BatchWriter()
+    for batch_no in range(5):
+        with writer.batch(batch_no):
+            table.replace(batch_no, spark.sql(f"SELECT 1 AS key, {batch_no} AS value"))
+            before = [row.value for row in table.read(before=batch_no).collect()]
+        assert before == [batch_no - 1][:batch_no]
+    assert len(listings) == 1

@@ -9,7 +9,7 @@ from bidlens.streaming.bids import BidFlags, ListingResults, RepeatWinners
 from bidlens.streaming.crawl import CrawlHealth, CrawlSessions, PageResults
 from bidlens.streaming.landing import EvaluationLanding, RawFileProcessing
 from tests.support import crawl_rules
-from tests.support.rows import assert_same_rows, at, land, sql_rows, table_rows
+from tests.support.rows import assert_same_rows, at, land, rows_of, sql_rows, table_rows
 from tests.support.stops import stopping_before_marker
 
 # Per query: its job, the tables it follows, and the folder of its main table.
@@ -70,3 +70,24 @@ def test_a_winner_leaves_the_list_when_a_newer_result_takes_a_win_back(spark, tm
     assert deliver((5, "a", "Old"), (6, "b", "Old"), (7, "c", "New")) == {"old": 2}
     assert deliver((8, "b", "New"), (1, "c", "Old")) == {"new": 2}
     assert deliver((9, "c", None)) == {}
+
+
+def test_a_win_that_is_taken_back_takes_its_value_and_time_with_it(spark, tmp_path):
+    def deliver(*results: tuple) -> list:
+        columns = ("result_id", "bid_id", "winner_name", "winner_price")
+        rows = [dict(zip(columns, result), scraped_at=at(result[0])) for result in results]
+        job = RepeatWinners(spark, land(tmp_path, "bid_results", rows), str(tmp_path / "out"))
+        return [tuple(row.values()) for row in rows_of(job.catch_up())]
+
+    wins = [(1, "B/1001", "W", "1"), (2, "B/2001", "W", "2"), (3, "B/2002", "W", "1e200")]
+    assert deliver(*wins) == [("w", 3, 1e200, at(3))]
+    assert deliver((4, "B/2002", "Other", "5")) == [("w", 2, 3, at(2))]
+
+
+def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(
+    spark, odd_tables, tmp_path
+):
+    query = EvaluationLanding(spark, odd_tables, str(tmp_path)).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
