@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from bidlens.console import table_text
 from bidlens.functions.competition import LARGE_GAP
-from bidlens.jobs import extraction, merging, processing, reporting
+from bidlens.jobs import exporting, extraction, merging, processing, reporting
 from bidlens.jobs.full_run import STAGES, FullRun
 from bidlens.plans import market
 from bidlens.plans.catalog import all_queries
@@ -17,7 +17,7 @@ from bidlens.session import build_session
 from bidlens.sources.batch_tables import live_versions
 from bidlens.sources.files import MissingInput
 from bidlens.sources.raw_json import read_raw_files, read_records
-from bidlens.sources.tables import read_table
+from bidlens.sources.tables import SCRAPE_TABLES, read_table
 from bidlens.sources.versions import Output, replace_table
 from bidlens.streaming import bids, crawl, landing
 
@@ -135,6 +135,13 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     merging.ResultHistory(spark, args.output).catch_up(results, args.batches)
 
 
+@_command("export", "--tables", "--output")
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store buyers, vendors, bids and offers as linked tables, keeping the keys given before."""
+    scraped = (read_table(spark, args.tables, name) for name in SCRAPE_TABLES)
+    exporting.BidTables(spark, args.output).load(*scraped)
+
+
 @_command("refetch", "--tables", "--output", "--portal")
 def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the queue of visits that the crawler still owes."""
@@ -184,9 +191,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("versions", "--output")
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of an output that are in use, and those that later runs have replaced."""
-    output = Output(spark, args.output)
-    live = live_versions(output)
-    for version in output.versions():
+    versions = Output(spark, args.output).versions()
+    live = live_versions(versions)
+    for version in versions:
         print("current " if version in live else "replaced", version.path)
 
 

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.functions.names import normalize_name
 from bidlens.functions.prices import parse_price
+from bidlens.jobs.exporting import BidTables
 from bidlens.jobs.merging import ResultHistory
 from bidlens.operators import changes, current, data_quality, sketches
 from bidlens.scale.staging import scratch_folder
 from bidlens.sources.tables import SCRAPE_TABLES, read_table
 from bidlens.sources.versions import replace_table
 
+# The export query loads what had landed before this instant first, and then everything.
+FIRST_LOAD_BEFORE = "2025-07-01 00:00:00Z"
+
 
 def parse_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Each evaluation's price text beside the number that it states."""
@@ -64,6 +68,15 @@ def bid_result_history(spark: SparkSession, tables: str, output: str | None = No
     return history.read()
 
 
+def export_bid_tables(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The stored buyers, vendors, bids and offers, loaded in two steps and joined by their keys."""
+    export = BidTables(spark, output or scratch_folder(spark, "bid-tables"))
+    scraped = [read_table(spark, tables, name) for name in SCRAPE_TABLES]
+    export.load(*(rows.where(f"landed_at < TIMESTAMP '{FIRST_LOAD_BEFORE}'") for rows in scraped))
+    export.load(*scraped)
+    return export.joined()
+
+
 def offer_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The offers that appeared, vanished or changed between two scrapes of a bid."""
     return changes.offer_changes(_evaluations(spark, tables))
