@@ -41,14 +41,17 @@ def category_concentration(awards: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(*named(top_wins="sum(wins)"))
     )
+    # Values become shares before they are squared, since the square of a huge price overflows.
+    totals = wins.groupBy("category").agg(*named(total_value="sum(won_value)"))
     figures = {
         "awards": "sum(wins)",
         "winners": "count(*)",
         "hhi_wins": herfindahl("wins"),
-        "hhi_value": herfindahl("won_value"),
+        "hhi_value": herfindahl("try_divide(won_value, total_value)"),
     }
     return (
-        wins.groupBy("category")
+        skew_join(wins, totals, ["category"])
+        .groupBy("category")
         .agg(*named(**figures))
         .join(top_four, "category")
         .selectExpr("category", *figures, "100D * top_wins / awards AS top_four_pct")

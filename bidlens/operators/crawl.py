@@ -69,29 +69,32 @@ def visit_outcomes(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> Data
     """Per run and bid: the `result` and the `vendors` that its two visits gave, else null.
 
     The result comes from the latest result visit that captured anything, the vendors from the
-    latest evaluation visit that ended on a detail page.
+    latest evaluation visit that ended on a detail page. `requested` has the two's addresses.
     """
     reached = is_detail_url(F.col("final_url"), portal)
     counting = captures.where(
         F.expr("visit = 'result' AND html <> ''") | (F.expr("visit = 'evaluation'") & reached)
-    ).select(*_RUN_BID, "visit", "fetched_at", "capture_id", "html")
+    ).select(*_RUN_BID, "visit", "fetched_at", "capture_id", "request_url", "html")
 
     def latest(column: str, visit: str) -> str:
         return f"max_by({column}, struct(fetched_at, capture_id)) FILTER (WHERE visit = '{visit}')"
 
-    return (
-        with_result(parse_pages(counting))
-        .groupBy(*_RUN_BID)
-        .agg(*named(result=latest("result", "result"), vendors=latest("vendors", "evaluation")))
+    outcome = named(
+        result=latest("result", "result"),
+        vendors=latest("vendors", "evaluation"),
+        requested=f"array({', '.join(latest('request_url', visit) for visit in VISITS)})",
     )
+    return with_result(parse_pages(counting)).groupBy(*_RUN_BID).agg(*outcome)
 
 
 def assemble_records(collected: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One nested record per collected card: `bid`, `result` or null, and `evaluations`.
 
-    Fields that the pages do not show, such as the category and remarks, are empty.
+    Fields that the pages do not show, such as the category and remarks, are empty. If a visit got
+    its page from the alternate address, that is the `result_url`.
     """
     bid = {field: field if field in collected.columns else "''" for field in BID_FIELDS}
+    bid["result_url"] = "if(array_contains(requested, alternate_url), alternate_url, result_url)"
     line = "bid_id, v.vendor_name, v.vendor_rank, v.vendor_price, v.status_flag, '' AS remarks"
     return skew_join(collected, outcomes, _RUN_BID, "left").select(
         "run_id",

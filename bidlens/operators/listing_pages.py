@@ -84,7 +84,7 @@ def page_states(listing_pages: DataFrame) -> DataFrame:
     def integer(text: Column, pattern: str) -> Column:
         return F.regexp_extract(ascii_digits(text), pattern, 0).try_cast("int")
 
-    body = f"coalesce({page.first('body')}, {page.DOCUMENT})"
+    body_text = f"coalesce({page.text(page.first('body'))}, '')"
     current = first_where(
         page.select(".pagination2 span.current"),
         f"span -> NOT ({page.matches('span', '.prev')} OR {page.matches('span', '.next')})",
@@ -93,7 +93,7 @@ def page_states(listing_pages: DataFrame) -> DataFrame:
     linked = F.transform(F.expr(links), lambda text: integer(text, r"\A\d+\z"))
     state = named(
         cards=f"size({page.select('#bidCard div.card')})",
-        awarded=f"contains(lower({page.text(body)}), '{AWARDED}')",
+        awarded=f"contains(lower({body_text}), '{AWARDED}')",
         current_page=F.coalesce(integer(F.expr(page.text(current)), r"\A[+-]?\d+\z"), F.lit(1)),
         total_pages=F.greatest(F.array_max(linked), F.lit(1)),
         has_next=has_next_page(),

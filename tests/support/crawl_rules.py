@@ -55,9 +55,14 @@ def _attempts(tables, card: dict, visit: str) -> list[dict]:
     return [c for c in _captures(tables) if (c["run_id"], c["bid_id"], c["visit"]) == wanted]
 
 
-def _outcome(tables, card: dict) -> tuple[dict | None, list | None]:
+def _counting(tables, card: dict) -> tuple[list, list]:
     results = [c for c in _attempts(tables, card, "result") if c["html"]]
     evaluated = [c for c in _attempts(tables, card, "evaluation") if c["valid_detail_url"]]
+    return results[-1:], evaluated[-1:]
+
+
+def _outcome(tables, card: dict) -> tuple[dict | None, list | None]:
+    results, evaluated = _counting(tables, card)
     return (
         pick(card, "bid_id") | rules.result(results[-1]["root"]) if results else None,
         rules.vendors(evaluated[-1]["root"]) if evaluated else None,
@@ -119,6 +124,9 @@ def extract_bid_records(tables):
     records = []
     for card in _collected(tables):
         result, vendors = _outcome(tables, card)
+        requested = [c["request_url"] for visit in _counting(tables, card) for c in visit]
+        if card["alternate_url"] in requested:
+            card = card | {"result_url": card["alternate_url"]}
         parts = {
             "bid": {field: card.get(field, "") for field in BID_FIELDS},
             "result": result,
