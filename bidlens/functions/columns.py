@@ -1,7 +1,12 @@
-"""Two small aids for writing projections and aggregations."""
+"""Small aids for writing projections and aggregations."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -21,3 +26,15 @@ def once(costly: Column) -> Column:
     It does not push filters below a generator, so a generator of one element stops the copy.
     """
     return F.explode(F.array(costly))
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the plan, so that reading them starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    table = pa.Table.from_pylist([dict(zip(schema.names, x)) for x in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table)

@@ -35,11 +35,11 @@ def competition_band(multi_bidder_pct: Column) -> Column:
     )
 
 
-def round_hundredths(number: Column) -> Column:
-    """Round half to even on the number scaled by 100, as the report's percentages are."""
-    return F.rint(number * 100) / 100
+def round_hundredths(number: float | None) -> float:
+    """A percentage as reported: 0 without data, else rounded half to even when scaled by 100."""
+    return round((number or 0.0) * 100, 0) / 100
 
 
 def flag_label(flag: ColumnOrName) -> Column:
     """A flag's column name as a heading: 'anomaly_large_gap' gives 'Large Gap'."""
-    return F.initcap(F.translate(F.regexp_replace(flag, r"\Aanomaly_", ""), "_", " "))
+    return F.initcap(F.translate(F.regexp_replace(flag, "anomaly_", ""), "_", " "))

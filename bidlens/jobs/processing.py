@@ -4,7 +4,9 @@ Every job sets rejected files and records aside, with their text and verdict, as
 the output `quarantine`. A rerun replaces the earlier outputs.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 
 from bidlens.console import Echo, figures_text, table_text
 from bidlens.functions.columns import named
@@ -64,11 +66,16 @@ def run_processing(
     strict: bool = False,
     note: str = "",
     echo: Echo = print,
+    added: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Clean and flag the records, save them as CSV, print their summary, and return the rows."""
+    """Clean and flag the records, save them as CSV, print their summary, and return the rows.
+
+    `added` appends columns of the caller's own. The report counts those named `anomaly_...`.
+    """
     rows, rejected = clean_records(judge_records(records))
     rejections = set_aside(rejected, quarantine, strict)
-    processed = mark_and_flag(rows, gap_threshold).select(*PROCESSED_COLUMNS)
+    flagged = mark_and_flag(rows, gap_threshold).select(*PROCESSED_COLUMNS)
+    processed = staged(flagged.withColumns(dict(added)) if added else flagged)
     with Output(records.sparkSession, output).publishing(note) as path:
         write_csv(processed, path)
     summary = processing_summary(processed).first().asDict()

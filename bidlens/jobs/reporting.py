@@ -2,29 +2,39 @@
 
 from pyspark.sql import SparkSession
 
-from bidlens.console import Echo, table_text
+from bidlens.console import Echo, figures_text, table_text
+from bidlens.functions.competition import REPEAT_WINS
 from bidlens.operators import insights
 from bidlens.operators.partial import skipped_checks
-from bidlens.scale.staging import staged
 from bidlens.sources.processed_csv import read_processed
 from bidlens.sources.report_json import SavedReport
 from bidlens.sources.versions import Output
 
 
 def run_insights(
-    spark: SparkSession, processed: str, output: str, note: str = "", echo: Echo = print
+    spark: SparkSession,
+    processed: str,
+    output: str,
+    note: str = "",
+    echo: Echo = print,
+    at_least: int = REPEAT_WINS,
 ) -> SavedReport:
-    """Save the report on a processed CSV in place of the earlier one, and print its digest."""
+    """Save the report on a processed CSV in place of the earlier one, and print its digest.
+
+    A repeat winner has won `at_least` bids.
+    """
     rows = read_processed(spark, processed)
     for skipped in skipped_checks(rows.columns):
         echo(skipped)
-    narrow = staged(insights.reported_columns(rows))
+    report = insights.Report(rows, at_least=at_least)
+    figures = report.figures()
     with Output(spark, output).publishing(note) as path:
-        report = SavedReport(spark, path)
-        report.write(insights.report_entries(narrow), insights.repeat_wins(narrow), rows.columns)
+        saved = SavedReport(spark, path)
+        saved.write_lists(report.entries(figures), report.repeat_wins())
+        saved.write_summary(figures, rows.columns)
 
-    entries = report.entries()
-    figures = entries.where("section IN ('overview', 'pricing')").orderBy("section", "name")
-    echo(table_text(f"Report saved to {path}", figures))
-    echo(table_text("Digest", insights.digest(entries).orderBy("section", "line_no")))
-    return report
+    gaps = {f"{name}_gap_pct": gap for name, gap in figures["pricing"].items()}
+    echo(figures_text(f"Report saved to {path}", figures["overview"] | gaps))
+    digest = insights.digest(saved.entries(), list(figures["anomalies"]))
+    echo(table_text("Digest", digest.orderBy("section", "line_no")))
+    return saved

@@ -34,7 +34,7 @@ def flag_anomalies(
     """
     bid = [*scope, "bid_id"]
     padded = pad_columns(rows)
-    profiled = skew_join(padded, _bid_profiles(padded, bid), bid, "left")
+    profiled = skew_join(padded, _bid_profiles(padded, padded, bid), bid, "left")
     return _select_flags(profiled, rows.columns, gap_threshold, flags)
 
 
@@ -43,13 +43,14 @@ def mark_and_flag(
 ) -> DataFrame:
     """`mark_duplicates` and `flag_anomalies` together, moving the wide rows only once."""
     bid = [*scope, "bid_id"]
-    facts = staged(skew_join(duplicate_marks(rows, scope), _bid_profiles(rows, bid), bid))
+    marks = duplicate_marks(rows, scope)
+    facts = staged(skew_join(marks, _bid_profiles(rows, marks, bid), bid))
     profiled = skew_join(rows, facts, [*bid, "vendor_name"], "left")
     return _select_flags(profiled, [*rows.columns, "is_duplicate"], gap_threshold, ANOMALY_FLAGS)
 
 
-def _bid_profiles(rows: DataFrame, bid: list[str]) -> DataFrame:
-    vendors = rows.groupBy(*bid).agg(*named(_one_vendor="min(vendor_name) = max(vendor_name)"))
+def _bid_profiles(rows: DataFrame, bidders: DataFrame, bid: list[str]) -> DataFrame:
+    vendors = bidders.groupBy(*bid).agg(*named(_one_vendor="min(vendor_name) = max(vendor_name)"))
     priced = rows.where("vendor_price > 0 AND NOT isnan(vendor_price)")
     prices = (
         top_per_key(priced, bid, ["vendor_price"], 2)

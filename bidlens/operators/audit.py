@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import named
+from bidlens.functions.columns import literal_rows, named
 from bidlens.functions.prices import positive
-from bidlens.scale.order_statistics import exact_median
+from bidlens.scale.order_statistics import overall_median
 
 _MEASURES = {
     "all": "true",
@@ -62,10 +62,12 @@ def processing_summary(processed: DataFrame) -> DataFrame:
             min_price="min(price)",
             max_price="max(price)",
             mean_price="avg(price)",
+            prices="count(price)",
         )
     )
-    median = exact_median(rows, [], "price").select("median")
-    return figures.withColumn("median_price", median.scalar())
+    *found, prices = figures.first()
+    schema = figures.schema[:-1].add("median_price", "double")
+    return literal_rows(rows.sparkSession, [(*found, overall_median(rows, "price", prices))], schema)
 
 
 def anomaly_totals(processed: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """The report on processed rows: competition, price gaps, repeat winners, categories, anomalies.
 
-Each section is a table of (name, value) entries. Null is no bid, vendor, winner or category,
-and a section whose columns are absent comes out as zeros or empty.
+Null is no bid, vendor, winner or category, and a section whose columns are absent comes out as
+zeros or empty.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import named
+from bidlens.functions.columns import literal_rows, named, quoted
 from bidlens.functions.competition import (
     MULTI_BIDDER_ABOVE,
     REPEAT_WINS,
@@ -22,99 +22,142 @@ from bidlens.functions.competition import (
 from bidlens.functions.prices import positive
 from bidlens.operators.partial import pad_columns
 from bidlens.scale.joins import skew_join, top_per_key
-from bidlens.scale.order_statistics import exact_median, lowest_prices
-from bidlens.scale.staging import staged
+from bidlens.scale.order_statistics import lowest_prices, overall_median
+from bidlens.scale.ordered import with_running_totals
+from bidlens.scale.staging import staged_with
 from bidlens.schemas import ANOMALY_FLAGS
 
 # How many entries of a section the digest shows.
 DIGEST_LINES = {"vendors": 5, "categories": 10}
+# The sections that have a fixed number of figures, and those of them that the digest needs.
+FIGURE_SECTIONS = ("overview", "competition", "pricing", "anomalies")
+DIGEST_FIGURES = ("competition", "anomalies")
 
-_REPORTED = ("bid_id", "category", "winner_name", "vendor_name", "vendor_price", *ANOMALY_FLAGS)
 
+def flag_columns(columns: Iterable[str]) -> list[str]:
+    """The columns that hold anomaly flags, a user's own included, in their order."""
+    return [name for name in columns if name.startswith("anomaly_") and name != "anomaly_count"]
 
-def reported_columns(rows: DataFrame) -> DataFrame:
-    """Only the columns that the report reads; worth staging, as every section reads them anew."""
-    return rows.select(*(column for column in rows.columns if column in _REPORTED))
 
+class Report:
+    """The sections of the report on some rows, which are read only once.
 
-def overview(rows: DataFrame) -> DataFrame:
-    """The numbers of distinct bids and of rows."""
-    figures = named(total_bids="count(DISTINCT bid_id)", total_rows="count(*)")
-    return _entries(pad_columns(rows).agg(*figures))
-
-
-def competition(rows: DataFrame, more_than: int = MULTI_BIDDER_ABOVE) -> DataFrame:
-    """The percentage of bids with more than `more_than` distinct vendors."""
-    per_bid = _of_bids(rows).groupBy("bid_id").agg(*named(vendors="count(DISTINCT vendor_name)"))
-    share = f"try_divide(count_if(vendors > {more_than}), count(*)) * 100"
-    return _percentages(per_bid.agg(*named(multi_bidder_percentage=share)))
-
-
-def price_gaps(rows: DataFrame) -> DataFrame:
-    """Per bid with two distinct positive prices: `gap_pct` from the lowest to the next."""
-    prices = _of_bids(rows).select("bid_id", positive("vendor_price").alias("price"))
-    return (
-        lowest_prices(prices.groupBy("bid_id", "price").count(), ["bid_id"])
-        .where("l2 IS NOT NULL")
-        .select("bid_id", (relative_gap("l1", "l2") * 100).alias("gap_pct"))
-    )
-
-
-def pricing(rows: DataFrame) -> DataFrame:
-    """Average, median, least and greatest of the bids' price gaps."""
-    gaps = staged(price_gaps(rows).select("gap_pct"))
-    figures = gaps.agg(*named(average="avg(gap_pct)", min="min(gap_pct)", max="max(gap_pct)"))
-    median = exact_median(gaps, [], "gap_pct").select("median")
-    return _percentages(figures.withColumn("median", median.scalar()))
-
-
-def repeat_winners(rows: DataFrame, at_least: int = REPEAT_WINS) -> DataFrame:
-    """Each winner of at least `at_least` bids, with their number."""
-    counts = _wins(rows).groupBy("winner_name").count().where(f"count >= {at_least}")
-    return counts.selectExpr("winner_name AS name", "double(count) AS value")
-
-
-def repeat_wins(rows: DataFrame, at_least: int = REPEAT_WINS) -> DataFrame:
-    """(winner_name, bid_id) for the bids behind `repeat_winners`."""
-    winners = repeat_winners(rows, at_least).selectExpr("name AS winner_name")
-    return skew_join(_wins(rows), winners, ["winner_name"])
-
-
-def categories(rows: DataFrame) -> DataFrame:
-    """Each category with its number of bids; rows without a bid id count as one bid."""
-    listed = pad_columns(rows).where("category IS NOT NULL").where(F.lit("bid_id" in rows.columns))
-    counts = listed.select("category", "bid_id").distinct().groupBy("category").count()
-    return counts.selectExpr("category AS name", "double(count) AS value")
-
-
-def anomalies(rows: DataFrame) -> DataFrame:
-    """For each anomaly flag that the rows have, the number of rows on which it is set."""
-    counts = {
-        flag: f"count_if({flag})" if flag in rows.columns else "bigint(NULL)"
-        for flag in ANOMALY_FLAGS
-    }
-    return _entries(rows.agg(*named(**counts))).where("value IS NOT NULL")
-
-
-SECTIONS = {
-    "overview": overview,
-    "competition": competition,
-    "pricing": pricing,
-    "vendors": repeat_winners,
-    "categories": categories,
-    "anomalies": anomalies,
-}
-DIGEST_SECTIONS = ("competition", "vendors", "categories", "anomalies")
-
-
-def report_entries(rows: DataFrame, sections: Sequence[str] = tuple(SECTIONS)) -> DataFrame:
-    """(section, name, value) for the chosen sections."""
-    parts = (SECTIONS[name](rows).selectExpr(f"'{name}' AS section", "*") for name in sections)
-    return reduce(DataFrame.union, parts)
-
+    That one pass finds each bid's distinct vendors, prices, winners and categories. A bid is well
+    contested with `more_than` vendors exceeded, and a repeat winner has won `at_least` bids.
+    """
 
-def digest(entries: DataFrame) -> DataFrame:
-    """The short form of a report: a verdict, the leading winners and categories, the flags.
+    def __init__(
+        self, rows: DataFrame, more_than: int = MULTI_BIDDER_ABOVE, at_least: int = REPEAT_WINS
+    ):
+        self._more_than, self._at_least = more_than, at_least
+        self._has_bid_ids = "bid_id" in rows.columns
+        self._flags = flag_columns(rows.columns)
+        marks = [name for name in rows.columns if name in (*self._flags, "is_duplicate")]
+        counts = {"count": "count(*)"} | {
+            f"mark_{n}": f"count_if(try_cast({quoted(name)} AS boolean))"
+            for n, name in enumerate(marks)
+        }
+        facts = """stack(4, 'bidders', vendor_name, NULL, 'prices', NULL, _price,
+                   'vendors', winner_name, NULL, 'categories', category, NULL)"""
+        self._facts, totals = staged_with(
+            pad_columns(rows)
+            .withColumn("_price", positive("vendor_price"))
+            .selectExpr("bid_id", *map(quoted, marks), f"{facts} AS (section, name, price)")
+            .groupBy("section", "bid_id", "name", "price")
+            .agg(*named(**counts)),
+            **{x: f"coalesce(sum(if(section = 'bidders', {x}, 0)), 0)" for x in counts},
+        )
+        self._rows, *marked = totals.values()
+        self._marked = dict(zip(marks, marked))
+
+    def overview(self) -> dict[str, int]:
+        """The numbers of distinct bids and of rows."""
+        return {"total_bids": self._per_bid[1]["bids"], "total_rows": self._rows}
+
+    def competition(self) -> dict[str, float]:
+        """The percentage of bids that are well contested."""
+        return {"multi_bidder_percentage": round_hundredths(self._per_bid[1]["contested"])}
+
+    def pricing(self) -> dict[str, float]:
+        """Statistics of the percent gap between the two lowest distinct positive prices of a bid."""
+        gaps, found = self._per_bid
+        found = found | {"median": overall_median(gaps, "gap_pct", found["gaps"])}
+        return {name: round_hundredths(found[name]) for name in ("average", "median", "min", "max")}
+
+    def anomalies(self) -> dict[str, int]:
+        """For each of the `flag_columns`, the number of rows on which it is true."""
+        return {flag: self._marked[flag] for flag in self._flags}
+
+    def figures(self, sections: Sequence[str] = FIGURE_SECTIONS) -> dict[str, dict]:
+        """The chosen ones of the four sections above, by name."""
+        return {section: getattr(self, section)() for section in sections}
+
+    def lists(self) -> DataFrame:
+        """(section, name, value): the repeat winners as 'vendors', and the 'categories'.
+
+        The value counts their bids. For a category, the rows without a bid id are one bid.
+        """
+        of_categories = F.lit(self._has_bid_ids) & (F.col("section") == "categories")
+        listed = self._facts.where(F.expr("section = 'vendors' AND bid_id IS NOT NULL") | of_categories)
+        return (
+            listed.where("name IS NOT NULL")
+            .groupBy("section", "name")
+            .agg(*named(value="double(count(*))"))
+            .where(f"section <> 'vendors' OR value >= {self._at_least}")
+        )
+
+    def repeat_wins(self) -> DataFrame:
+        """(winner_name, bid_id, bids) for every bid of a repeat winner, who has `bids` in all."""
+        winners = self.lists().where("section = 'vendors'").drop("section")
+        wins = self._facts.where("section = 'vendors' AND bid_id IS NOT NULL")
+        return skew_join(wins, winners, ["name"]).selectExpr(
+            "name AS winner_name", "bid_id", "bigint(value) AS bids"
+        )
+
+    def entries(self, figures: dict[str, dict]) -> DataFrame:
+        """(section, name, value) for the given `figures` and for both lists."""
+        fixed = [(part, name, float(x)) for part in figures for name, x in figures[part].items()]
+        lists = self.lists()
+        return literal_rows(lists.sparkSession, fixed, lists.schema).union(lists)
+
+    def headline(self) -> DataFrame:
+        """The main counts and percentages, side by side in one row."""
+        counts = {
+            "total_rows": self._rows,
+            "total_bids": self.overview()["total_bids"],
+            "duplicate_rows": self._marked.get("is_duplicate", 0),
+            **{f"{flag.removeprefix('anomaly_')}_rows": n for flag, n in self.anomalies().items()},
+        }
+        shares = self.competition() | {"gap_average": round_hundredths(self._per_bid[1]["average"])}
+        return self.lists().agg(
+            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+            *(F.lit(share).alias(name) for name, share in shares.items()),
+            *named(
+                repeat_winners="count_if(section = 'vendors')",
+                categories="count_if(section = 'categories')",
+            ),
+        )
+
+    @cached_property
+    def _per_bid(self) -> tuple[DataFrame, dict]:
+        """Each bid's number of vendors and price gap, and the figures over all bids."""
+        facts = self._facts.where("bid_id IS NOT NULL")
+        vendors = facts.where("section = 'bidders'").groupBy("bid_id").agg(*named(n="count(name)"))
+        low_ends = lowest_prices(facts.where("price IS NOT NULL"), ["bid_id"])
+        gap = (relative_gap("l1", "l2") * 100).alias("gap_pct")
+        return staged_with(
+            vendors.join(low_ends, "bid_id", "left").select("n", gap),
+            bids="count(*)",
+            contested=f"try_divide(count_if(n > {self._more_than}), count(*)) * 100",
+            gaps="count(gap_pct)",
+            average="avg(gap_pct)",
+            min="min(gap_pct)",
+            max="max(gap_pct)",
+        )
+
+
+def digest(entries: DataFrame, flags: Sequence[str] = ANOMALY_FLAGS) -> DataFrame:
+    """The short form of a report: a verdict, the leading winners and categories, the `flags`.
 
     Where a section has more entries than lines, a last line 'more' gives the number left out.
     """
@@ -127,55 +170,36 @@ def digest(entries: DataFrame) -> DataFrame:
     lists = entries.withColumn("room", F.try_element_at(room, "section")).where("room > 0")
     leading = top_per_key(lists, ["section"], [F.desc("value"), "name"], max(DIGEST_LINES.values()))
     sizes = lists.groupBy("section", "room").count()
-    flag_no = F.array_position(F.lit(list(ANOMALY_FLAGS)), F.col("name"))
+    anomalies = flag_counts(entries, flags).withColumn("section", F.lit("anomalies"))
     return reduce(
         DataFrame.union,
         [
             lines(entries.where("section = 'competition'"), "1", competition_band(F.col("value"))),
             lines(leading.where("place <= room"), "place", "name"),
             lines(sizes.where("count > room"), "room + 1", "'more'", "count - room"),
-            lines(entries.where("section = 'anomalies'"), flag_no, flag_label("name")),
+            lines(anomalies, "place", "label", "row_count"),
         ],
     )
 
 
-def headline_figures(rows: DataFrame) -> DataFrame:
-    """The main counts and percentages of flagged rows, side by side in one row."""
-    counts = {
-        "total_rows": "count(*)",
-        "total_bids": "count(DISTINCT bid_id)",
-        "duplicate_rows": "count_if(is_duplicate)",
-        **{f"{flag.removeprefix('anomaly_')}_rows": f"count_if({flag})" for flag in ANOMALY_FLAGS},
-    }
-    parts = [
-        _entries(pad_columns(rows).agg(*named(**counts))),
-        competition(rows),
-        _percentages(price_gaps(rows).agg(*named(gap_average="avg(gap_pct)"))),
-        _entries(repeat_winners(rows).agg(*named(repeat_winners="count(*)"))),
-        _entries(categories(rows).agg(*named(categories="count(*)"))),
-    ]
-    kinds = (
-        dict.fromkeys(counts, "bigint")
-        | dict.fromkeys(("multi_bidder_percentage", "gap_average"), "double")
-        | dict.fromkeys(("repeat_winners", "categories"), "bigint")
+def flag_counts(entries: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """A report's anomalies, each with its place among the `flags` and a label to print."""
+    place = F.array_position(F.lit(list(flags)).cast("array<string>"), F.col("name")).cast("int")
+    return entries.where("section = 'anomalies'").select(
+        *named(flag="name", place=place, label=flag_label("name"), row_count="bigint(value)")
     )
-    figures = {n: f"{kind}(max(if(name = '{n}', value, NULL)))" for n, kind in kinds.items()}
-    return reduce(DataFrame.union, parts).agg(*named(**figures))
 
 
-def _of_bids(rows: DataFrame) -> DataFrame:
-    return pad_columns(rows).where("bid_id IS NOT NULL")
-
-
-def _wins(rows: DataFrame) -> DataFrame:
-    won = _of_bids(rows).where("winner_name IS NOT NULL")
-    return won.select("winner_name", "bid_id").distinct()
-
-
-def _entries(figures: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{name}', double(`{name}`)" for name in figures.columns)
-    return figures.selectExpr(f"stack({len(figures.columns)}, {pairs}) AS (name, value)")
-
-
-def _percentages(figures: DataFrame) -> DataFrame:
-    return _entries(figures).withColumn("value", round_hundredths(F.expr("coalesce(value, 0)")))
+def rankings(entries: DataFrame, wins: DataFrame) -> DataFrame:
+    """A report's two lists with each entry's place by count; a winner has a row for every win."""
+    lists = entries.where(F.col("section").isin(*DIGEST_LINES))
+    placed = with_running_totals(
+        lists.selectExpr("*", "-value AS most_first", "1 AS entries"),
+        ["section"],
+        ["most_first", "name"],
+        ["entries"],
+    ).selectExpr("section", "entries_before + 1 AS place", "name", "bigint(value) AS bids")
+    lines = wins.selectExpr("'vendors' AS section", "winner_name AS name", "bid_id").union(
+        lists.where("section = 'categories'").selectExpr("section", "name", "''")
+    )
+    return skew_join(lines, placed, ["section", "name"]).select(*placed.columns, "bid_id")

@@ -1,10 +1,14 @@
 """Queries over the raw JSON files: validation, cleaning, red flags and the report."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.console import to_stderr
+from bidlens.functions.competition import REPEAT_WINS
+from bidlens.functions.prices import parse_amount
 from bidlens.jobs.merging import ProcessedBids
 from bidlens.jobs.processing import run_cleaning, run_processing, run_validation
 from bidlens.jobs.reporting import run_insights
@@ -63,6 +67,40 @@ def insights_report(spark: SparkSession, tables: str, output: str | None = None)
     return report.entries_with_bid_ids()
 
 
+def report_rankings(
+    spark: SparkSession, tables: str, output: str | None = None, at_least: int = REPEAT_WINS
+) -> DataFrame:
+    """The saved report's repeat winners, with a row per win, and its categories, placed by count."""
+    output = output or scratch_folder(spark, "report")
+    processed = _save_processed_csv(spark, tables)
+    report = run_insights(spark, processed, output, echo=to_stderr, at_least=at_least)
+    return insights.rankings(report.entries(), report.wins())
+
+
+def custom_flag_report(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    added: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Every anomaly column of the processed CSV in the saved report, the `added` ones included.
+
+    By default two flags are added, for awards without a winner and above the buyer's estimate,
+    and between them a column that is no flag.
+    """
+    output = output or scratch_folder(spark, "custom-flags")
+    if added is None:
+        added = {
+            "anomaly_no_winner": F.col("winner_name").isin("", "none"),
+            "reviewed": F.lit(True),
+            "anomaly_above_estimate": F.col("winner_price") > parse_amount("bid_value"),
+        }
+    processed, quarantine = f"{output}/processed", f"{output}/quarantine"
+    run_processing(_records(spark, tables), processed, quarantine, echo=to_stderr, added=added)
+    report = run_insights(spark, processed, f"{output}/report", echo=to_stderr)
+    return insights.flag_counts(report.entries(), insights.flag_columns(report.columns()))
+
+
 def merge_processed_bids(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored table of each bid's newest processed rows, merged in two batches."""
     output = output or scratch_folder(spark, "processed-bids")
@@ -80,7 +118,7 @@ def cleaning_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def processing_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Size, completeness, duplicates, anomalies and price statistics of the processed rows."""
-    return audit.processing_summary(_narrow_processed(spark, tables, "is_complete"))
+    return audit.processing_summary(staged(_narrow_processed(spark, tables, "is_complete")))
 
 
 def anomaly_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,8 +128,8 @@ def anomaly_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_digest(spark: SparkSession, tables: str) -> DataFrame:
     """The short form of the report."""
-    rows = not_available_to_null(_narrow_processed(spark, tables, "category"))
-    return insights.digest(staged(insights.report_entries(rows, insights.DIGEST_SECTIONS)))
+    report = insights.Report(not_available_to_null(_narrow_processed(spark, tables, "category")))
+    return insights.digest(staged(report.entries(report.figures(insights.DIGEST_FIGURES))))
 
 
 def report_partial_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,7 +142,7 @@ def report_partial_columns(spark: SparkSession, tables: str) -> DataFrame:
         needed = [column for column in export.columns if column in (*_JUDGED_COLUMNS, "category")]
         cleaned = staged(clean_values(export.select(*needed)))
         rows = not_available_to_null(flag_anomalies(mark_duplicates(cleaned)))
-        return insights.headline_figures(rows).selectExpr(f"'{name}' AS source", "*")
+        return insights.Report(rows).headline().selectExpr(f"'{name}' AS source", "*")
 
     return reduce(DataFrame.union, map(figures, SCRAPE_TABLES))
 

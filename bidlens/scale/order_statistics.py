@@ -1,6 +1,8 @@
 """Exact medians and lowest values of groups of any size."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,28 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
+def overall_median(rows: DataFrame, column: str, count: int) -> float | None:
+    """The exact median of a column that has `count` values, in two scans and without a sort.
+
+    A quantile sketch brackets the middle ranks, and the values inside the bracket are counted. Both
+    the sketch and the bracket hold a few times the square root of `count` values.
+    """
+    if not count:
+        return None
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
+    accuracy = max(math.isqrt(count), 100)
+    margin = min(2 / accuracy + 2 / count, 0.5)
+    bracket = F.approx_percentile("value", [0.5 - margin, 0.5 + margin], accuracy)
+    low, high = values.agg(bracket).first()[0]
+    inside = values.where(F.col("value") <= high).groupBy(F.greatest("value", F.lit(low))).count()
+    levels, counts = zip(*sorted(inside.collect()))
+    lower, upper = (
+        next(level for level, so_far in zip(levels, accumulate(counts)) if so_far > rank)
+        for rank in ((count - 1) // 2, count // 2)
+    )
+    return lower if lower == upper else lower / 2 + upper / 2
+
+
 def lowest_prices(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The low end of each key's non-null prices, from the `count` of each distinct `price`.
 

@@ -32,13 +32,16 @@ NOT_AVAILABLE = (
     "null",
 )
 
+# Values may hold line breaks, so a file is read by one task; this keeps it near 100 MB.
+ROWS_PER_FILE = 200_000
+
 # Quotes are doubled as in RFC 4180. Naming the line end keeps CR LF inside values unchanged.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header, such that any text comes back exactly as it was."""
-    rows.write.csv(
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,

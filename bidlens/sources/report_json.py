@@ -4,15 +4,18 @@
     entries/  one line per entry of every section, repeat winners and categories included
     wins/     one line per bid of a repeat winner
 
-The lists that grow with the data are lines, so that no task has to build them whole.
+The lists that grow with the data are lines, so that no task has to build them whole. Read in the
+order of their file names, they go from the most bids to the fewest and then by name.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.functions.columns import named
+from bidlens.functions.columns import literal_rows, named
 
 
 class SavedReport:
@@ -22,11 +25,25 @@ class SavedReport:
         self._spark = spark
         self.path = path
 
-    def write(self, entries: DataFrame, wins: DataFrame, columns: Sequence[str]) -> None:
-        """Save the entries, the repeat winners' bids and the summary."""
-        entries.hint("rebalance").write.json(f"{self.path}/entries")
-        wins.write.json(f"{self.path}/wins")
-        _summary(self.entries(), columns).write.text(f"{self.path}/summary")
+    def write_lists(self, entries: DataFrame, wins: DataFrame) -> None:
+        """Save the entries and the repeat winners' bids, each by a distributed sort."""
+        entries.orderBy("section", F.desc("value"), "name").write.json(f"{self.path}/entries")
+        wins.orderBy(F.desc("bids"), "winner_name", "bid_id").write.json(f"{self.path}/wins")
+
+    def write_summary(self, figures: Mapping[str, dict], columns: Sequence[str]) -> None:
+        """Save the sections of fixed size with the names of the reported columns."""
+        # JSON has no number for an endless gap.
+        gaps = {name: x if math.isfinite(x) else "Infinity" for name, x in figures["pricing"].items()}
+        overview = figures["overview"] | {"columns": list(columns)}
+        document = {**figures, "overview": overview, "pricing": {"l1_l2_gap": gaps}}
+        text = json.dumps(document, indent=2, ensure_ascii=False)
+        literal_rows(self._spark, [(text,)], "value string").write.text(f"{self.path}/summary")
+
+    def columns(self) -> list[str]:
+        """The names of the columns that the report was made from."""
+        schema = "overview struct<columns array<string>>"
+        summary = self._spark.read.json(f"{self.path}/summary", schema, multiLine=True)
+        return summary.first().overview.columns
 
     def entries(self) -> DataFrame:
         """(section, name, value) of every entry."""
@@ -49,24 +66,3 @@ class SavedReport:
             .agg(*named(bid_ids="sort_array(collect_list(bid_id))"))
         )
         return self.entries().join(lists, ["section", "name"], "left")
-
-
-def _summary(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def section(name: str) -> str:
-        pairs = f"collect_list(struct(name, value)) FILTER (WHERE section = '{name}')"
-        return f"map_from_entries(sort_array({pairs}))"
-
-    fixed = ("overview", "competition", "pricing", "anomalies")
-    sections = entries.agg(*named(**{name: section(name) for name in fixed}))
-    overview = named(
-        total_bids="bigint(overview.total_bids)",
-        total_rows="bigint(overview.total_rows)",
-        columns=F.lit(list(columns)),
-    )
-    document = named(
-        overview=F.struct(*overview),
-        competition="competition",
-        pricing="named_struct('l1_l2_gap', pricing)",
-        anomalies="CAST(anomalies AS map<string, bigint>)",
-    )
-    return sections.select(F.to_json(F.struct(*document), {"pretty": "true"}))

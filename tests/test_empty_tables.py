@@ -6,6 +6,7 @@ from tests.support.rows import asks
 # The queries that give a fixed number of rows even then; all others give none.
 FIXED_ROWS = {
     "anomaly_totals": 6,
+    "custom_flag_report": 5,
     "gap_threshold_sweep": 10,
     "insights_report": 10,
     "pages_to_report": 10,

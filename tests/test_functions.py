@@ -108,7 +108,6 @@ TEXT_EXAMPLES = {
     },
 }
 NUMBER_EXAMPLES = {
-    round_hundredths: {0.575: 0.57, 66.665: 66.67, 0.125: 0.12, 100 * 11 / 35: 31.43},
     competition_band: {50.01: "healthy", 50.0: "moderate", 25.01: "moderate", 25.0: "low"},
     positive: {2.0: 2.0, math.inf: math.inf, 0.0: None, -1.0: None, math.nan: None, None: None},
 }
@@ -156,3 +155,9 @@ def test_any_price_text_is_read_as_python_reads_numbers(spark, texts):
 @given(texts_of([*" .\t\u00a0-_2²éिक𝐀ẞ", "PVT", "Ltd", "co", "Corp", "inc"]))
 def test_any_name_has_exactly_its_whole_words_written_out(spark, names):
     assert column_of(spark, normalize_name, names) == [name_by_hand(name) for name in names]
+
+
+def test_percentages_are_rounded_half_to_even_after_scaling():
+    cases = {0.575: 0.57, 66.665: 66.67, 0.125: 0.12, 100 * 11 / 35: 31.43, None: 0}
+    assert {number: round_hundredths(number) for number in cases} == cases
+    assert round_hundredths(float("inf")) == float("inf")

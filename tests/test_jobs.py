@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from bidlens.cli import main
 from bidlens.jobs import processing
 from bidlens.jobs.full_run import FullRun
 from bidlens.jobs.merging import ProcessedBids
-from bidlens.plans import pages
+from bidlens.plans import pages, records
 from bidlens.schemas import CLEANED_COLUMNS, PROCESSED_COLUMNS
 from bidlens.sources.versions import Output, read_stored_table
 from tests.support import crawl_rules
@@ -29,8 +30,8 @@ def record(bid_id: str, *prices: str) -> dict:
 def raw(tmp_path) -> Path:
     folder = tmp_path / "raw"
     folder.mkdir()
-    records = [record("1", "₹100", "₹140"), record("2", "₹100"), {"bid": {"colour": "red"}}]
-    (folder / "good.json").write_text(json.dumps(records, indent=2, ensure_ascii=False), "utf-8")
+    given = [record("1", "₹100", "₹140"), record("2", "₹100"), {"bid": {"colour": "red"}}]
+    (folder / "good.json").write_text(json.dumps(given, indent=2, ensure_ascii=False), "utf-8")
     # A file that was cut off, made up for the test.
     (folder / "cut.json").write_text('[{"bid": ', "utf-8")
     (folder / "no text.json").touch()
@@ -42,7 +43,8 @@ def run(*arguments) -> int:
 
 
 def saved(spark, output, pattern: str = "part-*") -> list[str]:
-    return [f.read_text("utf-8") for f in Path(Output(spark, output).current().path).glob(pattern)]
+    files = sorted(Path(Output(spark, output).current().path).glob(pattern))
+    return [file.read_text("utf-8") for file in files]
 
 
 def saved_csv(spark, output) -> list[dict]:
@@ -116,6 +118,42 @@ def test_merge_takes_up_json_files_that_land_later(spark, raw, tmp_path):
     assert sorted((row.bid_id, row.vendor_price) for row in rows) == [("1", 90), ("2", 100)]
 
 
+def test_merge_loses_nothing_of_a_rewritten_or_backdated_file(spark, raw, tmp_path):
+    assert run("merge", "--input", raw, "--output", tmp_path / "out") == 0
+    (raw / "good.json").write_text(json.dumps([record("2", "₹70"), {"bid": {"size": "big"}}]))
+    (raw / "backfill.json").write_text(json.dumps([record("1", "₹5"), record("3", "₹30")]))
+    os.utime(raw / "backfill.json", (1e9, 1e9))
+    for _ in range(2):
+        assert run("merge", "--input", raw, "--output", tmp_path / "out") == 0
+    stored = ProcessedBids(spark, str(tmp_path / "out"))
+    prices = sorted((row.bid_id, row.vendor_price) for row in stored.read().collect())
+    assert prices == [("1", 100), ("1", 140), ("2", 70), ("3", 30)]
+    rejected = sorted(row.unknown_fields for row in stored.log.read().collect())
+    assert rejected == [[], [], ["bid.colour"], ["bid.size"]]
+
+
+def test_the_saved_lists_go_from_most_bids_to_fewest(spark, sample_tables, tmp_path, scattered):
+    ranked = rows_of(records.report_rankings(spark, sample_tables, str(tmp_path)))
+    ranked.sort(key=lambda row: (row["section"], row["place"], row["bid_id"]))
+    entries = saved_lines(spark, tmp_path, "entries/part-*")
+    listed = [(e["section"], e["name"]) for e in entries if e["section"] in ("vendors", "categories")]
+    assert listed == list(dict.fromkeys((row["section"], row["name"]) for row in ranked))
+    wins = [(w["winner_name"], w["bid_id"]) for w in saved_lines(spark, tmp_path, "wins/part-*")]
+    assert wins == [(row["name"], row["bid_id"]) for row in ranked if row["section"] == "vendors"]
+    assert len(saved(spark, tmp_path, "wins/part-*")) > 1
+
+
+def test_the_report_counts_and_labels_a_users_own_flags(spark, tmp_path, capsys):
+    header = ["anomaly_late_anomaly_award", "Anomaly_x", "anomaly_count", "anomaly_v1.2", "bid_id"]
+    export = tmp_path / "export.csv"
+    export.write_text(",".join(header) + "\nTrue,true,1,,a\ntrue,true,1,false,a\n,true,0,odd,b\n")
+    assert run("insights", "--input", export, "--output", tmp_path / "report") == 0
+    summary = json.loads("".join(saved(spark, tmp_path / "report", "summary/part-*")))
+    assert summary["overview"]["columns"] == header
+    assert summary["anomalies"] == {"anomaly_late_anomaly_award": 2, "anomaly_v1.2": 0}
+    assert "Late Award" in capsys.readouterr().out
+
+
 def test_strict_mode_fails_after_writing_the_quarantine(spark, raw, tmp_path):
     assert run("validate", "--input", raw, "--output", tmp_path / "out", "--strict") == 1
     assert len(saved_lines(spark, tmp_path / "out")) == 3
@@ -147,8 +185,8 @@ def test_a_stopped_full_run_goes_on_from_the_last_finished_stage(
     unbroken.run()
     expected = rows_of(unbroken.report().entries_with_bid_ids())
     assert_same_rows(resumed.report().entries_with_bid_ids(), expected)
-    records = saved_lines(spark, resumed.output("raw").folder)
-    assert_same_rows(records, crawl_rules.extract_bid_records(odd_tables))
+    extracted = saved_lines(spark, resumed.output("raw").folder)
+    assert_same_rows(extracted, crawl_rules.extract_bid_records(odd_tables))
 
 
 def test_any_query_can_be_stored_in_place_of_an_earlier_table(spark, odd_tables, tmp_path):

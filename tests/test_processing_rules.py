@@ -117,14 +117,14 @@ def test_winner_not_lowest_is_judged_by_each_row_and_a_blank_vendor_is_a_bidder(
 
 def test_the_reported_gap_ignores_ties(spark):
     rows = bids_with_prices(spark, {"tied": [100, 100, 900], "plain": [300, 400], "flat": [7, 7]})
-    figures = dict(insights.pricing(rows).collect())
+    figures = insights.Report(rows).pricing()
     assert figures == {"average": 416.67, "median": 416.67, "min": 33.33, "max": 800}
 
 
 def test_a_bid_without_vendors_stays_in_the_denominator(spark):
     rows = [("a", "x"), ("a", "y"), ("b", None), (None, "z")]
     offers = spark.createDataFrame(rows, ["bid_id", "vendor_name"])
-    assert insights.competition(offers, more_than=1).first().value == 50
+    assert insights.Report(offers, more_than=1).competition() == {"multi_bidder_percentage": 50}
 
 
 def test_rows_without_bid_ids_get_neutral_answers(spark):
@@ -132,7 +132,8 @@ def test_rows_without_bid_ids_get_neutral_answers(spark):
     rows = spark.createDataFrame([("x", "pumps", "x")] * 2, columns)
     flagged = flag_anomalies(mark_duplicates(rows))
     assert [tuple(row)[3:] for row in flagged.collect()] == [(False, False, False, False, 0)] * 2
-    entries = insights.report_entries(rows).collect()
+    report = insights.Report(rows)
+    entries = report.entries(report.figures()).collect()
     assert {entry.section for entry in entries} == {"overview", "competition", "pricing"}
     assert {entry.name: entry.value for entry in entries if entry.value} == {"total_rows": 2}
     assert "Skipped duplicates: no column bid_id" in skipped_checks(rows.columns)
