@@ -7,6 +7,8 @@ it gains most from (Liu and Murata 2010). Modularity discounts what chance would
 vendor that bids everywhere does not pull everyone into one market.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from bidlens.functions.columns import named
 from bidlens.operators.concentration import herfindahl
 from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.resident import ResidentTable
-from bidlens.scale.staging import staged, staged_with
+from bidlens.scale.staging import release, staged, staged_alone, staged_with
 
 
 def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFrame:
@@ -51,8 +53,10 @@ class _Network:
             of_vendors, modularity = self.choose("id", following=of_bids)
             if modularity < best_modularity + min_improvement:
                 return of_vendors if modularity > best_modularity else best
+            release(best, start)
             best, best_modularity = of_vendors, modularity
-            start = self.merge(of_vendors, of_bids)
+            start = staged_alone(partial(self.merge, of_vendors, of_bids))
+            release(of_bids)
 
     def choose(self, side: str, following: DataFrame) -> tuple[DataFrame, float]:
         """Put each node of one side where it has most links beyond chance; give the modularity."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.scale.joins import skew_join
 from bidlens.scale.resident import ResidentTable
-from bidlens.scale.staging import staged, staged_with
+from bidlens.scale.staging import release, staged, staged_with
 
 # A few dozen steps are usual; this only keeps a numerical failure from running for ever.
 MAX_STEPS = 2000
@@ -51,6 +51,7 @@ def _solve(
 ) -> DataFrame:
     state = equations.selectExpr("*", "0D AS level", "0D AS direction", "0D AS effect")
     previous_size = step = None
+    written = state
     for _ in range(MAX_STEPS):
         state, found = staged_with(
             _with_response(state, by_vendor, by_bid),
@@ -58,6 +59,8 @@ def _solve(
             curvature="sum(response * guess)",
             worst="coalesce(max(abs(residual)), 0)",
         )
+        release(written)
+        written = state
         if found["worst"] <= max_residual:
             return state.select("id", "level")
         size, curvature, memory = found["size"], found["curvature"], 0.0

@@ -8,7 +8,7 @@ from bidlens.operators.current import having
 from bidlens.scale.graphs import connected_components, core_links, degrees
 from bidlens.scale.joins import skew_join
 from bidlens.scale.resident import ResidentTable
-from bidlens.scale.staging import staged, staged_with
+from bidlens.scale.staging import release, staged, staged_with
 
 _AS_LINK = ("vendor_a AS a", "vendor_b AS b")
 
@@ -73,12 +73,14 @@ def dominance_rank(
     received = vendors.selectExpr("id", "0D AS received").where("false")
     with ResidentTable(flows, "id") as from_loser:
         for _ in range(iterations):
+            before = received
             received, moved = staged_with(
                 from_loser.with_values(received)
                 .groupBy(*named(id="winner_id"))
                 .agg(*named(received=f"sum(share * ({score}))")),
                 total="coalesce(sum(received), 0)",
             )
+            release(before)
             score = f"{(1 - moved['total']) / everyone!r}D + coalesce(received, 0)"
     return vendors.join(received, "id", "left").selectExpr(
         "vendor", f"{score} AS score", "losses", "rivals_beaten"

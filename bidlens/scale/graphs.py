@@ -3,16 +3,22 @@
 Each pass is a few joins and ends in a staged table; only row counts come back from the cluster.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from bidlens.functions.columns import named
+from bidlens.scale import peeling
 from bidlens.scale.joins import skew_join
-from bidlens.scale.staging import staged, staged_with
+from bidlens.scale.resident import ResidentTable
+from bidlens.scale.staging import release, staged, staged_with
+
+cloudpickle.register_pickle_by_value(peeling)
+
+# Peeling that takes more passes than this is following a chain.
+USUAL_PASSES = 8
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -38,6 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(*named(leader="min(best).node"))
         )
         merges.append(leaders)
+        before = links
         for end in "ab":
             of_end = leaders.selectExpr(f"node AS {end}", f"leader AS to_{end}")
             links = skew_join(links, of_end, [end])
@@ -47,52 +54,57 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             links="count(*)",
         )
+        release(before)
         if not left["links"]:
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = labels.selectExpr("node AS leader", "leader AS final")
         labels = skew_join(earlier, later, ["leader"], "left").selectExpr(
             "node", "coalesce(final, leader) AS leader"
         )
     labels = staged(labels)
+    release(links, *merges)
     named_by_least = labels.groupBy("leader").agg(*named(component="min(node)", members="count(*)"))
     return skew_join(labels, named_by_least, ["leader"]).drop("leader")
 
 
-def core_links(links: DataFrame, min_degree: int) -> DataFrame:
+def core_links(links: DataFrame, min_degree: int, task_links: int = 1_000_000) -> DataFrame:
     """The links of the largest subgraph in which every node has at least `min_degree` links.
 
-    Each pass drops the nodes with too few links. Every batch of links also follows up the losses
-    that it can see for itself, so a long chain of drop-outs need not cost a pass per node.
+    The links stay where they are. In each pass only the nodes that have just dropped out tell their
+    neighbours, and only the nodes that have lost a link are written. A long chain of drop-outs
+    would take a pass for each, so once at most `task_links` links are left, a task follows it to
+    its end.
     """
-
-    def mark_weak(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            degree, neighbours = {}, defaultdict(list)
-            for a, b, degree_a, degree_b in batch.itertuples(index=False):
-                degree[a], degree[b] = degree_a, degree_b
-                neighbours[a].append(b)
-                neighbours[b].append(a)
-            dropped = [node for node in degree if degree[node] < min_degree]
-            for node in dropped:
-                for other in neighbours[node]:
-                    degree[other] -= 1
-                    if degree[other] == min_degree - 1:
-                        dropped.append(other)
-            ends = batch[["a", "b"]]
-            yield ends.assign(weak=ends.isin(dropped).any(axis=1))
-
-    schema = links.selectExpr("a", "b", "false AS weak").schema
-    while True:
-        counted = degrees(links)
-        for end in "ab":
-            links = skew_join(links, counted.toDF(end, f"degree_{end}"), [end])
-        judged, found = staged_with(
-            links.select("a", "b", "degree_a", "degree_b").mapInPandas(mark_weak, schema),
-            weak="count_if(weak)",
-        )
-        links = judged.where("NOT weak").drop("weak")
-        if not found["weak"]:
-            return links
+    counted = staged(degrees(links))
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (source, node)")
+    neighbours, found = staged_with(skew_join(both_ways, counted, ["node"]), ends="count(*)")
+    touched = counted.where(f"degree < {min_degree}").selectExpr("*", "0L AS lost", "false AS told")
+    out = f"degree - lost < {min_degree}"
+    with ResidentTable(neighbours, "source") as resident:
+        for passes in count(1):
+            frontier = touched.where(f"{out} AND NOT told").selectExpr("node AS source", "told")
+            losses = resident.with_values(frontier).where("NOT told")
+            before = touched
+            touched, state = staged_with(
+                touched.selectExpr("node", "degree", "lost", f"{out} AS told")
+                .union(losses.selectExpr("node", "degree", "1L", "false"))
+                .groupBy("node", "degree")
+                .agg(*named(lost="sum(lost)", told="bool_or(told)")),
+                frontier=f"count_if({out} AND NOT told)",
+                ends_gone="sum(if(told, degree, lost))",
+            )
+            release(before)
+            if not state["frontier"]:
+                break
+            if passes >= USUAL_PASSES and found["ends"] - state["ends_gone"] <= 2 * task_links:
+                break
+    release(counted, neighbours)
+    for end in "ab":
+        links = skew_join(links, touched.where(out).selectExpr(f"node AS {end}"), [end], "left_anti")
+    links = links.select("a", "b")
+    if state["frontier"]:
+        return links.repartition(1).mapInArrow(partial(peeling.peel, min_degree), links.schema)
+    return links

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from bidlens.scale import resident
 from bidlens.scale.graphs import connected_components, core_links
 from bidlens.scale.joins import latest_per_key, skew_join
-from bidlens.scale.order_statistics import exact_median, lowest_prices
+from bidlens.scale.order_statistics import exact_median, lowest_prices, overall_median
 from bidlens.scale.ordered import with_previous, with_running_totals, with_stretches
 from bidlens.scale.overlap import frequent_pairs, shared_groups
-from bidlens.scale.staging import batch_stages, scratch_folder, staged
+from bidlens.scale.staging import batch_stages, release, scratch_folder, staged, staged_alone
 from tests.support.graph_rules import components, core
+from tests.support.metering import live_tables
 from tests.support.rows import session_settings
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -77,6 +78,14 @@ def test_median_is_exact(series):
     assert overall["median"] == statistics.median(sum(known.values(), []))
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 30_000, 30_001])
+def test_overall_median_is_exact_with_a_hot_value_and_nulls(spark, count):
+    value = f"CASE WHEN id >= {count} THEN NULL WHEN id % 3 = 0 THEN 7 ELSE sqrt(id) END AS value"
+    values = [7 if n % 3 == 0 else n**0.5 for n in range(count)]
+    found = overall_median(spark.range(count + 5).selectExpr(value), "value", count)
+    assert found == (pytest.approx(statistics.median(values), rel=1e-14) if count else None)
+
+
 def test_lowest_prices_with_and_without_ties(spark):
     prices = {"tied": [100.0, 900.0, 100.0], "one": [None, 5.0], "none": [None, None]}
     rows = [(key, price) for key, values in prices.items() for price in values]
@@ -167,13 +176,32 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     }
 
 
-@pytest.mark.parametrize(("length", "together"), [(14, "false"), (500, "true")])
-def test_core_is_final_however_long_the_peeling(spark, length, together):
+@pytest.mark.parametrize(("length", "task_links"), [(24, 0), (24, 16), (5000, 1_000_000)])
+def test_core_is_final_however_long_the_peeling(spark, length, task_links):
     clique = list(combinations(range(4), 2))
     ladder = [(n - back, n) for n in range(4, length) for back in (1, 2)]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": together}):
-        found = core_links(spark.createDataFrame(clique + ladder, "a int, b int"), 3)
-    assert sorted(map(tuple, found.collect())) == core(clique + ladder, 3) == clique
+    links = staged(spark.createDataFrame(clique + ladder, "a int, b int"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with live_tables() as counts:
+            found = core_links(links, 3, task_links).collect()
+    assert sorted(map(tuple, found)) == clique
+    assert len(counts) >= 10 and max(counts) <= 4
+
+
+def test_core_of_a_random_graph(spark):
+    random = Random(1)
+    links = sorted({tuple(sorted(random.sample(range(60), 2))) for _ in range(115)})
+    found = core_links(spark.createDataFrame(links, "a int, b int"), 3)
+    assert [] < sorted(map(tuple, found.collect())) == core(links, 3) != links
+
+
+def test_only_the_result_outlasts_the_steps_that_made_it(spark):
+    with live_tables() as counts:
+        result = staged_alone(lambda: staged(staged(spark.range(3))))
+        assert staged(result).count() == 3
+        release(result, spark.range(1))
+        staged(spark.range(1))
+    assert counts[-5:] == [counts[-5] + more for more in (0, 1, 2, 1, 1)]
 
 
 def test_staged_tables_lie_in_the_shared_checkpoint_folder(spark):
