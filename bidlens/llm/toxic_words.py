@@ -21,9 +21,8 @@ from bidlens.scale.staging import staged_with
 
 WHOLE_WORD = 0
 _STEM_BYTES = (6, 5, 4)
-# A toxic word must be this many times as common, by G statistics that chance rarely reaches.
-_LEAST_RATIO = 8.0
-_LEAST_G_OF_USES, _LEAST_G_OF_TEXTS = 27.0, 10.0
+# A toxic word is this many times as common in toxic text, and is more than one text's topic.
+_LEAST_RATIO, _LEAST_TEXTS = 8.0, 2
 _CLASSES = ("toxic", "clean")
 # Per word and class: its occurrences, and 64-bit sketches of their surroundings and their texts.
 _MERGES = {"uses": F.sum, "contexts": F.bit_or, "texts": F.bit_or}
@@ -67,19 +66,19 @@ def learn_lexicon(labelled: DataFrame, prior: float) -> Lexicon:
         {f"{c}_{x}": F.col(x) * side.cast("long") for c, side in sides.items() for x in _MERGES}
     )
     counts, sizes = staged_with(
-        _merged(tallies), **{c: f"coalesce(sum({c}_uses), 0)" for c in _CLASSES}
+        _merged(tallies), words="count(*)", **{c: f"coalesce(sum({c}_uses), 0)" for c in _CLASSES}
     )
+    vocabulary = sizes.pop("words")
     if not all(sizes.values()):
         return Lexicon()
 
     share = sizes["toxic"] / sum(sizes.values())
-    rates = {
-        c: _distinct(c, "contexts") / sizes[c] + prior / sum(sizes.values()) for c in _CLASSES
-    }
+    rates = {c: _distinct_uses(c) / sizes[c] + prior / sum(sizes.values()) for c in _CLASSES}
+    # Among n neutral words, chance alone lifts none above a G statistic of about 2 ln n.
     is_toxic = (
         (rates["toxic"] >= _LEAST_RATIO * rates["clean"])
-        & (_g_statistic("contexts", share) >= _LEAST_G_OF_USES)
-        & (_g_statistic("texts", share) >= _LEAST_G_OF_TEXTS)
+        & (_g_statistic(share) >= 2 * math.log(vocabulary))
+        & (F.bit_count("toxic_texts") >= _LEAST_TEXTS)
     )
     chosen = []
     for length in (WHOLE_WORD, *_STEM_BYTES):
@@ -142,15 +141,15 @@ def _merged(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key", "head").agg(*named(**merges))
 
 
-def _distinct(side: str, sketch: str) -> Column:
-    """The distinct values behind a sketch by linear counting; all uses once it is full."""
-    free = 1 - F.bit_count(f"{side}_{sketch}") / 64
+def _distinct_uses(side: str) -> Column:
+    """A word's distinct contexts by linear counting; all its uses once the sketch is full."""
+    free = 1 - F.bit_count(f"{side}_contexts") / 64
     return F.least(F.col(f"{side}_uses"), -64 * F.log(free))
 
 
-def _g_statistic(sketch: str, toxic_share: float) -> Column:
+def _g_statistic(toxic_share: float) -> Column:
     """Twice the log-likelihood ratio against a word that is equally common in both classes."""
-    toxic, clean = (_distinct(side, sketch) for side in _CLASSES)
+    toxic, clean = map(_distinct_uses, _CLASSES)
     terms = [
         F.when(seen > 0, seen * F.log(seen / (share * (toxic + clean)))).otherwise(0.0)
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
