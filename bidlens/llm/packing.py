@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm.bin_packing import Bins, pack_histogram
 from bidlens.llm.frames import column, columns_except, look_up, text_function
-from bidlens.llm.token_ids import ID_BYTES, Encoder
+from bidlens.llm.token_ids import ID_BYTES, PORTION_BYTES, Encoder
 from bidlens.scale.ordered import with_running_totals
 from bidlens.scale.staging import staged, staged_alone
 
@@ -38,9 +38,9 @@ def cut_into_pieces(
     have the four new names are replaced.
     """
     cut = partial(_cut, Encoder(tokenizer_file), capacity, end_id)
-    pieces = text_function(docs.sparkSession, cut, pa.list_(pa.binary()))(column(text_column))
+    pieces = text_function(docs.sparkSession, cut, pa.list_(pa.binary()), PORTION_BYTES)
     kept = columns_except(docs, [text_column, "piece", "start", "length", "ids"])
-    return docs.select(*kept, F.posexplode(pieces).alias("piece", "ids")).select(
+    return docs.select(*kept, F.posexplode(pieces(column(text_column))).alias("piece", "ids")).select(
         *kept,
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

@@ -12,11 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from bidlens.functions.columns import named
 from bidlens.llm.arrays import offsets_of, portions
 from bidlens.llm.frames import column, columns_except, share
-from bidlens.llm.token_ids import ID_BYTES, Encoder
+from bidlens.llm.token_ids import ID_BYTES, PORTION_BYTES, Encoder
 
 _PARTS = ("prompt", "chosen", "rejected")
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "mask": pa.list_(pa.bool_())})
-_PORTION_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -141,5 +140,5 @@ class _TurnEncoder:
 
     def _ids(self, strings: pa.Array) -> list[bytes]:
         raw = strings.cast(pa.binary())
-        parts = portions(raw, _PORTION_BYTES)
+        parts = portions(raw, PORTION_BYTES)
         return [ids for part in parts for ids in self._plain.encode(raw[part].to_pylist())]

@@ -2,16 +2,21 @@
 
 import os
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import batched, chain
+from functools import cached_property, partial
+from itertools import batched
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from bidlens.llm.arrays import cut_bytes
+
 ID_BYTES = 4
-_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 4096
+PORTION_BYTES = 1 << 23
+_REMEMBERED_WORDS = 750_000
+_WORDS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its words, one by one, takes no notice of spacing.
 _SPACING_PROBE = " One two,  three's\n\n4\t(five) é\r\n\v\f六 . "
 
@@ -32,27 +37,35 @@ class Encoder:
 
     def __init__(self, path: str, plain: bool = False):
         self._definition, self._plain = Path(path).read_text("utf-8"), plain
-        self._ids_of_word: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text.
+        """The ids of each UTF-8 text; best called with about `PORTION_BYTES` at a time.
 
         If the tokenizer drops white space, a text's ids are those of its words. Words repeat so
         much that remembering a bounded number of them saves most of the work.
         """
         if not self._ignores_spacing:
-            return self._encode_each(texts)
-        if len(self._ids_of_word) > _REMEMBERED_WORDS:
-            self._ids_of_word.clear()
-        known, words = self._ids_of_word, [text.split() for text in texts]
-        for new in batched(set(chain.from_iterable(words)).difference(known), _WORDS_PER_CALL):
-            known.update(zip(new, self._encode_each(new)))
-        return [b"".join(map(known.__getitem__, text)) for text in words]
-
-    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        strings = list(map(bytes.decode, texts))
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+            return self._encode_whole(texts)
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        new = batched(numbered.dictionary[known:].to_pylist(), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+        # The words that were met first are mostly the common ones.
+        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
+        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
+        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[known:]))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text.decode()])[0].ids, "<u4").tobytes() for text in texts]
+
+    def _encode_words(self, words: Sequence[str]) -> pa.BinaryArray:
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return cut_bytes(np.array(found.ids, "<u4"), offsets * ID_BYTES).cast(pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -66,6 +79,5 @@ class Encoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        probe = _SPACING_PROBE.encode()
-        whole, *words = self._encode_each([probe, *probe.split()])
-        return whole == b"".join(words)
+        word_by_word = b"".join(self._encode_words(_SPACING_PROBE.split()).to_pylist())
+        return self._encode_whole([_SPACING_PROBE.encode()]) == [word_by_word]
