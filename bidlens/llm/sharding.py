@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructField
 from bidlens.functions.columns import named
 from bidlens.llm.frames import column, columns_except
 from bidlens.scale.ordered import with_running_totals
-from bidlens.scale.staging import batch_stages
+from bidlens.scale.staging import batch_stages, staged
 
 SHARD_COLUMNS = ("curve_index", "shard", "slot")
 # The curve's step table has dimensions x 4^dimensions entries.
@@ -51,18 +51,38 @@ def hilbert_shards(
             **axes,
             row=F.struct(*columns_except(rows, SHARD_COLUMNS)),
             ties=F.struct(*map(column, tie_breakers)),
-            rows=F.lit(1),
             weight=F.greatest(weight, F.lit(1)),
         )
     )
     index = hilbert_index(_quantile_cells(own.select(*axes), bits), bits)
-    keyed = own.withColumn("curve_index", index).drop(*axes)
-    ranked = with_running_totals(keyed, [], ["curve_index", "ties"], ["rows", "weight"])
+    ordered = staged(
+        own.withColumn("curve_index", index)
+        .drop(*axes)
+        .repartitionByRange("curve_index", "ties")
+        .sortWithinPartitions("curve_index", "ties")
+        .withColumns({"slice": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    )
+    return (
+        ordered.join(F.broadcast(_runs(ordered, shards)), "slice")
+        .where("number BETWEEN first_number AND last_number")
+        .selectExpr("row.*", "curve_index", "shard", "first_slot + number - first_number AS slot")
+    )
+
+
+def _runs(ordered: DataFrame, shards: int) -> DataFrame:
+    """The stretch of row numbers that each shard has in each slice: slices + shards rows at most.
+
+    The numbers rise through all slices and have no gaps within one. Only they and the weights are
+    read here, so the wide rows are shuffled once.
+    """
+    weights = ordered.selectExpr("slice", "number", "weight", "1 AS rows")
+    ranked = with_running_totals(weights, [], ["number"], ["rows", "weight"])
     middle = "2 * CAST(weight_before AS DECIMAL(20)) + weight"
-    cut = ranked.withColumn("shard", F.expr(f"int(({middle}) * {shards} DIV (2 * weight_total))"))
-    firsts = cut.groupBy("shard").agg(*named(first_row="min(rows_before)"))
-    return cut.join(F.broadcast(firsts), "shard").selectExpr(
-        "row.*", "curve_index", "shard", "rows_before - first_row AS slot"
+    ends = named(first_number="min(number)", last_number="max(number)", rank="min(rows_before)")
+    return (
+        ranked.groupBy("slice", *named(shard=f"int(({middle}) * {shards} DIV (2 * weight_total))"))
+        .agg(*ends)
+        .withColumn("first_slot", F.expr("rank - min(rank) OVER (PARTITION BY shard)"))
     )
 
 
