@@ -2,7 +2,7 @@
 
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -19,6 +19,10 @@ from bidlens.scale.joins import skew_join
 # Narrow rows up to this number are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# Spark's batches of 10,000 rows suit short rows. With documents, the copies of one batch in the
+# executor and in its Python worker would take hundreds of megabytes.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
 _applications_with_package: set[str] = set()
 
 
@@ -67,14 +71,20 @@ def text_function(
     """A column function from `compute`, which maps UTF-8 texts to one value each.
 
     A null arrives as an empty text. `compute` gets whole texts, about `portion_bytes` at a time,
-    so a task's working memory depends on the longest text and not on the size of Spark's batches.
+    so a task's working memory depends only on the longest text. Unless the session has its own
+    limit on the bytes of an Arrow batch, one is set here; Spark offers none for a single function.
     """
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
     on_workers = share(spark, compute)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null(b"")
-        parts = portions(texts, portion_bytes)
-        return pa.concat_arrays([on_workers.value(texts[part].to_pylist()) for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and each allocator would hold on to the most that any task needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        for texts in batches:
+            for part in portions(texts, portion_bytes):
+                yield on_workers.value(texts[part].fill_null(b"").to_pylist())
 
     function = F.arrow_udf(apply, from_arrow_type(result))
     return lambda text: function(F.make_valid_utf8(text).cast("binary"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from bidlens.llm.arrays import cut_bytes
 
 ID_BYTES = 4
-PORTION_BYTES = 1 << 23
+PORTION_BYTES = 1 << 22
 _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its words, one by one, takes no notice of spacing.
@@ -48,15 +48,25 @@ class Encoder:
         if not self._ignores_spacing:
             return self._encode_whole(texts)
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = batched(numbered.dictionary[known:].to_pylist(), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        # The words that were met first are mostly the common ones.
-        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
-        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[known:]))
-        return pc.binary_join(per_text, b"").to_pylist()
+        numbered = words.flatten().dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries, met_again = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        entries[places[met_again]] = met_again
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        ids = self._ids.take(entries)
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The words that were met first are mostly the common ones.
+            kept = _REMEMBERED_WORDS * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return ids
 
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

@@ -26,7 +26,7 @@ _LEAST_RATIO, _LEAST_TEXTS = 8.0, 2
 _CLASSES = ("toxic", "clean")
 # Per word and class: its occurrences, and 64-bit sketches of their surroundings and their texts.
 _MERGES = {"uses": F.sum, "contexts": F.bit_or, "texts": F.bit_or}
-_PORTION_BYTES = 1 << 23
+_PORTION_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
