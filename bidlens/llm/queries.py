@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.console import table_text, to_stderr
 from bidlens.functions.columns import named
 from bidlens.llm import stages, warc
 from bidlens.llm.decontamination import find_leaks
@@ -15,7 +16,7 @@ from bidlens.llm.tables import held_out, read_corpus_table
 from bidlens.llm.token_counts import count_tokens
 from bidlens.llm.token_ids import tokenizer_path
 from bidlens.llm.toxicity import score_toxicity
-from bidlens.scale.staging import scratch_folder, spread
+from bidlens.scale.staging import scratch_folder, spread, staged_with
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
@@ -43,18 +44,23 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each page as it is read back from the WARC archives that this query writes to `output`."""
+    """Each page as it is read back from the WARC archives that this query writes to `output`.
+
+    Should any bytes be damaged by then, their log is printed.
+    """
     pages = spread(read_corpus_table(spark, tables, "pages"))
     archives = warc.write_archives(pages, output or scratch_folder(spark, "archives"))
     digests = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha1(payload)"}
-    records = warc.intact_records(warc.read_archives(archives)).select(
-        F.col("page_id").cast(pages.schema["page_id"].dataType),
-        "record_type",
-        "record_id",
-        "refers_to_record",
-        *named(**digests),
+    entries, found = staged_with(
+        warc.read_archives(archives)
+        .withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
+        .select("*", *named(**digests))
+        .drop("payload", "url", "date", "stated_digest"),
+        gaps="count(damage)",
     )
-    resolved = warc.resolve_revisits(records, list(digests))
+    if found["gaps"]:
+        to_stderr(table_text("Quarantined bytes", warc.quarantined_gaps(entries)))
+    resolved = warc.resolve_revisits(warc.intact_records(entries), list(digests))
     return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
