@@ -7,7 +7,7 @@ applied by joins; the price model hashes its words.
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,9 @@ from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.staging import staged, staged_with
 
 SMOOTHING = 0.05
-# Words hash into this many slots each, so that few share an effect. Beyond the size of model that
-# can be broadcast, more of them share one; none is left out.
-SLOTS_PER_WORD = 32
-MOST_SLOTS = 1 << 22
+# The price model has an effect for every used one of these slots, which bounds its size. Words
+# that hash to the same slot share an effect; none is left out.
+WORD_SLOTS = 1 << 22
 
 
 def _title_words() -> Column:
@@ -90,9 +89,11 @@ def predict_winning_price(
 ) -> DataFrame:
     """Ridge regression of ln(unit price) on title words, category, unit and ln(quantity).
 
-    The buyer's own estimate is no input, so the prediction is an independent yardstick.
+    The buyer's own estimate is no input, so the prediction is an independent yardstick. The Huber
+    loss keeps one misread price from setting the effect of a rare word.
     """
     labels = "array(concat_ws('=', 'category', category), concat_ws('=', 'unit', uom))"
+    words = F.concat(_title_words(), F.expr(labels))
     bids, found = staged_with(
         having(listings, "title", "quantity", "end_day")
         .join(results, "bid_id", "left")
@@ -101,7 +102,7 @@ def predict_winning_price(
             split_by_day("winner_price", test_from),
             "winner_price",
             *named(
-                words=F.concat(_title_words(), F.expr(labels)),
+                slots=F.transform(words, lambda w: F.pmod(F.hash(w), WORD_SLOTS).cast("string")),
                 log_quantity="ln(quantity)",
                 label="ln(winner_price) - ln(quantity)",
             ),
@@ -112,16 +113,13 @@ def predict_winning_price(
     if not found["training"]:
         return bids.selectExpr(*shown, "double(NULL) AS predicted_price")
 
-    train = bids.where(TRAIN)
-    words = train.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
-    slots = min(1 << (words * SLOTS_PER_WORD).bit_length(), MOST_SLOTS)
     model = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=slots),
+            CountVectorizer(inputCol="slots", outputCol="counts", vocabSize=WORD_SLOTS),
             VectorAssembler(inputCols=["counts", "log_quantity"], outputCol="features"),
-            LinearRegression(regParam=0.3 / found["training"], standardization=False),
+            LinearRegression(loss="huber", regParam=1 / found["training"], standardization=False),
         ]
-    ).fit(train)
+    ).fit(bids.where(TRAIN))
     # The exponent is held to the range in which the result is finite and above zero.
     price = "exp(least(greatest(prediction + log_quantity, -700), 700))"
     return model.transform(bids).selectExpr(*shown, f"{price} AS predicted_price")
