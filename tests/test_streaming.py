@@ -5,11 +5,21 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bidlens.scale.staging import staged
 from bidlens.streaming.bids import BidFlags, ListingResults, RepeatWinners
 from bidlens.streaming.crawl import CrawlHealth, CrawlSessions, PageResults
 from bidlens.streaming.landing import EvaluationLanding, RawFileProcessing
 from tests.support import crawl_rules
-from tests.support.rows import assert_same_rows, at, land, rows_of, sql_rows, table_rows
+from tests.support.metering import rows_read
+from tests.support.rows import (
+    assert_same_rows,
+    at,
+    land,
+    rows_of,
+    session_settings,
+    sql_rows,
+    table_rows,
+)
 from tests.support.stops import stopping_before_marker
 
 # Per query: its job, the tables it follows, and the folder of its main table.
@@ -91,3 +101,26 @@ def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(
     query.awaitTermination()
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job", [RepeatWinners, BidFlags, ListingResults])
+def test_a_batch_with_a_late_key_reads_as_little_of_a_tenfold_history(spark, tmp_path, job):
+    def scrapes(ids: str, history: int):
+        rows = spark.range(history + 50, numPartitions=1).where(ids)
+        return rows.selectExpr(
+            *("id", "id AS result_id", "id AS eval_id", "false AS is_result"),
+            *("printf('B/%07d', id) AS bid_id", "timestamp_seconds(id) AS scraped_at"),
+            "if(id % 3 = 0, 'hot', printf('%07d limited', id DIV 10)) AS winner",
+            *("1D AS winner_price", "winner AS vendor", "1D AS price"),
+        )
+
+    def cost(history: int) -> int:
+        stream = job(spark, "no tables", str(tmp_path / str(history)))
+        stream.store(0, scrapes(f"id < {history}", history))
+        batch = staged(scrapes(f"id = 5 OR id >= {history}", history))
+        with rows_read(spark) as read:
+            stream.store(1, batch)
+        return read()
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert 51 < cost(200_000) < 1.5 * cost(20_000)
