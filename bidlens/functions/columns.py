@@ -36,5 +36,5 @@ def quoted(name: str) -> str:
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as part of the plan, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    table = pa.Table.from_pylist([dict(zip(schema.names, x)) for x in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))

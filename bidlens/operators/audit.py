@@ -66,8 +66,9 @@ def processing_summary(processed: DataFrame) -> DataFrame:
         )
     )
     *found, prices = figures.first()
+    found.append(overall_median(rows, "price", prices))
     schema = figures.schema[:-1].add("median_price", "double")
-    return literal_rows(rows.sparkSession, [(*found, overall_median(rows, "price", prices))], schema)
+    return literal_rows(rows.sparkSession, [tuple(found)], schema)
 
 
 def anomaly_totals(processed: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ DIGEST_LINES = {"vendors": 5, "categories": 10}
 FIGURE_SECTIONS = ("overview", "competition", "pricing", "anomalies")
 DIGEST_FIGURES = ("competition", "anomalies")
 
+_WIN = "section = 'vendors' AND bid_id IS NOT NULL"
+
 
 def flag_columns(columns: Iterable[str]) -> list[str]:
     """The columns that hold anomaly flags, a user's own included, in their order."""
@@ -79,7 +81,7 @@ class Report:
         return {"multi_bidder_percentage": round_hundredths(self._per_bid[1]["contested"])}
 
     def pricing(self) -> dict[str, float]:
-        """Statistics of the percent gap between the two lowest distinct positive prices of a bid."""
+        """Statistics of the percent gap between a bid's two lowest distinct positive prices."""
         gaps, found = self._per_bid
         found = found | {"median": overall_median(gaps, "gap_pct", found["gaps"])}
         return {name: round_hundredths(found[name]) for name in ("average", "median", "min", "max")}
@@ -98,9 +100,9 @@ class Report:
         The value counts their bids. For a category, the rows without a bid id are one bid.
         """
         of_categories = F.lit(self._has_bid_ids) & (F.col("section") == "categories")
-        listed = self._facts.where(F.expr("section = 'vendors' AND bid_id IS NOT NULL") | of_categories)
         return (
-            listed.where("name IS NOT NULL")
+            self._facts.where(F.expr(_WIN) | of_categories)
+            .where("name IS NOT NULL")
             .groupBy("section", "name")
             .agg(*named(value="double(count(*))"))
             .where(f"section <> 'vendors' OR value >= {self._at_least}")
@@ -109,8 +111,7 @@ class Report:
     def repeat_wins(self) -> DataFrame:
         """(winner_name, bid_id, bids) for every bid of a repeat winner, who has `bids` in all."""
         winners = self.lists().where("section = 'vendors'").drop("section")
-        wins = self._facts.where("section = 'vendors' AND bid_id IS NOT NULL")
-        return skew_join(wins, winners, ["name"]).selectExpr(
+        return skew_join(self._facts.where(_WIN), winners, ["name"]).selectExpr(
             "name AS winner_name", "bid_id", "bigint(value) AS bids"
         )
 

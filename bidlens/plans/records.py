@@ -70,7 +70,7 @@ def insights_report(spark: SparkSession, tables: str, output: str | None = None)
 def report_rankings(
     spark: SparkSession, tables: str, output: str | None = None, at_least: int = REPEAT_WINS
 ) -> DataFrame:
-    """The saved report's repeat winners, with a row per win, and its categories, placed by count."""
+    """The saved report's repeat winners, a row per win, and its categories, placed by count."""
     output = output or scratch_folder(spark, "report")
     processed = _save_processed_csv(spark, tables)
     report = run_insights(spark, processed, output, echo=to_stderr, at_least=at_least)

@@ -103,7 +103,8 @@ def core_links(links: DataFrame, min_degree: int, task_links: int = 1_000_000) -
                 break
     release(counted, neighbours)
     for end in "ab":
-        links = skew_join(links, touched.where(out).selectExpr(f"node AS {end}"), [end], "left_anti")
+        dropped = touched.where(out).selectExpr(f"node AS {end}")
+        links = skew_join(links, dropped, [end], "left_anti")
     links = links.select("a", "b")
     if state["frontier"]:
         return links.repartition(1).mapInArrow(partial(peeling.peel, min_degree), links.schema)

@@ -14,12 +14,12 @@ from bidlens.sources.tables import SCHEMAS
 from bidlens.sources.versions import Output
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# VARIANT keeps integers of up to 38 digits and rounds longer ones. The second pattern finds the
+# VARIANT keeps integers of up to 38 digits and rounds longer ones. The last pattern finds the
 # next longer one by stepping over strings, other numbers and everything else.
 _LONG_INTEGER = r"-?[1-9]\d{38,}+(?![.eE]|\s*:)"
-_UP_TO_LONG_INTEGER = (
-    rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[-\d][-+.\deE]*+|[^"\d-]++)*+)({_LONG_INTEGER})'
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OTHER_NUMBER = rf"(?!{_LONG_INTEGER})[-\d][-+.\deE]*+"
+_UP_TO_LONG_INTEGER = rf'\G((?:{_STRING}|{_OTHER_NUMBER}|[^"\d-]++)*+)({_LONG_INTEGER})'
 
 
 def read_records(spark: SparkSession, address: str) -> DataFrame:
@@ -58,7 +58,8 @@ def read_raw_files(spark: SparkSession, address: str) -> DataFrame:
 def _empty_files(spark: SparkSession, address: str) -> DataFrame:
     """Spark lists a file of zero bytes but gives no row for it; no content is read here."""
     files = spark.read.format("binaryFile").load(address)
-    listed = listed_files(files).selectExpr("regexp_replace(value, '^([^/]*):///', '$1:/') file_path")
+    as_in_metadata = "regexp_replace(value, '^([^/]*):///', '$1:/') AS file_path"
+    listed = listed_files(files).selectExpr(as_in_metadata)
     return listed.subtract(files.select("_metadata.file_path"))
 
 

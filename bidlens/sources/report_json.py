@@ -33,7 +33,7 @@ class SavedReport:
     def write_summary(self, figures: Mapping[str, dict], columns: Sequence[str]) -> None:
         """Save the sections of fixed size with the names of the reported columns."""
         # JSON has no number for an endless gap.
-        gaps = {name: x if math.isfinite(x) else "Infinity" for name, x in figures["pricing"].items()}
+        gaps = {k: x if math.isfinite(x) else "Infinity" for k, x in figures["pricing"].items()}
         overview = figures["overview"] | {"columns": list(columns)}
         document = {**figures, "overview": overview, "pricing": {"l1_l2_gap": gaps}}
         text = json.dumps(document, indent=2, ensure_ascii=False)

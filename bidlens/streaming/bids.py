@@ -7,7 +7,7 @@ from bidlens.functions.columns import named
 from bidlens.functions.competition import REPEAT_WINS
 from bidlens.operators import current
 from bidlens.operators.follow_ups import results_after_listings, scrape_events
-from bidlens.scale.joins import latest_per_key, skew_join
+from bidlens.scale.joins import latest_per_key
 from bidlens.scale.staging import staged
 from bidlens.sources.batch_tables import AppendTable, KeyedTable, refresh_touched_keys
 from bidlens.streaming.base import StreamJob

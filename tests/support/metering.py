@@ -29,7 +29,7 @@ def rows_read(spark):
 
 @contextmanager
 def live_tables():
-    """Gives a list with, for each table staged in the block, how many earlier ones still existed."""
+    """Gives a list of how many earlier tables of the block still existed as each was staged."""
     made, counts, create = [], [], OwnFolder.__init__
 
     def create_and_count(folder: OwnFolder, *arguments) -> None:

@@ -136,7 +136,8 @@ def test_the_saved_lists_go_from_most_bids_to_fewest(spark, sample_tables, tmp_p
     ranked = rows_of(records.report_rankings(spark, sample_tables, str(tmp_path)))
     ranked.sort(key=lambda row: (row["section"], row["place"], row["bid_id"]))
     entries = saved_lines(spark, tmp_path, "entries/part-*")
-    listed = [(e["section"], e["name"]) for e in entries if e["section"] in ("vendors", "categories")]
+    lists = ("vendors", "categories")
+    listed = [(entry["section"], entry["name"]) for entry in entries if entry["section"] in lists]
     assert listed == list(dict.fromkeys((row["section"], row["name"]) for row in ranked))
     wins = [(w["winner_name"], w["bid_id"]) for w in saved_lines(spark, tmp_path, "wins/part-*")]
     assert wins == [(row["name"], row["bid_id"]) for row in ranked if row["section"] == "vendors"]

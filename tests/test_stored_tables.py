@@ -99,7 +99,7 @@ def test_a_row_is_merged_however_far_behind_the_last_batch_it_shows_up(spark, tm
     assert deliver(99) == [(1, 5)]
 
 
-def test_a_lookup_with_one_late_key_reads_no_more_from_a_tenfold_table(spark, tmp_path, monkeypatch):
+def test_a_lookup_with_a_late_key_reads_as_little_of_a_tenfold_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "FAN_IN", 2)
 
     def cost(history: int) -> int:
