@@ -1,16 +1,17 @@
 """From a table of raw documents to packed training sequences.
 
-    from bidlens.session import build_session
-    from corpus_pipeline import run
-
-    run(build_session(), "TABLES").write.parquet("packed")
+    spark-submit --py-files bidlens.zip corpus_pipeline.py TABLES OUTPUT
 
 `TABLES` holds `documents`, `labels` and `benchmark`, and TOKENIZER_DIR names the tokenizer files.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.llm import stages
+from bidlens.llm.packing import assemble_sequences
+from bidlens.session import build_session
 
 STAGES = [
     ("toxicity", stages.without_toxic),
@@ -24,3 +25,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of the documents that pass every filter, with their ids and their sequences."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and save its sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of the corpus tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
