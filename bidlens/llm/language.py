@@ -7,8 +7,9 @@ and labels whole texts in the task that scans them.
 
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import product
 
@@ -30,6 +31,7 @@ _DIMENSIONS = 16
 # Training and calibration draw windows with this many characters, evenly on a log scale.
 _WINDOW_LENGTHS = (4, 256)
 _BATCH_WINDOWS = 32
+_STRETCH_SYMBOLS = 1 << 16
 _CALIBRATION_WINDOWS = 4_000
 _EMBEDDING_RATE, _SOFTMAX_RATE = 20.0, 0.01
 
@@ -38,12 +40,13 @@ _EMBEDDING_RATE, _SOFTMAX_RATE = 20.0, 0.01
 class LanguageModel:
     """A trained classifier with its calibration.
 
-    The softmax layer is linear, so it is multiplied into the embeddings once: `weights` has for
-    each subword bucket a logit per language, and last a 1 if training met the bucket.
+    `embeddings` has a row for each subword bucket, whose last entry is 1 if training met the
+    bucket. `softmax` turns the average of the other entries into a logit per language.
     """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    embeddings: np.ndarray
+    softmax: np.ndarray
     log_priors: np.ndarray
     sharpening: tuple[float, float] = (1.0, 0.0)
     least_score: float = 0.0
@@ -56,10 +59,9 @@ class LanguageModel:
         best = np.full(len(texts), len(self.languages))
         score, familiar = np.zeros((2, len(texts)))
         if known.any():
-            means = _averages(self.weights, spelled.subwords(), spelled.lengths)[known]
-            chances = _calibrated(
-                means[:, :-1], spelled.lengths[known], self.sharpening, self.log_priors
-            )
+            means = _averages(self.embeddings, spelled.subwords(), spelled.lengths)[known]
+            logits = (means[:, :-1, None] * self.softmax).sum(axis=1)
+            chances = _calibrated(logits, spelled.lengths[known], self.sharpening, self.log_priors)
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
             familiar[known] = means[:, -1]
         rejected = ~known | (score < self.least_score) | (familiar < self.least_familiar)
@@ -88,30 +90,37 @@ def train_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     sample_per_language: int = 500,
+    sample_bytes: int = 16 << 20,
     steps_per_language: int = 150,
     precision: float = 0.98,
 ) -> LanguageModel:
     """Learn every language that occurs, each from at most `sample_per_language` distinct texts.
 
+    A language's sample also ends with the text that uses up its equal share of `sample_bytes`.
     Rows without a language or a letter are passed over. A fifth of the sample is kept out of
     training to calibrate the scores, and to set the least score at which the accepted windows
     of text are right with the given `precision`. The same rows always give the same model.
     """
     labelled = docs.select(
         column(language_column).cast("string").alias("lang"), column(text_column).alias("text")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(sorted(labelled.groupBy("lang").count().collect()))
-    if not counts:
-        return LanguageModel((), np.zeros((0, 1), np.float32), np.zeros(0))
-    sample = _sample(labelled, counts, sample_per_language)
-    texts, labels = [text for _, text in sample], [list(counts).index(lang) for lang, _ in sample]
-    priors = np.array(list(counts.values())) / sum(counts.values())
-    windows = _Windows(texts, np.array(labels), len(counts))
-    weights = _descend(windows, steps_per_language * len(counts))
-    return _calibrate(tuple(counts), weights, priors, windows, precision)
-
-
-def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> list[tuple[str, bytes]]:
+    ).where("lang IS NOT NULL")
+    counts = dict(labelled.groupBy("lang").count().collect())
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sample = counts and _sample(lettered, counts, sample_per_language, sample_bytes / len(counts))
+    if not sample:
+        return LanguageModel((), np.zeros((0, 1)), np.zeros((0, 0)), np.zeros(0))
+    names, texts = zip(*sample)
+    languages = tuple(dict.fromkeys(names))
+    windows = _Windows(texts, np.array([languages.index(name) for name in names]), len(languages))
+    embeddings, softmax = _descend(windows, steps_per_language * len(languages))
+    sizes = np.array([counts[language] for language in languages])
+    model = LanguageModel(languages, embeddings, softmax, np.log(sizes / sizes.sum()))
+    return _calibrate(model, windows, precision)
+
+
+def _sample(
+    labelled: DataFrame, counts: dict[str, int], size: int, most_bytes: float
+) -> list[tuple[str, bytes]]:
     """Thin out the rows in the scan, so that only about twice the sample is sorted and shuffled.
 
     Equal texts are drawn together. A language that is all copies may thus get too few; it is
@@ -120,14 +129,18 @@ def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> list[tupl
 
     def draw(rows: DataFrame) -> list[tuple[str, bytes]]:
         first = top_per_key(rows.distinct(), ["lang"], [chance(F.col("text")), "text"], size)
-        drawn = first.select("lang", F.make_valid_utf8("text").cast("binary")).collect()
-        return [(lang, bytes(text)) for lang, text in drawn]
+        so_far = F.expr("sum(octet_length(text)) OVER (PARTITION BY lang ORDER BY place)")
+        fitting = first.withColumn("fits", so_far - F.octet_length("text") < most_bytes)
+        drawn = fitting.where("fits").select("lang", F.make_valid_utf8("text").cast("binary"))
+        return [(lang, bytes(text)) for lang, text in drawn.collect()]
 
     shares = [2 * size / count for count in counts.values()]
     share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
     sample = draw(labelled.where(chance(F.col("text")) < share))
-    drawn = [lang for lang, _ in sample]
-    if short := [x for x in counts if counts[x] > 2 * size and drawn.count(x) < size / 2]:
+    filled = Counter()
+    for lang, text in sample:
+        filled[lang] += max(1 / size, len(text) / most_bytes)
+    if short := [lang for lang in counts if counts[lang] > 2 * size and filled[lang] < 0.5]:
         sample += draw(labelled.where(F.col("lang").isin(short)))
     return sorted(set(sample))
 
@@ -157,26 +170,27 @@ class _Spelled:
         self.lengths = np.add.reduceat(kept, starts, dtype=np.int64)
         self.symbols = symbols[kept]
 
-    def subwords(self) -> Iterator[np.ndarray]:
+    def subwords(self) -> np.ndarray:
         """For each subword length, the bucket of the subword that ends at every symbol."""
         in_word = self.symbols[:-1] > 0
         hashes = np.zeros(len(self.symbols), np.uint32)
+        buckets = np.empty((_LONGEST_SUBWORD, len(hashes)), np.uint32)
         for length in range(_LONGEST_SUBWORD):
             before = hashes[:-1] * in_word
             hashes = self.symbols + np.uint32(length << 24)
             hashes[1:] += before
             hashes *= np.uint32(0x9E3779B1)
-            yield hashes >> np.uint32(32 - _BUCKET_BITS)
+            buckets[length] = hashes >> np.uint32(32 - _BUCKET_BITS)
+        return buckets
 
 
 class _Windows:
     """Draws stretches of the sample's texts, so that the model also learns from short ones."""
 
     def __init__(self, texts: Sequence[bytes], labels: np.ndarray, languages: int):
-        spelled = _Spelled(texts)
         self.random = np.random.default_rng(0)
-        self._lengths, self._starts = spelled.lengths, offsets_of(spelled.lengths)
-        self._subwords = np.stack(list(spelled.subwords()))
+        self._subwords = [_Spelled([text]).subwords() for text in texts]
+        self._lengths = np.array([subwords.shape[1] for subwords in self._subwords])
         of_language = [np.flatnonzero(labels == label) for label in range(languages)]
         self.training = [np.delete(texts, np.s_[4::5]) for texts in of_language]
         self.calibration = [texts[4::5] if len(texts) > 4 else texts for texts in of_language]
@@ -187,20 +201,28 @@ class _Windows:
         texts = np.array([pools[label][pick] for label, pick in zip(labels, picks)])
         wanted = np.exp(self.random.uniform(*np.log(_WINDOW_LENGTHS), len(labels)))
         lengths = np.minimum(wanted.astype(np.int64), self._lengths[texts])
-        starts = self._starts[texts] + self.random.integers(self._lengths[texts] - lengths + 1)
-        return self._subwords[:, ranges(starts, lengths)], lengths
+        starts = self.random.integers(self._lengths[texts] - lengths + 1)
+        drawn = [self._subwords[t][:, at : at + n] for t, at, n in zip(texts, starts, lengths)]
+        return np.hstack(drawn), lengths
 
     def met_buckets(self) -> np.ndarray:
         """Whether each bucket occurs in a training text."""
         met = np.zeros(1 << _BUCKET_BITS, bool)
         for text in np.concatenate(self.training):
-            met[self._subwords[:, self._starts[text] : self._starts[text + 1]]] = True
+            met[self._subwords[text]] = True
         return met
 
 
-def _averages(table: np.ndarray, subwords: Iterator[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-    per_symbol = sum(table.take(buckets, axis=0) for buckets in subwords)
-    sums = np.add.reduceat(per_symbol, offsets_of(lengths)[:-1])
+def _averages(table: np.ndarray, subwords: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each text's mean row of the table. A long text is summed in stretches, to bound memory."""
+    offsets, counts = offsets_of(lengths), -(-lengths // _STRETCH_SYMBOLS)
+    starts = offsets[owners(counts)] + _STRETCH_SYMBOLS * ranges(0, counts)
+    together = np.split(starts, np.flatnonzero(np.diff(starts // _STRETCH_SYMBOLS)) + 1)
+    stretches = []
+    for some, end in zip(together, [*(later[0] for later in together[1:]), offsets[-1]]):
+        rows = sum(table.take(buckets[some[0] : end], axis=0) for buckets in subwords)
+        stretches.append(np.add.reduceat(rows, some - some[0]))
+    sums = np.add.reduceat(np.concatenate(stretches), offsets_of(counts)[:-1], dtype=np.float64)
     return sums / (_LONGEST_SUBWORD * lengths[:, None])
 
 
@@ -218,8 +240,8 @@ def _calibrated(
     return _softmax(logits * (scale * evidence[:, None] ** power) + log_priors)
 
 
-def _descend(windows: _Windows, steps: int) -> np.ndarray:
-    """The model's `weights` after stochastic gradient descent on the cross-entropy."""
+def _descend(windows: _Windows, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The model's embeddings and softmax after stochastic gradient descent on the cross-entropy."""
     languages = len(windows.training)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     softmax = windows.random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages))
@@ -234,31 +256,31 @@ def _descend(windows: _Windows, steps: int) -> np.ndarray:
         for buckets in subwords:
             cells = buckets[:, None] * _DIMENSIONS + np.arange(_DIMENSIONS)
             np.subtract.at(embeddings.ravel(), cells.ravel(), per_symbol)
-    return np.column_stack([embeddings @ softmax, windows.met_buckets()]).astype(np.float32)
+    # With fewer languages than dimensions, only that many directions reach the logits.
+    directions, softmax = np.linalg.qr(softmax)
+    return np.column_stack([embeddings @ directions, windows.met_buckets()]).astype("f4"), softmax
 
 
-def _calibrate(
-    languages: tuple[str, ...],
-    weights: np.ndarray,
-    priors: np.ndarray,
-    windows: _Windows,
-    precision: float,
-) -> LanguageModel:
-    labels = windows.random.choice(len(languages), _CALIBRATION_WINDOWS, p=priors)
+def _calibrate(model: LanguageModel, windows: _Windows, precision: float) -> LanguageModel:
+    priors = np.exp(model.log_priors)
+    labels = windows.random.choice(len(priors), _CALIBRATION_WINDOWS, p=priors)
     subwords, lengths = windows.draw(windows.calibration, labels)
-    means, log_priors = _averages(weights, subwords, lengths), np.log(priors)
+    means = _averages(model.embeddings, subwords, lengths)
+    logits = means[:, :-1] @ model.softmax
 
     def log_likelihood(sharpening: tuple[float, float]) -> float:
-        chances = _calibrated(means[:, :-1], lengths, sharpening, log_priors)
+        chances = _calibrated(logits, lengths, sharpening, model.log_priors)
         # The floor keeps a few wrongly labelled windows from flattening all scores.
         return np.log(chances[np.arange(len(labels)), labels] + 1e-3).sum()
 
     sharpening = max(product(np.geomspace(0.25, 32, 15), np.linspace(0, 1, 5)), key=log_likelihood)
-    chances = _calibrated(means[:, :-1], lengths, sharpening, log_priors)
+    chances = _calibrated(logits, lengths, sharpening, model.log_priors)
     surest_first = np.sort(chances.max(axis=1))[::-1]
     expected_precision = np.cumsum(surest_first) / np.arange(1, len(labels) + 1)
     least_score = surest_first[expected_precision >= precision].min(initial=precision)
-    least_familiar = np.quantile(means[:, -1], 0.01) / 2
-    return LanguageModel(
-        languages, weights, log_priors, sharpening, max(least_score, 0.5), least_familiar
+    return replace(
+        model,
+        sharpening=sharpening,
+        least_score=max(least_score, 0.5),
+        least_familiar=np.quantile(means[:, -1], 0.01) / 2,
     )

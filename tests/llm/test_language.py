@@ -48,7 +48,8 @@ def test_scores_are_calibrated_where_languages_overlap(spark):
 
     def text(lang: str, count: int) -> str:
         weights = [3, 2, 1, 1, 1, 1, 1, 1][:: 1 if lang == "north" else -1]
-        return " ".join("".join(random.choices(SYLLABLES["aa"], weights, k=2)) for _ in range(count))
+        words = (random.choices(SYLLABLES["aa"], weights, k=2) for _ in range(count))
+        return " ".join(map("".join, words))
 
     languages = ["north", "south"] * 1000
     model = train_language_model(labelled(spark, [(x, text(x, 80)) for x in languages[:400]]))
@@ -67,7 +68,14 @@ def test_an_unknown_script_is_rejected_but_keeps_a_learned_language(model):
 def test_the_model_does_not_depend_on_partitioning(training, model):
     again = train_language_model(training.repartition(5), sample_per_language=25)
     assert again.languages == model.languages == tuple(SYLLABLES)
-    assert np.array_equal(again.weights, model.weights)
+    assert np.array_equal(again.embeddings, model.embeddings)
+
+
+def test_the_sample_is_bounded_in_bytes_too(training, model):
+    small = train_language_model(training, sample_per_language=25, sample_bytes=1)
+    one_each = train_language_model(training, sample_per_language=1)
+    assert np.array_equal(small.embeddings, one_each.embeddings)
+    assert not np.array_equal(small.embeddings, model.embeddings)
 
 
 def test_a_language_that_is_all_copies_is_still_learned(spark):
