@@ -28,11 +28,12 @@ PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "reject
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 18
 _DIMENSIONS = 16
-# Training and calibration draw windows with this many characters, evenly on a log scale.
-_WINDOW_LENGTHS = (4, 256)
+# Windows have from so many to so many characters, evenly on a log scale. Those for calibration
+# reach whole texts, since a short one may lie inside boilerplate of another language.
+_TRAINING_LENGTHS, _CALIBRATION_LENGTHS = (4, 256), (4, 8192)
 _BATCH_WINDOWS = 32
 _STRETCH_SYMBOLS = 1 << 16
-_CALIBRATION_WINDOWS = 4_000
+_CALIBRATION_WINDOWS = 3_000
 _EMBEDDING_RATE, _SOFTMAX_RATE = 20.0, 0.01
 
 
@@ -74,8 +75,8 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, its calibrated probability `score`, and `rejected` to every row.
 
-    A text is rejected if its score is too low for the precision asked for in training, or if
-    too few of its subwords were ever seen, as in an unknown script; it keeps its best guess.
+    A text is rejected if its score is below the model's `least_score`, or if far fewer of its
+    subwords were ever seen than is usual, as in an unknown script; it keeps its best guess.
     A text that is null or has no letter is `und` with score 0 and rejected, as is every text
     under a model that learned nothing. Ties go to the first language in alphabetical order.
     Texts of any length are read whole, repeated rows stay, an empty table gives an empty one,
@@ -92,14 +93,14 @@ def train_language_model(
     sample_per_language: int = 500,
     sample_bytes: int = 16 << 20,
     steps_per_language: int = 150,
-    precision: float = 0.98,
+    least_score: float = 0.5,
 ) -> LanguageModel:
     """Learn every language that occurs, each from at most `sample_per_language` distinct texts.
 
     A language's sample also ends with the text that uses up its equal share of `sample_bytes`.
     Rows without a language or a letter are passed over. A fifth of the sample is kept out of
-    training to calibrate the scores, and to set the least score at which the accepted windows
-    of text are right with the given `precision`. The same rows always give the same model.
+    training to calibrate the scores, so that an accepted answer is right with a probability of
+    `least_score` at least. The same rows always give the same model.
     """
     labelled = docs.select(
         column(language_column).cast("string").alias("lang"), column(text_column).alias("text")
@@ -115,7 +116,7 @@ def train_language_model(
     embeddings, softmax = _descend(windows, steps_per_language * len(languages))
     sizes = np.array([counts[language] for language in languages])
     model = LanguageModel(languages, embeddings, softmax, np.log(sizes / sizes.sum()))
-    return _calibrate(model, windows, precision)
+    return replace(_calibrate(model, windows), least_score=least_score)
 
 
 def _sample(
@@ -195,11 +196,13 @@ class _Windows:
         self.training = [np.delete(texts, np.s_[4::5]) for texts in of_language]
         self.calibration = [texts[4::5] if len(texts) > 4 else texts for texts in of_language]
 
-    def draw(self, pools: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def draw(
+        self, pools: list[np.ndarray], labels: np.ndarray, between: tuple[int, int]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The subwords and lengths of one window from each label's pool of texts."""
         picks = self.random.integers([len(pools[label]) for label in labels])
         texts = np.array([pools[label][pick] for label, pick in zip(labels, picks)])
-        wanted = np.exp(self.random.uniform(*np.log(_WINDOW_LENGTHS), len(labels)))
+        wanted = np.exp(self.random.uniform(*np.log(between), len(labels)))
         lengths = np.minimum(wanted.astype(np.int64), self._lengths[texts])
         starts = self.random.integers(self._lengths[texts] - lengths + 1)
         drawn = [self._subwords[t][:, at : at + n] for t, at, n in zip(texts, starts, lengths)]
@@ -236,7 +239,7 @@ def _calibrated(
 ) -> np.ndarray:
     """Temperature scaling by length: the average over a longer text is surer evidence."""
     scale, power = sharpening
-    evidence = np.minimum(lengths / _WINDOW_LENGTHS[1], 1.0)
+    evidence = np.minimum(lengths, _CALIBRATION_LENGTHS[1]) / _TRAINING_LENGTHS[1]
     return _softmax(logits * (scale * evidence[:, None] ** power) + log_priors)
 
 
@@ -247,7 +250,7 @@ def _descend(windows: _Windows, steps: int) -> tuple[np.ndarray, np.ndarray]:
     softmax = windows.random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages))
     for decay in np.linspace(1, 0, steps, endpoint=False):
         labels = windows.random.integers(languages, size=_BATCH_WINDOWS)
-        subwords, lengths = windows.draw(windows.training, labels)
+        subwords, lengths = windows.draw(windows.training, labels, _TRAINING_LENGTHS)
         hidden = _averages(embeddings, subwords, lengths)
         errors = decay * (_softmax(hidden @ softmax) - np.eye(languages)[labels])
         per_window = errors @ softmax.T * (_EMBEDDING_RATE / _LONGEST_SUBWORD / lengths[:, None])
@@ -261,10 +264,10 @@ def _descend(windows: _Windows, steps: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([embeddings @ directions, windows.met_buckets()]).astype("f4"), softmax
 
 
-def _calibrate(model: LanguageModel, windows: _Windows, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, windows: _Windows) -> LanguageModel:
     priors = np.exp(model.log_priors)
     labels = windows.random.choice(len(priors), _CALIBRATION_WINDOWS, p=priors)
-    subwords, lengths = windows.draw(windows.calibration, labels)
+    subwords, lengths = windows.draw(windows.calibration, labels, _CALIBRATION_LENGTHS)
     means = _averages(model.embeddings, subwords, lengths)
     logits = means[:, :-1] @ model.softmax
 
@@ -274,13 +277,4 @@ def _calibrate(model: LanguageModel, windows: _Windows, precision: float) -> Lan
         return np.log(chances[np.arange(len(labels)), labels] + 1e-3).sum()
 
     sharpening = max(product(np.geomspace(0.25, 32, 15), np.linspace(0, 1, 5)), key=log_likelihood)
-    chances = _calibrated(logits, lengths, sharpening, model.log_priors)
-    surest_first = np.sort(chances.max(axis=1))[::-1]
-    expected_precision = np.cumsum(surest_first) / np.arange(1, len(labels) + 1)
-    least_score = surest_first[expected_precision >= precision].min(initial=precision)
-    return replace(
-        model,
-        sharpening=sharpening,
-        least_score=max(least_score, 0.5),
-        least_familiar=np.quantile(means[:, -1], 0.01) / 2,
-    )
+    return replace(model, sharpening=sharpening, least_familiar=np.quantile(means[:, -1], 0.01) / 2)

@@ -52,7 +52,8 @@ def test_scores_are_calibrated_where_languages_overlap(spark):
         return " ".join(map("".join, words))
 
     languages = ["north", "south"] * 1000
-    model = train_language_model(labelled(spark, [(x, text(x, 80)) for x in languages[:400]]))
+    training = labelled(spark, [(lang, text(lang, 80)) for lang in languages[:400]])
+    model = train_language_model(training, least_score=0.9)
     found = model.predict([text(lang, random.randint(1, 25)).encode() for lang in languages])
     guess, score, rejected = (values.to_numpy(zero_copy_only=False) for values in found.flatten())
     right = guess == languages
@@ -60,6 +61,15 @@ def test_scores_are_calibrated_where_languages_overlap(spark):
     assert 0.1 < rejected.mean() < 0.9 and right[~rejected].mean() > 0.95
 
 
+def test_boilerplate_in_another_language_gets_no_text_rejected(spark):
+    random, languages = Random(19), list(SYLLABLES) * 200
+    footer = prose(random, 40)
+    texts = [" ".join(prose(random, 80, lang) + footer * random.randrange(2)) for lang in languages]
+    model = train_language_model(labelled(spark, zip(languages[:300], texts)))
+    found = model.predict([text.encode() for text in texts[300:]]).to_pylist()
+    assert [(r["lang_pred"], r["rejected"]) for r in found] == [(x, False) for x in languages[300:]]
+
+
 def test_an_unknown_script_is_rejected_but_keeps_a_learned_language(model):
     (found,) = model.predict(["совсем другие буквы".encode()]).to_pylist()
     assert found["rejected"] and found["lang_pred"] in SYLLABLES
