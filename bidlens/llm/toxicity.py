@@ -85,7 +85,7 @@ def maximal_segments(scores: Sequence[float]) -> Iterator[tuple[int, int, float]
 
     Of segments with equal totals the shortest is taken.
     """
-    # Candidates with the running totals before and after them, and the nearest one that starts lower.
+    # Each candidate has the running totals at its two ends, and the nearest one that starts lower.
     found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for place, score in enumerate(scores):
@@ -144,8 +144,10 @@ def train_toxicity_model(
     count, toxic = labelled.selectExpr("count(*)", "count_if(toxic)").first()
     if not toxic:
         return ToxicityModel(Lexicon(), significance)
-    sample = labelled.where(chance(F.col("text")) < sample_rows / count)
+    drawn = labelled.where(chance(F.col("text")) < sample_rows / count)
     with batch_stages():
+        # The sample may be strewn thinly over a huge corpus, which is not to be scanned twice.
+        sample = staged(drawn.hint("rebalance"))
         model = ToxicityModel(learn_lexicon(sample, prior), significance)
         scan = text_function(docs.sparkSession, model.scan, _SCAN)
         scans = staged(sample.select("toxic", scan(F.col("text")).alias("scan")))
