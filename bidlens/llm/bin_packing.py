@@ -50,7 +50,7 @@ def reduce_by_dominance(counts: Mapping[int, int], capacity: int) -> tuple[list[
                 for size, times in used.items():
                     stock[size] -= count * times
                     if not stock[size]:
-                        lengths.remove(size)
+                        del lengths[bisect_left(lengths, size)]
         if len(fixed) == before:
             return fixed, +stock
 

@@ -38,9 +38,10 @@ def cut_into_pieces(
     have the four new names are replaced.
     """
     cut = partial(_cut, Encoder(tokenizer_file), capacity, end_id)
-    pieces = text_function(docs.sparkSession, cut, pa.list_(pa.binary()), PORTION_BYTES)
+    pieces_of = text_function(docs.sparkSession, cut, pa.list_(pa.binary()), PORTION_BYTES)
+    pieces = F.posexplode(pieces_of(column(text_column))).alias("piece", "ids")
     kept = columns_except(docs, [text_column, "piece", "start", "length", "ids"])
-    return docs.select(*kept, F.posexplode(pieces(column(text_column))).alias("piece", "ids")).select(
+    return docs.select(*kept, pieces).select(
         *kept,
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

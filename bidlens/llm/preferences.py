@@ -134,7 +134,8 @@ class _TurnEncoder:
         lengths = np.array([len(ids) // ID_BYTES for ids in stretches], np.int64)
         first_turns = offsets_of(conversations.value_lengths().to_numpy())
         offsets = offsets_of(lengths)[2 * first_turns].astype(np.int32)
-        ids, mask = np.frombuffer(b"".join(stretches), "<i4"), np.array(trained, bool).repeat(lengths)
+        ids = np.frombuffer(b"".join(stretches), "<i4")
+        mask = np.array(trained, bool).repeat(lengths)
         lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids, mask)]
         return pa.StructArray.from_arrays(lists, type=_ENCODED)
 

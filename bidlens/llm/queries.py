@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document repeat benchmark items, and a digest of those items."""
+    """Which words of each document repeat benchmark items, and a digest of those items."""
     leaks = find_leaks(_texts(spark, tables), read_corpus_table(spark, tables, "benchmark"))
     listed = "array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ',')"
     digests = named(
@@ -40,7 +40,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         items_sha256=f"sha2({listed}, 256)",
         contaminated="n_hit > 0",
     )
-    return leaks.select("doc_id", "n_words", "n_hit", *digests)
+    return leaks.select("doc_id", "n_words", "n_hit", *digests, "hit_spans")
 
 
 def archived_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -65,11 +65,11 @@ def archived_pages(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's probability of being toxic, the verdict, and its number of toxic passages."""
+    """Each document's probability of being toxic, the verdict, and its toxic passages."""
     model = stages.toxicity_model(spark, read_corpus_table(spark, tables, "documents"), tables)
-    verdict = named(predicted=f"int(score >= {stages.TOXIC_FROM}D)", n_passages="size(passages)")
+    predicted = (F.col("score") >= stages.TOXIC_FROM).cast("int").alias("predicted")
     scored = score_toxicity(_texts(spark, tables), model)
-    return scored.select("doc_id", held_out(), "score", *verdict)
+    return scored.select("doc_id", held_out(), "score", predicted, "passages")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -43,7 +43,7 @@ def hilbert_shards(
     the three new names are replaced.
     """
     if not 0 < len(dimensions) <= MOST_DIMENSIONS or not 0 < bits <= 10 or shards < 1:
-        raise ValueError(f"need 1 to {MOST_DIMENSIONS} dimensions, 1 to 10 bits and a shard or more")
+        raise ValueError(f"need 1 to {MOST_DIMENSIONS} dimensions, 1 to 10 bits and some shards")
     weight = column(weight_column).cast("long") if weight_column else F.lit(1)
     axes = {f"axis_{n}": column(name) for n, name in enumerate(dimensions)}
     own = rows.select(
@@ -162,19 +162,18 @@ def _quantile_cells(points: DataFrame, bits: int) -> list[Column]:
     apart = points.selectExpr(f"explode(sequence(0, {len(names) - 1})) AS axis", *names).selectExpr(
         "axis", *(f"if(axis = {axis}, {name}, NULL) AS {name}" for axis, name in enumerate(names))
     )
+    counted = apart.groupBy("axis", *names).count()
     with batch_stages():
-        ranked = with_running_totals(apart.groupBy("axis", *names).count(), ["axis"], names, ["count"])
+        ranked = with_running_totals(counted, ["axis"], names, ["count"])
         cell = F.expr(f"int((2 * count_before + count) * {1 << bits} DIV (2 * count_total))")
         lows = ranked.groupBy("axis", cell.alias("cell")).agg(*(F.min(x).alias(x) for x in names))
-        lows = lows.toArrow().sort_by("cell").to_pylist()
-    return [
-        _cell(field, {low["cell"]: low[field.name] for low in lows if low[field.name] is not None}, bits)
-        for field in points.schema
-    ]
+        lows = sorted(lows.collect(), key=lambda low: low["cell"])
+    return [_cell(field, lows, bits) for field in points.schema]
 
 
-def _cell(field: StructField, least_of_cell: dict, bits: int) -> Column:
+def _cell(field: StructField, lows: list[Row], bits: int) -> Column:
     """The last cell whose least value is not above the field's, by binary search; 0 for a null."""
+    least_of_cell = {low["cell"]: low[field.name] for low in lows if low[field.name] is not None}
     least = F.array(*map(F.lit, least_of_cell.values())).cast(ArrayType(field.dataType))
 
     def advance(passed: Column, step: Column) -> Column:

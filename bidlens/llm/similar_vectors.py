@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
@@ -114,7 +114,7 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     reach = math.floor((math.sqrt(2 - 2 * threshold) + _SLACK) * _SLABS_PER_UNIT) + 1
     line = Window.partitionBy("size").orderBy("slab")
 
-    def rows_up_to(slabs_ahead: int) -> F.Column:
+    def rows_up_to(slabs_ahead: int) -> Column:
         frame = line.rangeBetween(Window.unboundedPreceding, slabs_ahead)
         return F.coalesce(F.sum("count").over(frame), F.lit(0))
 
@@ -181,7 +181,8 @@ class _Comparison:
             for patch_columns in _patches(is_low)[i:] if one_block else _patches(~is_low):
                 rows, columns = self._within_bound(steps, patch_rows, patch_columns)
                 if len(rows):
-                    cosines = values[rows] @ values[columns].T / (norms[rows, None] * norms[columns])
+                    cosines = values[rows] @ values[columns].T
+                    cosines /= np.outer(norms[rows], norms[columns])
                     once = rows[:, None] < columns if one_block else True
                     yield rows, columns, (cosines >= self.threshold) & once
 

@@ -1,8 +1,8 @@
 """The stages that take a corpus from raw documents to packed training sequences.
 
 Each takes the session, the documents that are left and the folder of tables. The filters return
-the rows that they keep with all their columns, whatever those are called. A stage treats nulls,
-empty and long texts, repeated rows and an empty table as its operator says.
+the rows that they keep with all their columns, whatever those are called. In every stage,
+texts of any length are read whole and an empty table gives an empty one.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,30 +40,49 @@ def run_stages(spark: SparkSession, tables: str, stages: Sequence[tuple[str, Sta
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents whose toxicity is below `TOXIC_FROM`; without toxic labels, all of them."""
+    """The documents whose toxicity is below `TOXIC_FROM`; without toxic labels, all of them.
+
+    A null or empty text is no evidence of toxicity. A row without an id or label is judged but not
+    learned from, and repeated rows share their verdict.
+    """
     scored = score_toxicity(_wrapped(docs), toxicity_model(spark, docs, tables))
     return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that are surely in a language of the corpus; texts without a letter go."""
+    """The documents that are surely in a language of the corpus.
+
+    A text that is null, has no letter or is undecided between languages goes, and so does every
+    text if no row names a language. A row without a language is judged but not learned from, and
+    repeated rows share their verdict.
+    """
     identified = identify_languages(_wrapped(docs), language_model(docs))
     return identified.where("NOT rejected").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the least id of each group of exact and near copies."""
+    """The document with the least id of each group of exact and near copies.
+
+    Null and empty texts are one group. Of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that hold no ten consecutive words of a benchmark item."""
+    """The documents that hold no ten consecutive words of a benchmark item, nor a shorter item.
+
+    Null and empty texts stay, ids play no part, and repeated rows share their verdict.
+    """
     searched = find_leaks(_wrapped(docs), read_corpus_table(spark, tables, "benchmark"))
     return searched.where("n_hit = 0").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence."""
+    """Every piece of every document with its token ids and its place in a sequence.
+
+    A null or empty text is one piece of one id. Repeated rows and rows without an id are packed
+    like any other, and pieces of equal length take their places in the order of their ids.
+    """
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 

@@ -38,7 +38,7 @@ class Lexicon:
     typical: float = 0.0
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words that are not ordinary, with their own scores or those of their longest stems."""
+        """The words that are not ordinary, each with its own score or its longest stem's."""
         scores = np.zeros(len(words))
         for length in filter(self.entries.__contains__, (*_STEM_BYTES[::-1], WHOLE_WORD)):
             keys, values = self.entries[length]

@@ -172,4 +172,5 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     if algorithm not in _CHECKED_DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), base32.rstrip("="))

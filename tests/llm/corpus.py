@@ -35,7 +35,8 @@ TABLES = {
 
 def prose(random: Random, count: int, language: str = "aa") -> list[str]:
     """Words of an invented language."""
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
+    syllables = SYLLABLES[language]
+    return ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(count)]
 
 
 def with_insults(random: Random, text: list[str], count: int = 3) -> list[str]:
@@ -46,15 +47,16 @@ def with_insults(random: Random, text: list[str], count: int = 3) -> list[str]:
     return text
 
 
-def documents(spark, texts, partitions: int = 3):
+def documents(spark, texts):
     """Rows (doc_id, text), numbered from 0; a text may be given as a list of words."""
     joined = (" ".join(text) if isinstance(text, list) else text for text in texts)
-    return literal_rows(spark, enumerate(joined), "doc_id long, text string").repartition(partitions)
+    return literal_rows(spark, enumerate(joined), "doc_id long, text string").repartition(3)
 
 
 def with_clashes(rows, *replaced: str):
     """The rows with the `CLASHING` columns, and in upper case those that an operator replaces."""
-    return rows.select("*", *(F.lit("own").alias(x) for x in (*CLASHING, *map(str.upper, replaced))))
+    names = (*CLASHING, *map(str.upper, replaced))
+    return rows.select("*", *(F.lit("own").alias(name) for name in names))
 
 
 def assert_clashes_kept(rows: list[dict]) -> None:
@@ -90,8 +92,8 @@ def leaks(texts: list[str | None], items: list[tuple], window: int = 10) -> list
             owners.setdefault(tuple(own[start : start + window]), set()).add(item_id)
     found, lengths = [], set(map(len, owners))
     for own in map(words, texts):
-        spans = [range(at, at + n) for n in lengths for at in range(len(own) - n + 1)]
-        hits = {span: ids for span in spans if (ids := owners.get(tuple(own[span.start : span.stop])))}
+        spans = [(at, at + n) for n in lengths for at in range(len(own) - n + 1)]
+        hits = {range(a, b): ids for a, b in spans if (ids := owners.get(tuple(own[a:b])))}
         found.append((len(own), set().union(*hits), sorted(set().union(*hits.values()) - {None})))
     return found
 

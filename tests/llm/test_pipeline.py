@@ -1,5 +1,6 @@
-"""Each stage removes what was planted for it and nothing else. The corpus is made up for the test."""
+"""Each stage removes just what was planted for it in a corpus that is made up for the test."""
 
+from itertools import zip_longest
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from bidlens.llm.tables import read_corpus_table
 from tests.llm import corpus
 from tests.llm.corpus import SYLLABLES, in_order, prose, with_insults
 
-CLEAN, TOXIC = set(range(240)), set(range(240, 300))
+CLEAN, TOXIC = {*range(240), None}, set(range(240, 300))
 WITHOUT_LANGUAGE, COPIES, LEAKED, LONG = {300, 301, 302, 303}, {304, 305}, {306}, {307}
 EVERY_ID = CLEAN | TOXIC | WITHOUT_LANGUAGE | COPIES | LEAKED | LONG
 REMOVED_BY = {
@@ -29,10 +30,11 @@ def planted(tmp_path_factory) -> str:
     item = prose(random, 20)
     texts += [None, [], ["12", "+", "34"], ["совсем", "другие", "буквы"], texts[0], texts[1][:-2]]
     texts += [prose(random, 50) + item[5:15], prose(random, 30_000, "bb")]
-    docs = [(n, text if text is None else " ".join(text)) for n, text in enumerate(texts)]
+    joined = [text if text is None else " ".join(text) for text in texts]
+    docs = list(zip_longest(range(len(texts)), joined, languages))
     return corpus.write_tables(
         tmp_path_factory.mktemp("planted"),
-        documents=[(*doc, *languages[doc[0] :][:1]) for doc in [*docs, docs[2]]],
+        documents=[*docs, docs[2], (None, " ".join(prose(random, 80)))],
         labels=[(n, int(n in TOXIC)) for n in range(290)] + [(295, None), (999, 1)],
         benchmark=[(1, " ".join(item)), (2, None)],
     )
@@ -52,9 +54,10 @@ def test_a_stage_removes_its_own_cases_and_keeps_all_columns(spark, planted, nam
 
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, planted):
     pieces = in_order(corpus_pipeline.run(spark, planted))
-    assert [row["doc_id"] for row in pieces if row["piece"] == 0] == sorted(CLEAN | LONG)
+    assert [row["doc_id"] for row in pieces if row["piece"] == 0] == [*range(240), *LONG, None]
     assert all(row["offset"] + len(row["ids"]) // 4 <= 2048 for row in pieces)
 
 
 def test_every_stage_runs_on_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus.write_tables(tmp_path)).count() == 0
+    corpus_pipeline.main([corpus.write_tables(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).count() == 0

@@ -38,7 +38,8 @@ def test_prompt_and_completion_give_back_each_conversation(spark, path):
         return [(role, random.choice(["Yes.", "Yes. ", " né\n", ""])) for role in roles]
 
     sides = [(start + chat(), start + chat()) for start in (chat() for _ in range(150))]
-    for row, (chosen, rejected) in zip(in_order(format_preferences(pairs(spark, sides), path)), sides):
+    found = in_order(format_preferences(pairs(spark, sides), path))
+    for row, (chosen, rejected) in zip(found, sides, strict=True):
         shared = len(list(takewhile(lambda both: both[0] == both[1], zip(chosen, rejected))))
         parts = dict(prompt=chosen[:shared], chosen=chosen[shared:], rejected=rejected[shared:])
         answers = {p: "".join(t + END for r, t in parts[p] if r == "assistant") for p in parts}
@@ -77,7 +78,8 @@ def test_another_template(spark, path):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    rows = [(1, 1, "b", "x"), (1, 0, "a", None), (1, 1, "b", "x"), (1, None, "c", "y"), (1, 1, "a", "z")]
-    given = literal_rows(spark, [*rows, (None, 0, "a", "")], "id long, turn int, role string, text string")
+    rows = [(1, 1, "b", "x"), (1, 0, "a", None), (1, 1, "b", "x"), (1, None, "c", "y")]
+    rows += [(1, 1, "a", "z"), (None, 0, "a", "")]
+    given = literal_rows(spark, rows, "id long, turn int, role string, text string")
     (found,) = gather_turns(given, ["id"]).collect()
     assert list(map(tuple, found.turns)) == [("c", "y"), ("a", None), ("a", "z"), ("b", "x")]

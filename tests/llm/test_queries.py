@@ -29,13 +29,14 @@ def docs(sample_tables) -> list[dict]:
 
 def token_ids(docs: list[dict], name: str) -> list[list[int]]:
     library = Tokenizer.from_file(tokenizer_path(name))
-    return [x.ids for x in library.encode_batch([d["text"] for d in docs], add_special_tokens=False)]
+    return [library.encode(doc["text"], add_special_tokens=False).ids for doc in docs]
 
 
 def test_languages_of_held_out_documents(spark, sample_tables, docs):
     found = in_order(queries.document_languages(spark, sample_tables))
-    assert [r["held_out"] for r in found] == [zlib.crc32(b"%d" % d["doc_id"]) % 4 == 2 for d in docs]
-    assert np.mean([r["lang_pred"] == d["lang"] for r, d in zip(found, docs) if r["held_out"]]) > 0.99
+    held_out = [zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2 for doc in docs]
+    right = np.array([row["lang_pred"] == doc["lang"] for row, doc in zip(found, docs)])
+    assert [row["held_out"] for row in found] == held_out and right[held_out].mean() > 0.99
     assert np.mean([row["rejected"] for row in found]) < 0.01
 
 
@@ -54,6 +55,7 @@ def test_leaks(spark, sample_tables, docs):
     expected = corpus.leaks([doc["text"] for doc in docs], items)
     for row, (count, hit, ids) in zip(found, expected, strict=True):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        assert hit == {n for span in row.pop("hit_spans") for n in range(*span.values())}
         assert list(row.values())[1:] == [count, len(hit), len(ids), digest, bool(hit)]
     assert any(row["contaminated"] for row in found)
 
@@ -62,12 +64,14 @@ def test_archived_pages(spark, sample_tables, tmp_path):
     rows = [tuple(page.values()) for page in table_rows(sample_tables, "pages")]
     rows += [(-1 - page_id, url, html) for page_id, url, html in rows[::3]]
     last = {html: page_id for page_id, _, html in sorted(rows)}
-    found = in_order(queries.archived_pages(spark, corpus.write_tables(tmp_path, pages=rows)), "page_id")
+    tables = corpus.write_tables(tmp_path, pages=rows)
+    found = in_order(queries.archived_pages(spark, tables), "page_id")
     for row, (page_id, _, html) in zip(found, sorted(rows), strict=True):
         payload = html.encode()
         revisit = len(payload) >= 1000 and page_id != last[html]
         kind = ["revisit", last[html]] if revisit else ["response", None]
-        assert list(row.values()) == [page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind]
+        digest = hashlib.sha1(payload).hexdigest()
+        assert list(row.values()) == [page_id, len(payload), digest, *kind]
 
 
 def test_near_duplicate_documents(spark, sample_tables, docs):
@@ -94,7 +98,8 @@ def test_packed_documents(spark, sample_tables, docs):
 def test_document_shards(spark, sample_tables, docs):
     found = in_order(queries.document_shards(spark, sample_tables))
     texts = [doc["text"].encode() for doc in docs]
-    assert [(r["size"], r["text_crc32"]) for r in found] == [(len(t) + 8, zlib.crc32(t)) for t in texts]
+    assert [row["size"] for row in found] == [len(text) + 8 for text in texts]
+    assert [row["text_crc32"] for row in found] == list(map(zlib.crc32, texts))
     sizes = Counter(row["shard"] for row in found)
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert len({row["shard"] for row, doc in zip(found, docs) if doc["lang"] == "fr"}) <= 16

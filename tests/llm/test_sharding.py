@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, in_order
 
 def assert_even_runs(rows: list[dict], shards: int) -> None:
     sizes = Counter(row["shard"] for row in rows)
-    assert {sizes[shard] for shard in range(shards)} <= {len(rows) // shards, len(rows) // shards + 1}
+    assert {sizes[shard] - len(rows) // shards for shard in range(shards)} <= {0, 1}
     places = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
     assert [(row["shard"], row["slot"]) for row in rows] == places
     assert all(a["curve_index"] <= b["curve_index"] for a, b in pairwise(rows))
@@ -35,7 +35,8 @@ def test_the_curve_visits_every_cell_by_single_steps_and_cube_by_cube(spark, cou
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path, scattered):
-    grid = spark.range(4096).selectExpr("id", "pow(id % 64, 3) AS x", "printf('%02d', id DIV 64) AS y")
+    uneven = ("pow(id % 64, 3) AS x", "printf('%02d', id DIV 64) AS y")
+    grid = spark.range(4096).selectExpr("id", *uneven)
     sharding.write_shards(hilbert_shards(grid, ["x", "y"], 16, ["id"]), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_even_runs(in_order(stored, "shard", "slot"), 16)
@@ -64,7 +65,7 @@ def test_runs_of_near_equal_weight(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     numbers = [None, float("nan"), float("inf"), -0.0, 0.0, 0.0, -1.5, 1e300, None]
-    rows = [(n or None, text, x, date(2025, 1, 1 + n), None) for n, (text, x) in enumerate(zip(ODD_TEXTS, numbers))]
+    rows = [(n or None, ODD_TEXTS[n], x, date(2025, 1, 1 + n), None) for n, x in enumerate(numbers)]
     schema = "doc_id long, text string, `x.y` double, day date, nothing string"
     docs = corpus.with_clashes(literal_rows(spark, rows * 2, schema), *sharding.SHARD_COLUMNS)
     sharded = hilbert_shards(docs, ["x.y", "day", "nothing", "row"], 24, ["doc_id"])

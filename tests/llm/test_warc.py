@@ -88,9 +88,11 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, monkeypatch, compress, bro
     archives = warc.write_archives(given_pages, str(tmp_path / "a b"), compress=compress)
     entries = warc.read_archives(archives.union(archives))
     assert warc.quarantined_gaps(entries).count() == 0
-    found = in_order(warc.resolve_revisits(corpus.with_clashes(warc.intact_records(entries))), "path")
+    records = corpus.with_clashes(warc.intact_records(entries))
+    found = in_order(warc.resolve_revisits(records), "path")
     corpus.assert_clashes_kept(found)
-    assert sorted((int(r["page_id"]), r["payload"], r["record_type"], r["refers_to"]) for r in found) == [
+    read_back = [(int(r["page_id"]), r["payload"], r["record_type"], r["refers_to"]) for r in found]
+    assert sorted(read_back) == [
         (n, (html or "").encode(), *(("revisit", "2") if n < 2 else ("response", None)))
         for n, _, html in sorted(rows, key=lambda row: row[0])
     ]
