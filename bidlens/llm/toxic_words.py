@@ -24,8 +24,11 @@ _STEM_BYTES = (6, 5, 4)
 # A toxic word is this many times as common in toxic text, and is more than one text's topic.
 _LEAST_RATIO, _LEAST_TEXTS = 8.0, 2
 _CLASSES = ("toxic", "clean")
-# Per word and class: its occurrences, and 64-bit sketches of their surroundings and their texts.
-_MERGES = {"uses": F.sum, "contexts": F.bit_or, "texts": F.bit_or}
+# Per word and class: its occurrences, and 64-bit sketches of their texts and their neighbours. Each
+# sketch of neighbours sees one in so many of them, and takes over when the one before is full.
+_CONTEXT_SKETCHES = {f"contexts_{one_in}": one_in for one_in in (1, 16, 256, 4096)}
+_FULL_BITS = 61
+_MERGES = {"uses": F.sum} | dict.fromkeys(["texts", *_CONTEXT_SKETCHES], F.bit_or)
 _PORTION_BYTES = 1 << 22
 
 
@@ -65,19 +68,18 @@ def learn_lexicon(labelled: DataFrame, prior: float) -> Lexicon:
     tallies = texts.mapInArrow(_tally, schema).withColumns(
         {f"{c}_{x}": F.col(x) * side.cast("long") for c, side in sides.items() for x in _MERGES}
     )
-    counts, sizes = staged_with(
-        _merged(tallies), words="count(*)", **{c: f"coalesce(sum({c}_uses), 0)" for c in _CLASSES}
-    )
+    totals = {side: f"sum(ceil({side}))" for side in _CLASSES}
+    counts, sizes = staged_with(_merged(tallies), words="count(*)", **totals)
     vocabulary = sizes.pop("words")
     if not all(sizes.values()):
         return Lexicon()
 
     share = sizes["toxic"] / sum(sizes.values())
-    rates = {c: _distinct_uses(c) / sizes[c] + prior / sum(sizes.values()) for c in _CLASSES}
+    rates = {c: F.col(c) / sizes[c] + prior / sum(sizes.values()) for c in _CLASSES}
     # Among n neutral words, chance alone lifts none above a G statistic of about 2 ln n.
     is_toxic = (
         (rates["toxic"] >= _LEAST_RATIO * rates["clean"])
-        & (_g_statistic(share) >= 2 * math.log(vocabulary))
+        & (_g_statistic(*map(F.col, _CLASSES), share) >= 2 * math.log(vocabulary))
         & (F.bit_count("toxic_texts") >= _LEAST_TEXTS)
     )
     chosen = []
@@ -117,12 +119,12 @@ def _tally_words(words: Words, toxic: bool) -> pa.RecordBatch:
     contexts[1:] += words.hashes[:-1] * same_text
     contexts[:-1] += words.hashes[1:] * same_text * GOLDEN
     order = np.argsort(words.hashes)
-    keys = words.hashes[order]
+    keys, contexts = words.hashes[order], mix(contexts[order] + GOLDEN)
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
 
-    def sketch(values: np.ndarray) -> np.ndarray:
-        bits = np.uint64(1) << (mix(values) >> np.uint64(58))
-        return np.bitwise_or.reduceat(bits[order], first).view(np.int64)
+    def sketch(hashes: np.ndarray, one_in: int = 1) -> np.ndarray:
+        bits = (hashes & np.uint64(one_in - 1) == 0).astype(np.uint64) << (hashes >> np.uint64(58))
+        return np.bitwise_or.reduceat(bits, first).view(np.int64)
 
     return pa.record_batch(
         {
@@ -130,26 +132,31 @@ def _tally_words(words: Words, toxic: bool) -> pa.RecordBatch:
             "head": words.heads[order[first]].view(np.int64),
             "toxic": np.full(len(first), toxic),
             "uses": np.diff(first, append=len(words)),
-            "contexts": sketch(contexts),
-            "texts": sketch(run_sums(words.hashes, words.first)[text]),
+            "texts": sketch(mix(run_sums(words.hashes, words.first))[text[order]]),
+            **{name: sketch(contexts, one_in) for name, one_in in _CONTEXT_SKETCHES.items()},
         }
     )
 
 
 def _merged(counts: DataFrame) -> DataFrame:
+    """One row per key, which also has its distinct uses in each class under the class's name."""
     merges = {f"{c}_{x}": merge(f"{c}_{x}") for c in _CLASSES for x, merge in _MERGES.items()}
-    return counts.groupBy("key", "head").agg(*named(**merges))
+    distinct = {side: _distinct_uses(side) for side in _CLASSES}
+    return counts.groupBy("key", "head").agg(*named(**merges)).select("*", *named(**distinct))
 
 
-def _distinct_uses(side: str) -> Column:
-    """A word's distinct contexts by linear counting; all its uses once the sketch is full."""
-    free = 1 - F.bit_count(f"{side}_contexts") / 64
-    return F.least(F.col(f"{side}_uses"), -64 * F.log(free))
+def _distinct_uses(side: str) -> str:
+    """SQL for a word's distinct pairs of neighbours, by linear counting on the finest sketch."""
+    estimates = [
+        f"if(bit_count({side}_{name}) < {_FULL_BITS},"
+        f" {-64 * one_in} * ln(1 - bit_count({side}_{name}) / 64), NULL)"
+        for name, one_in in _CONTEXT_SKETCHES.items()
+    ]
+    return f"least({side}_uses, coalesce({', '.join(estimates)}))"
 
 
-def _g_statistic(toxic_share: float) -> Column:
+def _g_statistic(toxic: Column, clean: Column, toxic_share: float) -> Column:
     """Twice the log-likelihood ratio against a word that is equally common in both classes."""
-    toxic, clean = map(_distinct_uses, _CLASSES)
     terms = [
         F.when(seen > 0, seen * F.log(seen / (share * (toxic + clean)))).otherwise(0.0)
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))

@@ -133,10 +133,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn word scores and their calibration from about `sample_rows` labelled texts at most.
 
-    Labels are 0 and 1 or booleans, and rows without one are passed over. The sample stays on the
-    cluster. `prior` is the weight of the Dirichlet prior, in occurrences per word. A passage is
-    significant if clean text of the same length is expected to have at most `significance`
-    segments that score as high.
+    Labels are 0 and 1 or booleans, rows without one are passed over, and equal rows count once. The
+    sample stays on the cluster. `prior` is the weight of the Dirichlet prior, in occurrences per
+    word. A passage is significant if clean text of the same length is expected to have at most
+    `significance` segments that score as high.
     """
     labelled = docs.select(
         column(text_column).alias("text"), column(label_column).cast("boolean").alias("toxic")
@@ -147,7 +147,7 @@ def train_toxicity_model(
     drawn = labelled.where(chance(F.col("text")) < sample_rows / count)
     with batch_stages():
         # The sample may be strewn thinly over a huge corpus, which is not to be scanned twice.
-        sample = staged(drawn.hint("rebalance"))
+        sample = staged(drawn.distinct())
         model = ToxicityModel(learn_lexicon(sample, prior), significance)
         scan = text_function(docs.sparkSession, model.scan, _SCAN)
         scans = staged(sample.select("toxic", scan(F.col("text")).alias("scan")))

@@ -75,6 +75,16 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(model):
     assert marked.tolist() == [5, 6, 7] and min(scores) > 3 > 0 > model.lexicon.ordinary
 
 
+def test_a_toxic_group_with_a_third_of_all_rows_leaves_common_words_ordinary(spark):
+    random, vocabulary = Random(20), [f"word{n:03d}" for n in range(200)]
+    rows = [(random.choices(vocabulary, k=150), 0) for _ in range(1500)]
+    rows += [(with_insults(random, random.choices(vocabulary, k=150)), 1) for _ in range(700)]
+    rows += [([*vocabulary[:5] * 30, INSULTS[0], str(n)], 1) for n in range(1100)]
+    lexicon = train_toxicity_model(labelled(spark, rows)).lexicon
+    marked, _ = lexicon.look_up(Words([" ".join([*INSULTS, *vocabulary]).encode()]))
+    assert marked.tolist() == [0, 1, 2]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = corpus.with_clashes(documents(spark, [*ODD_TEXTS, list(INSULTS) * 20_000]), "score")
     found = in_order(score_toxicity(docs.union(docs), model))
@@ -87,6 +97,6 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [0], [1], [0, 0, 0, 1]])
 def test_with_next_to_no_labels_every_text_gets_their_rate(spark, labels):
-    model = train_toxicity_model(labelled(spark, [(["kalo"], toxic) for toxic in labels]))
+    model = train_toxicity_model(labelled(spark, [([str(n)], x) for n, x in enumerate(labels)]))
     score = score_toxicity(documents(spark, ["kalo"]), model).first().score
     assert math.isclose(score, sum(labels) / max(len(labels), 1), abs_tol=0.05)
