@@ -7,6 +7,9 @@ compared in tiles of bounded size, each of which returns a spanning forest and n
    twice, and it joins up nearly all of a group of near copies, however large.
 2. A bucket whose members are now in one class needs nothing more. In any other, the members
    outside its heaviest class are compared with all members, so no candidate link is lost.
+
+A passage or template that many texts share fills buckets with texts that are no duplicates. Before
+the second step, such a crowded bucket loses the texts that provably match none of its members.
 """
 
 from collections.abc import Sequence
@@ -19,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
-from bidlens.llm.arrays import cut_bytes
 from bidlens.llm.bag_minhash import Bags, band_keys, signatures, similarities
 from bidlens.llm.components import component_labels, merge_labels
 from bidlens.llm.frames import column, look_up, text_function, with_fields
 from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.staging import release, staged, staged_alone, staged_with
 
-_SIGNED = pa.struct({"digest": pa.binary(), "weight": pa.int64(), "buckets": pa.list_(pa.int64())})
+_SIGNED = pa.struct({"digest": pa.binary(), "size": pa.int64(), "buckets": pa.list_(pa.int64())})
+# From this many members, counting their shingles once costs less than moving their bags per band.
+_CROWDED_FROM = 16
 
 
 @dataclass(frozen=True)
@@ -46,23 +50,22 @@ class Likeness:
     block_shingles: int = 1 << 19
 
     def sign(self, texts: Sequence[bytes]) -> pa.StructArray:
-        """Each text's bag as a digest, the room that it takes in a block, and its buckets."""
+        """Each text's bag as a digest, its size, and its buckets."""
         bags = Bags(texts, self.shingle_words)
         digests = pa.array([blake2b(bag, digest_size=16).digest() for bag in bags], pa.binary())
-        weights = np.maximum(bags.sizes, self.block_shingles // self.block_texts)
         keys = band_keys(signatures(bags, self.bands * self.band_rows), self.bands).ravel()
         offsets = np.arange(0, len(keys) + 1, self.bands, np.int32)
-        columns = [digests, weights, pa.ListArray.from_arrays(offsets, keys)]
+        columns = [digests, bags.sizes, pa.ListArray.from_arrays(offsets, keys)]
         return pa.StructArray.from_arrays(columns, type=_SIGNED)
 
-    def pack(self, texts: Sequence[bytes]) -> pa.BinaryArray:
-        """Each text's bag as bytes."""
+    def shingle(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """Each text's bag."""
         bags = Bags(texts, self.shingle_words)
-        return cut_bytes(bags.shingles, bags.offsets * bags.shingles.itemsize).cast(pa.binary())
+        return pa.ListArray.from_arrays(bags.offsets.astype(np.int32), bags.shingles.view(np.int64))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Links (a, b) that span the labels of rows (label, bag) as all similar pairs would."""
-        bags = [np.frombuffer(bag, np.uint64) for bag in tile["bag"].to_pylist()]
+        bags = [bag.values.to_numpy().view(np.uint64) for bag in tile["bag"]]
         one, other = np.nonzero(similarities(bags) >= self.threshold)
         labels = tile["label"].combine_chunks().dictionary_encode()
         numbers, unmerged = labels.indices.to_numpy(), np.arange(len(labels.dictionary))
@@ -125,13 +128,12 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sign = text_function(texts.sparkSession, likeness.sign, _SIGNED, portion_bytes=1 << 17)
     signed = staged(with_fields(texts, sign(F.col("text"))).drop("text"))
     nodes = staged(first_per_key(signed, ["digest"], ["id"]))
-    entries = nodes.selectExpr("explode(buckets) AS bucket", "id", "weight")
-    shared = entries.groupBy("bucket").agg(*named(home="min(id)", size="count(*)"))
-    members = staged(skew_join(entries, shared.where("size > 1").drop("size"), ["bucket"]))
-
+    members = staged(_shared_buckets(nodes, likeness))
     bags = _candidate_bags(texts, members, likeness)
     labels = component_labels(_links(_home_tiles(bags, likeness), likeness))
-    late_links = _links(_unsettled_tiles(members, labels, bags, likeness), likeness)
+
+    rivals = _without_outsiders(members, bags, likeness)
+    late_links = _links(_unsettled_tiles(rivals, labels, bags, likeness), likeness)
     labels = component_labels(late_links.union(labels))
     release(bags, members)
 
@@ -141,13 +143,51 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return classed.groupBy("id").agg(*named(class_id="min(class_id)"))
 
 
+def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """(bucket, id, weight, home, shortest) for the buckets that have more than one node.
+
+    `weight` is the room that the node takes in a block and `home` the bucket's least id. `shortest`
+    is the size of its smallest bag if it is crowded, and otherwise null.
+    """
+    weight = f"greatest(size, {likeness.block_shingles // likeness.block_texts}) AS weight"
+    entries = nodes.selectExpr("explode(buckets) AS bucket", "id", "size", weight)
+    shortest = f"if(count(*) >= {_CROWDED_FROM}, min(size), NULL)"
+    buckets = entries.groupBy("bucket").agg(*named(home="min(id)", shortest=shortest, n="count(*)"))
+    return skew_join(entries, buckets.where("n > 1"), ["bucket"]).drop("size", "n")
+
+
 def _candidate_bags(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    """(id, home, weight, bag) for the nodes that share a bucket; no other text is shingled again."""
-    homes = members.groupBy("id").agg(*named(home="min(home)", weight="max(weight)"))
-    homes, found = staged_with(homes, count="count(*)")
+    """The numbered bags of the nodes that share a bucket; no other text is shingled again."""
+    figures = named(home="min(home)", weight="max(weight)", shortest="min(shortest)")
+    homes, found = staged_with(members.groupBy("id").agg(*figures), count="count(*)")
     candidates = look_up(texts, homes, found["count"], ["id"], "inner")
-    bag = text_function(texts.sparkSession, likeness.pack, pa.binary())(F.col("text"))
-    return staged(candidates.select("id", "home", "weight", bag.alias("bag")))
+    shingle = text_function(texts.sparkSession, likeness.shingle, pa.list_(pa.int64()))
+    added = named(bag=shingle(F.col("text")), number=F.monotonically_increasing_id())
+    return staged(candidates.select(*homes.columns, *added))
+
+
+def _without_outsiders(members: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take from crowded buckets the texts that cannot reach the threshold with any other there.
+
+    Shingles that no other text of a crowded bucket has are missing from every overlap, and they add
+    to every union with a bag, which is at least `shortest` in size.
+    """
+    crowded = "shortest IS NOT NULL"
+    holders = named(number="min(number)", last="max(number)", uses="count(*)")
+    own = (
+        bags.where(crowded)
+        .selectExpr("number", "explode(bag) AS shingle")
+        .groupBy("shingle")
+        .agg(*holders)
+        .where("number = last")
+        .groupBy("number")
+        .agg(*named(own="sum(uses)"))
+    )
+    sizes = bags.where(crowded).selectExpr("id", "number", "shortest", "size(bag) AS size")
+    at_best = F.expr("coalesce((size - own) / (own + greatest(shortest, size - own)), 1)")
+    viable = sizes.join(own, "number", "left").where(at_best >= likeness.threshold)
+    staying = members.where(crowded).join(viable, "id", "left_semi")
+    return staying.unionByName(members.where(f"NOT {crowded}"))
 
 
 def _home_tiles(bags: DataFrame, likeness: Likeness) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bidlens.functions.columns import literal_rows
-from bidlens.llm import frames
+from bidlens.llm import frames, near_duplicates
 from bidlens.llm.bag_minhash import Bags, signatures, similarities
 from bidlens.llm.components import component_labels
 from bidlens.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
@@ -55,7 +55,9 @@ def test_the_verified_similarity_is_exact(texts):
 
 
 @pytest.mark.parametrize(("block_texts", "broadcast_rows"), [(512, 1000), (4, -1)])
-def test_classes_equal_those_of_all_pairs(spark, scattered, monkeypatch, block_texts, broadcast_rows):
+def test_classes_equal_those_of_all_pairs(
+    spark, scattered, monkeypatch, block_texts, broadcast_rows
+):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     random = Random(10)
     hot, loose, chain, passage = (prose(random, 100) for _ in range(4))
@@ -68,8 +70,24 @@ def test_classes_equal_those_of_all_pairs(spark, scattered, monkeypatch, block_t
     random.shuffle(texts)
     docs = corpus.with_clashes(documents(spark, texts), "class_id", "kept")
     found = in_order(near_duplicate_classes(docs, likeness=Likeness(block_texts=block_texts)))
-    expected = corpus.duplicate_classes(texts)
-    assert found == [dict(doc_id=n, class_id=first, kept=n == first) for n, first in enumerate(expected)]
+    expected = enumerate(corpus.duplicate_classes(texts))
+    assert found == [dict(doc_id=n, class_id=first, kept=n == first) for n, first in expected]
+
+
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    random, moved, links = Random(18), [], near_duplicates._links
+
+    def counting(tiles, likeness):
+        moved.append(tiles.count())
+        return links(tiles, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    template = prose(random, 90)
+    texts = [template + prose(random, 18) for _ in range(2000)]
+    docs = documents(spark, [*texts, texts[7][:-1], texts[9] + ["more"]])
+    found = near_duplicate_classes(docs, likeness=Likeness(block_texts=16)).where("NOT kept")
+    assert sorted(row[:2] for row in found.collect()) == [(2000, 7), (2001, 9)]
+    assert sum(moved) < 3 * len(texts)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
