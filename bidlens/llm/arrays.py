@@ -68,6 +68,12 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def return_unused_memory() -> None:
+    """Workers are reused, and each allocator would hold on to the most that any task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class Words:
     """The words of some UTF-8 texts, numbered through all of them.
 

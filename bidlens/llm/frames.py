@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from bidlens.llm.arrays import portions
+from bidlens.functions.columns import quoted
+from bidlens.llm.arrays import portions, return_unused_memory
 from bidlens.scale.joins import skew_join
 
 # Narrow rows up to this number are broadcast: some tens of megabytes.
@@ -28,7 +29,7 @@ _applications_with_package: set[str] = set()
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    return F.col(quoted(name))
 
 
 def columns_except(rows: DataFrame, replaced: Iterable[str]) -> list[Column]:
@@ -79,9 +80,7 @@ def text_function(
     on_workers = share(spark, compute)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Workers are reused, and each allocator would hold on to the most that any task needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        return_unused_memory()
         for texts in batches:
             for part in portions(texts, portion_bytes):
                 yield on_workers.value(texts[part].fill_null(b"").to_pylist())

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from bidlens.llm.arrays import cut_bytes
 
 ID_BYTES = 4
-PORTION_BYTES = 1 << 22
-_REMEMBERED_WORDS = 750_000
+PORTION_BYTES = 1 << 21
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its words, one by one, takes no notice of spacing.
 _SPACING_PROBE = " One two,  three's\n\n4\t(five) é\r\n\v\f六 . "

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
-from bidlens.llm.arrays import GOLDEN, Words, mix, owners, portions, run_sums
+from bidlens.llm.arrays import GOLDEN, Words, mix, owners, portions, return_unused_memory, run_sums
 from bidlens.llm.frames import ship_package
 from bidlens.scale.staging import staged_with
 
@@ -29,7 +29,7 @@ _CLASSES = ("toxic", "clean")
 _CONTEXT_SKETCHES = {f"contexts_{one_in}": one_in for one_in in (1, 16, 256, 4096)}
 _FULL_BITS = 61
 _MERGES = {"uses": F.sum} | dict.fromkeys(["texts", *_CONTEXT_SKETCHES], F.bit_or)
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,7 @@ def _lexicon(key: np.ndarray, length: np.ndarray, toxic: np.ndarray, clean: np.n
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return_unused_memory()
     for batch in batches:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for toxic in (True, False):
