@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from py4j.protocol import Py4JJavaError
+
 from bidlens.sources.files import OwnFolder
 
 
@@ -14,11 +16,19 @@ def rows_read(spark):
     context, group = spark.sparkContext, uuid.uuid4().hex
     tracker, core = context.statusTracker(), context._jsc.sc()
 
+    def of_stage(stage: int) -> int:
+        try:
+            return core.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # A long session forgets the stages that were skipped first; they read nothing.
+            if "No stage with id" in str(error):
+                return 0
+            raise
+
     def total() -> int:
         core.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        return sum(map(of_stage, {stage for job in jobs for stage in job.stageIds}))
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
