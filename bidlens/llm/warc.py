@@ -1,11 +1,11 @@
 """Write pages to WARC archives, and read archives back even where they are damaged.
 
 Tasks stream the files through Arrow's file systems (local, HDFS, S3, GCS, Azure), so no archive
-has to fit in memory.
+has to fit in memory, and a very large one is shared among tasks.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -28,7 +28,9 @@ from bidlens.llm.warc_format import (
     Record,
     labelled_sha1,
     record_bytes,
+    safe_cuts,
     salvage,
+    trial_read,
 )
 from bidlens.scale.joins import first_per_key, skew_join
 from bidlens.scale.staging import shuffle_partitions, staged, staged_with
@@ -52,6 +54,8 @@ ENTRIES = pa.schema(
     | {"payload": pa.binary()}
 )
 _MANIFEST = pa.schema({"path": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
+_RANGES = pa.schema({"path": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_TRIALS = pa.schema({"path": pa.string()} | dict.fromkeys(["end", "first", "left_off"], pa.int64()))
 _BATCH_BYTES = 1 << 22
 
 
@@ -104,7 +108,9 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).selectExpr("_metadata.file_path AS path")
 
 
-def read_archives(archives: DataFrame, largest_record: int = 1 << 28) -> DataFrame:
+def read_archives(
+    archives: DataFrame, largest_record: int = 1 << 28, range_bytes: int = 1 << 31
+) -> DataFrame:
     """A row of `ENTRIES` for every intact record and every quarantined gap of each `path`.
 
     Files may be plain, one gzip member per record, or a mix. A record is checked for its gzip
@@ -113,14 +119,24 @@ def read_archives(archives: DataFrame, largest_record: int = 1 << 28) -> DataFra
     only `path`, `offset`, `length` and the `damage`. A record or member of over `largest_record`
     bytes is logged in the same way. `payload` is the block without its HTTP header.
 
+    A file of over `range_bytes` is read in ranges of about that size, side by side, and gives the
+    same rows as if read whole. Finding the cuts takes a further pass over that file, so the default
+    leaves archives of the customary gigabyte uncut.
+
     Absent fields are null. An empty file or a null path gives no rows, a path given twice is
     read once, and other columns are ignored.
     """
-    spark = archives.sparkSession
-    ship_package(spark)
-    paths = archives.select("path").dropna().repartition(shuffle_partitions(spark), "path")
-    read = partial(_read_archives, largest_record)
-    return paths.distinct().mapInArrow(read, from_arrow_schema(ENTRIES))
+    ship_package(archives.sparkSession)
+    paths = _dealt(archives.select("path").dropna()).distinct()
+    large = f"end > {range_bytes}"
+    ranges, found = staged_with(
+        paths.mapInArrow(_whole_files, from_arrow_schema(_RANGES)), large=f"count_if({large})"
+    )
+    if found["large"]:
+        parts = _cut_files(ranges.where(large), largest_record, range_bytes)
+        ranges = ranges.where(f"NOT {large}").union(parts)
+    read = partial(_read_ranges, largest_record)
+    return _dealt(ranges).mapInArrow(read, from_arrow_schema(ENTRIES))
 
 
 def intact_records(entries: DataFrame) -> DataFrame:
@@ -201,12 +217,43 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
     return record_bytes(fields, http % page["size"] + END_OF_HEADER + page["payload"], compress)
 
 
-def _read_archives(largest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        system, name = _opened(path)
-        with system.open_input_file(name) as file:
+def _dealt(work: DataFrame) -> DataFrame:
+    """Spread rows that each stand for a file's worth of work, which Spark would think tiny."""
+    return work.repartition(shuffle_partitions(work.sparkSession), *work.columns)
+
+
+def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (path,) in _rows(batches):
+        with _input_file(path) as file:
+            yield pa.record_batch([[path], [0], [file.size()]], _RANGES)
+
+
+def _cut_files(files: DataFrame, largest: int, range_bytes: int) -> DataFrame:
+    """Ranges that begin at records: even ones are tried side by side, then checked in order."""
+
+    def try_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, end in _rows(batches):
+            with _input_file(path) as file:
+                first, left_off = trial_read(file, largest, start, end)
+            yield pa.record_batch([[path], [end], [first], [left_off]], _TRIALS)
+
+    def settle(trials: pa.Table) -> pa.Table:
+        path = trials["path"][0].as_py()
+        with _input_file(path) as file:
+            cuts = safe_cuts(file, largest, sorted(_rows(trials.drop_columns("path").to_batches())))
+        return pa.table([[path] * (len(cuts) - 1), cuts[:-1], cuts[1:]], _RANGES)
+
+    starts = files.selectExpr("path", "end", f"explode(sequence(0, end - 1, {range_bytes})) AS at")
+    even = starts.selectExpr("path", "at AS start", f"least(at + {range_bytes}, end) AS end")
+    trials = _dealt(even).mapInArrow(try_ranges, from_arrow_schema(_TRIALS))
+    return trials.groupBy("path").applyInArrow(settle, from_arrow_schema(_RANGES))
+
+
+def _read_ranges(largest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, start, end in _rows(batches):
+        with _input_file(path) as file:
             rows, held = [], 0
-            for found in salvage(file, largest):
+            for found in salvage(file, largest, start, end):
                 rows.append(_entry(path, found))
                 held += found.length + len(rows[-1].get("payload", b""))
                 if held >= _BATCH_BYTES:
@@ -225,5 +272,14 @@ def _entry(path: str, found: Record | Gap) -> dict:
     return place | fields | {"payload": payload}
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+
+def _input_file(uri: str) -> pa.NativeFile:
+    system, name = _opened(uri)
+    return system.open_input_file(name)
+
+
 def _opened(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

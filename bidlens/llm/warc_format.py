@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -62,26 +62,64 @@ def record_bytes(fields: Mapping[str, str | None], block: bytes, compress: bool)
     return zlib.compress(record, wbits=_GZIP_WRAPPING) if compress else record
 
 
-def salvage(file: pa.NativeFile, largest_record: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, largest_record: int, start: int = 0, end: int | None = None
+) -> Iterator[Record | Gap]:
     """Every intact record of a file, and the gaps between them; together they cover each byte.
 
     After a failed check the reader searches on for a gzip member or a version line at which all
-    checks pass again, so that damage costs only the records that it touches.
+    checks pass again, so that damage costs only the records that it touches. With `start` and
+    `end` from `safe_cuts`, this is the part of the whole file's result that lies between them.
     """
-    source, offset, gap = _Window(file), 0, None
-    while offset < source.size:
+    source, offset, gap = _Window(file), start, None
+    end = source.size if end is None else end
+    while offset < end:
         try:
-            found, end = _read_at(source, offset, largest_record)
+            found, after = _read_at(source, offset, largest_record)
         except _Damaged as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = source.next_possible_start(offset + 1)
+            offset = source.next_possible_start(offset + 1, end)
             continue
         if gap:
             yield replace(gap, length=offset - gap.offset)
         yield from found
-        offset, gap = end, None
+        offset, gap = after, None
     if gap:
-        yield replace(gap, length=source.size - gap.offset)
+        yield replace(gap, length=end - gap.offset)
+
+
+def trial_read(file: pa.NativeFile, largest_record: int, start: int, end: int) -> tuple[int, int]:
+    """Where a reader that sets out at any `start` first passes all checks, and where it leaves off.
+
+    It reads all that begins before `end`. If nothing there is intact, the first place is `end`.
+    """
+    source, first, offset = _Window(file), end, start
+    while offset < end:
+        try:
+            _, after = _read_at(source, offset, largest_record)
+        except _Damaged:
+            offset = source.next_possible_start(offset + 1, end)
+        else:
+            first, offset = min(first, offset), after
+    return first, offset
+
+
+def safe_cuts(
+    file: pa.NativeFile, largest_record: int, trials: Iterable[tuple[int, int, int]]
+) -> list[int]:
+    """A file's two ends, and in each range the first record that a reader of all of it would find.
+
+    `trials` has the end and the `trial_read` of each range, in order. A trial that took part of
+    another record for a record, as in an archived archive, is made again from behind that one.
+    """
+    cuts, offset = {0, file.size()}, 0
+    for end, first, left_off in trials:
+        if first < offset:
+            first, left_off = trial_read(file, largest_record, offset, end)
+        if first < end:
+            cuts.add(first)
+        offset = left_off
+    return sorted(cuts)
 
 
 class _Window:
@@ -99,12 +137,12 @@ class _Window:
             self._start, self._bytes = offset, self._file.read_at(wanted, offset)
         return self._bytes[offset - self._start : end - self._start]
 
-    def next_possible_start(self, offset: int) -> int:
-        """The first gzip signature or version line from `offset` on, or the end of the file."""
-        for start in range(offset, self.size, _STEP_BYTES):
+    def next_possible_start(self, offset: int, end: int) -> int:
+        """The first gzip signature or version line from `offset` on, or `end` if that is sooner."""
+        for start in range(offset, end, _STEP_BYTES):
             if found := _POSSIBLE_START.search(self.read(start, _STEP_BYTES + _LONGEST_START)):
-                return start + found.start()
-        return self.size
+                return min(start + found.start(), end)
+        return end
 
 
 def _read_at(source: _Window, offset: int, largest: int) -> tuple[list[Record | Gap], int]:

@@ -5,7 +5,7 @@ All pages and all damage are made up for the tests.
 
 import gzip
 from datetime import UTC, datetime
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
 
@@ -13,10 +13,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bidlens.functions.columns import literal_rows
 from bidlens.llm import frames, warc
-from bidlens.llm.warc_format import Gap, Record, record_bytes, salvage
+from bidlens.llm.warc_format import Gap, Record, record_bytes, safe_cuts, salvage, trial_read
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, in_order
 
@@ -72,6 +73,42 @@ def test_a_gap_names_the_check_that_failed(broken, damage):
     assert (gap.offset, gap.length) == (len(intact), len(broken)) and damage in gap.damage
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.booleans(), min_size=9, max_size=9), st.integers(20, 900), st.data())
+def test_ranges_give_what_the_whole_file_gives_wherever_they_are_cut(compressed, step, data):
+    archived = [record(7, b"inner", False) * 3, record(8, BLOCKS[5], True) * 2]
+    # This block opens a record that ends, by its length, only with the record after it.
+    last = record(9, b"last", False)
+    opening = record(6, bytes(len(last)), False).partition(b"\r\n\r\n")[0]
+    overlapping = opening.replace(b"sha1:", b"none:") + b"\r\n\r\n"
+    blocks = [*BLOCKS[:3], *archived, *BLOCKS[3:], overlapping]
+    whole = b"".join(record(n, *how) for n, how in enumerate(zip(blocks, compressed))) + last
+    start = data.draw(st.integers(0, len(whole)))
+    end = data.draw(st.integers(start, start + 300))
+    damaged = whole[:start] + bytes(data.draw(st.integers(0, 2000))) + whole[end:]
+
+    file, largest = pa.BufferReader(damaged), 1 << 30
+    even = pairwise([*range(0, len(damaged), step), len(damaged)])
+    cuts = safe_cuts(file, largest, [(b, *trial_read(file, largest, a, b)) for a, b in even])
+    in_ranges = [part for a, b in pairwise(cuts) for part in salvage(file, largest, a, b)]
+    assert len(cuts) > 2 and in_ranges == salvaged(damaged)
+
+
+def test_a_large_archive_is_shared_among_tasks(spark, tmp_path):
+    blocks = [*BLOCKS, record(7, b"inner", False) * 9] * 30
+    large = bytearray(b"".join(record(n, block, n % 2) for n, block in enumerate(blocks)))
+    large[9000:14_000] = bytes(5000)
+    Path(tmp_path, "large.warc").write_bytes(large)
+    Path(tmp_path, "small.warc").write_bytes(record(0, b"small", True))
+    archives = warc.list_archives(spark, str(tmp_path))
+
+    in_ranges = warc.read_archives(archives, range_bytes=1000)
+    assert sorted(in_ranges.collect()) == sorted(warc.read_archives(archives).collect())
+    assert warc.quarantined_gaps(in_ranges).count() == 1
+    per_task = [row["count"] for row in in_ranges.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_an_archive_that_is_compressed_as_a_whole_is_read():
     whole = gzip.compress(b"".join(record(n, block, False) for n, block in enumerate(BLOCKS)))
     assert [part.block for part in salvaged(whole)] == BLOCKS
