@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bidlens.llm.arrays import cut_bytes
+from bidlens.llm.arrays import cut_bytes, offsets_of
 
 ID_BYTES = 4
 PORTION_BYTES = 1 << 21
@@ -19,6 +20,9 @@ _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its words, one by one, takes no notice of spacing.
 _SPACING_PROBE = " One two,  three's\n\n4\t(five) é\r\n\v\f六 . "
+# Likewise, a punctuation mark ends words if spaces between these parts change nothing.
+_MARK_PROBE = ("One", "{0} two", "{0}s", "{0}{0}x", "{0}4 it's", "{0}é")
+_LETTER, _MARK = 1, 2
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,6 +42,7 @@ class Encoder:
     def __init__(self, path: str, plain: bool = False):
         self._definition, self._plain = Path(path).read_text("utf-8"), plain
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text; best called with about `PORTION_BYTES` at a time.
@@ -47,11 +52,19 @@ class Encoder:
         """
         if not self._ignores_spacing:
             return self._encode_whole(texts)
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = pc.ascii_split_whitespace(self._with_marks_apart(texts))
         numbered = words.flatten().dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _with_marks_apart(self, texts: Sequence[bytes]) -> pa.StringArray:
+        """Put a space before punctuation that ends a word, so that the word is remembered once."""
+        data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+        kinds = np.frombuffer(data.translate(self._byte_kinds), np.uint8)
+        cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+        spaced = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" "))
+        return cut_bytes(spaced, offsets + np.searchsorted(cuts, offsets)).cast(pa.string())
+
     def _ids_of(self, distinct: pa.StringArray) -> pa.BinaryArray:
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries, met_again = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
@@ -61,13 +74,19 @@ class Encoder:
         calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
         ids = self._ids.take(entries)
         if len(self._words) > _REMEMBERED_WORDS:
-            # The words that were met first are mostly the common ones.
-            kept = _REMEMBERED_WORDS * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._forget_rare_words()
         return ids
 
+    def _forget_rare_words(self) -> None:
+        """Past uses fade, so that the memory follows a corpus whose language changes."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: _REMEMBERED_WORDS * 3 // 4])
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] * 0.9
+
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return [np.array(encode([text.decode()])[0].ids, "<u4").tobytes() for text in texts]
@@ -87,6 +106,17 @@ class Encoder:
         tokenizer.encode_special_tokens = self._plain
         return tokenizer
 
+    @cached_property
+    def _byte_kinds(self) -> bytes:
+        """For every byte, whether it is a letter or a mark before which the tokenizer cuts."""
+        added = "".join(x.content for x in self._tokenizer.get_added_tokens_decoder().values())
+        kinds = dict.fromkeys(ascii_letters, _LETTER)
+        for mark in set(punctuation) - set(added):
+            probes = [gap.join(_MARK_PROBE).format(mark).encode() for gap in ("", " ")]
+            if len(set(self._encode_whole(probes))) == 1:
+                kinds[mark] = _MARK
+        return bytes(kinds.get(chr(byte), 0) for byte in range(256))
+
     @cached_property
     def _ignores_spacing(self) -> bool:
         word_by_word = b"".join(self._encode_words(_SPACING_PROBE.split()).to_pylist())

@@ -19,6 +19,7 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 FRAGMENTS = ["a", "Σ", "'s", " ", "\n", "\x1c", "\xa0", "́", "1", "!", "<|endoftext|>", "İ"]
+FRAGMENTS += ["s", "'", "'ll", ".", "=", "\u0338", "<|", "endoftext", "|>", "Q,", "é"]
 
 
 @cache
@@ -86,6 +87,17 @@ def test_ids_are_those_of_the_library_although_words_are_forgotten(name, monkeyp
     check()
 
 
+def test_a_word_that_recurs_is_tokenised_once_whatever_punctuation_follows(monkeypatch):
+    monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 40)
+    encoder, asked = Encoder(tokenizer_path("word_bpe_49k.json")), Counter()
+    encoder.encode([b"early%d" % n for n in range(100)])
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda x: asked.update(x) or encode_words(x))
+    for n, mark in enumerate(".,;:!?" * 10):
+        encoder.encode([f"common{mark} rare{n} other{n}".encode()])
+    assert asked["common"] == 1 and "common," not in asked
+
+
 def test_sequences_give_back_every_document(spark, scattered, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     random, path = Random(13), tokenizer_path("word_bpe_49k.json")
