@@ -4,11 +4,11 @@ Rows that are close on the curve are close in every column, so each shard covers
 filter on any of the columns can skip most shards. All steps are Spark expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -16,10 +16,13 @@ from bidlens.functions.columns import named
 from bidlens.llm.frames import column, columns_except
 from bidlens.scale.ordered import with_running_totals
 from bidlens.scale.staging import batch_stages, staged
+from bidlens.sources.versions import read_stored_table, replace_table
 
 SHARD_COLUMNS = ("curve_index", "shard", "slot")
 # The curve's step table has dimensions x 4^dimensions entries.
 MOST_DIMENSIONS = 5
+# Readers of Parquet pass over a folder whose name begins with an underscore.
+_BOXES = "_boxes"
 
 
 def hilbert_shards(
@@ -86,10 +89,35 @@ def _runs(ordered: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write `shard=N` folders of Parquet files in curve order; a large shard has several files."""
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, dimensions: Sequence[str]) -> None:
+    """Write `shard=N` folders of Parquet files, each in curve order, and last the shards' boxes.
+
+    The rows of `hilbert_shards` lie in stretches of the curve already and are not shuffled again.
+    A large shard has several files.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    box = F.struct(*map(column, dimensions))
+    # The type of `layout` tells a reader the columns, even if there is no file of rows.
+    described = named(box=box, layout=F.lit(None).cast(sharded.schema))
+    boxes = shard_boxes(sharded, dimensions).select("shard", *described)
+    replace_table(boxes, f"{folder}/{_BOXES}")
+
+
+def read_shards(spark: SparkSession, folder: str, within: Mapping[str, tuple]) -> DataFrame:
+    """The stored rows whose dimensions lie `within` (low, high), both ends included.
+
+    Only shards whose box meets these bounds are opened. An end of None is open, a null value lies
+    within no end that is given, and a folder that was not written to its end is an error.
+    """
+    boxes = read_stored_table(spark, f"{folder}/{_BOXES}")
+    rows = spark.read.schema(boxes.schema["layout"].dataType).parquet(folder)
+    for name, (low, high) in within.items():
+        box = F.col("box")[name]
+        if low is not None:
+            boxes, rows = boxes.where(box["high"] >= low), rows.where(column(name) >= low)
+        if high is not None:
+            boxes, rows = boxes.where(box["low"] <= high), rows.where(column(name) <= high)
+    return rows.where(F.col("shard").isin([box.shard for box in boxes.select("shard").collect()]))
 
 
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

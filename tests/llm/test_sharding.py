@@ -37,13 +37,37 @@ def test_the_curve_visits_every_cell_by_single_steps_and_cube_by_cube(spark, cou
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path, scattered):
     uneven = ("pow(id % 64, 3) AS x", "printf('%02d', id DIV 64) AS y")
     grid = spark.range(4096).selectExpr("id", *uneven)
-    sharding.write_shards(hilbert_shards(grid, ["x", "y"], 16, ["id"]), str(tmp_path / "shards"))
-    stored = spark.read.parquet(str(tmp_path / "shards"))
+    folder = str(tmp_path / "shards")
+    sharding.write_shards(hilbert_shards(grid, ["x", "y"], 16, ["id"]), folder, ["x", "y"])
+    stored = spark.read.parquet(folder)
     assert_even_runs(in_order(stored, "shard", "slot"), 16)
     boxes = sharding.shard_boxes(stored, ["x", "y"]).collect()
     assert sum(box.x.low <= 20**3 <= box.x.high for box in boxes) == 4
     assert sum(box.y.low <= "50" <= box.y.high for box in boxes) == 4
 
+    expected = in_order(stored.where("x BETWEEN 8000 AND 27000 AND y >= '40'"), "id")
+    needed = {f"shard={row['shard']}" for row in expected}
+    # Damage made up for the test: opening any other shard would fail.
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        if file.parent.name not in needed:
+            file.write_bytes(b"no Parquet")
+    found = sharding.read_shards(spark, folder, {"x": (8000, 27_000), "y": ("40", None)})
+    assert len(needed) == 2 and in_order(found, "id") == expected
+
+
+@pytest.mark.parametrize("values", [[], [None, None, 1, 1, 2, 3]])
+def test_stored_shards_with_nulls_clashing_columns_or_no_rows(spark, tmp_path, values):
+    rows = literal_rows(spark, list(enumerate(values)), "box int, `x.y` int")
+    docs, folder = corpus.with_clashes(rows, "layout"), str(tmp_path / "shards")
+    with pytest.raises(FileNotFoundError):
+        sharding.read_shards(spark, folder, {})
+    sharding.write_shards(hilbert_shards(docs, ["x.y", "box"], 4, ["box"]), folder, ["x.y", "box"])
+    everything = in_order(sharding.read_shards(spark, folder, {}), "box")
+    assert [row["x.y"] for row in everything] == values
+    for high in (0, 2):
+        found = in_order(sharding.read_shards(spark, folder, {"x.y": (None, high)}), "box")
+        assert [row["x.y"] for row in found] == [x for x in values if x and x <= high]
+
 
 def test_a_hot_cell_is_split_and_partitioning_plays_no_part(spark, scattered):
     rows = spark.range(1000).selectExpr("id", "if(id % 2 = 0, 0, id % 37) AS x", "id % 2 AS y")
