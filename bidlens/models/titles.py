@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
@@ -23,6 +23,11 @@ SMOOTHING = 0.05
 # that hash to the same slot share an effect; none is left out.
 WORD_SLOTS = 1 << 22
 
+# Rounding keeps the order of adding from deciding between equally likely categories.
+_SCORE = "round(ln(bids) + seen - known * log_words, 9) AS score"
+# A little below the leader's score, so that rounding never rules out a category that ties with it.
+_TO_REACH = "score - 1e-6 * known"
+
 
 def _title_words() -> Column:
     return F.array_distinct(F.regexp_extract_all("title", F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0))
@@ -52,10 +57,11 @@ def predict_category(listings: DataFrame, test_from: date = TEST_FROM) -> DataFr
 
 
 def _likeliest_categories(title_words: DataFrame, uses: DataFrame, classes: DataFrame) -> DataFrame:
-    """(digest, best) for the titles that have a known word.
+    """(digest, best) for the titles that have a known word: the likeliest of all categories.
 
-    A word that all categories use would pair every title with every category. So the categories
-    that compete for a title are those of its most specific word, and each other word's commonest.
+    A word that all categories use would pair every title with every category. So a shortlist is
+    scored first: the categories of a title's most specific word, and each other word's commonest.
+    Then every other category is scored too, unless a bound proves that it loses to their leader.
     """
     vocabulary, found = staged_with(
         uses.groupBy("word").agg(
@@ -63,25 +69,93 @@ def _likeliest_categories(title_words: DataFrame, uses: DataFrame, classes: Data
         ),
         words="count(*)",
     )
+    classes = classes.withColumn("log_words", F.expr(f"ln(words + {SMOOTHING * found['words']})"))
     known = staged(skew_join(title_words, vocabulary, ["word"]))
     specific = first_per_key(known, ["digest"], ["spread", "word"])
-    rivals = (
+    shortlist = (
         skew_join(specific, uses, ["word"])
         .select("digest", "category")
         .union(known.select("digest", "commonest"))
-        .distinct()
     )
+    leaders = staged(_best_per("digest", _scores(shortlist, known, uses, classes)))
+
+    unlisted = skew_join(uses, vocabulary, ["word"]).where("category <> commonest")
+    rivals = _rivals_sharing_a_word(leaders, known, unlisted, classes).union(
+        _rivals_sharing_no_word(leaders, classes)
+    )
+    scored = leaders.union(_scores(rivals, known, uses, classes))
+    return _best_per("digest", scored).selectExpr("digest", "category AS best")
+
+
+def _scores(pairs: DataFrame, known: DataFrame, uses: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each (digest, category) with the title's number of `known` words and its `score`."""
     evidence = (
-        skew_join(known.join(rivals, "digest"), uses, ["word", "category"], "left")
+        skew_join(known.join(pairs.distinct(), "digest"), uses, ["word", "category"], "left")
         .groupBy("digest", "category")
         .agg(*named(known="count(*)", seen=f"sum(ln(coalesce(count, 0) + {SMOOTHING}))"))
     )
-    # Rounding keeps the order of adding from deciding between equally likely categories.
-    score = f"round(ln(bids) + seen - known * ln(words + {SMOOTHING * found['words']}), 9)"
-    scored = skew_join(evidence, classes, ["category"]).withColumn("score", F.expr(score))
-    return first_per_key(scored, ["digest"], [F.desc("score"), "category"]).selectExpr(
-        "digest", "category AS best"
+    scored = skew_join(evidence, classes, ["category"])
+    return scored.selectExpr("digest", "category", "known", _SCORE)
+
+
+def _best_per(key: str, scored: DataFrame) -> DataFrame:
+    return first_per_key(scored, [key], [F.desc("score"), "category"])
+
+
+def _rivals_sharing_a_word(
+    leaders: DataFrame, known: DataFrame, uses: DataFrame, classes: DataFrame
+) -> DataFrame:
+    """(digest, category) where a category that `uses` a word of the title may reach the leader.
+
+    Take a title's words from the most specific on. A category is found at the first that it uses.
+    Its score is then its `opening` (the prior and that word), `unseen` for each earlier word, and
+    for each later word at most that word's `peak` and at most its own `ceiling`. The bound is tried
+    on a word's maxima first, so that a word is paired with its categories only if one may win.
+    """
+    terms = {
+        "opening": f"ln(bids) + ln(count + {SMOOTHING}) - log_words",
+        "unseen": f"ln({SMOOTHING}) - log_words",
+        "peak": f"ln(count + {SMOOTHING}) - log_words",
+        "ceiling": f"ln(bids + {SMOOTHING}) - log_words",
+    }
+    users = skew_join(uses, classes, ["category"])
+    users = staged(users.select("word", "category", *named(**terms)))
+    maxima = users.groupBy("word").agg(*(F.max(term).alias(term) for term in terms))
+    # A word can be likelier in a small category that never used it than in a large one that did.
+    peak = F.greatest("peak", classes.selectExpr(f"max({terms['unseen']})").scalar())
+
+    titles = known.join(leaders.drop("category"), "digest")
+    words = skew_join(titles, maxima, ["word"], "left").withColumn("peak", peak)
+    backwards = Window.partitionBy("digest").orderBy(F.desc("spread"), F.desc("word"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    words = words.withColumns(
+        {"later": F.count("*").over(later), "later_peaks": F.sum("peak").over(later)}
+    ).withColumn("earlier", F.expr("known - later - 1"))
+
+    bound = "opening + earlier * unseen + least(later_peaks, later * ceiling)"
+    # The shortlist holds all categories of the first word.
+    promising = words.where(f"earlier > 0 AND {bound} >= {_TO_REACH}").drop(*terms)
+    paired = skew_join(promising, users, ["word"])
+    return paired.where(f"{bound} >= {_TO_REACH}").select("digest", "category")
+
+
+def _rivals_sharing_no_word(leaders: DataFrame, classes: DataFrame) -> DataFrame:
+    """(digest, category) where a category may reach the leader without any word of the title.
+
+    Which one does best then depends only on the number of words. Of categories with equally many
+    bids it is the one with the fewest words, so only distinct sizes meet distinct title lengths.
+    """
+    lengths = leaders.agg(F.collect_set("known")).scalar()
+    scored = (
+        first_per_key(classes, ["bids"], ["words", "category"])
+        .withColumn("lengths", lengths)
+        .withColumn("known", F.explode("lengths"))
+        .withColumn("seen", F.expr(f"known * ln({SMOOTHING})"))
+        .selectExpr("known", "category", _SCORE)
     )
+    best = _best_per("known", scored).withColumnRenamed("score", "bound")
+    paired = skew_join(leaders.drop("category"), best, ["known"])
+    return paired.where(f"bound >= {_TO_REACH}").select("digest", "category")
 
 
 def predict_winning_price(

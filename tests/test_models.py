@@ -1,6 +1,8 @@
 """The models on bids they have not seen, on planted structure, and on next to no data."""
 
+from collections import Counter
 from datetime import date
+from math import log
 from random import Random
 
 import numpy as np
@@ -78,6 +80,58 @@ def test_a_category_is_learned_although_it_shares_all_its_words(spark):
     assert training.category_accuracy(found)["accuracy"] == 1
 
 
+def assert_likeliest_of_all_categories(spark, taught: list[tuple[str, str]], asked: list[str]):
+    """Learn from made-up (category, title) pairs and compare with scoring every category."""
+    bids = Counter(category for category, _ in taught)
+    uses = Counter((category, word) for category, title in taught for word in set(title.split()))
+    sizes = Counter(category for category, _ in uses.elements())
+    vocabulary = {word for _, word in uses}
+
+    def score(category: str, title: str) -> float:
+        size = sizes[category] + titles.SMOOTHING * len(vocabulary)
+        known = vocabulary & set(title.split())
+        evidence = sum(log((uses[category, word] + titles.SMOOTHING) / size) for word in known)
+        return round(log(bids[category]) + evidence, 9)
+
+    rows = [(*bid, EARLY) for bid in taught] + [(None, title, LATE) for title in asked]
+    listings = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)],
+        "bid_id long, category string, title string, end_day date",
+    )
+    found = titles.predict_category(listings).orderBy("bid_id").collect()
+    expected = [min(bids, key=lambda name: (-score(name, title), name)) for _, title, _ in rows]
+    assert [row.predicted_category for row in found] == expected
+
+
+def test_a_shared_model_code_and_a_hot_category_do_not_hide_the_likeliest_category(spark):
+    random = Random(1)
+
+    def title(kind: int) -> str:
+        return f"make{kind // 5} shape{kind % 5} code{random.randrange(400)}"
+
+    taught = [(f"kind {n % 25}", title(n % 25)) for n in range(500)]
+    taught += [("hot", title(n % 25)) for n in range(250)]
+    assert_likeliest_of_all_categories(spark, taught, [title(n % 25) for n in range(200)])
+
+
+def test_a_category_can_win_without_any_word_of_the_title(spark):
+    taught = [(f"wordy {n}", " ".join(f"w{n}x{m}" for m in range(200))) for n in range(2)]
+    taught += [("hot", " ".join(f"h{m}" for m in range(50)))] * 40
+    taught += [("terse", "pen"), ("equally terse", "ink")] * 20
+    assert_likeliest_of_all_categories(spark, taught, ["w0x0", "w0x0 w1x0", "w0x0 w0x1", "new"])
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_titles_get_the_likeliest_of_all_categories(spark, scattered, seed):
+    random = Random(seed)
+
+    def title() -> str:
+        return " ".join(f"w{int(80 ** random.random())}" for _ in range(random.randint(1, 8)))
+
+    taught = [(f"kind {int(60 ** random.random())}", title()) for _ in range(300)]
+    assert_likeliest_of_all_categories(spark, taught, [title() for _ in range(700)])
+
+
 def test_the_price_of_every_one_of_many_items_is_learned(spark):
     bids = made_up_bids(spark, 6000).withColumn("category", F.lit("goods"))
     listings, results = bids.drop("winner_price"), bids.select("bid_id", "winner_price")
