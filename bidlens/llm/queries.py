@@ -46,20 +46,26 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each page as it is read back from the WARC archives that this query writes to `output`.
 
-    Should any bytes be damaged by then, their log is printed.
+    The reader allows for the largest record written. Should any bytes be damaged by then, their log
+    is printed, and a record that does not come back is an error.
     """
     pages = spread(read_corpus_table(spark, tables, "pages"))
     archives = warc.write_archives(pages, output or scratch_folder(spark, "archives"))
+    totals = named(records="coalesce(sum(records), 0)", largest="coalesce(max(largest_record), 0)")
+    written = archives.agg(*totals).first()
     digests = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha1(payload)"}
     entries, found = staged_with(
-        warc.read_archives(archives)
+        warc.read_archives(archives, largest_record=written.largest)
         .withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
         .select("*", *named(**digests))
         .drop("payload", "url", "date", "stated_digest"),
         gaps="count(damage)",
+        records="count_if(damage IS NULL)",
     )
     if found["gaps"]:
         to_stderr(table_text("Quarantined bytes", warc.quarantined_gaps(entries)))
+    if found["records"] < written.records:
+        raise OSError(f"only {found['records']} of {written.records} written records came back")
     resolved = warc.resolve_revisits(warc.intact_records(entries), list(digests))
     return resolved.select("page_id", *digests, "record_type", "refers_to")
 

@@ -26,6 +26,7 @@ from bidlens.llm.warc_format import (
     END_OF_HEADER,
     Gap,
     Record,
+    gzip_member,
     labelled_sha1,
     record_bytes,
     safe_cuts,
@@ -53,7 +54,9 @@ ENTRIES = pa.schema(
     | dict.fromkeys(_FIELD_COLUMNS, pa.string())
     | {"payload": pa.binary()}
 )
-_MANIFEST = pa.schema({"path": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
+_MANIFEST = pa.schema(
+    {"path": pa.string()} | dict.fromkeys(["records", "bytes", "largest_record"], pa.int64())
+)
 _RANGES = pa.schema({"path": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _TRIALS = pa.schema({"path": pa.string()} | dict.fromkeys(["end", "first", "left_off"], pa.int64()))
 _BATCH_BYTES = 1 << 22
@@ -66,7 +69,10 @@ def write_archives(
     revisit_from_bytes: int = 1000,
     compress: bool = True,
 ) -> DataFrame:
-    """Write a record for every row (page_id, url, html), and return (path, records, bytes).
+    """Write a record for every row (page_id, url, html), and return a row for every archive.
+
+    That row has `path`, `records`, `bytes` and `largest_record`, the uncompressed size that
+    `read_archives` must allow for to get all of the archive's records back.
 
     Of the pages with equal payloads of `revisit_from_bytes` or more, the one with the largest id
     is a response and the others are revisits of it; all other pages are responses. Every task
@@ -184,19 +190,20 @@ def _write_archive(
     name = f"pages-{TaskContext.get().partitionId():06d}.warc{'.gz' * compress}"
     system, parent = _opened(folder)
     system.create_dir(parent)
-    unfinished, records = f"{parent}/_unfinished-{uuid.uuid4().hex}", 0
+    unfinished, records, largest = f"{parent}/_unfinished-{uuid.uuid4().hex}", 0, 0
     with system.open_output_stream(unfinished, compression=None) as file:
         for batch in chain([first], batches):
             for part in portions(batch["payload"], _BATCH_BYTES):
-                pages = batch[part].to_pylist()
-                file.write(b"".join(_page_record(page, date, compress) for page in pages))
+                plain = [_page_record(page, date) for page in batch[part].to_pylist()]
+                largest = max([largest, *map(len, plain)])
+                file.write(b"".join(map(gzip_member, plain) if compress else plain))
             records += len(batch)
         size = file.tell()
     system.move(unfinished, f"{parent}/{name}")
-    yield pa.record_batch([[f"{folder}/{name}"], [records], [size]], _MANIFEST)
+    yield pa.record_batch([[f"{folder}/{name}"], [records], [size], [largest]], _MANIFEST)
 
 
-def _page_record(page: dict, date: str, compress: bool) -> bytes:
+def _page_record(page: dict, date: str) -> bytes:
     def record_id(page_id: str | None) -> str:
         name = f"{page['digest'].hex()}/{page_id!r}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
@@ -214,7 +221,8 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
         "Content-Type": "application/http;msgtype=response",
     }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    return record_bytes(fields, http % page["size"] + END_OF_HEADER + page["payload"], compress)
+    block = http % page["size"] + END_OF_HEADER + page["payload"]
+    return record_bytes(fields, block, compress=False)
 
 
 def _dealt(work: DataFrame) -> DataFrame:

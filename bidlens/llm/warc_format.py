@@ -59,7 +59,12 @@ def record_bytes(fields: Mapping[str, str | None], block: bytes, compress: bool)
     }
     lines = [f"{name}: {value}" for name, value in (fields | checks).items() if value is not None]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + END_OF_HEADER + block + END_OF_RECORD
-    return zlib.compress(record, wbits=_GZIP_WRAPPING) if compress else record
+    return gzip_member(record) if compress else record
+
+
+def gzip_member(record: bytes) -> bytes:
+    """A plain record as a gzip member of its own."""
+    return zlib.compress(record, wbits=_GZIP_WRAPPING)
 
 
 def salvage(

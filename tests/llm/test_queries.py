@@ -4,12 +4,13 @@ import hashlib
 import inspect
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from bidlens.llm import queries
+from bidlens.llm import queries, warc
 from bidlens.llm.token_ids import tokenizer_path
 from tests.llm import corpus
 from tests.llm.corpus import in_order
@@ -74,6 +75,36 @@ def test_archived_pages(spark, sample_tables, tmp_path):
         assert list(row.values()) == [page_id, len(payload), digest, *kind]
 
 
+def test_pages_beyond_the_readers_default_limit_come_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "read_archives", partial(warc.read_archives, largest_record=2000))
+    # These pages are made up for the test.
+    html = "é" * 5000
+    tables = corpus.write_tables(tmp_path, pages=[(1, None, html), (2, None, html), (3, None, "")])
+    found = in_order(queries.archived_pages(spark, tables), "page_id")
+    digest = hashlib.sha1(html.encode()).hexdigest()
+    assert [list(row.values()) for row in found] == [
+        [1, 10_000, digest, "revisit", 2],
+        [2, 10_000, digest, "response", None],
+        [3, 0, hashlib.sha1().hexdigest(), "response", None],
+    ]
+
+
+def test_a_written_page_that_does_not_come_back_is_an_error(spark, tmp_path, monkeypatch, capsys):
+    read = warc.read_archives
+
+    # The page and the damage are made up for the test.
+    def read_cut_off(archives, **options):
+        (file,) = (tmp_path / "out").iterdir()
+        file.write_bytes(file.read_bytes()[:-5])
+        return read(archives, **options)
+
+    monkeypatch.setattr(warc, "read_archives", read_cut_off)
+    tables = corpus.write_tables(tmp_path, pages=[(1, None, "page")])
+    with pytest.raises(OSError, match="only 0 of 1"):
+        queries.archived_pages(spark, tables, str(tmp_path / "out"))
+    assert "Quarantined bytes" in capsys.readouterr().err
+
+
 def test_near_duplicate_documents(spark, sample_tables, docs):
     found = in_order(queries.near_duplicate_documents(spark, sample_tables))
     expected = corpus.duplicate_classes([doc["text"] for doc in docs])
