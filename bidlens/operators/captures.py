@@ -45,7 +45,7 @@ def classify_captures(captures: DataFrame, portal: Portal = DEFAULT_PORTAL) -> D
     return (
         captures.withColumn("lowered", F.lower("html"))
         .select("*", F.inline(F.array(F.struct(*by_text))))
-        .withColumn("page", page.parse_html("suspect"))
+        .withColumn("page", page.parse_html(captures.sparkSession, "suspect"))
         .withColumn("has_captcha", _shows_captcha())
         .withColumn("usable", F.expr("valid_detail_url AND has_bid_content AND NOT has_captcha"))
         .drop("lowered", "suspect", "page")

@@ -29,7 +29,7 @@ WINNER = "try_element_at(filter(vendors, v -> upper(v.vendor_rank) = 'L1'), -1)"
 
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Replace `html` by `page`, its nodes."""
-    return captures.withColumn("page", parse_html("html")).drop("html")
+    return captures.withColumn("page", parse_html(captures.sparkSession, "html")).drop("html")
 
 
 def table_cells(captures: DataFrame) -> DataFrame:
