@@ -62,3 +62,8 @@ def test_a_batch_limit_of_the_user_stays(spark):
 def test_coverage_of_long_pages_needs_little_memory(spark, long_pages, small_workers):
     (run,) = pages.crawl_coverage(spark, long_pages).collect()
     assert (run.total_bids, run.results_found) == (PAGES, PAGES)
+
+
+def test_a_full_run_over_long_pages_needs_little_memory(spark, long_pages, small_workers):
+    (winner,) = pages.pages_to_report(spark, long_pages).where("size(bid_ids) > 0").collect()
+    assert (winner.name, set(winner.bid_ids)) == ("mira", {f"B/{n}" for n in range(PAGES)})
