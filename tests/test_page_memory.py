@@ -67,3 +67,8 @@ def test_coverage_of_long_pages_needs_little_memory(spark, long_pages, small_wor
 def test_a_full_run_over_long_pages_needs_little_memory(spark, long_pages, small_workers):
     (winner,) = pages.pages_to_report(spark, long_pages).where("size(bid_ids) > 0").collect()
     assert (winner.name, set(winner.bid_ids)) == ("mira", {f"B/{n}" for n in range(PAGES)})
+
+
+def test_layouts_of_long_pages_need_little_memory(spark, long_pages, small_workers):
+    (month,) = pages.layout_drift(spark, long_pages).collect()
+    assert (month.layout, month.captures, month.without_vendors) == ("seller|rank", PAGES, 0)
