@@ -72,3 +72,8 @@ def test_a_full_run_over_long_pages_needs_little_memory(spark, long_pages, small
 def test_layouts_of_long_pages_need_little_memory(spark, long_pages, small_workers):
     (month,) = pages.layout_drift(spark, long_pages).collect()
     assert (month.layout, month.captures, month.without_vendors) == ("seller|rank", PAGES, 0)
+
+
+def test_listings_of_long_pages_need_little_memory(spark, long_pages, small_workers):
+    found = pages.collect_run_listings(spark, long_pages).select("record_no", "page_id", "bid_id")
+    assert sorted(map(tuple, found.collect())) == [(n + 1, n, f"B/{n}") for n in range(PAGES)]
