@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.operators.current import having
 from bidlens.scale.joins import first_per_key, skew_join
-from bidlens.scale.staging import staged
+from bidlens.scale.staging import numbered, staged
 
 # The earlier titles under one word are compared by several tasks, each for about this many.
 TILE_TITLES = 256
+# A later title is copied to every tile, so beyond this many the tiles grow instead of their number.
+MOST_TILES = 8
+
+_OTHER = "struct(first, day, size, ranked)"
 
 
 def split_purchases(listings: DataFrame, max_pause_days: int = 7, at_least: int = 3) -> DataFrame:
@@ -56,34 +60,57 @@ def retendered_bids(
     an exact similarity join, so nothing is missed and the work stays far from quadratic.
     """
     title_day = ["buyer", "words", "day"]
-    bids = staged(
-        listings.selectExpr(
-            "bid_id",
-            "buyer",
-            "sort_array(array_distinct(split(title, ' '))) AS words",
-            "unix_date(start_day) AS day",
-        )
-    ).dropna()
-    titles = staged(_rarest_first(bids.groupBy(*title_day).agg(*named(first="min(bid_id)"))))
-    search = _TitleSearch(titles, min_similarity, min_days, max_days)
+    bids = _compact_bids(listings)
+    titles = numbered(bids.groupBy(*title_day).agg(*named(first="min(bid_id)")), "title")
+    comparable = staged(
+        _rarest_first(titles, matches_itself=min_days <= 0)
+        .where(f"unshared <= {_words_times(1 - min_similarity)}")
+        .join(titles.drop("words"), "title")
+    )
+    search = _TitleSearch(comparable, min_similarity, min_days, max_days)
 
     quick = staged(search.by_common_words())
-    thorough = search.by_rare_words(titles.join(quick, "first", "left_anti"))
+    thorough = search.by_rare_words(comparable.join(quick, "title", "left_anti"))
     witnesses = first_per_key(
-        quick.unionByName(thorough), title_day, [F.desc("similarity"), "days_between", "earlier"]
-    )
+        quick.unionByName(thorough), ["title"], [F.desc("similarity"), "days_between", "earlier"]
+    ).withColumn("words", F.expr(_word_set("ranked")))
     return skew_join(bids, witnesses, title_day).selectExpr(
         "bid_id", "earlier AS earlier_bid_id", "similarity", "days_between"
     )
 
 
-def _rarest_first(titles: DataFrame) -> DataFrame:
-    """Add `ranked`: the title's words, from the buyer's rarest to its most common."""
-    uses = staged(titles).selectExpr("first", "buyer", "day", "explode(words) AS word")
+def _compact_bids(listings: DataFrame) -> DataFrame:
+    """The bids with a number for their buyer, and their words as one text instead of an array."""
+    bids = staged(
+        listings.selectExpr(
+            "bid_id", "buyer", f"{_word_set('title')} AS words", "unix_date(start_day) AS day"
+        )
+    ).dropna()
+    buyers = numbered(bids.select("buyer").distinct(), "number")
+    return staged(
+        skew_join(bids, buyers, ["buyer"]).selectExpr("bid_id", "number AS buyer", "words", "day")
+    )
+
+
+def _rarest_first(titles: DataFrame, matches_itself: bool) -> DataFrame:
+    """Per title: its `size` words, `ranked` from the buyer's rarest to its most common.
+
+    The first `unshared` of them are in no title that it could be matched with.
+    """
+    uses = titles.selectExpr("title", "buyer", "explode(split(words, ' ')) AS word")
+    counts = uses.groupBy("buyer", "word").count()
+    recurring = counts if matches_itself else counts.where("count > 1")
     return (
-        skew_join(uses, uses.groupBy("buyer", "word").count(), ["buyer", "word"])
-        .groupBy("first", "buyer", "day")
-        .agg(*named(ranked="sort_array(collect_list(struct(count, word))).word"))
+        skew_join(uses, recurring, ["buyer", "word"], "left")
+        .repartition("title")
+        .groupBy("title")
+        .agg(
+            *named(
+                ranked="array_join(sort_array(collect_list(struct(count, word))).word, ' ')",
+                size="int(count(*))",
+                unshared="count_if(count IS NULL)",
+            )
+        )
     )
 
 
@@ -104,16 +131,15 @@ class _TitleSearch:
         """
         spare = _words_times((1 - self.threshold) / (1 + self.threshold))
         stem_day = ["buyer", "stem", "day"]
-        stems = self.titles.withColumn(
-            "stem", F.expr(f"array_join(slice(ranked, {spare} + 1, size(ranked)), ' ')")
-        )
+        stem = F.expr(f"substring_index(ranked, ' ', {spare} - size)")
+        stems = self.titles.withColumn("stem", stem)
         before = (
             Window.partitionBy("buyer", "stem")
             .orderBy("day")
             .rangeBetween(Window.unboundedPreceding, -self.min_days)
         )
         latest = first_per_key(stems, stem_day, ["first"]).select(
-            *stem_day, F.last(F.struct("first", "day", "ranked")).over(before).alias("other")
+            *stem_day, F.last(F.expr(_OTHER)).over(before).alias("other")
         )
         return self._verified(skew_join(stems, having(latest, "other"), stem_day))
 
@@ -122,55 +148,68 @@ class _TitleSearch:
 
         The rarest word that two similar titles share is among the first (1 - t) n + 1 of each,
         and they can share no more words than either has from there on. That is checked for a
-        whole block of earlier titles with one length and position, before any is fetched.
+        whole block of earlier titles with one length and position, before any is fetched, and so
+        is whether the block's days are in reach.
         """
         span = self.max_days - self.min_days + 1
-        rare = f"posexplode(slice(ranked, 1, {_words_times(1 - self.threshold)} + 1)) AS (at, word)"
         bucket = ["buyer", "word", "period"]
         block = [*bucket, "other_size", "other_at"]
-        index = self.titles.selectExpr("*", rare).selectExpr(
+        index = self._rare_words(self.titles).selectExpr(
             "buyer",
             "word",
             f"floor(day / {span}) AS period",
-            "size(ranked) AS other_size",
+            "size AS other_size",
             "at AS other_at",
-            "struct(first, day, ranked) AS other",
+            f"{_OTHER} AS other",
+        )
+        extent = named(
+            tiles=f"least(ceil(count(*) / {TILE_TITLES}), {MOST_TILES})",
+            first_day="min(other.day)",
+            last_day="max(other.day)",
         )
-        blocks = staged(index.groupBy(*block).agg(*named(tiles=f"ceil(count(*) / {TILE_TITLES})")))
+        blocks = numbered(index.groupBy(*block).agg(*extent), "block")
         periods = (f"floor((day - {days}) / {span})" for days in (self.max_days, self.min_days))
-        probes = unmatched.selectExpr("*", rare).withColumn(
+        probes = self._rare_words(unmatched).withColumn(
             "period", F.expr(f"explode(sequence({', '.join(periods)}))")
         )
-        at_best = "least(size(ranked) - at, other_size - other_at)"
         to_every_tile = (
             skew_join(probes, blocks, bucket)
-            .where(self._enough(at_best, "other_size"))
+            .where(f"day - first_day >= {self.min_days} AND day - last_day <= {self.max_days}")
+            .where(self._enough("least(size - at, other_size - other_at)", "other_size"))
             .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
         )
         to_own_tile = skew_join(index, blocks, block).selectExpr(
-            *block, "other", "pmod(xxhash64(other.first), tiles) AS tile"
+            "block", "other", "pmod(xxhash64(other.first), tiles) AS tile"
         )
-        return self._verified(skew_join(to_every_tile, to_own_tile, [*block, "tile"]))
+        return self._verified(skew_join(to_every_tile, to_own_tile, ["block", "tile"]))
+
+    def _rare_words(self, titles: DataFrame) -> DataFrame:
+        """A row for each `word`, `at` its position, that can be the rarest one a match shares."""
+        prefix = f"slice(split(ranked, ' '), 1, {_words_times(1 - self.threshold)} + 1)"
+        return titles.selectExpr("*", f"posexplode({prefix}) AS (at, word)").where("at >= unshared")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        shared = "size(array_intersect(ranked, other.ranked))"
+        shared = "size(array_intersect(split(ranked, ' '), split(other.ranked, ' ')))"
         in_time = f"day - other.day BETWEEN {self.min_days} AND {self.max_days}"
-        similar = self._enough(shared, "size(other.ranked)")
-        return candidates.where(f"{in_time} AND {similar}").selectExpr(
-            "first",
+        return candidates.where(f"{in_time} AND {self._enough(shared, 'other.size')}").selectExpr(
+            "title",
             "buyer",
-            "sort_array(ranked) AS words",
+            "ranked",
             "day",
             "other.first AS earlier",
-            f"{shared} / size(array_union(ranked, other.ranked)) AS similarity",
+            f"{shared} / (size + other.size - {shared}) AS similarity",
             "day - other.day AS days_between",
         )
 
     def _enough(self, shared: str, other_size: str) -> str:
         """Whether so many shared words reach the threshold, in whole numbers."""
         above, below = (self.threshold / (1 + self.threshold)).as_integer_ratio()
-        return f"{below}L * {shared} >= {above}L * (size(ranked) + {other_size})"
+        return f"{below}L * {shared} >= {above}L * (size + {other_size})"
+
+
+def _word_set(text: str) -> str:
+    return f"array_join(sort_array(array_distinct(split({text}, ' '))), ' ')"
 
 
 def _words_times(share: Fraction) -> str:
-    return f"int(size(ranked) * {share.numerator}L DIV {share.denominator})"
+    return f"int(size * {share.numerator}L DIV {share.denominator})"

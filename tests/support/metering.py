@@ -10,15 +10,24 @@ from py4j.protocol import Py4JJavaError
 from bidlens.sources.files import OwnFolder
 
 
-@contextmanager
 def rows_read(spark):
     """Gives a function that tells, after the block, how many rows its scans and ranges gave."""
+    return _metered(spark, lambda stage: stage.inputRecords())
+
+
+def bytes_shuffled(spark):
+    """Gives a function that tells, after the block, how many bytes its shuffles wrote."""
+    return _metered(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def _metered(spark, figure):
     context, group = spark.sparkContext, uuid.uuid4().hex
     tracker, core = context.statusTracker(), context._jsc.sc()
 
     def of_stage(stage: int) -> int:
         try:
-            return core.statusStore().lastStageAttempt(stage).inputRecords()
+            return figure(core.statusStore().lastStageAttempt(stage))
         except Py4JJavaError as error:
             # A long session forgets the stages that were skipped first; they read nothing.
             if "No stage with id" in str(error):
