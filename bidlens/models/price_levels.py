@@ -6,7 +6,10 @@ the vendor levels v are unknown:
 
     (offers + penalty) * v - sum over its bids of the bid's mean v = sum of its centred ln(price)
 
-Conjugate gradients solve this without ever forming the vendor-by-vendor matrix. The variant of
+A vendor with one offer takes 1 / (1 + penalty) of what its bid's level leaves unexplained. It is
+thus no unknown either, and its offer weighs penalty / (1 + penalty) in the bid's means.
+
+Conjugate gradients solve the rest without ever forming the vendor-by-vendor matrix. The variant of
 Chronopoulos and Gear (1989) needs all its inner products at one point, so a step is one pass.
 """
 
@@ -16,34 +19,56 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.scale.joins import skew_join
 from bidlens.scale.resident import ResidentTable
-from bidlens.scale.staging import release, staged, staged_with
+from bidlens.scale.staging import numbered, release, staged, staged_with
 
 # A few dozen steps are usual; this only keeps a numerical failure from running for ever.
 MAX_STEPS = 2000
 
+_GUESS = "(residual / weight)"
+
 
 def price_levels(offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> DataFrame:
     """Per vendor with a priced rival: `price_factor`, exact to within a relative `tolerance`."""
     priced = staged(offers.selectExpr("bid_id", "vendor", "ln(price) AS y")).dropna()
-    bids = (
-        priced.groupBy("bid_id")
-        .agg(*named(size="count(*)", mean="avg(y)"))
-        .where("size >= 2")
-        .withColumn("bid_no", F.monotonically_increasing_id())
+    bids = numbered(priced.groupBy("bid_id").count().where("count >= 2").drop("count"), "bid_no")
+    contested = staged(skew_join(priced, bids, ["bid_id"]).drop("bid_id"))
+    vendors = numbered(contested.groupBy("vendor").agg(*named(offers="count(*)")), "id")
+    entries = staged(skew_join(contested, vendors, ["vendor"]).drop("vendor"))
+    release(bids, contested)
+    levels = _fit(entries, penalty, tolerance)
+    return vendors.join(levels, "id").selectExpr("vendor", "offers", "exp(level) AS price_factor")
+
+
+def _fit(entries: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """The `level` of each vendor `id`, from its `offers` entries: `bid_no` and ln(price) `y`."""
+    share = f"if(offers > 1, 1D, {penalty / (1 + penalty)!r}D)"
+    bids = staged(
+        entries.groupBy("bid_no").agg(
+            *named(size=f"sum({share})", mean=f"sum({share} * y) / sum({share})")
+        )
     )
-    contested = skew_join(priced, staged(bids), ["bid_id"])
-    vendors = staged(
-        contested.groupBy("vendor")
-        .agg(*named(offers="count(*)", centred="sum(y - mean)"))
-        .withColumn("id", F.monotonically_increasing_id())
+    placed = staged(
+        skew_join(entries, bids, ["bid_no"]).selectExpr(
+            "bid_no", "size", "id", "offers", "y - mean AS centred"
+        )
     )
-    entries = staged(skew_join(contested, vendors, ["vendor"]).select("bid_no", "id"))
-    equations = vendors.selectExpr("id", f"offers + {penalty}D AS weight", "centred AS residual")
-    # Each diagonal entry exceeds the rest of its row by the penalty, so no level is further
-    # from the solution than the largest residual divided by the penalty.
-    with ResidentTable(entries, "id") as by_vendor, ResidentTable(entries, "bid_no") as by_bid:
+    regular, single = placed.where("offers > 1"), placed.where("offers = 1")
+    equations = staged(
+        regular.groupBy("id").agg(*named(weight=f"count(*) + {penalty}D", residual="sum(centred)"))
+    )
+    with (
+        ResidentTable(regular.select("id", "bid_no"), "id") as by_vendor,
+        ResidentTable(regular.select("bid_no", "size", "id"), "bid_no") as by_bid,
+    ):
+        # Each diagonal entry exceeds the rest of its row by the penalty or more, so no level is
+        # further from the solution than the largest residual divided by the penalty.
         levels = _solve(equations, by_vendor, by_bid, tolerance * penalty)
-    return vendors.join(levels, "id").selectExpr("vendor", "offers", "exp(level) AS price_factor")
+        explained = staged(_sums_per_bid(by_vendor, levels.selectExpr("id", "level AS value")))
+    return levels.union(
+        skew_join(single, explained, ["bid_no"], "left").selectExpr(
+            "id", f"(centred + coalesce(total, 0) / size) / {1 + penalty}D"
+        )
+    )
 
 
 def _solve(
@@ -55,8 +80,8 @@ def _solve(
     for _ in range(MAX_STEPS):
         state, found = staged_with(
             _with_response(state, by_vendor, by_bid),
-            size="sum(residual * guess)",
-            curvature="sum(response * guess)",
+            size=f"sum(residual * {_GUESS})",
+            curvature=f"sum(response * {_GUESS})",
             worst="coalesce(max(abs(residual)), 0)",
         )
         release(written)
@@ -70,7 +95,7 @@ def _solve(
         previous_size, step = size, size / curvature
         state = state.withColumns(
             {
-                "direction": F.expr(f"guess + {memory!r}D * direction"),
+                "direction": F.expr(f"{_GUESS} + {memory!r}D * direction"),
                 "effect": F.expr(f"response + {memory!r}D * effect"),
             }
         ).withColumns(
@@ -83,9 +108,11 @@ def _solve(
 
 
 def _with_response(state: DataFrame, by_vendor: ResidentTable, by_bid: ResidentTable) -> DataFrame:
-    """Add `guess`, the scaled residual, and `response`, the equations' left side at the guess."""
-    state = state.withColumn("guess", F.expr("residual / weight"))
-    guesses = by_vendor.with_values(state.select("id", "guess"))
-    bid_means = guesses.groupBy("bid_no").agg(*named(mean="avg(guess)"))
-    rivals = by_bid.with_values(bid_means).groupBy("id").agg(*named(means="sum(mean)"))
+    """Add `response`, the equations' left side at the guess, which is the scaled residual."""
+    totals = _sums_per_bid(by_vendor, state.selectExpr("id", f"{_GUESS} AS value"))
+    rivals = by_bid.with_values(totals).groupBy("id").agg(*named(means="sum(total / size)"))
     return state.join(rivals, "id").withColumn("response", F.expr("residual - means")).drop("means")
+
+
+def _sums_per_bid(by_vendor: ResidentTable, values: DataFrame) -> DataFrame:
+    return by_vendor.with_values(values).groupBy("bid_no").agg(*named(total="sum(value)"))

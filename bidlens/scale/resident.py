@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import named
-from bidlens.scale.joins import skew_join
 from bidlens.scale.staging import shuffle_partitions, staged_with
 
 # A key with more rows than this is salted into parts of about this size.
@@ -45,7 +44,8 @@ class ResidentTable:
 
     def _with_part(self, rows: DataFrame, part: str) -> DataFrame:
         if self._has_hot_keys:
-            sized = skew_join(rows, self._hot, [self._key], "left").fillna(1, ["_parts"])
+            # There is at most one hot key for every `PART_ROWS` rows.
+            sized = rows.join(F.broadcast(self._hot), self._key, "left").fillna(1, ["_parts"])
         else:
             sized = rows.withColumn("_parts", F.lit(1))
         return sized.withColumn("_part", F.expr(part)).drop("_parts")

@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.models import markets, risks, segments, titles, training, unusual_bids
+from bidlens.models import markets, price_levels, risks, segments, titles, training, unusual_bids
 from bidlens.operators.current import RED_FLAGS, bid_facts
 from bidlens.plans import learning, scrapes
 from bidlens.scale.staging import staged
+from tests.support.metering import bytes_shuffled
 from tests.support.rows import assert_same_rows, rows_of, sql_rows
 
 EARLY, LATE = date(2025, 6, 30), date(2025, 7, 1)
@@ -277,3 +278,22 @@ def test_a_planted_odd_bid_ranks_first_without_any_red_flag(spark):
     assert ranked["score"].is_monotonic_decreasing
     assert tuple(ranked.iloc[0][["bid_id", "red_flags"]]) == ("077", 0)
     assert tuple(ranked.iloc[-1][["bid_id", "score", "main_reason"]]) == ("blank", 0, None)
+
+
+def test_vendors_with_one_offer_are_fitted_outside_the_passes(spark, scattered):
+    random = Random(4)
+    rows = [
+        (str(bid), vendor, random.uniform(50, 150))
+        for bid in range(60)
+        for vendor in [f"regular {n}" for n in random.sample(range(12), 3)]
+        + [f"guest {bid}/{n}" for n in range(2000 if bid < 10 else bid % 3)]
+    ]
+    offers = spark.createDataFrame(rows, "bid_id string, vendor string, price double")
+    with bytes_shuffled(spark) as shuffled:
+        found = frame_of(price_levels.price_levels(offers))
+    fitted = pd.DataFrame(rows, columns=offers.columns).merge(found, "left", "vendor")
+    adjusted = np.log(fitted["price"] / fitted["price_factor"])
+    errors = adjusted - adjusted.groupby(fitted["bid_id"]).transform("mean")
+    slopes = errors.groupby(fitted["vendor"]).transform("sum") - 5 * np.log(fitted["price_factor"])
+    assert (slopes.abs() < 1e-6).all()
+    assert shuffled() / len(rows) < 300
