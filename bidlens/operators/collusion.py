@@ -9,7 +9,7 @@ from bidlens.scale.joins import skew_join
 from bidlens.scale.order_statistics import exact_median
 from bidlens.scale.ordered import with_previous
 from bidlens.scale.overlap import frequent_pairs, shared_groups, with_group_counts
-from bidlens.scale.staging import staged
+from bidlens.scale.staging import numbered, staged
 
 _AS_VENDORS = ("member_a AS vendor_a", "member_b AS vendor_b")
 
@@ -63,29 +63,48 @@ def frequent_bidder_trios(offers: DataFrame, at_least: int = 5) -> DataFrame:
     A trio a < b < c is frequent exactly if the frequent pairs (a, b) and (a, c) share that many
     bids, so the search for pairs is run a second time with those pairs as its members.
     """
-    trio = ["vendor_a", "vendor_b", "vendor_c"]
-    bidding = participation(offers)
+    vendors, bidding = _regulars_bidding(offers, at_least)
+    pairs = staged(frequent_pairs(bidding, at_least))
     pairs_bidding = staged(
-        shared_groups(frequent_pairs(bidding, at_least), bidding).selectExpr(
+        shared_groups(pairs, bidding).selectExpr(
             "struct(member_a, `group`) AS `group`", "struct(member_a AS a, member_b AS b) AS member"
         )
     )
     trios = frequent_pairs(pairs_bidding, at_least).selectExpr(
-        "member_a.a AS vendor_a", "member_a.b AS vendor_b", "member_b.b AS vendor_c", "shared"
+        "member_a.a", "member_a.b", "member_b.b AS c", "shared"
     )
-    bids_of_three = bidding.groupBy("group").count().where("count = 3")
     alone = (
-        skew_join(bidding, bids_of_three, ["group"])
+        bidding.where("bidders = 3")
         .groupBy("group")
         .agg(*named(three="sort_array(collect_list(member))"))
-        .groupBy(*named(**{name: f"three[{at}]" for at, name in enumerate(trio)}))
+        .where("size(three) = 3")
+        .groupBy(*named(a="three[0]", b="three[1]", c="three[2]"))
         .count()
     )
-    return trios.join(alone, trio, "left").selectExpr(
-        *trio, "shared AS shared_bids", "coalesce(count, 0) AS alone_bids"
+    trios = trios.join(alone, list("abc"), "left")
+    for place in "abc":
+        names = vendors.selectExpr(f"member AS {place}", f"vendor AS vendor_{place}")
+        trios = skew_join(trios, names, [place])
+    return trios.selectExpr(
+        *("vendor_a", "vendor_b", "vendor_c"),
+        *("shared AS shared_bids", "coalesce(count, 0) AS alone_bids"),
     )
 
 
+def _regulars_bidding(offers: DataFrame, at_least: int) -> tuple[DataFrame, DataFrame]:
+    """The vendors in `at_least` bids of three or more `bidders`, and their memberships in those.
+
+    No other offer can count for a trio. Bids and vendors get numbers, vendors in order of name.
+    """
+    offers = staged(offers.select("bid_id", "vendor"))
+    sizes = offers.groupBy("bid_id").agg(*named(bidders="count(*)"))
+    bids = numbered(sizes.where("bidders >= 3"), "group")
+    crowded = staged(skew_join(offers, bids, ["bid_id"]).drop("bid_id"))
+    regulars = crowded.groupBy("vendor").count().where(f"count >= {at_least}")
+    vendors = numbered(regulars.select("vendor").orderBy("vendor"), "member")
+    return vendors, staged(skew_join(crowded, vendors, ["vendor"]).drop("vendor"))
+
+
 def cover_bidders(offers: DataFrame, results: DataFrame, at_least: int = 3) -> DataFrame:
     """Vendors that never win and, in half or more of their bids, quote above the same winner."""
     pair = ["vendor", "winner"]
