@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.functions.columns import named
 from bidlens.operators.current import current_listings, current_offers, current_results
 from bidlens.scale.joins import skew_join
 from bidlens.scale.ordered import with_running_totals
@@ -116,26 +117,28 @@ class BidTables:
 
 def check_links(tables: Mapping[str, DataFrame]) -> None:
     """Raise `BrokenExport` unless all keys and names are unique and all references resolve."""
-    faults = [
-        tables[table]
-        .groupBy(*columns)
-        .count()
-        .where("count > 1")
-        .select(F.lit(f"{table} repeats a {' and '.join(columns)}"))
-        for table, *columns in _UNIQUE
-    ] + [
-        tables[table]
-        .select(column)
-        .dropna()
-        .distinct()
-        .subtract(tables[target].select(key))
-        .select(F.lit(f"{table}.{column} is missing from {target}"))
-        for table, column, target, key in _REFERENCES
-    ]
+    faults = [_faults_of_key(tables, table, columns) for table, *columns in _UNIQUE]
     if found := reduce(DataFrame.union, faults).distinct().collect():
         raise BrokenExport("; ".join(sorted(fault for (fault,) in found)))
 
 
+def _faults_of_key(tables: Mapping[str, DataFrame], table: str, key: list[str]) -> DataFrame:
+    """What is wrong with a key and with all references to it, from one count of their values."""
+    referrers = [(name, column) for name, column, *target in _REFERENCES if target == [table, *key]]
+    values = tables[table].selectExpr(*key, "1 AS own", "0 AS referred_by")
+    faults = [f"if(own > 1, '{table} repeats a {' and '.join(key)}', NULL)"]
+    for bit, (name, column) in enumerate(referrers):
+        values = values.union(tables[name].selectExpr(column, "0", f"{1 << bit}").dropna())
+        missing = f"{name}.{column} is missing from {table}"
+        faults.append(f"if(own = 0 AND getbit(referred_by, {bit}) = 1, '{missing}', NULL)")
+    return (
+        values.groupBy(*key)
+        .agg(*named(own="sum(own)", referred_by="bit_or(referred_by)"))
+        .where("own <> 1")
+        .selectExpr(f"explode(array_compact(array({', '.join(faults)})))")
+    )
+
+
 def _with_new_names(known: DataFrame, names: DataFrame) -> DataFrame:
     """A table (key, name) with the names that it lacks, keyed in their order after its last key."""
     key, name = known.columns
@@ -147,5 +150,6 @@ def _with_new_names(known: DataFrame, names: DataFrame) -> DataFrame:
 
 def _staged_with_digest(rows: DataFrame) -> tuple[DataFrame, dict]:
     """Stage distinct rows, with figures that do not depend on their order but on every value."""
-    row = f"to_json(struct({', '.join(rows.columns)}))"
+    # The hash skips nulls, so without the marks a value could move to the next column unnoticed.
+    row = ", ".join(f"isnull({column}), {column}" for column in rows.columns)
     return staged_with(rows, rows_in_all="count(*)", digest=f"bit_xor(xxhash64({row}))")

@@ -4,7 +4,9 @@ import pytest
 
 from bidlens.cli import main
 from bidlens.jobs.exporting import BidTables, BrokenExport, check_links
+from bidlens.sources.tables import SCRAPE_TABLES, read_table
 from bidlens.sources.versions import Output
+from tests.support.metering import rows_read
 from tests.support.rows import asks, assert_same_rows, at, land, sql_rows
 from tests.support.stops import Stop, stopping_before_marker
 
@@ -57,3 +59,21 @@ def test_keys_outlast_later_loads_and_stops(spark, tmp_path):
     twice_mira = stored["vendors"].where("vendor <> 'able'").replace("zen", "mira")
     with pytest.raises(BrokenExport, match="vendor_key is missing from vendors; vendors repeats"):
         check_links(stored | {"vendors": twice_mira})
+
+
+def test_links_are_checked_with_one_read_per_key_and_reference(spark, odd_tables, tmp_path):
+    export = BidTables(spark, str(tmp_path / "out"))
+    export.load(*(read_table(spark, odd_tables, name) for name in SCRAPE_TABLES))
+    stored = export.tables()
+    with rows_read(spark) as read:
+        check_links(stored)
+    reads = {"buyers": 2, "vendors": 2, "bids": 3, "offers": 3}
+    assert read() <= sum(times * stored[name].count() for name, times in reads.items())
+
+    with pytest.raises(BrokenExport) as raised:
+        check_links(stored | {name: stored[name].limit(0) for name in ("buyers", "vendors")})
+    assert str(raised.value).split("; ") == [
+        "bids.buyer_key is missing from buyers",
+        "bids.winner_key is missing from vendors",
+        "offers.vendor_key is missing from vendors",
+    ]
