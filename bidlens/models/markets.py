@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from bidlens.functions.columns import named
 from bidlens.operators.concentration import herfindahl
 from bidlens.scale.joins import first_per_key, skew_join
-from bidlens.scale.resident import ResidentTable
-from bidlens.scale.staging import release, staged, staged_alone, staged_with
+from bidlens.scale.resident import PART_ROWS, ResidentTable
+from bidlens.scale.staging import numbered, release, staged, staged_alone, staged_with
 
 
 def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFrame:
@@ -24,16 +24,28 @@ def vendor_markets(offers: DataFrame, min_improvement: float = 0.02) -> DataFram
 
     A market is named after its first vendor. One that never met a rival is a market of its own.
     """
-    # Hashes are quicker to join than names and break ties alike however the data is split.
-    offers = staged(offers.select("vendor", *named(id="xxhash64(vendor)", bid="xxhash64(bid_id)")))
-    bids = offers.groupBy("bid").agg(*named(bid_degree="count(*)")).where("bid_degree > 1")
-    contested = skew_join(offers.select("bid", "id"), bids, ["bid"])
-    vendors = staged(contested.groupBy("id").agg(*named(id_degree="count(*)")))
-    entries, found = staged_with(skew_join(contested, vendors, ["id"]), size="count(*)")
-    each_alone = vendors.selectExpr("id", "id_degree AS degree", "id AS market")
-    with ResidentTable(entries, "id") as by_vendor, ResidentTable(entries, "bid") as by_bid:
+    offers = staged(offers.select("vendor", *named(bid_hash="xxhash64(bid_id)")))
+    # Small numbers take less room than names or hashes. In the order of the hashes they break
+    # ties alike however the data is split.
+    counted = offers.groupBy("vendor").agg(*named(offers="count(*)"))
+    vendors = numbered(counted.withColumn("hash", F.xxhash64("vendor")).orderBy("hash"), "id")
+    sizes = offers.groupBy("bid_hash").agg(*named(bid_degree="count(*)"))
+    bids = numbered(sizes.where("bid_degree > 1"), "bid")
+    hashed = offers.select("bid_hash", *named(hash="xxhash64(vendor)"))
+    contested = staged(skew_join(hashed, bids, ["bid_hash"]).drop("bid_hash"))
+    degrees = contested.groupBy("hash").agg(*named(id_degree="count(*)"))
+    rivals = staged(degrees.join(vendors.select("hash", "id"), "hash"))
+    entries, found = staged_with(
+        skew_join(contested, rivals, ["hash"]).drop("hash"), size="count(*)"
+    )
+    release(offers, bids, contested)
+    each_alone = rivals.selectExpr("id", "id_degree AS degree", "id AS market")
+    with (
+        ResidentTable(entries.drop("id_degree"), "id") as by_vendor,
+        ResidentTable(entries.drop("bid_degree"), "bid") as by_bid,
+    ):
         network = _Network({"id": by_vendor, "bid": by_bid}, max(found["size"], 1))
-        return _describe(offers, network.improve(each_alone, min_improvement))
+        return _describe(vendors, network.improve(each_alone, min_improvement))
 
 
 class _Network:
@@ -62,14 +74,19 @@ class _Network:
         """Put each node of one side where it has most links beyond chance; give the modularity."""
         other = "id" if side == "bid" else "bid"
         volumes = following.groupBy("market").agg(*named(volume="sum(degree)"))
-        links = (
+        placed = skew_join(following.select(other, "market"), volumes, ["market"])
+        # All options of a node are weighed in one task, those of a very busy node in several.
+        options = (
             self._entries_by[other]
-            .with_values(following.select(other, "market"))
-            .groupBy(side, *named(degree=f"{side}_degree"), "market")
+            .with_values(placed)
+            .selectExpr(side, f"{side}_degree AS degree", "market", "volume")
+            .withColumn("part", F.expr(f"pmod(xxhash64(market), ceil(degree / {PART_ROWS}))"))
+            .repartition(side, "part")
+            .groupBy(side, "part", "degree", "market", "volume")
             .count()
-        )
-        options = skew_join(links, volumes, ["market"]).selectExpr(
-            side, "degree", "market", f"count - degree * (volume / {self._size}) AS gain"
+            .selectExpr(
+                side, "degree", "market", f"count - degree * (volume / {self._size}) AS gain"
+            )
         )
         chosen, found = staged_with(
             first_per_key(options, [side], [F.desc("gain"), "market"]), gain="sum(gain)"
@@ -78,7 +95,7 @@ class _Network:
 
     def merge(self, of_vendors: DataFrame, of_bids: DataFrame) -> DataFrame:
         """Move the vendors of each market to the neighbour with which it would gain most."""
-        volumes = (
+        volumes = staged(
             of_vendors.selectExpr("market", "degree AS sold", "0 AS bought")
             .union(of_bids.selectExpr("market", "0", "degree"))
             .groupBy("market")
@@ -88,17 +105,17 @@ class _Network:
         borders = (
             skew_join(ends, of_bids.selectExpr("bid", "market AS b"), ["bid"])
             .where("a <> b")
-            .selectExpr("stack(2, a, b, b, a) AS (market, target)")
-            .groupBy("market", "target")
+            .groupBy(*named(market="least(a, b)", target="greatest(a, b)"))
             .count()
         )
         of_target = volumes.toDF("target", "target_sold", "target_bought")
         chance = f"(sold * target_bought + bought * target_sold) / {self._size}"
         options = skew_join(skew_join(borders, volumes, ["market"]), of_target, ["target"])
         gains = options.selectExpr("market", "target", f"count - {chance} AS gain")
-        wishes = staged(
-            first_per_key(gains.where("gain > 0"), ["market"], [F.desc("gain"), "target"])
+        both_ways = gains.where("gain > 0").selectExpr(
+            "stack(2, market, target, target, market) AS (market, target)", "gain"
         )
+        wishes = staged(first_per_key(both_ways, ["market"], [F.desc("gain"), "target"]))
         # Two markets that choose each other would only swap names, so both take the lower one.
         answers = wishes.selectExpr("market AS target", "target AS answer")
         moves = skew_join(wishes, answers, ["target"]).selectExpr(
@@ -109,8 +126,7 @@ class _Network:
         )
 
 
-def _describe(offers: DataFrame, of_vendors: DataFrame) -> DataFrame:
-    vendors = offers.groupBy("vendor", "id").agg(*named(offers="count(*)"))
+def _describe(vendors: DataFrame, of_vendors: DataFrame) -> DataFrame:
     placed = vendors.join(of_vendors.select("id", "market"), "id", "left").selectExpr(
         "vendor", "offers", "coalesce(market, id) AS market_no"
     )

@@ -297,3 +297,13 @@ def test_vendors_with_one_offer_are_fitted_outside_the_passes(spark, scattered):
     slopes = errors.groupby(fitted["vendor"]).transform("sum") - 5 * np.log(fitted["price_factor"])
     assert (slopes.abs() < 1e-6).all()
     assert shuffled() / len(rows) < 300
+
+
+def test_a_turn_of_the_markets_shuffles_few_bytes_per_offer(spark, scattered):
+    random = Random(6)
+    rows = [(str(bid), str(n)) for bid in range(2000) for n in random.sample(range(1000), 8)]
+    offers = spark.createDataFrame(rows, "bid_id string, vendor string")
+    with bytes_shuffled(spark) as shuffled:
+        found = markets.vendor_markets(offers, min_improvement=1).collect()
+    assert {row.vendor: row.offers for row in found} == Counter(vendor for _, vendor in rows)
+    assert shuffled() / len(rows) < 300
